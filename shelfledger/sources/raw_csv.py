@@ -1,0 +1,35 @@
+"""Raw rows as CSV files, from which the cleaning can start again without another crawl.
+
+The files are plain UTF-8 CSV with a header and doubled quotes. Null is an empty field and the
+empty string is ``""``, so that every value comes back as it was.
+"""
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfledger.sources.schemas import RAW, RAW_COLUMNS
+
+DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+# A file whose values may hold line breaks can't be split between tasks, so files are kept small.
+ROWS_PER_FILE = 500_000
+
+
+def write_raw_csv(raw: DataFrame, path: str) -> None:
+    """Write the raw columns to a new folder."""
+    raw.select(*RAW_COLUMNS).write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+
+
+def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read raw rows, all as text. A damaged file or a wrong header fails the job."""
+    # Spark reads "" as null too, unless null has a spelling of its own that no value can have.
+    null_spelling = uuid.uuid4().hex
+    reader = spark.read.schema(RAW).options(**DIALECT, nullValue=null_spelling)
+    return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
