@@ -20,13 +20,16 @@ def segment_offer(history: DataFrame, n_segments: int = 8, seed: int = 0) -> Dat
     """
     priced = observations(latest_run(history)).where(F.col("product_price") > 0)
     offer = materialize(priced.select("product_id", F.log("product_price").alias("log_price"), *MATERIALS), "offer")
-    if offer.isEmpty():
+    n_points = offer.select(*FEATURES).distinct().count()
+    if n_points < 2:
         return offer.select("product_id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
 
     articles = _standardise(offer)
     vector = array_to_vector(F.array(*FEATURES))
     points = articles.groupBy(*FEATURES).count().withColumn("features", vector)
-    k_means = KMeans(k=n_segments, seed=seed, maxIter=100, weightCol="count", predictionCol="segment")
+    # K-means fails with fewer than k starting centres, and outliers can hold a seeding step to one.
+    k = min(n_segments, n_points)
+    k_means = KMeans(k=k, initSteps=k, seed=seed, maxIter=100, weightCol="count", predictionCol="segment")
     assigned = k_means.fit(points).transform(articles.withColumn("features", vector))
 
     means = assigned.groupBy("segment").agg(*(F.avg(name).alias(f"mean_{name}") for name in FEATURES))

@@ -39,8 +39,12 @@ def run_etl(
     notices = read_parquet(spark, runs_path, NOTICES)
     fetches = restrict_to(read_parquet(spark, pages_path, FETCHES), finished_runs(notices))
     clean = extract_and_clean(fetches, quarantine_table(spark, quarantine_path), site)
+    return store_clean(clean, history_path, replace_runs)
 
-    history = HistoryTable(spark, history_path).create()
+
+def store_clean(clean: DataFrame, history_path: str, replace_runs: bool = False) -> DataFrame:
+    """Load clean rows into the history, which is created if it is absent, and read it back."""
+    history = HistoryTable(clean.sparkSession, history_path).create()
     if replace_runs:
         history.replace(clean)
     else:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfledger.operators.skew import restrict_to
 from shelfledger.sources.folders import Folder
 from shelfledger.sources.schemas import column_types, conform
+from shelfledger.sources.tables import read_parquet
 
 
 class PartitionedTable:
@@ -34,7 +35,7 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """The rows stored at this moment."""
-        rows = self.spark.read.schema(self.schema).option("timeZone", "UTC").parquet(self.folder.path)
+        rows = read_parquet(self.spark, self.folder.path, self.schema)
         # Spark reads the folder name of an empty text back as null.
         return rows.select(*column_types(self.schema)).fillna("", [self.partition])
 
@@ -85,7 +86,7 @@ class PartitionedTable:
         return None if stored.isEmpty() else stored
 
     def _publish(self, staged: Folder) -> None:
-        self.replace(self.spark.read.schema(self.schema).parquet(staged.child("rows").path))
+        self.replace(read_parquet(self.spark, staged.child("rows").path, self.schema))
         staged.child("published").create()
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

@@ -32,7 +32,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+    """A Parquet file or folder. Times in the names of partition folders mean UTC."""
+    return spark.read.schema(schema).option("timeZone", "UTC").parquet(path)
 
 
 def stream_parquet(
@@ -42,7 +43,7 @@ def stream_parquet(
     if Folder(spark, path).is_file():
         # A file stream watches a folder or a pattern, so a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("timeZone", "UTC")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
