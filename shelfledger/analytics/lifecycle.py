@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfledger.functions.text import names_where
 from shelfledger.functions.times import day_of
 from shelfledger.operators.observations import article_timeline, observations
 from shelfledger.operators.runs import run_calendar, run_order
@@ -20,13 +21,13 @@ def change_feed(history: DataFrame, fields: Sequence[str] = TRACKED_FIELDS) -> D
     One walk along each article's timeline finds all three, so no two snapshots are joined.
     """
     timeline = article_timeline()
-    differing = (F.when(~F.col(name).eqNullSafe(F.lag(name).over(timeline)), name) for name in fields)
+    differing = {name: ~F.col(name).eqNullSafe(F.lag(name).over(timeline)) for name in fields}
     sightings = observations(history).select(
         "product_id",
         RUN,
         F.lag(RUN).over(timeline).alias("seen_before"),
         F.lead(RUN).over(timeline).alias("seen_next"),
-        F.array_compact(F.array(*differing)).alias("differing"),
+        names_where(differing).alias("differing"),
     )
 
     def event(change_type: str, happened: Column, run: str, previous: str, changed: Column) -> Column:
@@ -46,7 +47,7 @@ def change_feed(history: DataFrame, fields: Sequence[str] = TRACKED_FIELDS) -> D
         event("changed", stayed & (F.size("differing") > 0), RUN, "previous_time", F.col("differing")),
         event("removed", ~F.equal_null("seen_next", "next_time"), "next_time", RUN, no_fields),
     )
-    return _with_calendar(sightings, history).select(F.inline(F.array_compact(events)))
+    return _with_calendar(sightings, history).select(F.inline(events)).dropna(subset=["change_type"])
 
 
 def count_churn(history: DataFrame) -> DataFrame:

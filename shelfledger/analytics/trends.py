@@ -73,15 +73,9 @@ def estimate_variety(history: DataFrame) -> DataFrame:
     )
     by_month = history.groupBy(period_of(F.col(RUN), "month").alias("month_start"))
     label = F.left(F.col("month_start").cast("string"), F.lit(len("yyyy-MM")))
-    return (
-        by_month.agg(F.count("*").alias("n_rows"), *sketches)
-        .withColumn("period", F.explode(F.array(label, F.lit("all"))))
-        .groupBy("period")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
-        )
-    )
+    months = by_month.agg(F.count("*").alias("n_rows"), *sketches).select(label.alias("period"), "n_rows", *counted)
+    total = months.agg(F.lit("all"), F.zeroifnull(F.sum("n_rows")), *map(F.hll_union_agg, counted))
+    return months.union(total).withColumns({name: F.hll_sketch_estimate(name) for name in counted})
 
 
 def estimate_price_bands(history: DataFrame) -> DataFrame:

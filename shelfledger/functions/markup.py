@@ -9,7 +9,7 @@ import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -18,20 +18,34 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta param sour
 
 # What follows a tag's name. A ">" inside a quoted value doesn't end the tag.
 _TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
-_MARKUP = re.compile(
-    rf"""<(?:
-        !--.*?(?:-->|\Z)                                                        # comment
-      | [!?][^>]*+>?                                                            # declaration
-      | (?i:script)(?=[\s/>]){_TAG_REST}>.*?(?:</(?i:script)(?=[\s/>])[^>]*+>?|\Z)
-      | (?i:style)(?=[\s/>]){_TAG_REST}>.*?(?:</(?i:style)(?=[\s/>])[^>]*+>?|\Z)
-      | (/?[a-zA-Z]{_TAG_REST})>                                                # the only capture: a tag
-      | /?[a-zA-Z].* | /\Z                                                      # tag cut off by the end
-    )""",
-    re.VERBOSE | re.DOTALL | re.ASCII,
+# What follows the "<" of markup that holds neither text nor elements, even if it is cut off.
+_HIDDEN = "|".join(
+    [
+        r"!--[^-]*+(?:-(?!->)[^-]*+)*+(?:-->)?",
+        r"[!?][^>]*+>?",
+        *(
+            rf"{tag}(?=[\s/>]){_TAG_REST}[^<]*+(?:<(?!/{tag}[\s/>])[^<]*+)*+[^>]*+>?"
+            for tag in ("[sS](?i:cript)", "[sS](?i:tyle)")
+        ),
+    ]
 )
-_TAG_NAME = re.compile(r"(/?)([^\s/]+)", re.ASCII)
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_SELF_CLOSING = re.compile(r"""(?:^[^\s=]*|[\s"'])/\Z""", re.ASCII)
+_FLAGS = re.DOTALL | re.ASCII
+_MARKUP = re.compile(rf"<(?:{_HIDDEN}|/?[a-zA-Z]{_TAG_REST}>?|/\Z)", _FLAGS)
+_TAG = re.compile(rf"<(?:{_HIDDEN}|(/?)([a-zA-Z][^\s/>=]*+)({_TAG_REST})>?)", _FLAGS)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
+
+
+def _tidy_content(depth: int) -> str:
+    """A pattern for text and plainly written, properly nested tags, up to a depth."""
+    if not depth:
+        return "[^<]*+"
+    attributes = r"""(?: [\w-]++="[^"]*+")*+"""
+    element = rf"(?P<t{depth}>[a-z][a-z1-6]*+){attributes}>{_tidy_content(depth - 1)}</(?P=t{depth})"
+    return rf"[^<]*+(?:<(?!/|script|style)(?:(?:img|br){attributes}|{element})>[^<]*+)*+"
+
+
+# Most elements are tidy inside. Their end is then found without following the whole page's nesting.
+_TIDY_CONTENT = re.compile(rf"{_tidy_content(6)}(?=</(?P<closed>\w++)>)", _FLAGS)
 
 
 class Selector(NamedTuple):
@@ -64,99 +78,97 @@ class Selection(NamedTuple):
 
 
 def page_reader(selections: Mapping[str, Selection]) -> Callable[[str], list]:
-    """A function that gives one result per selection, from a single pass over a page."""
-    read_tag = _tag_reader(set(_selectors(selections)))
+    """A function that gives one result per selection, from a single search through a page."""
+    by_tag = defaultdict(list)
+    for selector in set(_selectors(selections)):
+        by_tag[selector.tag.lower()].append(selector)
+    # All other markup is skipped inside the regular expression, where it costs least.
+    wanted = rf"(?i:{'|'.join(map(re.escape, by_tag))})(?=[\s/>])"
+    skipped = rf"[^<]*+(?:<(?:/[a-z]++>|(?!{wanted})(?:{_HIDDEN}|/?[a-zA-Z]{_TAG_REST}|))[^<]*+)*+"
+    next_start_tag = re.compile(rf"{skipped}(?:<({wanted})({_TAG_REST})>|.*)", _FLAGS)
+
+    # A shop's pages come from a few templates, so most tags have been seen before.
+    @lru_cache(maxsize=1024)
+    def read_tag(name: str, rest: str) -> tuple:
+        attributes = {key.lower(): unescape("".join(value)) for key, *value in _ATTRIBUTE.findall(rest)}
+        name, classes = name.lower(), attributes.get("class", "").split()
+        selectors = [selector for selector in by_tag[name] if selector.accepts(classes)]
+        return selectors, None if _is_empty(name, rest) else name, attributes
 
     def read_page(html: str) -> list:
-        pieces = _MARKUP.split(html)
-        texts = pieces[::2]
-        elements = _locate(map(read_tag, pieces[1::2]), len(texts))
-        return [_read(selection, elements, texts, 0, len(texts)) for selection in selections.values()]
+        page = _Page(html)
+        for match in next_start_tag.finditer(html):
+            if match[1]:
+                selectors, name, attributes = read_tag(*match.groups())
+                for selector in selectors:
+                    page.elements[selector].append((match.end(), name, attributes))
+        return [page.read(selection, 0, len(html)) for selection in selections.values()]
 
     return read_page
 
 
+class _Page:
+    """A page and, per selector, its elements as (start of content, name unless empty, attributes)."""
+
+    def __init__(self, html: str):
+        self.html = html
+        self.elements = defaultdict(list)
+
+    def read(self, selection: Selection, after: int, until: int):
+        """The selection's result among the elements that start in a stretch of the page."""
+        elements = self.elements[selection.selector]
+        low, high = bisect_left(elements, (after + 1,)), bisect_left(elements, (until + 1,))
+        records = []
+        for start, name, attributes in elements[low : min(high, low + 1) if selection.first else high]:
+            end = self._end_of(start, name) if name and (selection.text or selection.inside) else start
+            record = [_text(self.html[start:end])] if selection.text else []
+            for attribute in selection.attributes.values():
+                record.append(attributes.get(attribute.lower()))
+            for inner in selection.inside.values():
+                record.append(self.read(inner, start, end))
+            records.append(tuple(record))
+        if selection.first:
+            return records[0] if records else None
+        return records
+
+    def _end_of(self, start: int, name: str) -> int:
+        tidy = _TIDY_CONTENT.match(self.html, start)
+        return tidy.end() if tidy and tidy["closed"] == name else self._ends.get(start, len(self.html))
+
+    @cached_property
+    def _ends(self) -> dict[int, int]:
+        """Where the content of each closed element ends, by where it starts.
+
+        An end tag closes the nearest open element of its name with all inside it, and is ignored if
+        there is none. Start tags close nothing.
+        """
+        ends, stack, n_open = {}, [], defaultdict(int)
+        for match in _TAG.finditer(self.html):
+            is_end_tag, name, rest = match.groups("")
+            name = name.lower()
+            if is_end_tag:
+                closed = None if n_open[name] else name
+                while closed != name:
+                    closed, start = stack.pop()
+                    n_open[closed] -= 1
+                    ends[start] = match.start()
+            elif name and not _is_empty(name, rest):
+                stack.append((name, match.end()))
+                n_open[name] += 1
+        return ends
+
+
 def _selectors(selections: Mapping[str, Selection]) -> Iterator[Selector]:
     for selection in selections.values():
         yield selection.selector
         yield from _selectors(selection.inside)
 
 
-def _tag_reader(selectors: set[Selector]) -> Callable[[str | None], tuple]:
-    """A function from a tag's source to (name it opens, name it closes, selectors met, attributes)."""
-    by_tag = defaultdict(list)
-    for selector in selectors:
-        by_tag[selector.tag.lower()].append(selector)
+def _is_empty(name: str, rest: str) -> bool:
+    return name in _VOID_TAGS or rest == "/" or rest.endswith((" /", '"/', "'/"))
 
-    # A shop's pages come from a few templates, so most tags have been seen before.
-    @lru_cache(maxsize=1024)
-    def read_tag(source: str | None) -> tuple:
-        if source is None:
-            return None, None, None, None
-        head = _TAG_NAME.match(source)
-        name = head[2].lower()
-        if head[1]:
-            return None, name, None, None
-        is_empty = name in _VOID_TAGS or (source[-1] == "/" and _SELF_CLOSING.search(source))
-        opens = None if is_empty else name
-        if name not in by_tag:
-            return opens, None, None, None
-        attributes = {
-            key.lower(): unescape(double or single or bare)
-            for key, double, single, bare in _ATTRIBUTE.findall(source, head.end())
-        }
-        classes = attributes.get("class", "").split()
-        return opens, None, [selector for selector in by_tag[name] if selector.accepts(classes)], attributes
-
-    return read_tag
-
-
-def _locate(tags: Iterator[tuple], page_end: int) -> dict[Selector, list]:
-    """Each selector's elements as [start, end, attributes], which span the text nodes start:end.
-
-    An end tag closes the nearest open element of its name with all inside it, and is ignored if
-    there is none. Start tags close nothing; the end of the page closes everything.
-    """
-    elements = defaultdict(list)
-    stack, open_counts, unclosed = [], defaultdict(int), []
-    for position, (opens, closes, selectors, attributes) in enumerate(tags, 1):
-        if selectors:
-            element = [position, page_end if opens else position, attributes]
-            for selector in selectors:
-                elements[selector].append(element)
-            if opens:
-                unclosed.append((len(stack), element))
-        if opens:
-            stack.append(opens)
-            open_counts[opens] += 1
-        elif open_counts[closes]:
-            name = None
-            while name != closes:
-                name = stack.pop()
-                open_counts[name] -= 1
-            while unclosed and unclosed[-1][0] >= len(stack):
-                unclosed.pop()[1][1] = position
-    return elements
-
-
-def _read(selection: Selection, elements: dict, texts: list[str], after: int, before: int):
-    """The selection's result among the elements that start between two positions."""
-    candidates = elements[selection.selector]
-    low, high = bisect_left(candidates, [after + 1]), bisect_left(candidates, [before])
-    records = []
-    for start, end, attributes in candidates[low : min(high, low + 1) if selection.first else high]:
-        record = [_text(texts[start:end])] if selection.text else []
-        for name in selection.attributes.values():
-            record.append(attributes.get(name.lower()))
-        for inner in selection.inside.values():
-            record.append(_read(inner, elements, texts, start, end))
-        records.append(tuple(record))
-    if selection.first:
-        return records[0] if records else None
-    return records
-
-
-def _text(nodes: list[str]) -> str:
-    """Join text nodes. Mere indentation shrinks to one line break, or one space if it has none."""
-    decoded = [unescape(node) if "&" in node else node for node in nodes if node]
-    return "".join([node if node.strip(_SPACE) else "\n" if "\n" in node else " " for node in decoded])
+
+def _text(content: str) -> str:
+    """The text between the markup. Mere indentation shrinks to one line break, or else one space."""
+    nodes = [unescape(node) if "&" in node else node for node in _MARKUP.split(content) if node]
+    return "".join([node if node.strip(_SPACE) else "\n" if "\n" in node else " " for node in nodes])

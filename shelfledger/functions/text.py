@@ -1,12 +1,14 @@
 """Names, labels and sizes in the shop's free text."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Up to three words; the height of the person pictured; the waist and leg size that they wear.
 NAME_PATTERN = r"[\p{L}\p{N}_]+ ?[\p{L}\p{N}_]+ ?[\p{L}\p{N}_]+"
-HEIGHT_PATTERN = r"\d{3}(?=cm)"
-WORN_SIZE_PATTERN = r"(?<!\d)\d++/\d+"
+HEIGHT_PATTERN = r"\d\d\d(?=cm)"
+WORN_SIZE_PATTERN = r"\d(?<!\d\d)\d*+/\d+"
 
 
 def name_token(headline: Column) -> Column:
@@ -37,3 +39,8 @@ def size_model(size: Column) -> Column:
 def words(label: Column) -> Column:
     """The distinct words of a normalized name or label; none for null."""
     return F.array_distinct(F.array_remove(F.split(F.coalesce(label, F.lit("")), "_"), ""))
+
+
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """The names whose condition is true, in order. Unlike ``array_compact``, this is compiled."""
+    return F.array_remove(F.array(*(F.when(test, name).otherwise("") for name, test in conditions.items())), "")

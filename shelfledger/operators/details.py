@@ -2,6 +2,9 @@
 
 A listed article is a *seed*. All functions take the table of ``extraction.parse_pages`` and read it
 several times, so pass it materialized. Runs never mix: the run is part of every join key.
+
+The joins ask for a sort-merge. Spark sizes an unnested side by the compressed pages behind it, and
+would otherwise broadcast tables many times larger than it believes.
 """
 
 from pyspark.sql import DataFrame
@@ -22,23 +25,23 @@ TILES_PER_TASK = 50_000
 
 def expand_variants(pages: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """One row per listing tile and swatch of its seed, and whether the variant's page was ``found``."""
-    bodies = product_pages(pages, site).select(*PAGE, "has_body")
+    bodies = _variant_pages(pages, site).select(RUN, "variant_id", "has_body")
     links = (
         _swatches(pages, site)
         .withColumn("url", product_url(F.col("variant_id"), site))
-        .join(bodies, list(PAGE), "left")
+        .join(bodies.hint("merge"), ["variant_id", RUN], "left")
         .withColumn("found", F.col("has_body").eqNullSafe(True))
     )
     tile = ["listing_url", "listing_pos"]
-    visits = salted_join(_seeds(pages, site), links, [RUN, "seed_id"], tile, rows_per_task=TILES_PER_TASK)
+    visits = salted_join(_seeds(pages, site), links.hint("merge"), [RUN, "seed_id"], tile, rows_per_task=TILES_PER_TASK)
     return visits.select(RUN, *tile, "seed_id", "swatch_pos", "variant_id", "url", "found")
 
 
 def page_lines(pages: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """The attribute lines of every complete product page, each with its run, name and price."""
     present = required_fields(site)
-    headed = product_pages(pages, site).where(present["headline"] & present["price"])
-    stamped = headed.withColumns({"variant_id": article_of(F.col("url"), site), **header_tokens(site)})
+    headed = _variant_pages(pages, site).where(present["headline"] & present["price"])
+    stamped = headed.withColumns(header_tokens(site))
     keep = [RUN, "variant_id", "product_name", "product_price"]
     return attribute_lines(align_parsed_pages(stamped, site), keep, site)
 
@@ -55,9 +58,9 @@ def colored_lines(pages: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFra
     colors = swatches.select(RUN, "seed_id", F.col("variant_id").alias("product_id"), "color")
     return (
         swatches.select(RUN, "seed_id", "variant_id")
-        .join(seeds, ["seed_id", RUN])
-        .join(page_lines(pages, site), ["variant_id", RUN])
-        .join(colors, ["seed_id", "product_id", RUN], "left")
+        .join(seeds.hint("merge"), ["seed_id", RUN])
+        .join(page_lines(pages, site).hint("merge"), ["variant_id", RUN])
+        .join(colors.hint("merge"), ["seed_id", "product_id", RUN], "left")
     )
 
 
@@ -81,29 +84,32 @@ def rejected_pages(pages: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFr
     )
 
     gaps = [F.when(~present, f"no_{name}") for name, present in required_fields(site).items()]
-    checked = product_pages(pages, site).select(
-        RUN, article_of(F.col("url"), site).alias("article"), "has_body", F.coalesce(*gaps).alias("gap")
-    )
-    products = _needed_articles(pages, site).join(checked, ["article", RUN], "left").select(
+    checked = _variant_pages(pages, site).select(RUN, "variant_id", "has_body", F.coalesce(*gaps).alias("gap"))
+    needed = _needed_articles(pages, site).join(checked.hint("merge"), ["variant_id", RUN], "left")
+    products = needed.select(
         RUN,
-        product_url(F.col("article"), site).alias("url"),
-        missing.when(F.col("is_variant"), F.col("gap")).alias("reason"),
+        product_url(F.col("variant_id"), site).alias("url"),
+        missing.when(F.col("is_linked"), F.col("gap")).alias("reason"),
     )
     return listings.unionByName(products).where(F.col("reason").isNotNull())
 
 
 def _needed_articles(pages: DataFrame, site: SiteProfile) -> DataFrame:
-    """Each run's seeds and variants, once each, and whether any swatch makes them a variant."""
+    """Each run's seeds and variants, once each, and whether a seed's swatch leads to them."""
     seeds = _seeds(pages, site).select("seed_id", RUN).distinct()
-    variants = _swatches(pages, site).join(seeds, ["seed_id", RUN], "left_semi")
+    variants = _swatches(pages, site).join(seeds.hint("merge"), ["seed_id", RUN], "left_semi")
     return (
-        seeds.select(F.col("seed_id").alias("article"), RUN, F.lit(False).alias("is_variant"))
-        .union(variants.select("variant_id", RUN, F.lit(True)))
-        .groupBy("article", RUN)
-        .agg(F.bool_or("is_variant").alias("is_variant"))
+        variants.select("variant_id", RUN, F.lit(True).alias("is_linked"))
+        .union(seeds.withColumn("is_linked", F.lit(False)))
+        .groupBy("variant_id", RUN)
+        .agg(F.bool_or("is_linked").alias("is_linked"))
     )
 
 
+def _variant_pages(pages: DataFrame, site: SiteProfile) -> DataFrame:
+    return product_pages(pages, site).withColumn("variant_id", article_of(F.col("url"), site))
+
+
 def _seeds(pages: DataFrame, site: SiteProfile) -> DataFrame:
     tiles = listing_rows(pages, site).where(F.col("product_id").isNotNull())
     return tiles.select(*PAGE, "pos", "product_id").toDF(RUN, "listing_url", "listing_pos", "seed_id")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.prices import full_price, parse_price
-from shelfledger.functions.text import size_number
+from shelfledger.functions.text import names_where, size_number
 from shelfledger.functions.times import run_time
 from shelfledger.operators.cleaning import with_material_slots
 from shelfledger.operators.extraction import required_fields
@@ -64,8 +64,7 @@ def with_faults(raw: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
         "bad_size": size.isNotNull() & size_number(size).isNull(),
         "bad_material": F.greatest(*(~F.col(name).rlike(r"\d") for name in MATERIALS)),
     }
-    reasons = F.array_compact(F.array(*(F.when(broken, name) for name, broken in faults.items())))
-    return with_material_slots(raw, site).select(*raw.columns, reasons.alias("reasons"))
+    return with_material_slots(raw, site).select(*raw.columns, names_where(faults).alias("reasons"))
 
 
 def conflicting_fields(clean: DataFrame) -> DataFrame:
@@ -91,8 +90,8 @@ def profile_runs(raw: DataFrame, clean: DataFrame, copies: str | None = None) ->
     A null id counts as an id, and unreadable stamps form one run without a time. ``copies`` names a
     column that says how many raw rows each row of ``raw`` stands for.
     """
-    articles = raw.groupBy(RUN, "product_id").agg(F.sum(copies or F.lit(1)).alias("n_rows"))
-    before = _shape(articles.withColumn(RUN, run_time(F.col(RUN))), F.col("n_rows")).alias("raw")
+    weight = F.col(copies) if copies else F.lit(1)
+    before = _shape(raw.withColumn(RUN, run_time(F.col(RUN))), weight).alias("raw")
     after = _shape(clean, F.lit(1)).alias("clean")
 
     def stage(name: str, n_cols: int) -> Column:

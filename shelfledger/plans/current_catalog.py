@@ -7,7 +7,6 @@ from shelfledger.functions.articles import article_bucket
 from shelfledger.operators.observations import observations
 from shelfledger.sources.partitioned import PartitionedTable
 from shelfledger.sources.schemas import MATERIALS, RUN
-from shelfledger.workspace import materialized
 
 SCHEMA = (
     "product_id STRING, style_id STRING, product_name STRING, color STRING, fit STRING, "
@@ -33,8 +32,7 @@ class CurrentCatalog:
         rows merged last win, so a corrected load takes effect.
         """
         seen = observations(rows).withColumns({"first_seen": F.col(RUN), "last_seen": F.col(RUN)})
-        with materialized(_latest_states(seen, "last_seen"), "states") as states:
-            self._table.merge(states, _combine)
+        self._table.merge(_latest_states(seen, "last_seen"), _combine)
 
 
 def _combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:

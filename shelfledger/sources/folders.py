@@ -28,6 +28,10 @@ class Folder:
         entries = self._files.listStatus(self._location) if self.exists() else []
         return [self.child(entry.getPath().getName()) for entry in entries if entry.isDirectory()]
 
+    def holds(self, prefix: str) -> bool:
+        """Whether the name of anything directly inside starts with ``prefix``."""
+        return any(entry.getPath().getName().startswith(prefix) for entry in self._files.listStatus(self._location))
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 

@@ -27,7 +27,7 @@ class HistoryTable(PartitionedTable):
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:history) ({HISTORY}) USING parquet "
             f"OPTIONS (timeZone 'UTC') PARTITIONED BY ({RUN}) LOCATION '{location}'"
         )
-        if self.folder.children():
+        if not self._is_empty():
             self._register_runs()
         return super().create()
 

@@ -10,6 +10,7 @@ from shelfledger.operators.skew import restrict_to
 from shelfledger.sources.folders import Folder
 from shelfledger.sources.schemas import column_types, conform
 from shelfledger.sources.tables import read_parquet
+from shelfledger.workspace import materialized
 
 
 class PartitionedTable:
@@ -43,10 +44,10 @@ class PartitionedTable:
         """Add the rows, whatever is stored."""
         self._writer(rows).mode("append").parquet(self.folder.path)
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose keys their partition lacks. ``rows`` is read twice."""
-        stored = self.partitions_of(rows)
-        self.append(rows if stored is None else rows.join(stored, [self.partition, *keys], "left_anti"))
+    def append_new(self, rows: DataFrame, keys: Sequence[str], partitions: DataFrame) -> None:
+        """Add the rows whose keys their partition lacks. ``partitions`` covers all that they fall into."""
+        stored = self.read_partitions(partitions)
+        self.append(rows if stored is None else rows.join(stored, [*keys, self.partition], "left_anti"))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace each partition that ``rows`` holds and leave the others alone."""
@@ -69,22 +70,28 @@ class PartitionedTable:
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Store ``combine(stored, changes)`` in the partitions that ``changes`` touches.
 
-        ``changes`` is read twice, and must be fit to store as it is where nothing is stored yet.
+        If none of them is stored yet, ``changes`` is stored as it is.
         """
-        stored = self.partitions_of(changes)
-        if stored is None:
+        if self._is_empty():
             self.replace(changes)
-        else:
-            self.rewrite(combine(stored, changes))
-
-    def partitions_of(self, rows: DataFrame) -> DataFrame | None:
-        """The stored rows of the partitions that ``rows`` falls into; None if there are none."""
-        stored = self.read()
-        if not stored.inputFiles():
+            return
+        with materialized(changes, "changes") as arrived:
+            stored = self.read_partitions(arrived)
+            if stored is None:
+                self.replace(arrived)
+            else:
+                self.rewrite(combine(stored, arrived))
+
+    def read_partitions(self, wanted: DataFrame) -> DataFrame | None:
+        """The stored rows of the partitions that occur in ``wanted``; None if there are none."""
+        if self._is_empty():
             return None
-        stored = restrict_to(stored, rows.select(self.partition))
+        stored = restrict_to(self.read(), wanted.select(self.partition))
         return None if stored.isEmpty() else stored
 
+    def _is_empty(self) -> bool:
+        return not self.folder.holds(f"{self.partition}=")
+
     def _publish(self, staged: Folder) -> None:
         self.replace(read_parquet(self.spark, staged.child("rows").path, self.schema))
         staged.child("published").create()

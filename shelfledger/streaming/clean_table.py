@@ -7,7 +7,6 @@ from shelfledger.site import DEFAULT_SITE, SiteProfile
 from shelfledger.sources.partitioned import PartitionedTable
 from shelfledger.sources.schemas import CLEAN, RUN
 from shelfledger.streaming.batches import drain
-from shelfledger.workspace import materialized
 
 
 def maintain_clean_table(raw: DataFrame, target: str, state_path: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
@@ -19,8 +18,7 @@ def maintain_clean_table(raw: DataFrame, target: str, state_path: str, site: Sit
     table = PartitionedTable(raw.sparkSession, target, CLEAN, RUN).create()
 
     def merge(batch: DataFrame) -> None:
-        with materialized(clean_details(batch, site), "clean") as clean:
-            table.merge(clean, merge_clean)
+        table.merge(clean_details(batch, site), merge_clean)
 
     drain(raw.drop("row_id", "product_safety"), merge, f"{state_path}/checkpoint")
     return table.read()

@@ -29,8 +29,8 @@ def watch_fetches(fetches: DataFrame, target: str, state_path: str) -> DataFrame
 
     def recount(batch: DataFrame) -> None:
         with materialized(batch.distinct(), "outcomes") as arrived:
-            recorded.append_new(arrived, ["fetch_id"])
-            touched = recorded.partitions_of(arrived)
+            recorded.append_new(arrived, ["fetch_id"], arrived)
+            touched = recorded.read_partitions(arrived)
             if touched is not None:
                 windows.replace(_count_windows(touched))
 

@@ -7,7 +7,6 @@ from shelfledger.functions.articles import article_bucket
 from shelfledger.sources.partitioned import PartitionedTable
 from shelfledger.sources.schemas import RUN
 from shelfledger.streaming.batches import drain
-from shelfledger.workspace import materialized
 
 SCHEMA = (
     "product_id STRING, last_time TIMESTAMP, current_price DOUBLE, previous_time TIMESTAMP, "
@@ -24,8 +23,7 @@ def watch_prices(history: DataFrame, target: str, state_path: str) -> DataFrame:
     table = PartitionedTable(history.sparkSession, target, SCHEMA, "bucket").create()
 
     def merge(batch: DataFrame) -> None:
-        with materialized(_summarize(batch.withColumn("lowest_price", F.col("price"))), "prices") as states:
-            table.merge(states, _combine)
+        table.merge(_summarize(batch.withColumn("lowest_price", F.col("price"))), _combine)
 
     prices = history.select("product_id", RUN, F.col("product_price").alias("price")).dropna(subset=["price"])
     drain(prices, merge, f"{state_path}/checkpoint")

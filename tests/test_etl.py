@@ -93,4 +93,5 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 
 @pytest.mark.parametrize("name", named_queries())
 def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert named_queries()[name](spark, empty_dir).collect() == []
+    totals = [("all", 0, 0, 0, 0)] if name == "approx_variety" else []
+    assert_same_rows(named_queries()[name](spark, empty_dir), totals)
