@@ -40,23 +40,22 @@ def nearest_neighbors(
     several times, so pass it materialized.
     """
     point = [*within, *coordinates]
-    whole = items.select(*point, F.lit(0.0).alias("distance"), F.struct(*items.columns).alias("neighbor"))
-    points = materialize(_shortlists(whole, point, key, other, k), "points")
-
     cell = [*within, "side", *map(_cell_of, coordinates)]
+    own_items = items.select(*point, F.lit(0.0).alias("distance"), F.struct(*items.columns).alias("neighbor"))
+    points = materialize(_shortlists(own_items, point, key, other, k), "points")
     grids = points.withColumn("side", F.explode(F.lit(list(CELL_SIDES)))).withColumns(_cells(coordinates))
-    bounded = salted_join(
-        grids.drop("shortlist"), _full_cells(grids, cell, coordinates, other, k), cell, point, "inner", points_per_task
-    )
-    far_corner = reduce(
-        add, (F.greatest(F.col(name) - F.col(f"min_{name}"), F.col(f"max_{name}") - F.col(name)) for name in coordinates)
+
+    full_cells = _full_cells(grids, cell, coordinates, other, k)
+    radii = (
+        salted_join(grids.drop("shortlist"), full_cells, cell, point, rows_per_task=points_per_task)
+        .groupBy(*point)
+        .agg(F.min(_distance_to_far_corner(coordinates)).alias("radius"))
     )
-    probes = _probes(bounded.groupBy(*point).agg(F.min(far_corner).alias("radius")), coordinates)
 
     targets = grids.select(*cell, F.struct(*coordinates).alias("target"), "shortlist")
     distance = reduce(add, (F.abs(F.col(name) - F.col("target")[name]) for name in coordinates))
     in_reach = (
-        salted_join(targets, probes, cell, ["target"], "inner", points_per_task)
+        salted_join(targets, _probes(radii, coordinates), cell, ["target"], rows_per_task=points_per_task)
         .where(distance <= F.col("radius"))
         .select(*point, distance.alias("distance"), F.explode("shortlist.neighbor").alias("neighbor"))
     )
@@ -102,6 +101,11 @@ def _full_cells(grids: DataFrame, cell: Sequence[str], coordinates: Sequence[str
     return cells.where((F.col("n_assured") >= k) | (F.col("side") == math.inf))
 
 
+def _distance_to_far_corner(coordinates: Sequence[str]) -> Column:
+    spans = (F.greatest(F.col(name) - F.col(f"min_{name}"), F.col(f"max_{name}") - F.col(name)) for name in coordinates)
+    return reduce(add, spans)
+
+
 def _probes(points: DataFrame, coordinates: Sequence[str]) -> DataFrame:
     """The cells within each point's ``radius``, on the finest grid where those are all adjacent."""
     side = F.coalesce(*(F.when(F.col("radius") <= side, side) for side in CELL_SIDES))

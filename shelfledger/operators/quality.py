@@ -131,6 +131,30 @@ def audit_loads(history: DataFrame, notices: DataFrame) -> DataFrame:
     return stored.join(announced, RUN, "full").select(RUN, *counts, verdict.alias("verdict"))
 
 
+def implausible_prices(history: DataFrame, factor: float = 4.0) -> DataFrame:
+    """An article's lowest or highest price of a run where it is probably misread, with the ``reason``.
+
+    That is a price of zero or less, or one that is off by more than ``factor`` from ``usual_price``,
+    the median of the article's highest prices over its runs. Real markdowns are far shallower.
+    """
+    runs = history.groupBy("product_id", RUN).agg(
+        F.min("product_price").alias("lowest"), F.max("product_price").alias("highest")
+    )
+    median = F.median(F.when(F.col("highest") > 0, F.col("highest"))).over(Window.partitionBy("product_id"))
+    price, usual = F.col("product_price"), F.col("usual_price")
+    reason = (
+        F.when(price <= 0, "not_positive")
+        .when(price * factor < usual, "too_low")
+        .when(price > usual * factor, "too_high")
+    )
+    return (
+        runs.withColumn("usual_price", median)
+        .withColumn("product_price", F.explode(F.array_distinct(F.array("lowest", "highest"))))
+        .select(RUN, "product_id", price, usual, reason.alias("reason"))
+        .dropna(subset=["reason"])
+    )
+
+
 def _shape(rows: DataFrame, weight: Column) -> DataFrame:
     articles = rows.groupBy("product_id", RUN).agg(F.sum(weight).alias("n_rows"))
     return articles.groupBy(RUN).agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_products"))

@@ -11,6 +11,7 @@ from shelfledger.operators.quality import (
     audit_loads,
     conflicting_fields,
     field_coverage,
+    implausible_prices,
     label_census,
     misread_prices,
     profile_runs,
@@ -137,6 +138,24 @@ SELECT scrapy_time, 0, 0, 0, 0, 0, 0, 'missing' FROM finished ANTI JOIN catalog_
 """
 
 
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored prices that are probably misread, which old runs' pages can no longer be checked for."""
+    return implausible_prices(read_table(spark, data_dir, "catalog_history"))
+
+
+PRICE_OUTLIERS_SQL = """
+WITH runs AS (
+    SELECT scrapy_time, product_id, min(product_price) AS lowest, max(product_price) AS highest
+    FROM catalog_history GROUP BY ALL),
+usual AS (SELECT product_id, median(highest) AS usual_price FROM runs WHERE highest > 0 GROUP BY ALL)
+SELECT DISTINCT scrapy_time, product_id, product_price, usual_price,
+       CASE WHEN product_price <= 0 THEN 'not_positive' WHEN 4 * product_price < usual_price THEN 'too_low'
+            WHEN product_price > 4 * usual_price THEN 'too_high' END AS reason
+FROM (SELECT *, unnest([lowest, highest]) AS product_price FROM runs) LEFT JOIN usual USING (product_id)
+WHERE reason IS NOT NULL
+"""
+
+
 def listing_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing prices that differ from the stored selling price: markdowns, or prices on the wrong tile."""
     tiles = read_table(spark, data_dir, "listing_tiles")

@@ -12,6 +12,12 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Page bodies reach hundreds of kilobytes, so the default 4096 rows per scan batch is too many.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # Crawled text shrinks tenfold and more on disk, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
+    # A task that writes to a few partitions keeps them all open instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -1,9 +1,11 @@
 """The catalogue history: every loaded run's clean rows, as a table that SQL can query."""
 
 import hashlib
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfledger.sources.folders import Folder
 from shelfledger.sources.partitioned import PartitionedTable
 from shelfledger.sources.schemas import HISTORY, RUN
 
@@ -27,6 +29,7 @@ class HistoryTable(PartitionedTable):
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:history) ({HISTORY}) USING parquet "
             f"OPTIONS (timeZone 'UTC') PARTITIONED BY ({RUN}) LOCATION '{location}'"
         )
+        self._check_location()
         if not self._is_empty():
             self._register_runs()
         return super().create()
@@ -50,5 +53,10 @@ class HistoryTable(PartitionedTable):
         super().replace(rows)
         self._register_runs()
 
+    def _check_location(self) -> None:
+        description = json.loads(self.sql("DESCRIBE EXTENDED IDENTIFIER(:history) AS JSON").first()[0])
+        if Folder(self.spark, description["location"]).uri != self.folder.uri:
+            raise ValueError(f"The table {self.name} already exists, at {description['location']}.")
+
     def _register_runs(self) -> None:
         self.spark.catalog.recoverPartitions(self.name)

@@ -19,7 +19,7 @@ TIMES = [
 ]
 STAMPS = ["2024-11-03 09:30", "2025-03-09 02:30", "2025-03-09 02:30:00", "2025-01-06 06:00", "2025-07-01 06:00"]
 UNREADABLE_STAMPS = ["2025-03-09 0", "", "2025-02-30 06:00", "2025-03-09 24:00", "2025-3-9 02:30", "2025-03-09"]
-NAMES = ["Slim Jeans", "SLIM JEANS", " Délavé/Wide  Jeans", "Basic Slim Tie-waist Jeans", "XL", "デニム 501", "", None]
+NAMES = ["Slim Jeans", "SLIM JEANS", " Délavé/Wide  Jeans", "Basic Slim Tie-waist", "XL", "デニム 501", "", None]
 COLORS = ["Black", "black", "Dark blue/white", " Écru ", "Mist", "", None]
 FITS = ["Slim fit", "Regular/Loose fit", "slim fit", "", None]
 PRICES = ["$24.99", "$ 9.99", "$\xa019.99", "$1,249.99", "$5", "€19.99", ".99", "-20", " +7 ", "1e3", "NaN", "", None]

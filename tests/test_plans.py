@@ -43,7 +43,8 @@ def test_page_bodies_are_read_once_and_never_shuffled(spark, tmp_path):
 
 def test_only_finished_runs_are_scanned(spark, odd_dir):
     runs = finished_runs(read_table(spark, odd_dir, "crawl_runs"))
-    assert "PushedFilters: [In(scrapy_time" in physical_plan(restrict_to(read_table(spark, odd_dir, "crawl_pages"), runs))
+    plan = physical_plan(restrict_to(read_table(spark, odd_dir, "crawl_pages"), runs))
+    assert "PushedFilters: [In(scrapy_time" in plan
 
 
 def test_cleaning_takes_two_shuffles_and_skips_unused_columns(spark, odd_dir):
@@ -53,4 +54,5 @@ def test_cleaning_takes_two_shuffles_and_skips_unused_columns(spark, odd_dir):
 
 
 def test_sql_on_one_run_prunes_the_other_partitions(spark, odd_dir):
-    assert re.search(r"PartitionFilters: .*scrapy_time#\d+ = Subquery", physical_plan(history.history_sql(spark, odd_dir)))
+    plan = physical_plan(history.history_sql(spark, odd_dir))
+    assert re.search(r"PartitionFilters: .*scrapy_time#\d+ = Subquery", plan)

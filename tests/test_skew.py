@@ -69,7 +69,12 @@ def test_rows_are_repeated_exactly(spark):
     [
         (clean_details, ["raw_details"], {"rows_per_task": 15}, cleaning.CLEAN_PRODUCTS_SQL),
         (join_style_details, ["listing_tiles", "raw_details"], {"tiles_per_task": 1}, cleaning.LISTING_STYLE_JOIN_SQL),
-        (listing_price_gaps, ["listing_tiles", "catalog_history"], {"rows_per_task": 2}, quality.LISTING_PRICE_CHECK_SQL),
+        (
+            listing_price_gaps,
+            ["listing_tiles", "catalog_history"],
+            {"rows_per_task": 2},
+            quality.LISTING_PRICE_CHECK_SQL,
+        ),
         (pair_colors, ["catalog_history"], {"colors_per_task": 2}, offer.COLOR_PAIRS_SQL),
     ],
     ids=["clean", "style_join", "price_gaps", "color_pairs"],

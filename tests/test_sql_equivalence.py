@@ -42,6 +42,7 @@ STATEMENTS = [
     (quality.run_profile, quality.RUN_PROFILE_SQL),
     (quality.article_conflicts, quality.ARTICLE_CONFLICTS_SQL),
     (quality.history_load_audit, quality.HISTORY_LOAD_AUDIT_SQL),
+    (quality.price_outliers, quality.PRICE_OUTLIERS_SQL),
     (quality.listing_price_check, quality.LISTING_PRICE_CHECK_SQL),
     (offer.market_report, offer.MARKET_REPORT_SQL),
     (offer.model_count, offer.MODEL_COUNT_SQL),

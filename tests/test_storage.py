@@ -43,6 +43,11 @@ def test_creating_again_or_after_a_drop_keeps_the_rows(spark, history):
     assert_same_rows(history.create().read(), JANUARY + FEBRUARY * 2)
 
 
+def test_a_name_that_belongs_to_another_folder_is_refused(spark, history, tmp_path):
+    with pytest.raises(ValueError, match="already exists"):
+        HistoryTable(spark, tmp_path / "elsewhere", history.name).create()
+
+
 def test_append_matches_columns_by_name_and_touches_no_file(spark, history):
     before = files_of(history)
     rows = frame(spark, JANUARY, HISTORY)
@@ -99,16 +104,16 @@ def test_a_late_run_moves_first_seen_but_overwrites_nothing(spark, tmp_path):
     catalog = CurrentCatalog(spark, tmp_path / "catalog")
     catalog.merge(frame(spark, [sighting("a", 3, None), sighting("b", 3, 30.0), sighting("c", 3, 5.0)], HISTORY))
     catalog.merge(frame(spark, [sighting("a", 1, 10.0), sighting("b", 3, 35.0), sighting("d", 1, 7.0)], HISTORY))
-    january, march = datetime(2024, 1, 1), datetime(2024, 3, 1)
+    early, late = datetime(2024, 1, 1), datetime(2024, 3, 1)
     assert_same_rows(
         catalog.read().select("product_id", "product_price", "first_seen", "last_seen"),
-        [("a", None, january, march), ("b", 35.0, march, march), ("c", 5.0, march, march), ("d", 7.0, january, january)],
+        [("a", None, early, late), ("b", 35.0, late, late), ("c", 5.0, late, late), ("d", 7.0, early, early)],
     )
 
 
 def test_csv_gives_back_every_value_exactly(spark, tmp_path):
     # Made-up values: every short mix of the characters that CSV readers treat specially.
-    specials = ['"', ",", "\\", "\n", "\r", " ", "#", "\0", "﻿", "é"]
+    specials = ['"', ",", "\\", "\n", "\r", " ", "#", "\0", "\ufeff", "é"]
     mixes = ["".join(mix) for length in range(4) for mix in itertools.product(specials, repeat=length)]
     values = [None, "007", "null", "\\N", "fit", "long, " * 20_000, *mixes]
     rows = [(value,) * len(RAW_COLUMNS) for value in values] + [RAW_COLUMNS]

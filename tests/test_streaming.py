@@ -91,4 +91,5 @@ def test_two_spellings_of_a_run_in_separate_batches_give_the_batch_result(spark,
     for with_seconds in (True, False):
         batch = [notice for notice in notices if (notice["scrapy_time"].count(":") == 2) == with_seconds]
         land(tmp_path / "notices", batch, NOTICES)
-    assert_same_rows(ingest(spark, table_path(odd_dir, "crawl_pages"), tmp_path), history.etl_end_to_end(spark, odd_dir))
+    ingested = ingest(spark, table_path(odd_dir, "crawl_pages"), tmp_path)
+    assert_same_rows(ingested, history.etl_end_to_end(spark, odd_dir))
