@@ -1,10 +1,11 @@
 """Connectivity and shortest paths in the link graph of each run.
 
-Links are rows of (run, ``src``, ``dst``). Both searches shrink the graph with joins and write each
-step to shared storage. Long thin remainders would cost a Spark job per step, so a remainder that
-is counted to be small is finished inside a task.
+Links are rows of (run, ``src``, ``dst``). Both searches first shrink the graph with joins, and write
+each step to shared storage. Following a long chain that way would take a Spark job per link, so what
+remains is walked inside tasks, in lots of about ``links_per_task`` links at most.
 """
 
+import heapq
 import math
 from collections import defaultdict
 from functools import reduce
@@ -26,33 +27,20 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     In each step every node merges into the member of its neighbourhood with the least hash. That
     collapses cliques at once and shrinks chains by a constant factor, so the number of steps grows
     with the logarithm of the graph (randomised contraction; Bögeholz, Brand and Todor, 2020).
+    ``place`` orders a component's nodes so that neighbours tend to lie together.
     """
     merges = []
     edges = materialize(_undirected(links, "src", "dst"), "edges")
     for step in count():
         merges.append(materialize(_choose_leaders(edges, step), "leaders"))
         edges = materialize(_contract(edges, merges[-1]), "edges")
-        if _largest_run(edges) <= links_per_task:
+        if _fits_one_task_per_run(edges, links_per_task):
             break
 
-    def label_remainder(rest: pd.DataFrame) -> pd.DataFrame:
-        parents = {}
-
-        def root(node: str) -> str:
-            while parents.setdefault(node, node) != node:
-                parents[node] = node = parents[parents[node]]
-            return node
-
-        for src, dst in zip(rest["src"], rest["dst"]):
-            low, high = sorted((root(src), root(dst)))
-            parents[high] = low
-        return pd.DataFrame({RUN: rest[RUN][0], "node": list(parents), "component": list(map(root, parents))})
-
-    labels = edges.groupBy(RUN).applyInPandas(label_remainder, f"{RUN} STRING, node STRING, component STRING")
+    labels = _walk_components(edges)
     for leaders in reversed(merges):
-        of_leader = labels.withColumnRenamed("node", "leader")
-        labels = leaders.join(of_leader, ["leader", RUN], "left").select(
-            RUN, "node", F.coalesce("component", "leader").alias("component")
+        labels = leaders.join(labels.withColumnRenamed("node", "leader"), ["leader", RUN], "left").select(
+            RUN, "node", F.coalesce("component", "leader").alias("component"), "place"
         )
     return labels
 
@@ -60,26 +48,20 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 def shortest_paths(links: DataFrame, sources: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each reachable ``node`` with its fewest ``hops`` from any source and the least such ``origin``.
 
-    ``sources`` holds distinct rows of (run, ``node``). The search goes breadth first and discards the
-    links into every node it reaches, so the graph soon falls apart. From time to time the pieces
-    that have become small are finished in tasks, and only the large ones take further steps.
+    ``sources`` holds distinct rows of (run, ``node``). The first hop is a join, and settles most of
+    a shop. The links into nodes that are still unreached are then searched lot by lot.
     """
-    frontier = sources.select(RUN, "node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
-    reached = [frontier]
-    links = _links_avoiding(links, frontier)
-    for hops in count(1):
-        arrivals = _with_origins(links, frontier, "inner").groupBy(F.col("dst").alias("node"), RUN)
-        frontier = materialize(arrivals.agg(F.lit(hops).alias("hops"), F.min("origin").alias("origin")), "hop")
-        if frontier.isEmpty():
-            break
-        reached.append(frontier)
-        links = materialize(_links_avoiding(links, frontier), "links")
-        if hops.bit_count() == 1:
-            small_pieces, links = _split_pieces(links, links_per_task)
-            reached.append(_finish_search(_with_origins(small_pieces, frontier, "left"), hops))
-            if links is None:
-                break
-    return reduce(DataFrame.unionByName, reached)
+    start = sources.select(RUN, "node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
+    links = _links_avoiding(links, start)
+    arrivals = _leaving(links, start, "inner").groupBy(F.col("dst").alias("node"), RUN)
+    first_hop = materialize(arrivals.agg(F.lit(1).alias("hops"), F.min("origin").alias("origin")), "hop")
+
+    links = materialize(_links_avoiding(links, first_hop), "links")
+    if _fits_one_task_per_run(links, links_per_task):
+        further = _walk_routes(_leaving(links, first_hop, "left").withColumn("lot", F.lit(0)))
+    else:
+        further = _search_across_lots(_divide_into_lots(links, links_per_task), first_hop)
+    return start.unionByName(first_hop).unionByName(further.drop("found_in"))
 
 
 def _undirected(links: DataFrame, one: str, other: str) -> DataFrame:
@@ -87,8 +69,8 @@ def _undirected(links: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    src, dst = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in ("src", "dst"))
-    offers = edges.select(RUN, F.least(src, dst).alias("offer"), F.explode(F.array("src", "dst")).alias("node"))
+    ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in ("src", "dst"))
+    offers = edges.select(RUN, F.least(*ends).alias("offer"), F.explode(F.array("src", "dst")).alias("node"))
     return offers.groupBy("node", RUN).agg(F.min("offer")["id"].alias("leader"))
 
 
@@ -99,48 +81,86 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return _undirected(edges.where(F.col("src_leader") != F.col("dst_leader")), "src_leader", "dst_leader")
 
 
-def _largest_run(links: DataFrame) -> int:
-    return links.groupBy(RUN).count().agg(F.max("count")).first()[0] or 0
+def _fits_one_task_per_run(links: DataFrame, links_per_task: int) -> bool:
+    return links.groupBy(RUN).count().where(F.col("count") > links_per_task).isEmpty()
+
+
+def _walk_components(edges: DataFrame) -> DataFrame:
+    """Label each run's few remaining edges depth first."""
+
+    def walk(rest: pd.DataFrame) -> pd.DataFrame:
+        run, neighbours, labels = rest[RUN][0], defaultdict(list), {}
+        for src, dst in zip(rest["src"], rest["dst"]):
+            neighbours[src].append(dst)
+            neighbours[dst].append(src)
+        for root in sorted(neighbours):
+            stack = [root]
+            while stack:
+                node = stack.pop()
+                if node not in labels:
+                    labels[node] = (run, node, root, len(labels))
+                    stack += sorted(neighbours[node])
+        return pd.DataFrame(labels.values())
+
+    return edges.groupBy(RUN).applyInPandas(walk, f"{RUN} STRING, node STRING, component STRING, place INT")
 
 
 def _links_avoiding(links: DataFrame, nodes: DataFrame) -> DataFrame:
     return links.join(nodes.select(F.col("node").alias("dst"), RUN), ["dst", RUN], "left_anti")
 
 
-def _with_origins(links: DataFrame, frontier: DataFrame, how: str) -> DataFrame:
-    return links.join(frontier.select(F.col("node").alias("src"), RUN, "origin"), ["src", RUN], how)
+def _leaving(links: DataFrame, routes: DataFrame, how: str) -> DataFrame:
+    """Links with the ``hops`` and ``origin`` of the route that ends at their ``src``."""
+    return links.join(routes.withColumnRenamed("node", "src"), ["src", RUN], how)
+
+
+def _divide_into_lots(links: DataFrame, links_per_task: int) -> DataFrame:
+    """Cut the links into equal lots in the order of their components, so that paths seldom change lots."""
+    places = connected_components(links, links_per_task).withColumnRenamed("node", "src")
+    n_lots = math.ceil(links.count() / links_per_task)
+    ordered = links.join(places, ["src", RUN]).repartitionByRange(n_lots, RUN, "component", "place", "src", "dst")
+    return materialize(ordered.select(RUN, "src", "dst", F.spark_partition_id().alias("lot")), "lots")
+
+
+def _search_across_lots(lots: DataFrame, known: DataFrame) -> DataFrame:
+    """Extend the known routes. A lot is searched again whenever another finds a better way into it."""
+    news = known.withColumn("found_in", F.lit(-1))
+    found = [news.limit(0)]
+    while True:
+        entered = _leaving(lots, news, "inner").where(F.col("lot") != F.col("found_in"))
+        active = materialize(entered.select("lot").distinct(), "active")
+        earlier = reduce(DataFrame.unionByName, found)
+        if active.isEmpty():
+            return _best_routes(earlier)
+        routes = _best_routes(_walk_routes(_leaving(lots.join(active, "lot", "left_semi"), news, "left")))
+        is_no_better = F.expr(
+            f"new.node = old.node AND new.{RUN} = old.{RUN} AND (new.hops, new.origin) >= (old.hops, old.origin)"
+        )
+        news = materialize(routes.alias("new").join(earlier.alias("old"), is_no_better, "left_anti"), "routes")
+        found.append(news)
 
 
-def _split_pieces(links: DataFrame, links_per_task: int) -> tuple[DataFrame, DataFrame | None]:
-    """The links of small connected pieces, each piece whole in one ``lot``, and the rest, if any."""
-    largest = _largest_run(links)
-    if largest <= links_per_task:
-        return links.withColumn("lot", F.lit(0)), None
-    pieces = connected_components(links, links_per_task).withColumnRenamed("node", "src")
-    labelled = materialize(links.join(pieces, ["src", RUN]), "pieces")
-    piece = ["component", RUN]
-    large = materialize(labelled.groupBy(*piece).count().where(F.col("count") > links_per_task), "large")
-    lot = F.pmod(F.xxhash64("component"), math.ceil(largest / links_per_task))
-    rest = None if large.isEmpty() else labelled.join(large, piece, "left_semi").drop("component")
-    return labelled.join(large, piece, "left_anti").withColumn("lot", lot).drop("component"), rest
+def _best_routes(routes: DataFrame) -> DataFrame:
+    best = routes.groupBy("node", RUN).agg(F.min(F.struct("hops", "origin", "found_in")).alias("best"))
+    return best.select(RUN, "node", "best.*")
 
 
-def _finish_search(links: DataFrame, hops_so_far: int) -> DataFrame:
-    """Search each lot to its end. Links that leave the frontier carry an ``origin``."""
+def _walk_routes(links: DataFrame) -> DataFrame:
+    """The best routes within each lot, starting from the links that carry an ``origin``."""
 
-    def search(lot: pd.DataFrame) -> pd.DataFrame:
-        targets = defaultdict(list)
+    def walk(key: tuple, lot: pd.DataFrame) -> pd.DataFrame:
+        targets, routes = defaultdict(list), {}
         for src, dst in zip(lot["src"], lot["dst"]):
             targets[src].append(dst)
-        leaving = lot.dropna(subset="origin").sort_values("origin")
-        # The queue stays ordered by hops and origin, so the first arrival at a node is the best.
-        queue = [(src, hops_so_far, origin) for src, origin in dict(zip(leaving.src, leaving.origin)).items()]
-        n_known, seen = len(queue), set()
-        for node, hops, origin in queue:
-            for target in targets[node]:
-                if target not in seen:
-                    seen.add(target)
-                    queue.append((target, hops + 1, origin))
-        return pd.DataFrame(queue[n_known:], columns=["node", "hops", "origin"]).assign(**{RUN: lot[RUN][0]})
-
-    return links.groupBy(RUN, "lot").applyInPandas(search, f"{RUN} STRING, node STRING, hops INT, origin STRING")
+        entries = lot.dropna(subset="origin")
+        queue = sorted(zip(entries["hops"].astype(int) + 1, entries["origin"], entries["dst"]))
+        while queue:
+            hops, origin, node = heapq.heappop(queue)
+            if node not in routes:
+                routes[node] = (*key, node, hops, origin)
+                for target in targets[node]:
+                    heapq.heappush(queue, (hops + 1, origin, target))
+        return pd.DataFrame(routes.values())
+
+    schema = f"{RUN} STRING, found_in INT, node STRING, hops INT, origin STRING"
+    return links.groupBy(RUN, "lot").applyInPandas(walk, schema)

@@ -70,7 +70,7 @@ def test_families_span_chains_rings_and_hubs(spark, links_per_task):
     assert_same_rows(find_families(frame(spark, swatches, SWATCHES), links_per_task), expected)
 
 
-@pytest.mark.parametrize("links_per_task", [LINKS_PER_TASK, 40])
+@pytest.mark.parametrize("links_per_task", [LINKS_PER_TASK, 40, 20])
 def test_reach_follows_links_one_way_without_limit(spark, links_per_task):
     tiles, swatches = tangled_shop()
     reach = measure_reach(frame(spark, tiles, TILES), frame(spark, swatches, SWATCHES), links_per_task)
