@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.colors import color_family
 from shelfledger.functions.text import words
-from shelfledger.operators.neighbors import nearest_neighbors
+from shelfledger.operators.neighbors import NeighborSearch
 from shelfledger.operators.skew import best_per_key, broadcast_if_small
 from shelfledger.sources.schemas import MATERIALS, RUN
 from shelfledger.workspace import materialize
@@ -55,14 +55,8 @@ def match_models(histories: DataFrame, max_distance: float = 20.0) -> DataFrame:
         .withColumns({"model": F.struct(*MODEL), "fit_words": wording("fit")})
         .withColumn("name_words", F.explode(F.array_distinct(F.array(wording("product_name"), F.lit("")))))
     )
-    matches = nearest_neighbors(
-        materialize(entries, "models"),
-        key="model",
-        within=["fit_words", "name_words"],
-        other="shop",
-        coordinates=MATERIALS,
-        k=1,
-    )
+    search = NeighborSearch(key="model", within=["fit_words", "name_words"], kind="shop", coordinates=MATERIALS, k=1)
+    matches = search.find(materialize(entries, "models"))
     is_namesake, rival = F.col("name_words") != "", F.col("neighbor")
     return best_per_key(matches.where(F.col("distance") <= max_distance), MODEL, is_namesake).select(
         *MODEL,

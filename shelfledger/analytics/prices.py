@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfledger.operators.neighbors import nearest_neighbors
+from shelfledger.operators.neighbors import NeighborSearch
 from shelfledger.operators.observations import article_prices, observations
 from shelfledger.operators.runs import latest_run, with_run_time
 from shelfledger.operators.skew import restrict_to
@@ -77,14 +77,8 @@ def price_spread_by_style(history: DataFrame) -> DataFrame:
 def price_benchmarks(history: DataFrame, k: int = 5) -> DataFrame:
     """For each article of the latest run, the ``k`` of other styles with its fit and the nearest cloth."""
     offer = observations(latest_run(history)).select("product_id", "style_id", "fit", "product_price", *MATERIALS)
-    neighbors = nearest_neighbors(
-        materialize(offer.dropna(subset=["fit", "product_price"]), "offer"),
-        key="product_id",
-        within=["fit"],
-        other="style_id",
-        coordinates=MATERIALS,
-        k=k,
-    )
+    search = NeighborSearch(key="product_id", within=["fit"], kind="style_id", coordinates=MATERIALS, k=k)
+    neighbors = search.find(materialize(offer.dropna(subset=["fit", "product_price"]), "offer"))
     return neighbors.select(
         "product_id",
         "neighbor_rank",

@@ -8,7 +8,8 @@
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
@@ -19,115 +20,137 @@ from shelfledger.operators.skew import salted_join
 from shelfledger.workspace import materialize
 
 # Cell sizes suited to percentages. The last grid is one cell, so any other values are found too.
-CELL_SIDES = (*(2.0**power for power in range(8)), math.inf)
-POINTS_PER_TASK = 20_000
-
-
-def nearest_neighbors(
-    items: DataFrame,
-    *,
-    key: str,
-    within: Sequence[str],
-    other: str,
-    coordinates: Sequence[str],
-    k: int,
-    points_per_task: int = POINTS_PER_TASK,
-) -> DataFrame:
-    """Each item with its ``k`` nearest items that equal it in ``within`` and differ in ``other``.
-
-    Adds ``neighbor_rank``, ``distance`` and ``neighbor``, a struct of the neighbour's columns. Ties go
-    to the smallest ``key``, which is unique. None of the named columns may be null. ``items`` is read
-    several times, so pass it materialized.
-    """
-    point = [*within, *coordinates]
-    cell = [*within, "side", *map(_cell_of, coordinates)]
-    own_items = items.select(*point, F.lit(0.0).alias("distance"), F.struct(*items.columns).alias("neighbor"))
-    points = materialize(_shortlists(own_items, point, key, other, k), "points")
-    grids = points.withColumn("side", F.explode(F.lit(list(CELL_SIDES)))).withColumns(_cells(coordinates))
-
-    full_cells = _full_cells(grids, cell, coordinates, other, k)
-    radii = (
-        salted_join(grids.drop("shortlist"), full_cells, cell, point, rows_per_task=points_per_task)
-        .groupBy(*point)
-        .agg(F.min(_distance_to_far_corner(coordinates)).alias("radius"))
-    )
-
-    targets = grids.select(*cell, F.struct(*coordinates).alias("target"), "shortlist")
-    distance = reduce(add, (F.abs(F.col(name) - F.col("target")[name]) for name in coordinates))
-    in_reach = (
-        salted_join(targets, _probes(radii, coordinates), cell, ["target"], rows_per_task=points_per_task)
-        .where(distance <= F.col("radius"))
-        .select(*point, distance.alias("distance"), F.explode("shortlist.neighbor").alias("neighbor"))
-    )
-
-    eligible = F.filter("shortlist", lambda entry: entry["neighbor"][other] != F.col(other))
-    return (
-        salted_join(items, _shortlists(in_reach, point, key, other, k), point, [key])
-        .select(*items.columns, F.posexplode(F.slice(eligible, 1, k)).alias("place", "entry"))
-        .select(*items.columns, (F.col("place") + 1).alias("neighbor_rank"), "entry.distance", "entry.neighbor")
-    )
-
-
-def _shortlists(candidates: DataFrame, point: Sequence[str], key: str, other: str, k: int) -> DataFrame:
-    """Per point, its best ``2k`` candidates in order, at most ``k`` of them with the same ``other``.
-
-    Whichever value of ``other`` an item has to exclude, its ``k`` best are among these.
+CELL_SIDES = [*(2.0**power for power in range(8)), math.inf]
+# The bound is loose. Where points are many, most find their neighbours within these parts of it.
+FIRST_TRIES = (0.25, 0.5)
+
+
+@dataclass(frozen=True)
+class NeighborSearch:
+    """For each item, the ``k`` nearest items that equal it in ``within`` and differ from it in ``kind``.
+
+    Ties go to the smallest ``key``, which is unique. None of the named columns may be null.
     """
-    order = [F.col("distance"), F.col("neighbor")[key].alias("tie_break")]
-    for group, limit in (([*point, "kind"], k), (point, 2 * k)):
-        place = F.row_number().over(Window.partitionBy(*group).orderBy("distance", "tie_break"))
-        candidates = (
-            candidates.select(*point, *order, F.col("neighbor")[other].alias("kind"), "neighbor")
-            .withColumn("place", place)
-            .where(F.col("place") <= limit)
-        )
-    entries = F.collect_list(F.struct("distance", "tie_break", "neighbor"))
-    return candidates.groupBy(*point).agg(F.sort_array(entries).alias("shortlist"))
-
-
-def _full_cells(grids: DataFrame, cell: Sequence[str], coordinates: Sequence[str], other: str, k: int) -> DataFrame:
-    """The bounding box of each cell that has ``k`` items for anyone, or all the items there are."""
-    kinds = grids.withColumn("kind", F.explode(F.col("shortlist.neighbor")[other])).groupBy(*cell, "kind")
-    boxes = kinds.agg(
-        F.count("*").alias("n_items"),
-        *(F.min(name).alias(f"min_{name}") for name in coordinates),
-        *(F.max(name).alias(f"max_{name}") for name in coordinates),
-    )
-    cells = boxes.groupBy(*cell).agg(
-        (F.sum("n_items") - F.max("n_items")).alias("n_assured"),
-        *(F.min(f"min_{name}").alias(f"min_{name}") for name in coordinates),
-        *(F.max(f"max_{name}").alias(f"max_{name}") for name in coordinates),
-    )
-    return cells.where((F.col("n_assured") >= k) | (F.col("side") == math.inf))
-
-
-def _distance_to_far_corner(coordinates: Sequence[str]) -> Column:
-    spans = (F.greatest(F.col(name) - F.col(f"min_{name}"), F.col(f"max_{name}") - F.col(name)) for name in coordinates)
-    return reduce(add, spans)
-
-
-def _probes(points: DataFrame, coordinates: Sequence[str]) -> DataFrame:
-    """The cells within each point's ``radius``, on the finest grid where those are all adjacent."""
-    side = F.coalesce(*(F.when(F.col("radius") <= side, side) for side in CELL_SIDES))
-    probes = points.withColumn("side", side).withColumns({**_cells(coordinates), "gap": F.lit(0.0)})
-    for name in coordinates:
-        own, step = F.col(_cell_of(name)), F.col("step")
-        to_border = (
-            F.when(step < 0, F.col(name) - own * F.col("side"))
-            .when(step > 0, (own + 1) * F.col("side") - F.col(name))
-            .otherwise(0.0)
-        )
-        probes = (
-            probes.withColumn("step", F.explode(F.lit([-1, 0, 1])))
-            .withColumns({_cell_of(name): own + step, "gap": F.col("gap") + to_border})
-            .where(F.col("gap") <= F.col("radius"))
+
+    key: str
+    within: Sequence[str]
+    kind: str
+    coordinates: Sequence[str]
+    k: int
+    points_per_task: int = 5_000
+
+    def find(self, items: DataFrame) -> DataFrame:
+        """One row per item and neighbour, with ``neighbor_rank``, ``distance`` and ``neighbor``.
+
+        ``neighbor`` is a struct of its columns other than ``within`` and the coordinates. ``items`` is
+        read several times, so pass it materialized.
+        """
+        described = F.struct(*items.drop(*self._point).columns).alias("neighbor")
+        points = materialize(self._shortlists(items.select("*", F.lit(0.0).alias("distance"), described)), "points")
+        grids = points.withColumn("side", F.explode(F.lit(CELL_SIDES))).withColumns(self._cell_numbers())
+
+        pending, settled = self._radii(grids), []
+        if points.count() > self.points_per_task:
+            for fraction in FIRST_TRIES:
+                pending = materialize(pending, "pending")
+                near = self._search(pending.withColumn("radius", F.col("radius") * fraction), grids)
+                settled.append(materialize(near.where(self._suffices_for_anyone()), "settled"))
+                pending = pending.join(settled[-1], self._point, "left_anti")
+        shortlists = reduce(DataFrame.unionByName, settled, self._search(pending, grids))
+
+        eligible = F.filter("shortlist", lambda entry: entry["kind"] != F.col(self.kind))
+        return (
+            salted_join(items, shortlists.hint("merge"), self._point, [self.key])
+            .select(*items.columns, F.posexplode(F.slice(eligible, 1, self.k)).alias("place", "entry"))
+            .select(*items.columns, (F.col("place") + 1).alias("neighbor_rank"), "entry.distance", "entry.neighbor")
         )
-    return probes.drop("step", "gap")
 
+    @property
+    def _point(self) -> list[str]:
+        return [*self.coordinates, *self.within]
+
+    @property
+    def _cell(self) -> list[str]:
+        return [*(f"cell_{name}" for name in self.coordinates), "side", *self.within]
 
-def _cell_of(coordinate: str) -> str:
-    return f"cell_{coordinate}"
+    def _cell_numbers(self) -> dict[str, Column]:
+        return {f"cell_{name}": F.floor(F.col(name) / F.col("side")) for name in self.coordinates}
 
+    def _sum_over_coordinates(self, term: Callable[[str], Column]) -> Column:
+        return reduce(add, map(term, self.coordinates))
+
+    def _shortlists(self, candidates: DataFrame) -> DataFrame:
+        """Per point, its best ``2k`` candidates in order, at most ``k`` of them of one kind.
+
+        Whichever kind an item has to exclude, its ``k`` best are among these.
+        """
+        ranked = candidates.select(
+            *self._point,
+            "distance",
+            F.col("neighbor")[self.key].alias("tie_break"),
+            F.col("neighbor")[self.kind].alias("kind"),
+            "neighbor",
+        )
+        for group, limit in (([*self._point, "kind"], self.k), (self._point, 2 * self.k)):
+            place = F.row_number().over(Window.partitionBy(*group).orderBy("distance", "tie_break"))
+            ranked = ranked.withColumn("place", place).where(F.col("place") <= limit)
+        entries = F.collect_list(F.struct("distance", "tie_break", "kind", "neighbor"))
+        return ranked.groupBy(*self._point).agg(F.sort_array(entries).alias("shortlist"))
+
+    def _suffices_for_anyone(self) -> Column:
+        kinds = F.col("shortlist.kind")
+        return F.forall(kinds, lambda excluded: F.size(F.array_remove(kinds, excluded)) >= self.k)
+
+    def _radii(self, grids: DataFrame) -> DataFrame:
+        """Each point with a ``radius`` that holds its neighbours, and its ``only_kind`` if it has just one."""
+        edges = {f"{end}_{name}": F.col(name) for end in ("min", "max") for name in self.coordinates}
+        box = [(F.min(edge) if edge.startswith("min") else F.max(edge)).alias(edge) for edge in edges]
+        full_cells = (
+            grids.withColumns({"kind": F.explode("shortlist.kind"), **edges})
+            .groupBy(*self._cell, "kind")
+            .agg(F.count("*").alias("n"), *box)
+            .groupBy(*self._cell)
+            .agg((F.sum("n") - F.max("n")).alias("n_for_anyone"), *box)
+            .where((F.col("n_for_anyone") >= self.k) | (F.col("side") == math.inf))
+        )
+        far_corner = self._sum_over_coordinates(
+            lambda name: F.greatest(F.col(name) - F.col(f"min_{name}"), F.col(f"max_{name}") - F.col(name))
+        )
+        kinds = F.array_distinct("shortlist.kind")
+        placed = grids.withColumn("only_kind", F.when(F.size(kinds) == 1, kinds[0])).drop("shortlist")
+        return (
+            salted_join(placed, full_cells.hint("merge"), self._cell, self.coordinates)
+            .groupBy(*self._point, "only_kind")
+            .agg(F.min(far_corner).alias("radius"))
+        )
+
+    def _search(self, points: DataFrame, grids: DataFrame) -> DataFrame:
+        """Each point's shortlist among the items within its ``radius``."""
+        targets = grids.select(*self._cell, F.struct(*self.coordinates).alias("target"), "shortlist.neighbor")
+        probes = self._probes(points).hint("merge")
+        distance = self._sum_over_coordinates(lambda name: F.abs(F.col(name) - F.col("target")[name]))
+        return self._shortlists(
+            salted_join(targets, probes, self._cell, ["target"], rows_per_task=self.points_per_task)
+            .withColumn("distance", distance)
+            .where(F.col("distance") <= F.col("radius"))
+            .withColumn("neighbor", F.explode("neighbor"))
+            .where(~F.col("neighbor")[self.kind].eqNullSafe(F.col("only_kind")))
+        )
 
-def _cells(coordinates: Sequence[str]) -> dict[str, Column]:
-    return {_cell_of(name): F.floor(F.col(name) / F.col("side")) for name in coordinates}
+    def _probes(self, points: DataFrame) -> DataFrame:
+        """The cells within each point's ``radius``, on the finest grid where those are all adjacent."""
+        side = F.coalesce(*(F.when(F.col("radius") <= side, side) for side in CELL_SIDES))
+        probes = points.withColumn("side", side).withColumns({**self._cell_numbers(), "gap": F.lit(0.0)})
+        for name in self.coordinates:
+            own, step = F.col(f"cell_{name}"), F.col("step")
+            to_border = (
+                F.when(step < 0, F.col(name) - own * F.col("side"))
+                .when(step > 0, (own + 1) * F.col("side") - F.col(name))
+                .otherwise(0.0)
+            )
+            probes = (
+                probes.withColumn("step", F.explode(F.lit([-1, 0, 1])))
+                .withColumns({f"cell_{name}": own + step, "gap": F.col("gap") + to_border})
+                .where(F.col("gap") <= F.col("radius"))
+            )
+        return probes.drop("step", "gap")

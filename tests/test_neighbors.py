@@ -3,15 +3,18 @@
 import random
 from datetime import datetime
 
+import pytest
+
 from shelfledger.analytics.competitors import match_models
-from shelfledger.operators.neighbors import nearest_neighbors
+from shelfledger.operators.neighbors import NeighborSearch
 from shelfledger.sources.schemas import HISTORY, MATERIALS
 from tests.helpers import assert_same_rows, frame
 
 ITEMS = "id INT, shape STRING, style INT, a DOUBLE, b DOUBLE, c DOUBLE, d DOUBLE"
 
 
-def test_neighbors_equal_brute_force_however_the_points_lie(spark):
+@pytest.mark.parametrize("points_per_task", [40, 5_000])
+def test_neighbors_equal_brute_force_however_the_points_lie(spark, points_per_task):
     dice = random.Random(5)
     shapes = {
         "scattered": lambda: (dice.randrange(60), [dice.uniform(0, 100) for _ in range(4)]),
@@ -30,15 +33,8 @@ def test_neighbors_equal_brute_force_however_the_points_lie(spark):
         ranked = sorted((sum(abs(x - y) for x, y in zip(item[3:], other[3:])), other[0]) for other in others)
         expected += [(item[0], rank, other, distance) for rank, (distance, other) in enumerate(ranked[:5], 1)]
 
-    found = nearest_neighbors(
-        frame(spark, items, ITEMS),
-        key="id",
-        within=["shape"],
-        other="style",
-        coordinates=["a", "b", "c", "d"],
-        k=5,
-        points_per_task=40,
-    )
+    search = NeighborSearch("id", ["shape"], "style", ["a", "b", "c", "d"], 5, points_per_task)
+    found = search.find(frame(spark, items, ITEMS))
     assert_same_rows(found.select("id", "neighbor_rank", found.neighbor.id.alias("other"), "distance"), expected)
 
 
