@@ -19,18 +19,15 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta param sour
 # What follows a tag's name. A ">" inside a quoted value doesn't end the tag.
 _TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
 # What follows the "<" of markup that holds neither text nor elements, even if it is cut off.
-_HIDDEN = "|".join(
-    [
-        r"!--[^-]*+(?:-(?!->)[^-]*+)*+(?:-->)?",
-        r"[!?][^>]*+>?",
-        *(
-            rf"{tag}(?=[\s/>]){_TAG_REST}[^<]*+(?:<(?!/{tag}[\s/>])[^<]*+)*+[^>]*+>?"
-            for tag in ("[sS](?i:cript)", "[sS](?i:tyle)")
-        ),
-    ]
+_COMMENT = r"!--[^-]*+(?:-(?!->)[^-]*+)*+(?:-->)?"
+_DECLARATION = r"(?:[!?]|/(?![a-zA-Z]))[^>]*+>?"
+_SCRIPT, _STYLE = (
+    rf"{tag}(?=[\s/>]){_TAG_REST}[^<]*+(?:<(?!/{tag}[\s/>])[^<]*+)*+[^>]*+>?" for tag in ("(?i:script)", "(?i:style)")
 )
+_HIDDEN = f"{_COMMENT}|{_DECLARATION}|{_SCRIPT}|{_STYLE}"
+
 _FLAGS = re.DOTALL | re.ASCII
-_MARKUP = re.compile(rf"<(?:{_HIDDEN}|/?[a-zA-Z]{_TAG_REST}>?|/\Z)", _FLAGS)
+_MARKUP = re.compile(rf"<(?:{_HIDDEN}|/?[a-zA-Z]{_TAG_REST}>?)", _FLAGS)
 _TAG = re.compile(rf"<(?:{_HIDDEN}|(/?)([a-zA-Z][^\s/>=]*+)({_TAG_REST})>?)", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
 
@@ -90,7 +87,7 @@ def page_reader(selections: Mapping[str, Selection]) -> Callable[[str], list]:
     # A shop's pages come from a few templates, so most tags have been seen before.
     @lru_cache(maxsize=1024)
     def read_tag(name: str, rest: str) -> tuple:
-        attributes = {key.lower(): unescape("".join(value)) for key, *value in _ATTRIBUTE.findall(rest)}
+        attributes = {key.lower(): _decode("".join(value)) for key, *value in _ATTRIBUTE.findall(rest)}
         name, classes = name.lower(), attributes.get("class", "").split()
         selectors = [selector for selector in by_tag[name] if selector.accepts(classes)]
         return selectors, None if _is_empty(name, rest) else name, attributes
@@ -170,5 +167,10 @@ def _is_empty(name: str, rest: str) -> bool:
 
 def _text(content: str) -> str:
     """The text between the markup. Mere indentation shrinks to one line break, or else one space."""
-    nodes = [unescape(node) if "&" in node else node for node in _MARKUP.split(content) if node]
+    nodes = filter(None, map(_decode, _MARKUP.split(content)))
     return "".join([node if node.strip(_SPACE) else "\n" if "\n" in node else " " for node in nodes])
+
+
+def _decode(text: str) -> str:
+    # Python refuses to read a number of thousands of digits, which would fail the whole job.
+    return unescape(re.sub(r"&#[0-9]{100,};?", "\ufffd", text)) if "&" in text else text

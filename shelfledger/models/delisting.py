@@ -32,13 +32,13 @@ def withdrawal_risk(history: DataFrame, cutoff: date, gone_by: date) -> DataFram
     Later rows only give ``withdrawn``, against which the ranking's quality is logged.
     """
     sightings = materialize(_sightings(history.where(F.col(RUN) < midnight(cutoff)), gone_by), "sightings")
-    lessons = sightings.dropna(subset=["label"]).groupBy("state", "label").count()
+    lessons = sightings.dropna(subset=["label"]).groupBy("state", "label").count().orderBy("state", "label")
     scored = _score(sightings.where("is_current"), materialize(lessons, "lessons"))
 
     remaining = history.where(F.col(RUN) >= midnight(gone_by)).select("product_id").distinct()
     outcomes = scored.join(remaining.withColumn("remains", F.lit(True)), "product_id", "left")
     risks = materialize(outcomes.select("product_id", F.isnull("remains").alias("withdrawn"), "risk"), "risks")
-    if not risks.isEmpty():
+    if risks.select("withdrawn").distinct().count() == 2:
         labelled = risks.withColumn("label", F.col("withdrawn").cast("double"))
         area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled)
         log.info("Withdrawals: held-out area under the ROC curve %.3f; chance gives 0.5", area)

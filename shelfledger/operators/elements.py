@@ -75,10 +75,12 @@ def _read_bodies(
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read_page = page_reader(selections)
         for batch in map(prepare, batches) if prepare else batches:
-            records = pa.array([tuple(read_page(html.as_py() or "")) for html in batch["html"]], record_type)
+            bodies = ((body.as_py() or b"").decode(errors="replace") for body in batch["html"])
+            records = pa.array([tuple(read_page(html)) for html in bodies], record_type)
             yield pa.record_batch([*batch.drop_columns("html").columns, *records.flatten()], names=schema.names)
 
-    return pages.mapInArrow(read_batches, schema)
+    # As bytes, a body that was cut off in the middle of a character can still be read.
+    return pages.withColumn("html", F.col("html").cast("binary")).mapInArrow(read_batches, schema)
 
 
 def _fields(selections: Mapping[str, Selection]) -> list[StructField]:

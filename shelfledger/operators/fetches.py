@@ -24,23 +24,24 @@ def product_pages(pages: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFra
     return pages.where(is_product_url(F.col("url"), site))
 
 
-def resolve_pages(fetches: DataFrame) -> DataFrame:
-    """Per run and URL, its latest usable fetch (null if there is none) and its number of fetches.
+def look_up_pages(requests: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Add to distinct runs and URLs the ``fetch_id`` and ``html`` of their latest usable fetch, if any.
 
-    Fetches are counted apart from the bodies, so that the bodies are shuffled only once.
+    The choice and the join share their keys, so the bodies are shuffled only once. The leading hash
+    spares their sort from comparing URLs, which all begin alike.
     """
-    keys = ["url_hash", *PAGE]
-    by_page = fetches.withColumn("url_hash", F.xxhash64("url")).groupBy(*keys)
-    order = F.when(is_usable(), F.struct(*FETCH_ORDER))
-    bodies = by_page.agg(F.max_by(F.struct("fetch_id", "html"), order).alias("page"))
-    counts = by_page.agg(F.count_distinct("fetch_id").alias("n_fetches"))
-    return bodies.join(counts, keys).select(*PAGE, "page.*", "n_fetches")
+    keys, url_hash = ["url_hash", *PAGE], F.xxhash64("url")
+    usable = fetches.where(is_usable()).withColumn("url_hash", url_hash)
+    latest = usable.groupBy(*keys).agg(F.max_by(F.struct("fetch_id", "html"), F.struct(*FETCH_ORDER)).alias("page"))
+    # Bodies compress so well that Spark would take many megabytes of them for a table to broadcast.
+    found = requests.withColumn("url_hash", url_hash).join(latest.hint("merge"), keys, "left")
+    return found.select(*requests.columns, "page.*")
 
 
-def look_up_pages(requests: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The body of each distinct requested run and URL; null if that run never got it."""
-    wanted = requests.select(*PAGE).distinct()
-    return wanted.join(resolve_pages(fetches).select(*PAGE, "html"), list(PAGE), "left")
+def resolve_pages(fetches: DataFrame) -> DataFrame:
+    """Every fetched run and URL with its page and its number of fetches."""
+    requested = fetches.groupBy(*PAGE).agg(F.count_distinct("fetch_id").alias("n_fetches"))
+    return look_up_pages(requested, fetches).select(*PAGE, "fetch_id", "html", "n_fetches")
 
 
 def status_counts(fetches: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from shelfledger.functions.articles import color_id, style_id
 from shelfledger.functions.prices import full_price
 from shelfledger.operators.observations import article_prices
 from shelfledger.operators.runs import with_run_time
-from shelfledger.operators.skew import ROWS_PER_TASK, SALT, restrict_to, salt_hot_keys, salted_join
+from shelfledger.operators.skew import ROWS_PER_TASK, SALT, add_salt, hot_keys, restrict_to, salted_join
 from shelfledger.sources.schemas import RUN
 from shelfledger.workspace import materialize
 
@@ -52,7 +52,7 @@ def listing_price_gaps(tiles: DataFrame, history: DataFrame, rows_per_task: int
         F.col(RUN).alias("stored_time"),
         F.col("product_price").alias("stored_price"),
     )
-    listed, stored = salt_hot_keys(listed, stored, ["product_id"], TILE, rows_per_task)
+    listed, stored = add_salt(listed, stored, hot_keys(listed, ["product_id"], rows_per_task), TILE)
     listed = with_run_time(listed).withColumn("listed_price", full_price(F.col("product_price")))
 
     timeline = (

@@ -60,7 +60,7 @@ class NeighborSearch:
 
         eligible = F.filter("shortlist", lambda entry: entry["kind"] != F.col(self.kind))
         return (
-            salted_join(items, shortlists.hint("merge"), self._point, [self.key])
+            salted_join(items, shortlists, self._point, [self.key])
             .select(*items.columns, F.posexplode(F.slice(eligible, 1, self.k)).alias("place", "entry"))
             .select(*items.columns, (F.col("place") + 1).alias("neighbor_rank"), "entry.distance", "entry.neighbor")
         )
@@ -119,7 +119,7 @@ class NeighborSearch:
         kinds = F.array_distinct("shortlist.kind")
         placed = grids.withColumn("only_kind", F.when(F.size(kinds) == 1, kinds[0])).drop("shortlist")
         return (
-            salted_join(placed, full_cells.hint("merge"), self._cell, self.coordinates)
+            salted_join(placed, full_cells, self._cell, self.coordinates)
             .groupBy(*self._point, "only_kind")
             .agg(F.min(far_corner).alias("radius"))
         )
@@ -127,7 +127,7 @@ class NeighborSearch:
     def _search(self, points: DataFrame, grids: DataFrame) -> DataFrame:
         """Each point's shortlist among the items within its ``radius``."""
         targets = grids.select(*self._cell, F.struct(*self.coordinates).alias("target"), "shortlist.neighbor")
-        probes = self._probes(points).hint("merge")
+        probes = self._probes(points)
         distance = self._sum_over_coordinates(lambda name: F.abs(F.col(name) - F.col("target")[name]))
         return self._shortlists(
             salted_join(targets, probes, self._cell, ["target"], rows_per_task=self.points_per_task)

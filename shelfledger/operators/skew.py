@@ -43,37 +43,33 @@ def fill_cores(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame | None:
-    """The keys with more rows than one task should take, and their ``_size``; None if there are none.
+    """The keys with too many rows for one task, with the ``_splits`` they need; None if there are none.
 
     The result is marked for broadcast and holds at most the ``MAX_HOT_KEYS`` largest. Any further
     key is too small a share of the table to hold up a stage, and takes the ordinary path.
     """
-    sizes = rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("_size"))
-    hottest = sizes.where(F.col("_size") > rows_per_task).orderBy(F.desc("_size")).limit(MAX_HOT_KEYS).toArrow()
-    return F.broadcast(rows.sparkSession.createDataFrame(hottest, sizes.schema)) if hottest.num_rows else None
+    groups = rows.dropna(subset=list(keys)).groupBy(*keys)
+    hot = groups.agg(F.ceil(F.count("*") / rows_per_task).alias("_splits")).where(F.col("_splits") > 1)
+    hottest = hot.orderBy(F.desc("_splits")).limit(MAX_HOT_KEYS).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(hottest, hot.schema)) if hottest.num_rows else None
 
 
-def salt_hot_keys(
-    many: DataFrame,
-    few: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    rows_per_task: int = ROWS_PER_TASK,
+def add_salt(
+    many: DataFrame, few: DataFrame, hot: DataFrame | None, spread_by: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Add a ``SALT`` column to two tables that are about to meet on ``keys``.
+    """Add a ``SALT`` column to two tables that are about to meet, given the ``hot`` keys of ``many``.
 
-    A key that is hot in ``many`` is split by the hash of ``spread_by``, and its rows in ``few`` are
-    copied to every split. All other keys get salt 0. The keys of ``many`` are read once beforehand.
+    A hot key's rows in ``many`` are split by the hash of ``spread_by``, and its rows in ``few`` are
+    copied to every split. All other keys get salt 0.
     """
-    hot = hot_keys(many, keys, rows_per_task)
     if hot is None:
         return many.withColumn(SALT, F.lit(0)), few.withColumn(SALT, F.lit(0))
-    n_splits = F.coalesce(F.ceil(F.col("_size") / rows_per_task), F.lit(1))
+    keys, n_splits = hot.drop("_splits").columns, F.coalesce("_splits", F.lit(1))
     one_split = F.pmod(F.xxhash64(*spread_by), n_splits)
     every_split = F.explode(F.sequence(F.lit(0), n_splits - 1))
     return (
-        many.join(hot, list(keys), "left").select(*many.columns, one_split.alias(SALT)),
-        few.join(hot, list(keys), "left").select(*few.columns, every_split.alias(SALT)),
+        many.join(hot, keys, "left").select(*many.columns, one_split.alias(SALT)),
+        few.join(hot, keys, "left").select(*few.columns, every_split.alias(SALT)),
     )
 
 
@@ -85,21 +81,25 @@ def salted_join(
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """An inner or left join in which no task gets all of a hot key's rows of ``many``.
+    """An inner or left join of two growing tables, in which no task gets all of a key's rows of ``many``.
 
-    Adaptive execution can't do this for a join that multiplies rows or that follows an aggregate.
+    Adaptive execution can't do this for a join that multiplies rows or that follows an aggregate. The
+    keys of ``many`` are counted first, in a job of their own. Neither side is broadcast.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}.")
-    many, few = salt_hot_keys(many, few, keys, spread_by, rows_per_task)
-    return many.join(few, [*keys, SALT], how).drop(SALT)
+    hot = hot_keys(many, keys, rows_per_task)
+    if hot is None:
+        return many.join(few.hint("merge"), list(keys), how)
+    many, few = add_salt(many, few, hot, spread_by)
+    return _spread(many, [*keys, SALT]).join(few.hint("merge"), [*keys, SALT], how).drop(SALT)
 
 
 def repeat_rows(rows: DataFrame, copies: str, copies_per_chunk: int = 10_000) -> DataFrame:
     """Each row as often as its positive ``copies`` column says. Many tasks share a large count."""
     columns = [name for name in rows.columns if name != copies]
     starts = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(copies_per_chunk))
-    chunks = rows.withColumn("_start", F.explode(starts)).repartition("_start", *columns)
+    chunks = _spread(rows.withColumn("_start", F.explode(starts)), ["_start", *columns])
     size = F.least(F.col(copies) - F.col("_start"), F.lit(copies_per_chunk)).cast("int")
     return chunks.select(*columns, F.explode(F.array_repeat(F.lit(0), size))).select(*columns)
 
@@ -114,3 +114,10 @@ def best_per_key(rows: DataFrame, keys: Sequence[str], rank: Column) -> DataFram
     groups = rows.withColumn("_hash", F.xxhash64(*keys)).groupBy("_hash", *keys)
     best = groups.agg(F.max_by(F.struct(*others), rank).alias("_best"))
     return best.select(*keys, "_best.*").select(*rows.columns)
+
+
+def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition rows that are about to multiply. A stated count keeps Spark from merging small partitions."""
+    spark = rows.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(n_tasks, *keys)

@@ -4,7 +4,6 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
 from shelfledger.operators.skew import restrict_to
 from shelfledger.sources.folders import Folder

@@ -2,6 +2,8 @@
 
 import pytest
 
+from shelfledger.functions.markup import Selection, Selector
+from shelfledger.operators.elements import select_elements
 from shelfledger.operators.fetches import look_up_pages
 from shelfledger.queries import extraction, history, quality, steps, streams
 from shelfledger.sources.schemas import FETCHES, NUMBERED_RAW
@@ -55,8 +57,16 @@ def test_whole_job_stores_the_cleaned_details_of_finished_runs(spark, data_dir,
 def test_a_url_that_its_run_never_fetched_has_no_body(spark):
     fetches = frame(spark, small_shop.fetches("2024-01-01 06:00"), FETCHES)
     url = small_shop.LISTING_URL
-    requests = [("2024-01-01 06:00", url), ("2024-01-01 06:00", url), ("2024-01-08 06:00", url)]
+    requests = [("2024-01-01 06:00", url), ("2024-01-08 06:00", url)]
     assert_same_rows(
-        look_up_pages(frame(spark, requests, "scrapy_time STRING, url STRING"), fetches),
+        look_up_pages(frame(spark, requests, "scrapy_time STRING, url STRING"), fetches).drop("fetch_id"),
         [("2024-01-01 06:00", url, small_shop.LISTING), ("2024-01-08 06:00", url, None)],
     )
+
+
+def test_a_body_cut_off_inside_a_character_is_still_read(spark):
+    # A made-up page that ends with the first byte of a euro sign.
+    pages = frame(spark, [(1, b"<h1>19.99 \xe2")], "page_id INT, html BINARY")
+    headline = {"headline": Selection(Selector("h1"), first=True, text=True)}
+    found = select_elements(pages.withColumn("html", pages.html.cast("string")), headline)
+    assert_same_rows(found.select("headline.text"), [("19.99 \ufffd",)])

@@ -31,7 +31,7 @@ def test_a_salted_join_equals_a_plain_one(many, few, how):
 
 
 def test_only_hot_keys_are_split_and_copied(many, few):
-    salted, copied = skew.salt_hot_keys(many, few, ["key"], ["row"], 100)
+    salted, copied = skew.add_salt(many, few, skew.hot_keys(many, ["key"], 100), ["row"])
     assert salted.dropna().groupBy("key", skew.SALT).count().agg(F.max("count")).first()[0] < 150
     assert copied.count() == 2 * 10 + 3
 
