@@ -26,10 +26,10 @@ def measure_reach(tiles: DataFrame, swatches: DataFrame, links_per_task: int = L
     The crawl takes one click, so it misses everything further away.
     """
     links = materialize(_links(swatches).distinct(), "links")
-    listed = materialize(listed_articles(tiles, swatches).toDF(RUN, "node"), "listed")
+    listed = materialize(listed_articles(tiles, swatches).withColumnRenamed("product_id", "node"), "listed")
     reached = shortest_paths(links.where(F.col("src") != F.col("dst")), listed, links_per_task)
-    linked = links.select(RUN, F.explode(F.array("src", "dst")).alias("node")).distinct()
-    return linked.join(reached, [RUN, "node"], "full").select(
+    linked = links.select(F.explode(F.array("src", "dst")).alias("node"), RUN).distinct()
+    return linked.join(reached, ["node", RUN], "full").select(
         RUN, F.col("node").alias("product_id"), "hops", F.col("origin").alias("nearest_listed_id")
     )
 

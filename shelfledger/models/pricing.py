@@ -19,7 +19,7 @@ from shelfledger.workspace import materialize
 log = logging.getLogger(__name__)
 
 # The commonest words get a coefficient. So few are solved for exactly, in one pass over the examples.
-VOCABULARY_SIZE = 2_000
+VOCABULARY_SIZE = 1_000
 # The ridge penalty weighs as much as this many examples, so it fades as the history grows.
 PRIOR_EXAMPLES = 20.0
 # Errors beyond this, in log price, mark a misread price or a markdown and count less in the second fit.

@@ -33,7 +33,7 @@ def expand_variants(pages: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataF
         .withColumn("found", F.col("has_body").eqNullSafe(True))
     )
     tile = ["listing_url", "listing_pos"]
-    visits = salted_join(_seeds(pages, site), links, [RUN, "seed_id"], tile, rows_per_task=TILES_PER_TASK)
+    visits = salted_join(_seeds(pages, site), links, ["seed_id", RUN], tile, rows_per_task=TILES_PER_TASK)
     return visits.select(RUN, *tile, "seed_id", "swatch_pos", "variant_id", "url", "found")
 
 

@@ -21,7 +21,7 @@ HALF_A_CENT = 0.005
 
 def listed_articles(tiles: DataFrame, runs: DataFrame) -> DataFrame:
     """The distinct articles listed in each of the runs that ``runs`` holds."""
-    return restrict_to(tiles, runs.select(RUN)).select(RUN, "product_id").dropna().distinct()
+    return restrict_to(tiles, runs.select(RUN)).select("product_id", RUN).dropna().distinct()
 
 
 def join_style_details(tiles: DataFrame, raw: DataFrame, tiles_per_task: int = 5_000) -> DataFrame:
@@ -52,8 +52,9 @@ def listing_price_gaps(tiles: DataFrame, history: DataFrame, rows_per_task: int
         F.col(RUN).alias("stored_time"),
         F.col("product_price").alias("stored_price"),
     )
-    listed, stored = add_salt(listed, stored, hot_keys(listed, ["product_id"], rows_per_task), TILE)
-    listed = with_run_time(listed).withColumn("listed_price", full_price(F.col("product_price")))
+    hot = hot_keys(listed, ["product_id"], rows_per_task)
+    # No salt can part the copies of one tile, so where an article is hot they are dropped beforehand.
+    listed, stored = add_salt(listed if hot is None else listed.distinct(), stored, hot, TILE)
 
     timeline = (
         Window.partitionBy("product_id", SALT)
@@ -62,11 +63,13 @@ def listing_price_gaps(tiles: DataFrame, history: DataFrame, rows_per_task: int
     )
     carried = {name: F.last(name, ignorenulls=True).over(timeline) for name in ("stored_time", "stored_price")}
     return (
-        listed.drop("product_price")
-        .distinct()
+        with_run_time(listed)
+        .withColumn("listed_price", full_price(F.col("product_price")))
+        .drop("product_price")
         .unionByName(stored, allowMissingColumns=True)
         .withColumns(carried)
         .where(F.abs(F.col("listed_price") - F.col("stored_price")) > HALF_A_CENT)
+        .distinct()
         .select(*TILE, "product_id", "listed_price", "stored_time", "stored_price")
     )
 
@@ -74,10 +77,13 @@ def listing_price_gaps(tiles: DataFrame, history: DataFrame, rows_per_task: int
 def find_unlisted_variants(tiles: DataFrame, swatches: DataFrame) -> DataFrame:
     """Per run, the articles that listed articles' swatches lead to and that no listing page shows."""
     listed = listed_articles(tiles, swatches)
-    links = swatches.select(RUN, "from_id", "product_id", "color").dropna(subset=["product_id"]).distinct()
     return (
-        links.join(listed.withColumnRenamed("product_id", "from_id"), [RUN, "from_id"], "left_semi")
-        .groupBy(RUN, "product_id")
-        .agg(F.count_distinct("from_id").alias("n_listed_sources"), F.min("color").alias("color"))
-        .join(listed, [RUN, "product_id"], "left_anti")
+        swatches.dropna(subset=["product_id"])
+        .groupBy("from_id", "product_id", RUN)
+        .agg(F.min("color").alias("color"))
+        .join(listed.withColumnRenamed("product_id", "from_id"), ["from_id", RUN], "left_semi")
+        .groupBy("product_id", RUN)
+        .agg(F.count("*").alias("n_listed_sources"), F.min("color").alias("color"))
+        .join(listed, ["product_id", RUN], "left_anti")
+        .select(RUN, "product_id", "n_listed_sources", "color")
     )

@@ -69,10 +69,13 @@ def with_faults(raw: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
 
 def conflicting_fields(clean: DataFrame) -> DataFrame:
     """Per run and article, each field in which its clean rows disagree, null being a value."""
-    as_text = clean.select(RUN, "product_id", *(F.col(name).cast("string") for name in SINGLE_VALUED_FIELDS))
-    values = as_text.unpivot([RUN, "product_id"], list(SINGLE_VALUED_FIELDS), "field", "value")
+    values = (
+        F.struct(F.lit(name).alias("field"), F.col(name).cast("string").alias("value")) for name in SINGLE_VALUED_FIELDS
+    )
+    # Unlike unpivot, inline keeps the cleaning's partitioning by article, so nothing is shuffled again.
     return (
-        values.groupBy(RUN, "product_id", "field", "value")
+        clean.select(RUN, "product_id", F.inline(F.array(*values)))
+        .groupBy(RUN, "product_id", "field", "value")
         .count()
         .groupBy(RUN, "product_id", "field")
         .agg(

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # A task that writes to a few partitions keeps them all open instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # The whole job compiles more stages than the default 100, and a stream repeats them in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

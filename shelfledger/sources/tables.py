@@ -43,7 +43,8 @@ def stream_parquet(
     if Folder(spark, path).is_file():
         # A file stream watches a folder or a pattern, so a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(schema).option("timeZone", "UTC")
+    # By default Spark would ignore a late file that is dated a week before the newest one.
+    reader = spark.readStream.schema(schema).options(timeZone="UTC", maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

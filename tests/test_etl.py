@@ -9,12 +9,12 @@ from shelfledger.cli import main, named_queries
 from shelfledger.plans.etl import quarantine_table, run_etl
 from shelfledger.sources.history import HistoryTable
 from shelfledger.sources.raw_csv import read_raw_csv
-from shelfledger.sources.schemas import FETCHES, NOTICES
+from shelfledger.sources.schemas import FETCHES, NOTICES, NUMBERED_RAW, SWATCHES, TILES
 from tests import small_shop
 from tests.helpers import assert_same_rows, land, records
 from tests.odd_tables import product_url
 
-RUN, ABORTED_RUN = "2024-01-01 06:00", "2024-01-08 06:00"
+RUN, ABORTED_RUN, LATER_RUN = "2024-01-01 06:00", "2024-01-08 06:00", "2024-01-15 06:00"
 
 
 @pytest.fixture
@@ -79,6 +79,31 @@ def test_the_stages_run_one_by_one_and_reports_read_their_history(spark, tmp_pat
     assert_same_rows(records(spark.read.parquet(str(tmp_path / "report"))), small_shop.history_rows(RUN))
 
 
+def test_the_upkeep_commands_work_on_each_others_tables(spark, tmp_path, paths):
+    land(tmp_path / "pages", small_shop.fetches(RUN), FETCHES)
+    land(tmp_path / "raw", [{"row_id": 1, "product_id": "7", "scrapy_time": LATER_RUN}], NUMBERED_RAW)
+    land(tmp_path / "runs", [small_shop.notice(LATER_RUN)], NOTICES)
+    land(tmp_path / "tiles", [{"product_id": "7", "scrapy_time": RUN}], TILES)
+    land(tmp_path / "swatches", [{"from_id": "7", "product_id": "8", "scrapy_time": RUN}], SWATCHES)
+    raw, history = tmp_path / "raw", paths["history"]
+
+    def watch(what: str, **sources) -> None:
+        shell(f"watch-{what}", **sources, target=tmp_path / f"{what}-out", state=tmp_path / f"{what}-state")
+
+    shell("ingest", **paths, state=tmp_path / "state")
+    shell("backfill", raw=raw, runs=paths["runs"], history=history)
+    shell("compact", history=history)
+    shell("validate", raw=raw, target=tmp_path / "validated")
+    watch("prices", history=history)
+    watch("fetches", pages=paths["pages"])
+    watch("links", tiles=tmp_path / "tiles", swatches=tmp_path / "swatches")
+    watch("raw", raw=raw)
+    shell("upsert", rows=tmp_path / "raw-out", catalog=tmp_path / "catalog")
+
+    sizes = {"history": 4, "validated": 1, "prices-out": 3, "fetches-out": 1, "links-out": 1, "catalog": 1}
+    assert {name: spark.read.parquet(str(tmp_path / name)).count() for name in sizes} == sizes
+
+
 def test_asking_a_history_that_does_not_exist_creates_none(spark, tmp_path):
     with pytest.raises(SystemExit, match="no history"):
         shell("sql", history=tmp_path / "typo", statement="SELECT 1")

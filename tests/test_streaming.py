@@ -1,5 +1,6 @@
 """Each incremental job ends with the batch result, however its input is divided and wherever it stops."""
 
+import os
 from contextlib import contextmanager
 
 import pytest
@@ -61,6 +62,8 @@ def test_batches_stops_and_restarts_change_nothing(spark, odd_dir, tmp_path, job
     with stopping_after_write_to(stop_at):
         call()
     land_third(2)
+    for late_file in tmp_path.glob("*/part-002.parquet"):
+        os.utime(late_file, (1, 1))
     call()
     assert_same_rows(call(), duckdb_result(odd_dir, sql))
 
