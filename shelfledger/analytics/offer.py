@@ -98,16 +98,25 @@ def summarize_blends(history: DataFrame) -> DataFrame:
 
 
 def cube_by_fit_and_color(history: DataFrame) -> DataFrame:
-    """Each run by fit and colour with all subtotals; ``breakdown`` tells a subtotal from a null."""
-    levels = {"fit_color": [RUN, "fit", "color"], "fit": [RUN, "fit"], "color": [RUN, "color"], "total": [RUN]}
-    cells = history.groupingSets(list(levels.values()), RUN, "fit", "color").agg(
-        F.get(F.lit(list(levels)), F.grouping_id().cast("int")).alias("breakdown"),
-        F.count_distinct("product_id").alias("n_products"),
-        F.count_distinct("style_id").alias("n_styles"),
+    """Each run by fit and colour with all subtotals; ``breakdown`` tells a subtotal from a null.
+
+    Each level is grouped once with the article and once with the style, and those groups are counted.
+    That copies a row eight times, where a cube with two distinct counts would take twelve.
+    """
+    levels = {"fit_color": ["fit", "color"], "fit": ["fit"], "color": ["color"], "total": []}
+    ids = ["product_id", "style_id"]
+    sets = [[counted, RUN, *level] for counted in ids for level in levels.values()]
+    members = history.groupingSets(sets, *ids, RUN, "fit", "color").agg(
+        F.get(F.lit(list(levels)), 2 * F.grouping("fit") + F.grouping("color")).alias("breakdown"),
         F.min("product_price").alias("min_price"),
         F.max("product_price").alias("max_price"),
     )
-    return cells.select(RUN, "breakdown", "fit", "color", "n_products", "n_styles", "min_price", "max_price")
+    return members.groupBy(RUN, "breakdown", "fit", "color").agg(
+        F.count("product_id").alias("n_products"),
+        F.count("style_id").alias("n_styles"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+    )
 
 
 def weekly_market(history: DataFrame, n_main_colors: int = 3) -> DataFrame:

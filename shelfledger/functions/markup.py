@@ -56,8 +56,7 @@ class Selector(NamedTuple):
     css_class: str = ""
 
     def accepts(self, classes: list[str]) -> bool:
-        wanted = self.css_class.split()
-        return wanted == classes if len(wanted) > 1 else all(word in classes for word in wanted)
+        return not self.css_class or self.css_class in classes or self.css_class.split() == classes
 
 
 class Selection(NamedTuple):
@@ -87,7 +86,9 @@ def page_reader(selections: Mapping[str, Selection]) -> Callable[[str], list]:
     # A shop's pages come from a few templates, so most tags have been seen before.
     @lru_cache(maxsize=1024)
     def read_tag(name: str, rest: str) -> tuple:
-        attributes = {key.lower(): _decode("".join(value)) for key, *value in _ATTRIBUTE.findall(rest)}
+        attributes = {
+            key.lower(): _decode(double or single or bare) for key, double, single, bare in _ATTRIBUTE.findall(rest)
+        }
         name, classes = name.lower(), attributes.get("class", "").split()
         selectors = [selector for selector in by_tag[name] if selector.accepts(classes)]
         return selectors, None if _is_empty(name, rest) else name, attributes

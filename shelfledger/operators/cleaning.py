@@ -27,7 +27,8 @@ def clean_details(
 
     That is normally one row per article, but an article seen with two prices, colours or fits keeps
     a row for each. All its rows carry its highest percentage of each material in the run, shell and
-    lining alike. Rows without an id or a readable stamp are dropped.
+    lining alike. Rows without an id or a readable stamp are dropped. The ids are counted at once, to
+    choose the plan; the rest is lazy.
     """
     return _settle(raw, lambda rows: typed_lines(rows, site), rows_per_task)
 

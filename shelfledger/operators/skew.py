@@ -32,7 +32,7 @@ def restrict_to(rows: DataFrame, wanted: DataFrame, max_values: int = MAX_FILTER
     wanted = wanted.dropna().distinct()
     values = wanted.limit(max_values + 1).toArrow()[column].to_pylist()
     if len(values) > max_values:
-        return rows.join(wanted, column, "left_semi").select(*rows.columns)
+        return rows.join(broadcast_if_small(wanted), column, "left_semi").select(*rows.columns)
     return rows.where(F.col(column).isin(values))
 
 

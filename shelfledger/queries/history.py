@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfledger.operators.cleaning import clean_details
 from shelfledger.operators.observations import observations
 from shelfledger.plans.current_catalog import CurrentCatalog
-from shelfledger.plans.etl import run_etl
+from shelfledger.plans.etl import run_etl, store_clean
 from shelfledger.plans.maintenance import backfill, compact
 from shelfledger.queries.cleaning import CLEAN_PRODUCTS_SQL
 from shelfledger.queries.quality import FINISHED_RUNS_SQL
@@ -40,8 +40,7 @@ HISTORY_CREATE_SQL = "SELECT * FROM catalog_history"
 def history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history with newly cleaned runs appended. Nothing checks whether they were stored before."""
     history = _stored_history(spark, data_dir)
-    history.append(clean_details(read_table(spark, data_dir, "raw_details")))
-    return history.read()
+    return store_clean(clean_details(read_table(spark, data_dir, "raw_details")), history.folder.path)
 
 
 HISTORY_APPEND_SQL = f"SELECT * FROM catalog_history UNION ALL {CLEAN_PRODUCTS_SQL}"
