@@ -36,6 +36,7 @@ OPTION_HELP = {
     "raw": "Parquet table of raw detail rows",
     "csv": "CSV folder of raw detail rows",
     "rows": "Parquet table of clean rows",
+    "source": "Parquet table with the history's columns",
     "history": "folder of the history table",
     "catalog": "folder of the current-catalogue table",
     "quarantine": "folder for rejected pages",
@@ -87,6 +88,12 @@ def load(spark: SparkSession, rows, history, replace_runs) -> None:
     store_clean(read_parquet(spark, rows, schemas.CLEAN), history, replace_runs)
 
 
+@command
+def adopt(spark: SparkSession, source, history) -> None:
+    """Copy the runs of a history that was kept elsewhere into the history table."""
+    store_clean(read_parquet(spark, source, schemas.HISTORY), history, replace_runs=True)
+
+
 @command
 def validate(spark: SparkSession, raw, target, site) -> None:
     """Divide raw rows into sound and quarantined ones."""

@@ -4,7 +4,8 @@ A listed article is a *seed*. All functions take the table of ``extraction.parse
 several times, so pass it materialized. Runs never mix: the run is part of every join key.
 
 The joins ask for a sort-merge. Spark sizes an unnested side by the compressed pages behind it, and
-would otherwise broadcast tables many times larger than it believes.
+would otherwise broadcast tables many times larger than it believes. A variant that most pages link to
+meets its page in a join of two plain shuffles, which adaptive execution splits between tasks.
 """
 
 from pyspark.sql import DataFrame

@@ -21,19 +21,6 @@ class HistoryTable(PartitionedTable):
         super().__init__(spark, path, HISTORY, RUN)
         self.name = name or f"history_{hashlib.sha256(self.folder.uri.encode()).hexdigest()[:16]}"
 
-    def create(self):
-        """Create and register the table unless that has been done. Stored rows stay."""
-        self.folder.create()
-        location = self.folder.uri.replace("\\", "\\\\").replace("'", "\\'")
-        self.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:history) ({HISTORY}) USING parquet "
-            f"OPTIONS (timeZone 'UTC') PARTITIONED BY ({RUN}) LOCATION '{location}'"
-        )
-        self._check_location()
-        if not self._is_empty():
-            self._register_runs()
-        return super().create()
-
     def drop(self) -> None:
         """Take the table out of the catalog. Its files stay, and :meth:`create` finds them again."""
         self.sql("DROP TABLE IF EXISTS IDENTIFIER(:history)")
@@ -53,10 +40,17 @@ class HistoryTable(PartitionedTable):
         super().replace(rows)
         self._register_runs()
 
-    def _check_location(self) -> None:
+    def _register(self) -> None:
+        location = self.folder.uri.replace("\\", "\\\\").replace("'", "\\'")
+        self.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:history) ({HISTORY}) USING parquet "
+            f"OPTIONS (timeZone 'UTC') PARTITIONED BY ({RUN}) LOCATION '{location}'"
+        )
         description = json.loads(self.sql("DESCRIBE EXTENDED IDENTIFIER(:history) AS JSON").first()[0])
         if Folder(self.spark, description["location"]).uri != self.folder.uri:
             raise ValueError(f"The table {self.name} already exists, at {description['location']}.")
+        if not self._is_empty():
+            self._register_runs()
 
     def _register_runs(self) -> None:
         self.spark.catalog.recoverPartitions(self.name)

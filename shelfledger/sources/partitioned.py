@@ -1,7 +1,9 @@
 """Parquet tables that are written a partition at a time, so that a job can safely be repeated."""
 
+import secrets
 import uuid
 from collections.abc import Callable, Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -25,9 +27,12 @@ class PartitionedTable:
         self.partition = partition
         self._staging = self.folder.child("_staging")
 
-    def create(self):
+    def create(self) -> Self:
         """Create the table unless it exists, and complete any rewrite that a stop interrupted."""
         self.folder.create()
+        if self.folder.is_file() or self.folder.holds("part-"):
+            raise ValueError(f"{self.folder.path} holds rows that are not partitioned by {self.partition}.")
+        self._register()
         for staged in self._staging.children():
             if staged.child("ready").exists() and not staged.child("published").exists():
                 self._publish(staged)
@@ -41,7 +46,10 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows, whatever is stored."""
-        self._writer(rows).mode("append").parquet(self.folder.path)
+        # All writes share one working folder unless they are numbered, and this one would then
+        # publish the files of a killed write along with its own.
+        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.mode("append").parquet(self.folder.path)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], partitions: DataFrame) -> None:
         """Add the rows whose keys their partition lacks. ``partitions`` covers all that they fall into."""
@@ -88,6 +96,9 @@ class PartitionedTable:
         stored = restrict_to(self.read(), wanted.select(self.partition))
         return None if stored.isEmpty() else stored
 
+    def _register(self) -> None:
+        """Enter the table in the catalog, if it is one that has a name."""
+
     def _is_empty(self) -> bool:
         return not self.folder.holds(f"{self.partition}=")
 

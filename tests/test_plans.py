@@ -6,14 +6,17 @@ import pytest
 
 from shelfledger.cli import named_queries
 from shelfledger.operators.cleaning import clean_details
+from shelfledger.operators.details import counted_details, expand_variants
 from shelfledger.operators.extraction import parse_pages
 from shelfledger.operators.runs import finished_runs
 from shelfledger.operators.skew import restrict_to
 from shelfledger.queries import history, lifecycle, offer, prices, trends
 from shelfledger.sources.schemas import FETCHES
 from shelfledger.sources.tables import read_parquet, read_table
+from shelfledger.workspace import materialize
 from tests import small_shop
-from tests.helpers import land, physical_plan
+from tests.helpers import frame, land, physical_plan
+from tests.odd_tables import product_url
 
 pytestmark = pytest.mark.usefixtures("no_auto_broadcast")
 
@@ -56,3 +59,31 @@ def test_cleaning_takes_two_shuffles_and_skips_unused_columns(spark, odd_dir):
 def test_sql_on_one_run_prunes_the_other_partitions(spark, odd_dir):
     plan = physical_plan(history.history_sql(spark, odd_dir))
     assert re.search(r"PartitionFilters: .*scrapy_time#\d+ = Subquery", plan)
+
+
+@pytest.fixture
+def tiny_partitions(spark):
+    """Make a small table span many partitions, as a large one does."""
+    names = [
+        "advisoryPartitionSizeInBytes",
+        "coalescePartitions.minPartitionSize",
+        "skewJoin.skewedPartitionThresholdInBytes",
+    ]
+    for name in names:
+        spark.conf.set(f"spark.sql.adaptive.{name}", "1k")
+    yield
+    for name in names:
+        spark.conf.unset(f"spark.sql.adaptive.{name}")
+
+
+@pytest.mark.parametrize("follow_links", [counted_details, expand_variants])
+def test_a_variant_that_every_page_links_to_is_split_between_tasks(spark, tiny_partitions, follow_links):
+    listing, hub, *_ = small_shop.fetches("2024-01-01 06:00")
+    swatch = '<a class="filter-option miniature" data-articlecode="0100001001">'
+    seeds = [{**hub, "fetch_id": seed, "url": product_url(seed), "html": swatch} for seed in range(3_000)]
+    tiles = "".join(f'<article class="hm-product-item" data-articlecode="{seed}"></article>' for seed in range(3_000))
+    listing["html"] = f'<ul class="products-listing small">{tiles}</ul>'
+
+    result = follow_links(materialize(parse_pages(frame(spark, [listing, hub, *seeds], FETCHES)), "test"))
+    assert result.collect()
+    assert "SortMergeJoin(skew=true)" in physical_plan(result)

@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException
 
+from shelfledger.cli import main
 from shelfledger.plans.current_catalog import CurrentCatalog
 from shelfledger.plans.maintenance import backfill, compact
 from shelfledger.plans.raw_files import clean_from_csv, validate_raw
@@ -19,7 +20,7 @@ from shelfledger.sources.raw_csv import read_raw_csv, write_raw_csv
 from shelfledger.sources.schemas import HISTORY, RAW, RAW_COLUMNS
 from shelfledger.sources.tables import read_table
 from shelfledger.workspace import materialized, scratch_folder, shared_root
-from tests.helpers import assert_same_rows, duckdb_result, frame, records, rows_of, stored_rows
+from tests.helpers import assert_same_rows, duckdb_result, frame, land, records, rows_of, stored_rows
 from tests.small_shop import history_rows
 
 JANUARY, FEBRUARY, MARCH = (history_rows(f"2024-{month:02}-01 06:00") for month in (1, 2, 3))
@@ -56,6 +57,21 @@ def test_append_matches_columns_by_name_and_touches_no_file(spark, history):
     assert before < files_of(history)
 
 
+def test_what_a_killed_append_left_behind_is_never_published(spark, history):
+    leftovers = Path(history.folder.path) / "_temporary" / "0" / "task_1_0001_m_000000"
+    frame(spark, MARCH, HISTORY).write.partitionBy("scrapy_time").parquet(str(leftovers))
+    history.append(frame(spark, MARCH, HISTORY))
+    assert_same_rows(history.read(), JANUARY + FEBRUARY * 2 + MARCH)
+
+
+def test_a_flat_table_is_refused_rather_than_taken_for_empty(spark, tmp_path):
+    land(tmp_path / "flat", JANUARY, HISTORY)
+    with pytest.raises(ValueError, match="not partitioned"):
+        HistoryTable(spark, tmp_path / "flat").create()
+    main(["adopt", f"--source={tmp_path / 'flat'}", f"--history={tmp_path / 'history'}"])
+    assert_same_rows(HistoryTable(spark, tmp_path / "history").read(), JANUARY)
+
+
 def test_replace_swaps_whole_runs_and_only_those(spark, history):
     untouched = files_of(history, "2024-02")
     history.replace(frame(spark, JANUARY[:1] + MARCH, HISTORY))
