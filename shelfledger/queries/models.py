@@ -9,8 +9,12 @@ from shelfledger.models.fit import predict_fits
 from shelfledger.models.forecast import forecast_fit_prices
 from shelfledger.models.pricing import price_coefficients, suggest_launch_prices
 from shelfledger.models.segments import segment_offer
+from shelfledger.queries.history import ARTICLE_OBSERVATIONS_SQL
 from shelfledger.sources.tables import read_table
 
+# SQL can't state what a model predicts. The statements here give its examples and the true outcomes.
+PRICED_OBSERVATIONS_SQL = f"FROM ({ARTICLE_OBSERVATIONS_SQL}) WHERE product_price > 0 ORDER BY scrapy_time"
+
 
 def price_model(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 3, 1)) -> DataFrame:
     """A launch price suggested from its features for each article launched from ``cutoff`` on."""
@@ -34,6 +38,12 @@ def delisting_risk(
     return withdrawal_risk(read_table(spark, data_dir, "catalog_history"), cutoff, gone_by)
 
 
+WITHDRAWALS_SQL = """
+SELECT product_id, max(scrapy_time) < '2025-05-19' AS withdrawn FROM catalog_history GROUP BY product_id
+HAVING bool_or(scrapy_time = (SELECT max(scrapy_time) FROM catalog_history WHERE scrapy_time < '2025-04-22'))
+"""
+
+
 def assortment_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current offer divided into eight segments of similar price and cloth."""
     return segment_offer(read_table(spark, data_dir, "catalog_history"))
@@ -42,3 +52,10 @@ def assortment_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_forecast(spark: SparkSession, data_dir: str, first_monday: date = date(2025, 4, 28)) -> DataFrame:
     """Each fit's average price forecast for four weeks, beside what it turned out to be."""
     return forecast_fit_prices(read_table(spark, data_dir, "catalog_history"), first_monday)
+
+
+WEEKLY_FIT_PRICES_SQL = """
+SELECT fit, date_trunc('week', scrapy_time)::DATE AS week, avg(product_price) AS price
+FROM (SELECT DISTINCT scrapy_time, product_id, fit, product_price FROM catalog_history)
+WHERE fit IS NOT NULL AND product_price > 0 GROUP BY ALL ORDER BY week
+"""

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.articles import product_url
-from shelfledger.operators.skew import broadcast_if_small
 from shelfledger.site import DEFAULT_SITE, SiteProfile
 from shelfledger.sources.partitioned import PartitionedTable
 from shelfledger.sources.schemas import RUN
 from shelfledger.streaming.batches import drain
+from shelfledger.workspace import materialized
 
 QUEUE = "scrapy_time STRING, product_id STRING, url STRING"
 # A tile is kept as a link from its article to itself.
@@ -28,11 +28,11 @@ def queue_variant_pages(
     seen = PartitionedTable(spark, f"{state_path}/links", LINKS, RUN).create()
 
     def enqueue(batch: DataFrame) -> None:
-        runs = broadcast_if_small(batch.select(RUN).distinct())
-        seen.append_new(batch.distinct(), ["from_id", "product_id", "is_tile"], runs)
-        links = seen.read_partitions(runs)
-        if links is not None:
-            queue.append_new(_variant_pages(links, site), ["product_id"], runs)
+        with materialized(batch.select(RUN).distinct(), "runs") as runs:
+            seen.append_new(batch.distinct(), ["from_id", "product_id", "is_tile"], runs)
+            links = seen.read_partitions(runs)
+            if links is not None:
+                queue.append_new(_variant_pages(links, site), ["product_id"], runs)
 
     listed = tiles.select(RUN, F.lit(True).alias("is_tile"), F.col("product_id").alias("from_id"), "product_id")
     linked = swatches.select(RUN, F.lit(False).alias("is_tile"), "from_id", "product_id")

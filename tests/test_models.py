@@ -16,7 +16,6 @@ from shelfledger.models.forecast import forecast_fit_prices
 from shelfledger.models.pricing import suggest_launch_prices
 from shelfledger.models.segments import segment_offer
 from shelfledger.queries import models
-from shelfledger.queries.history import ARTICLE_OBSERVATIONS_SQL
 from shelfledger.sources.schemas import HISTORY, MATERIALS
 from shelfledger.sources.tables import read_table
 from tests.helpers import assert_same_rows, duckdb_result, frame, records
@@ -35,8 +34,7 @@ def history(spark, sample_dir):
 
 
 def priced_observations(data_dir: str):
-    sql = f"FROM ({ARTICLE_OBSERVATIONS_SQL}) WHERE product_price > 0 ORDER BY scrapy_time"
-    return duckdb_result(data_dir, sql).to_pandas()
+    return duckdb_result(data_dir, models.PRICED_OBSERVATIONS_SQL).to_pandas()
 
 
 def sighting(article: str, day: str, **values) -> dict:
@@ -109,11 +107,7 @@ def test_a_style_never_learns_from_its_own_fit(spark):
 
 def test_withdrawn_articles_rank_higher_without_a_look_ahead(spark, sample_dir, history, caplog):
     result = models.delisting_risk(spark, sample_dir)
-    outcomes = """
-        SELECT product_id, max(scrapy_time) < '2025-05-19' FROM catalog_history GROUP BY product_id
-        HAVING bool_or(scrapy_time = (SELECT max(scrapy_time) FROM catalog_history WHERE scrapy_time < '2025-04-22'))
-    """
-    assert_same_rows(result.drop("risk"), duckdb_result(sample_dir, outcomes))
+    assert_same_rows(result.drop("risk"), duckdb_result(sample_dir, models.WITHDRAWALS_SQL))
 
     risks = result.toPandas()
     gaps = np.subtract.outer(risks.risk[risks.withdrawn].to_numpy(), risks.risk[~risks.withdrawn].to_numpy())
@@ -154,13 +148,9 @@ def test_identical_articles_form_one_segment(spark):
 
 
 def test_forecasts_keep_up_with_the_last_week_and_ignore_the_future(spark, sample_dir, history):
-    weekly = """
-        SELECT fit, date_trunc('week', scrapy_time)::DATE AS week, avg(product_price) AS price
-        FROM (SELECT DISTINCT scrapy_time, product_id, fit, product_price FROM catalog_history)
-        WHERE fit IS NOT NULL AND product_price > 0 GROUP BY ALL ORDER BY week
-    """
+    weekly = records(duckdb_result(sample_dir, models.WEEKLY_FIT_PRICES_SQL))
     start = date(2025, 4, 28)
-    prices = {(row["fit"], row["week"]): row["price"] for row in records(duckdb_result(sample_dir, weekly))}
+    prices = {(row["fit"], row["week"]): row["price"] for row in weekly}
     last = {fit: price for (fit, week), price in prices.items() if week < start}
     result = models.price_forecast(spark, sample_dir)
     weeks = result.toPandas()
