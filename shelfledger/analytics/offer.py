@@ -139,6 +139,7 @@ def weekly_market(history: DataFrame, n_main_colors: int = 3) -> DataFrame:
     cells = articles.groupingSets([["week_start"], ["week_start", "color"]], "week_start", "color").agg(
         (F.grouping("color") == 1).alias("is_total"), *(total.alias(name) for name, total in totals.items())
     )
+    # From here on a week is only as large as its list of colour names, and at most the main ones are collected.
     is_color = F.col("color").isNotNull()
     rank = F.row_number().over(Window.partitionBy("week_start").orderBy(~is_color, F.desc("n_products"), "color"))
     main_color = F.when(is_color & (F.col("rank") <= n_main_colors), F.struct("rank", "color"))

@@ -20,9 +20,9 @@ from shelfledger.plans.raw_files import clean_from_csv, validate_raw
 from shelfledger.session import build_session
 from shelfledger.site import DEFAULT_SITE, SiteProfile
 from shelfledger.sources import schemas
+from shelfledger.sources.csv_files import read_history_csv, write_raw_csv
 from shelfledger.sources.folders import Folder
 from shelfledger.sources.history import HistoryTable
-from shelfledger.sources.raw_csv import write_raw_csv
 from shelfledger.sources.tables import read_parquet, stream_parquet
 from shelfledger.streaming import clean_table, fetch_health, fetch_queue, price_watch
 from shelfledger.streaming.ingest import ingest_finished_runs
@@ -36,7 +36,7 @@ OPTION_HELP = {
     "raw": "Parquet table of raw detail rows",
     "csv": "CSV folder of raw detail rows",
     "rows": "Parquet table of clean rows",
-    "source": "Parquet table with the history's columns",
+    "source": "Parquet table or .csv export with the history's columns",
     "history": "folder of the history table",
     "catalog": "folder of the current-catalogue table",
     "quarantine": "folder for rejected pages",
@@ -91,7 +91,8 @@ def load(spark: SparkSession, rows, history, replace_runs) -> None:
 @command
 def adopt(spark: SparkSession, source, history) -> None:
     """Copy the runs of a history that was kept elsewhere into the history table."""
-    store_clean(read_parquet(spark, source, schemas.HISTORY), history, replace_runs=True)
+    rows = read_history_csv(spark, source) if source.endswith(".csv") else read_parquet(spark, source, schemas.HISTORY)
+    store_clean(rows, history, replace_runs=True)
 
 
 @command

@@ -31,9 +31,12 @@ def withdrawal_risk(history: DataFrame, cutoff: date, gone_by: date) -> DataFram
     before the cutoff. Sightings are counted per state first, so the fit is cheap for any history.
     Later rows only give ``withdrawn``, against which the ranking's quality is logged.
     """
-    sightings = materialize(_sightings(history.where(F.col(RUN) < midnight(cutoff)), gone_by), "sightings")
-    lessons = sightings.dropna(subset=["label"]).groupBy("state", "label").count().orderBy("state", "label")
-    scored = _score(sightings.where("is_current"), materialize(lessons, "lessons"))
+    sightings = _sightings(history.where(F.col(RUN) < midnight(cutoff)), gone_by)
+    # Only the sightings to be scored keep their article, so all others collapse into a few counts.
+    article = F.when(F.col("is_current"), F.col("product_id")).alias("product_id")
+    counts = materialize(sightings.groupBy(article, "state", "label").count(), "sightings")
+    lessons = materialize(counts.dropna(subset=["label"]).orderBy("state", "label"), "lessons")
+    scored = _score(counts.dropna(subset=["product_id"]), lessons)
 
     remaining = history.where(F.col(RUN) >= midnight(gone_by)).select("product_id").distinct()
     outcomes = scored.join(remaining.withColumn("remains", F.lit(True)), "product_id", "left")

@@ -38,6 +38,7 @@ def predict_fits(history: DataFrame) -> DataFrame:
 
     clues = examples.select("product_id", "style_id", "known_fit", F.explode("clues").alias("clue"))
     lessons = clues.select("style_id", "clue", F.col("known_fit").alias("fit")).dropna().distinct()
+    # Each list holds a fit at most once, and the window below has one row per fit.
     own = lessons.groupBy("style_id", "clue").agg(F.collect_list("fit").alias("own_fits"))
     counts = (
         lessons.groupBy("clue", "fit")

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfledger.operators.skew import restrict_to
 from shelfledger.sources.schemas import RUN
 from shelfledger.workspace import materialize
 
@@ -132,7 +133,7 @@ def _search_across_lots(lots: DataFrame, known: DataFrame) -> DataFrame:
         earlier = reduce(DataFrame.unionByName, found)
         if active.isEmpty():
             return _best_routes(earlier)
-        routes = _best_routes(_walk_routes(_leaving(lots.join(active, "lot", "left_semi"), news, "left")))
+        routes = _best_routes(_walk_routes(_leaving(restrict_to(lots, active), news, "left")))
         is_no_better = F.expr(
             f"new.node = old.node AND new.{RUN} = old.{RUN} AND (new.hops, new.origin) >= (old.hops, old.origin)"
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfledger.operators.cleaning import clean_details
 from shelfledger.operators.quality import with_faults
 from shelfledger.site import DEFAULT_SITE, SiteProfile
-from shelfledger.sources.raw_csv import read_raw_csv
+from shelfledger.sources.csv_files import read_raw_csv
 from shelfledger.sources.schemas import CLEAN
 from shelfledger.sources.tables import read_parquet
 

@@ -8,7 +8,7 @@ from shelfledger.operators.listings import join_style_details
 from shelfledger.operators.reshape import keep_last, stack_batches
 from shelfledger.plans.etl import clean_and_report
 from shelfledger.plans.raw_files import clean_from_csv
-from shelfledger.sources.raw_csv import read_raw_csv, write_raw_csv
+from shelfledger.sources.csv_files import read_raw_csv, write_raw_csv
 from shelfledger.sources.schemas import RUN
 from shelfledger.sources.tables import read_table
 from shelfledger.workspace import scratch_folder

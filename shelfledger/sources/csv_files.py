@@ -1,4 +1,4 @@
-"""Raw rows as CSV files, from which the cleaning can start again without another crawl.
+"""CSV files: raw rows, from which the cleaning can start again, and histories exported from a database.
 
 The files are plain UTF-8 CSV with a header and doubled quotes. Null is an empty field and the
 empty string is ``""``, so that every value comes back as it was.
@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfledger.sources.schemas import RAW, RAW_COLUMNS
+from shelfledger.sources.schemas import HISTORY, RAW, RAW_COLUMNS
 
 DIALECT = {
     "header": True,
@@ -30,8 +30,18 @@ def write_raw_csv(raw: DataFrame, path: str) -> None:
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw rows, all as text. A damaged file or a wrong header fails the job."""
+    """Read raw rows, all as text."""
+    return _read(spark, path, RAW)
+
+
+def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the history's 14 columns, with times such as ``2025-03-01 06:00:00.000000`` in UTC."""
+    return _read(spark, path, HISTORY)
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A damaged file or a wrong header fails the job."""
     # Spark reads "" as null too, unless null has a spelling of its own that no value can have.
     null_spelling = uuid.uuid4().hex
-    reader = spark.read.schema(RAW).options(**DIALECT, nullValue=null_spelling)
+    reader = spark.read.schema(schema).options(**DIALECT, nullValue=null_spelling, timeZone="UTC")
     return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")

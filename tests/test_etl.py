@@ -7,8 +7,8 @@ import pytest
 
 from shelfledger.cli import main, named_queries
 from shelfledger.plans.etl import quarantine_table, run_etl
+from shelfledger.sources.csv_files import read_raw_csv
 from shelfledger.sources.history import HistoryTable
-from shelfledger.sources.raw_csv import read_raw_csv
 from shelfledger.sources.schemas import FETCHES, NOTICES, NUMBERED_RAW, SWATCHES, TILES
 from tests import small_shop
 from tests.helpers import assert_same_rows, land, records

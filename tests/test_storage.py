@@ -14,10 +14,10 @@ from shelfledger.plans.current_catalog import CurrentCatalog
 from shelfledger.plans.maintenance import backfill, compact
 from shelfledger.plans.raw_files import clean_from_csv, validate_raw
 from shelfledger.queries.cleaning import CLEAN_PRODUCTS_SQL
+from shelfledger.sources.csv_files import read_raw_csv, write_raw_csv
 from shelfledger.sources.folders import Folder
 from shelfledger.sources.history import HistoryTable
-from shelfledger.sources.raw_csv import read_raw_csv, write_raw_csv
-from shelfledger.sources.schemas import HISTORY, RAW, RAW_COLUMNS
+from shelfledger.sources.schemas import HISTORY, HISTORY_COLUMNS, RAW, RAW_COLUMNS
 from shelfledger.sources.tables import read_table
 from shelfledger.workspace import materialized, scratch_folder, shared_root
 from tests.helpers import assert_same_rows, duckdb_result, frame, land, records, rows_of, stored_rows
@@ -72,6 +72,13 @@ def test_a_flat_table_is_refused_rather_than_taken_for_empty(spark, tmp_path):
     assert_same_rows(HistoryTable(spark, tmp_path / "history").read(), JANUARY)
 
 
+def test_a_database_export_is_adopted_with_its_ids_and_nulls(spark, tmp_path):
+    exported = '0100001002,0100001,002,"",,slim_fit,24.99,,,90.0,0.0,2.0,8.0,"2024-01-01 06:00:00.000000"'
+    (tmp_path / "export.csv").write_text(f"{','.join(HISTORY_COLUMNS)}\n{exported}\n")
+    main(["adopt", f"--source={tmp_path / 'export.csv'}", f"--history={tmp_path / 'history'}"])
+    assert_same_rows(HistoryTable(spark, tmp_path / "history").read(), [(*JANUARY[1][:3], "", None, *JANUARY[1][5:])])
+
+
 def test_replace_swaps_whole_runs_and_only_those(spark, history):
     untouched = files_of(history, "2024-02")
     history.replace(frame(spark, JANUARY[:1] + MARCH, HISTORY))
