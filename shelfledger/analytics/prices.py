@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfledger.operators.neighbors import NeighborSearch
 from shelfledger.operators.observations import article_prices, observations
 from shelfledger.operators.runs import latest_run, with_run_time
-from shelfledger.operators.skew import restrict_to
+from shelfledger.operators.skew import never_broadcast, restrict_to
 from shelfledger.sources.schemas import MATERIALS, RUN
 from shelfledger.workspace import materialize
 
@@ -48,7 +48,7 @@ def category_quartiles(tiles: DataFrame, history: DataFrame) -> DataFrame:
     ladder = (
         restrict_to(listed, history.select(RUN))
         .distinct()
-        .join(article_prices(history), ["product_id", RUN], "left")
+        .join(never_broadcast(article_prices(history)), ["product_id", RUN], "left")
         .groupBy(RUN, "product_cat", "product_price")
         .count()
     )

@@ -3,9 +3,8 @@
 A listed article is a *seed*. All functions take the table of ``extraction.parse_pages`` and read it
 several times, so pass it materialized. Runs never mix: the run is part of every join key.
 
-The joins ask for a sort-merge. Spark sizes an unnested side by the compressed pages behind it, and
-would otherwise broadcast tables many times larger than it believes. A variant that most pages link to
-meets its page in a join of two plain shuffles, which adaptive execution splits between tasks.
+A variant that most pages link to meets its own page in a join of two plain shuffles, which adaptive
+execution splits between tasks.
 """
 
 from pyspark.sql import DataFrame
@@ -15,7 +14,7 @@ from shelfledger.functions.articles import article_of, color_id, product_url, st
 from shelfledger.operators.attributes import align_parsed_pages, attribute_lines
 from shelfledger.operators.extraction import header_tokens, listing_rows, required_fields, swatch_rows
 from shelfledger.operators.fetches import listing_pages, product_pages
-from shelfledger.operators.skew import salted_join
+from shelfledger.operators.skew import never_broadcast, salted_join
 from shelfledger.site import DEFAULT_SITE, SiteProfile
 from shelfledger.sources.schemas import PAGE, RAW_COLUMNS, RUN
 
@@ -30,7 +29,7 @@ def expand_variants(pages: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataF
     links = (
         _swatches(pages, site)
         .withColumn("url", product_url(F.col("variant_id"), site))
-        .join(bodies.hint("merge"), ["variant_id", RUN], "left")
+        .join(never_broadcast(bodies), ["variant_id", RUN], "left")
         .withColumn("found", F.col("has_body").eqNullSafe(True))
     )
     tile = ["listing_url", "listing_pos"]
@@ -59,9 +58,9 @@ def colored_lines(pages: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFra
     colors = swatches.select(RUN, "seed_id", F.col("variant_id").alias("product_id"), "color")
     return (
         swatches.select(RUN, "seed_id", "variant_id")
-        .join(seeds.hint("merge"), ["seed_id", RUN])
-        .join(page_lines(pages, site).hint("merge"), ["variant_id", RUN])
-        .join(colors.hint("merge"), ["seed_id", "product_id", RUN], "left")
+        .join(never_broadcast(seeds), ["seed_id", RUN])
+        .join(never_broadcast(page_lines(pages, site)), ["variant_id", RUN])
+        .join(never_broadcast(colors), ["seed_id", "product_id", RUN], "left")
     )
 
 
@@ -86,7 +85,7 @@ def rejected_pages(pages: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFr
 
     gaps = [F.when(~present, f"no_{name}") for name, present in required_fields(site).items()]
     checked = _variant_pages(pages, site).select(RUN, "variant_id", "has_body", F.coalesce(*gaps).alias("gap"))
-    needed = _needed_articles(pages, site).join(checked.hint("merge"), ["variant_id", RUN], "left")
+    needed = _needed_articles(pages, site).join(never_broadcast(checked), ["variant_id", RUN], "left")
     products = needed.select(
         RUN,
         product_url(F.col("variant_id"), site).alias("url"),
@@ -98,7 +97,7 @@ def rejected_pages(pages: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFr
 def _needed_articles(pages: DataFrame, site: SiteProfile) -> DataFrame:
     """Each run's seeds and variants, once each, and whether a seed's swatch leads to them."""
     seeds = _seeds(pages, site).select("seed_id", RUN).distinct()
-    variants = _swatches(pages, site).join(seeds.hint("merge"), ["seed_id", RUN], "left_semi")
+    variants = _swatches(pages, site).join(never_broadcast(seeds), ["seed_id", RUN], "left_semi")
     return (
         variants.select("variant_id", RUN, F.lit(True).alias("is_linked"))
         .union(seeds.withColumn("is_linked", F.lit(False)))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.articles import is_product_url
+from shelfledger.operators.skew import never_broadcast
 from shelfledger.site import DEFAULT_SITE, SiteProfile
 from shelfledger.sources.schemas import PAGE, RUN
 
@@ -33,8 +34,7 @@ def look_up_pages(requests: DataFrame, fetches: DataFrame) -> DataFrame:
     keys, url_hash = ["url_hash", *PAGE], F.xxhash64("url")
     usable = fetches.where(is_usable()).withColumn("url_hash", url_hash)
     latest = usable.groupBy(*keys).agg(F.max_by(F.struct("fetch_id", "html"), F.struct(*FETCH_ORDER)).alias("page"))
-    # Bodies compress so well that Spark would take many megabytes of them for a table to broadcast.
-    found = requests.withColumn("url_hash", url_hash).join(latest.hint("merge"), keys, "left")
+    found = requests.withColumn("url_hash", url_hash).join(never_broadcast(latest), keys, "left")
     return found.select(*requests.columns, "page.*")
 
 

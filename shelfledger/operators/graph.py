@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.operators.skew import restrict_to
+from shelfledger.operators.skew import never_broadcast, restrict_to
 from shelfledger.sources.schemas import RUN
 from shelfledger.workspace import materialize
 
@@ -78,7 +78,8 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The edges between different leaders. Both inputs are tables, so Spark splits a hub's join."""
     for end in ("src", "dst"):
-        edges = edges.join(leaders.withColumnsRenamed({"node": end, "leader": f"{end}_leader"}), [end, RUN])
+        of_end = leaders.withColumnsRenamed({"node": end, "leader": f"{end}_leader"})
+        edges = edges.join(never_broadcast(of_end), [end, RUN])
     return _undirected(edges.where(F.col("src_leader") != F.col("dst_leader")), "src_leader", "dst_leader")
 
 
@@ -107,12 +108,12 @@ def _walk_components(edges: DataFrame) -> DataFrame:
 
 
 def _links_avoiding(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    return links.join(nodes.select(F.col("node").alias("dst"), RUN), ["dst", RUN], "left_anti")
+    return links.join(never_broadcast(nodes.select(F.col("node").alias("dst"), RUN)), ["dst", RUN], "left_anti")
 
 
 def _leaving(links: DataFrame, routes: DataFrame, how: str) -> DataFrame:
     """Links with the ``hops`` and ``origin`` of the route that ends at their ``src``."""
-    return links.join(routes.withColumnRenamed("node", "src"), ["src", RUN], how)
+    return links.join(never_broadcast(routes.withColumnRenamed("node", "src")), ["src", RUN], how)
 
 
 def _divide_into_lots(links: DataFrame, links_per_task: int) -> DataFrame:

@@ -10,7 +10,15 @@ from shelfledger.functions.articles import color_id, style_id
 from shelfledger.functions.prices import full_price
 from shelfledger.operators.observations import article_prices
 from shelfledger.operators.runs import with_run_time
-from shelfledger.operators.skew import ROWS_PER_TASK, SALT, add_salt, hot_keys, restrict_to, salted_join
+from shelfledger.operators.skew import (
+    ROWS_PER_TASK,
+    SALT,
+    add_salt,
+    hot_keys,
+    never_broadcast,
+    restrict_to,
+    salted_join,
+)
 from shelfledger.sources.schemas import RUN
 from shelfledger.workspace import materialize
 
@@ -76,7 +84,7 @@ def listing_price_gaps(tiles: DataFrame, history: DataFrame, rows_per_task: int
 
 def find_unlisted_variants(tiles: DataFrame, swatches: DataFrame) -> DataFrame:
     """Per run, the articles that listed articles' swatches lead to and that no listing page shows."""
-    listed = listed_articles(tiles, swatches)
+    listed = never_broadcast(listed_articles(tiles, swatches))
     return (
         swatches.dropna(subset=["product_id"])
         .groupBy("from_id", "product_id", RUN)

@@ -23,6 +23,15 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the shop for a sort-merge join.
+
+    Spark sizes a side by the compressed files behind it. Crawled data repeats itself so much that
+    Spark would otherwise broadcast tables many times larger than it believes.
+    """
+    return rows.hint("merge")
+
+
 def restrict_to(rows: DataFrame, wanted: DataFrame, max_values: int = MAX_FILTER_VALUES) -> DataFrame:
     """The rows that have one of the values in the single column of ``wanted``.
 
@@ -90,9 +99,9 @@ def salted_join(
         raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}.")
     hot = hot_keys(many, keys, rows_per_task)
     if hot is None:
-        return many.join(few.hint("merge"), list(keys), how)
+        return many.join(never_broadcast(few), list(keys), how)
     many, few = add_salt(many, few, hot, spread_by)
-    return _spread(many, [*keys, SALT]).join(few.hint("merge"), [*keys, SALT], how).drop(SALT)
+    return _spread(many, [*keys, SALT]).join(never_broadcast(few), [*keys, SALT], how).drop(SALT)
 
 
 def repeat_rows(rows: DataFrame, copies: str, copies_per_chunk: int = 10_000) -> DataFrame:

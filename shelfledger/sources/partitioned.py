@@ -7,7 +7,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from shelfledger.operators.skew import restrict_to
+from shelfledger.operators.skew import never_broadcast, restrict_to
 from shelfledger.sources.folders import Folder
 from shelfledger.sources.schemas import column_types, conform
 from shelfledger.sources.tables import read_parquet
@@ -54,7 +54,9 @@ class PartitionedTable:
     def append_new(self, rows: DataFrame, keys: Sequence[str], partitions: DataFrame) -> None:
         """Add the rows whose keys their partition lacks. ``partitions`` covers all that they fall into."""
         stored = self.read_partitions(partitions)
-        self.append(rows if stored is None else rows.join(stored, [*keys, self.partition], "left_anti"))
+        if stored is not None:
+            rows = rows.join(never_broadcast(stored), [*keys, self.partition], "left_anti")
+        self.append(rows)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace each partition that ``rows`` holds and leave the others alone."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.articles import product_url
+from shelfledger.operators.skew import never_broadcast
 from shelfledger.site import DEFAULT_SITE, SiteProfile
 from shelfledger.sources.partitioned import PartitionedTable
 from shelfledger.sources.schemas import RUN
@@ -41,5 +42,6 @@ def queue_variant_pages(
 
 
 def _variant_pages(links: DataFrame, site: SiteProfile) -> DataFrame:
-    followed = links.where(~F.col("is_tile")).join(links.where("is_tile"), ["from_id", RUN], "left_semi")
+    listed = never_broadcast(links.where("is_tile"))
+    followed = links.where(~F.col("is_tile")).join(listed, ["from_id", RUN], "left_semi")
     return followed.select(RUN, "product_id").distinct().withColumn("url", product_url(F.col("product_id"), site))
