@@ -1,4 +1,6 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
@@ -17,6 +19,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
+        # One JVM compiles the generated code of every test.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
@@ -45,6 +49,26 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def start_query(spark):
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield cache(lambda query, folder: pool.submit(lambda: query(spark, folder).toArrow()))
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result_of(request, start_query):
+    """A query's result. Small jobs leave most cores idle, so the test's other queries start alongside."""
+    cases = [item for item in request.session.items if item.function is request.function]
+
+    def wait_for(query, folder: str):
+        for case in cases:
+            start_query(case.callspec.params["query"], folder)
+        return start_query(query, folder).result()
+
+    return wait_for
+
+
 @pytest.fixture
 def no_auto_broadcast(spark):
     """Plan joins as for tables too large to broadcast."""

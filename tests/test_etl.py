@@ -116,7 +116,7 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert all(query.__doc__ for query in named_queries().values())
 
 
-@pytest.mark.parametrize("name", named_queries())
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    totals = [("all", 0, 0, 0, 0)] if name == "approx_variety" else []
-    assert_same_rows(named_queries()[name](spark, empty_dir), totals)
+@pytest.mark.parametrize("query", named_queries().values(), ids=lambda query: query.__name__)
+def test_empty_tables_give_an_empty_result(result_of, empty_dir, query):
+    totals = [("all", 0, 0, 0, 0)] if query.__name__ == "approx_variety" else []
+    assert_same_rows(result_of(query, empty_dir), totals)

@@ -29,10 +29,10 @@ PAGE_QUERIES = [
 
 
 @pytest.mark.parametrize("query", PAGE_QUERIES, ids=lambda query: query.__name__)
-def test_page_query_equals_brute_force(spark, data_dir, query):
+def test_page_query_equals_brute_force(result_of, data_dir, query):
     expected = list(getattr(crawl_of(data_dir), query.__name__)())
     assert expected
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(result_of(query, data_dir), expected)
 
 
 def test_selections_within_containers_equal_brute_force(spark, data_dir):

@@ -97,8 +97,8 @@ STATEMENTS = [
 
 
 @pytest.mark.parametrize(("query", "sql"), STATEMENTS, ids=[query.__name__ for query, _ in STATEMENTS])
-def test_query_equals_its_sql(spark, data_dir, query, sql):
-    result, expected = query(spark, data_dir), duckdb_result(data_dir, sql)
-    assert result.columns == expected.column_names
+def test_query_equals_its_sql(result_of, data_dir, query, sql):
+    result, expected = result_of(query, data_dir), duckdb_result(data_dir, sql)
+    assert result.column_names == expected.column_names
     assert expected.num_rows > 0
     assert_same_rows(result, expected)
