@@ -101,14 +101,14 @@ def salted_join(
     if hot is None:
         return many.join(never_broadcast(few), list(keys), how)
     many, few = add_salt(many, few, hot, spread_by)
-    return _spread(many, [*keys, SALT]).join(never_broadcast(few), [*keys, SALT], how).drop(SALT)
+    return spread(many, [*keys, SALT]).join(never_broadcast(few), [*keys, SALT], how).drop(SALT)
 
 
 def repeat_rows(rows: DataFrame, copies: str, copies_per_chunk: int = 10_000) -> DataFrame:
     """Each row as often as its positive ``copies`` column says. Many tasks share a large count."""
     columns = [name for name in rows.columns if name != copies]
     starts = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(copies_per_chunk))
-    chunks = _spread(rows.withColumn("_start", F.explode(starts)), ["_start", *columns])
+    chunks = spread(rows.withColumn("_start", F.explode(starts)), ["_start", *columns])
     size = F.least(F.col(copies) - F.col("_start"), F.lit(copies_per_chunk)).cast("int")
     return chunks.select(*columns, F.explode(F.array_repeat(F.lit(0), size))).select(*columns)
 
@@ -125,8 +125,8 @@ def best_per_key(rows: DataFrame, keys: Sequence[str], rank: Column) -> DataFram
     return best.select(*keys, "_best.*").select(*rows.columns)
 
 
-def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition rows that are about to multiply. A stated count keeps Spark from merging small partitions."""
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition rows ahead of work that dwarfs their size. A stated count keeps Spark from merging partitions."""
     spark = rows.sparkSession
     n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return rows.repartition(n_tasks, *keys)

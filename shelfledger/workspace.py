@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +48,28 @@ def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         folder.remove()
 
 
+class WorkTable:
+    """The changing state of an iterative job. Only its latest ``rows`` are stored, until the ``with`` block ends."""
+
+    def __init__(self, rows: DataFrame, label: str):
+        self._label = label
+        self._stored = ExitStack()
+        self.replace(rows)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Store new rows, which may be computed from the present ones, and release those."""
+        stored = ExitStack()
+        self.rows = stored.enter_context(materialized(rows, self._label))
+        self._stored.close()
+        self._stored = stored
+
+    def __enter__(self) -> "WorkTable":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._stored.close()
+
+
 def _new_folder(spark: SparkSession, label: str) -> Folder:
     folder = Folder(spark, f"{shared_root(spark).rstrip('/')}/shelfledger-{label}-{uuid.uuid4().hex}")
     folder.create()
