@@ -63,6 +63,11 @@ def _improve(incumbent: Bins, capacity: int, max_steps: int) -> Bins:
     return incumbent
 
 
+def _span(least: int, most: int) -> int:
+    """The set of the numbers from ``least`` to ``most`` that are not negative."""
+    return (2 << most) - (1 << max(least, 0)) if most >= max(least, 0) else 0
+
+
 class _Search:
     """One depth-first search. Sets of lengths and of sums are the bits of integers."""
 
@@ -115,7 +120,10 @@ class _Search:
 
     def _fillings(self, least: int, most: int, longest: int, placed: int) -> Iterator[list[int]]:
         """The choices of lengths up to ``longest``, beside the one ``placed``, that sum to ``least`` to ``most``."""
-        choices = self._in_stock & ((2 << min(longest, most)) - 1)
+        shortest = (self._in_stock & -self._in_stock).bit_length() - 1
+        # The longest of a choice is enough by itself or leaves room for another, and is no less than their mean.
+        useful = _span(least, most) | _span(least // max(most // shortest, 1), most - shortest)
+        choices = self._in_stock & useful & _span(0, longest)
         while choices and self.steps_left > 0:
             length = choices.bit_length() - 1
             choices ^= 1 << length
