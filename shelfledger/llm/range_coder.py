@@ -32,6 +32,8 @@ MAX_ORDER_0_TOTAL = 1 << 20
 MAX_BONUS_FACTOR = 7
 
 ORDER_2_SLOTS = 1 << 17
+N_SITUATIONS = 32
+FULL_CREDIT = 256
 # By trust and then by miss or hit: how a guess's trust, from 0 to 3, changes.
 TRUST_STEPS = np.array([0, 1, -1, 1, -1, 1, -1, 0], np.int32)
 
@@ -44,20 +46,22 @@ class ContextMixer:
     """Predicts the next symbol of every lane.
 
     Order 0 is the frequencies so far. Orders 1 and 2 each guess the symbol that has been following the
-    last one or two symbols. A guess adds a bonus to its symbol's frequency, which is learned from how
-    often guesses were right when they were as trusted and agreed as they do now.
+    last one or two symbols. A guess adds a bonus to its symbol's frequency. The bonuses are the weights of
+    the mixture: each order is credited with its share in the probability of the true symbols, separately for
+    each situation, which is how far the two guesses are trusted and whether they agree.
     """
 
     def __init__(self, n_symbols: int, n_lanes: int):
         self._n_symbols = n_symbols
         self._n_steps = 0
         self._seen = np.zeros(n_symbols, np.int64)
-        self._outcomes = np.tile(np.array([8, 1, 1, 0]), (32, 1))
+        self._credit = np.outer([8, 2, 2], np.full(N_SITUATIONS, FULL_CREDIT))
         self._pending = []
         # A slot holds a guess times four plus its trust. The order-1 slots come first.
         self._memory = np.zeros(n_symbols + ORDER_2_SLOTS, np.int32)
         self._slots = np.zeros((2, n_lanes), np.int64)
-        self._refresh()
+        self._recount()
+        self._reweigh()
 
     def predict(self) -> np.ndarray:
         """Look up the contexts, and give each lane's total frequency."""
@@ -82,7 +86,7 @@ class ContextMixer:
         """Give the start and size of the intervals of the true symbols, and learn from them."""
         index, hits = symbols.astype(np.int64), symbols == self._guesses
         passed, won = self._bonuses * (symbols > self._guesses), self._bonuses * hits
-        interval = self._starts.take(index) + passed[0] + passed[1], self._sizes.take(index) + won[0] + won[1]
+        starts, sizes = self._starts.take(index) + passed[0] + passed[1], self._sizes.take(index) + won[0] + won[1]
 
         case = self._trust * 2 + hits
         replacement = (case == 0) * ((symbols << 2) - self._entries)
@@ -90,26 +94,31 @@ class ContextMixer:
         self._slots[1] = ((self._slots[0] * 40503 + index) & (ORDER_2_SLOTS - 1)) + self._n_symbols
         self._slots[0] = index
 
-        self._pending.append((index, self._situation * 4 + (hits[0].view(np.int8) + hits[1].view(np.int8) * 2)))
+        self._pending.append(index)
         self._n_steps += 1
-        if self._n_steps.bit_count() == 1 or self._n_steps % 64 == 0:
-            self._refresh()
-        return interval
-
-    def _refresh(self) -> None:
-        """Work what has been seen since the last time into the frequencies and bonuses."""
+        if self._n_steps < 16 or self._n_steps % 16 == 0:
+            shares = won.astype(np.int64) * FULL_CREDIT // sizes
+            self._credit -= self._credit >> 2
+            for credit, share in zip(self._credit, [FULL_CREDIT - shares[0] - shares[1], *shares]):
+                np.add.at(credit, self._situation, share)
+            if self._n_steps.bit_count() == 1 or self._n_steps % 128 == 0:
+                self._recount()
+            self._reweigh()
+        return starts, sizes
+
+    def _recount(self) -> None:
+        """Work the symbols seen since the last time into the order-0 frequencies."""
         if self._pending:
-            symbols, outcomes = map(np.concatenate, zip(*self._pending))
-            self._seen += np.bincount(symbols, minlength=self._n_symbols)
-            self._outcomes += np.bincount(outcomes, minlength=self._outcomes.size).reshape(self._outcomes.shape)
+            self._seen += np.bincount(np.concatenate(self._pending), minlength=self._n_symbols)
             self._pending.clear()
         scale = min(32 * self._n_symbols, MAX_ORDER_0_TOTAL - self._n_symbols)
         self._sizes = (1 + self._seen * scale // max(self._seen.sum(), 1)).astype(np.int32)
         self._starts = bounds_of(self._sizes).astype(np.int32)
         self._symbol_at = None
-        neither, first, second, both = self._outcomes.T
+
+    def _reweigh(self) -> None:
         total = int(self._starts[-1])
-        bonuses = total * (2 * np.stack([first, second]) + both) // (2 * neither)
+        bonuses = 1 + total * self._credit[1:] // self._credit[0]
         self._bonus_table = np.minimum(bonuses, MAX_BONUS_FACTOR * total).astype(np.int32)
 
 
