@@ -1,10 +1,12 @@
 """A small labelled URL table to start from, until a team has labelled its own.
 
 The URLs are made from topic words under reserved example domains. Both labels get the same prefixes,
-domains and path shapes, so that only the words tell them apart.
+domains and path shapes, so that only the words tell them apart. Most real sites have a name that means
+nothing, so many of the allowed URLs have one too, and a model learns to block only on evidence.
 """
 
 import random
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,8 +37,10 @@ PAGES = ["/", "/{number}", "/{number}/", "/{number}.html", "/{word}", "/{word}/{
 def starter_examples(spark: SparkSession, urls_per_word: int = 24, seed: int = 0) -> DataFrame:
     """Rows of ``url`` and ``blocked``."""
     dice, rows = random.Random(seed), []
-    for words, blocked in ((UNWANTED_WORDS, True), (ORDINARY_WORDS, False)):
-        for word in words * urls_per_word:
+    unwanted, ordinary = UNWANTED_WORDS * urls_per_word, ORDINARY_WORDS * urls_per_word
+    meaningless = ["".join(dice.choices(string.ascii_lowercase, k=dice.randint(3, 9))) for _ in ordinary]
+    for words, blocked in ((unwanted, True), (ordinary, False), (meaningless, False)):
+        for word in words:
             other = dice.choice(dice.choice([words, ORDINARY_WORDS]))
             name = dice.choice([word, word + other, f"{word}-{other}", f"{other}-{word}"])
             page = dice.choice(PAGES).format(number=dice.randrange(100_000), word=dice.choice(words))
