@@ -6,6 +6,7 @@ diagonal, and each inserted or dropped word moves the rest to a neighbouring one
 are merged. A span with enough votes is verified by its edit distance, in words, from the template.
 """
 
+import re
 import string
 from collections.abc import Sequence
 
@@ -53,6 +54,8 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
     sizes = [len(template.text) for template in templates]
     if not sizes or max(sizes) > MAX_TEMPLATE_CHARS or sum(sizes) > MAX_TEMPLATES_CHARS:
         raise ValueError(f"Give templates of up to {MAX_TEMPLATE_CHARS} characters, {MAX_TEMPLATES_CHARS} in all.")
+    if any(len(re.findall(WORD, template.text.lower())) < min(GRAM_WIDTHS) for template in templates):
+        raise ValueError(f"A template needs at least {min(GRAM_WIDTHS)} words.")
     rows = [
         F.struct(F.lit(each.label).alias("label"), F.lit(each.text).alias("text"), F.lit(each.min_score).alias("least"))
         for each in templates
@@ -60,10 +63,9 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
     table = spark.range(1, numPartitions=1).select(F.posexplode(F.array(*rows)).alias("template", "given"))
     table = table.select("template", "given.label", "given.least", _words("given.text").alias("wording"))
     length = F.size("wording")
-    too_short = F.raise_error(F.lit(f"A template needs at least {min(GRAM_WIDTHS)} words."))
     return table.withColumns(
         {
-            "width": F.when(length >= min(GRAM_WIDTHS), F.least(length, F.lit(max(GRAM_WIDTHS)))).otherwise(too_short),
+            "width": F.least(length, F.lit(max(GRAM_WIDTHS))),
             "max_edits": F.floor((1 - F.col("least")) * length + 1e-9).cast("int"),
         }
     )
