@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property, lru_cache
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 _SPACE = " \t\n\f\r"
@@ -118,8 +119,11 @@ class _Page:
         low, high = bisect_left(elements, (after + 1,)), bisect_left(elements, (until + 1,))
         records = []
         for start, name, attributes in elements[low : min(high, low + 1) if selection.first else high]:
-            end = self._end_of(start, name) if name and (selection.text or selection.inside) else start
-            record = [_text(self.html[start:end])] if selection.text else []
+            tidy_end = self._tidy_end(start, name) if name and (selection.text or selection.inside) else start
+            end = tidy_end or self._ends.get(start, len(self.html))
+            record = []
+            if selection.text:
+                record.append("".join(_text_nodes(self.html[start:end])) if tidy_end else self._text_of(start, end))
             for attribute in selection.attributes.values():
                 record.append(attributes.get(attribute.lower()))
             for inner in selection.inside.values():
@@ -129,9 +133,21 @@ class _Page:
             return records[0] if records else None
         return records
 
-    def _end_of(self, start: int, name: str) -> int:
+    def _tidy_end(self, start: int, name: str) -> int | None:
         tidy = _TIDY_CONTENT.match(self.html, start)
-        return tidy.end() if tidy and tidy["closed"] == name else self._ends.get(start, len(self.html))
+        return tidy.end() if tidy and tidy["closed"] == name else None
+
+    def _text_of(self, start: int, end: int) -> str:
+        """Untidy elements can each reach to the end of the page, so they share one reading of its text."""
+        node_starts, offsets, text = self._whole_text
+        return text[offsets[bisect_left(node_starts, start)] : offsets[bisect_left(node_starts, end)]]
+
+    @cached_property
+    def _whole_text(self) -> tuple[list[int], list[int], str]:
+        """Where each text node starts in the page and in the page's text, and that text."""
+        nodes = _text_nodes(self.html)
+        node_starts = [0, *(markup.end() for markup in _MARKUP.finditer(self.html))]
+        return node_starts, [0, *accumulate(map(len, nodes))], "".join(nodes)
 
     @cached_property
     def _ends(self) -> dict[int, int]:
@@ -166,12 +182,12 @@ def _is_empty(name: str, rest: str) -> bool:
     return name in _VOID_TAGS or rest == "/" or rest.endswith((" /", '"/', "'/"))
 
 
-def _text(content: str) -> str:
-    """The text between the markup. Mere indentation shrinks to one line break, or else one space."""
-    nodes = filter(None, map(_decode, _MARKUP.split(content)))
-    return "".join([node if node.strip(_SPACE) else "\n" if "\n" in node else " " for node in nodes])
+def _text_nodes(content: str) -> list[str]:
+    """The texts around each piece of markup. Mere indentation shrinks to one line break, or else one space."""
+    nodes = map(_decode, _MARKUP.split(content))
+    return [node if not node or node.strip(_SPACE) else "\n" if "\n" in node else " " for node in nodes]
 
 
 def _decode(text: str) -> str:
-    # Python refuses to read a number of thousands of digits, which would fail the whole job.
-    return unescape(re.sub(r"&#[0-9]{100,};?", "\ufffd", text)) if "&" in text else text
+    # Python refuses to read thousands of digits. After its leading zeros, eight already name no character.
+    return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text)) if "&" in text else text

@@ -16,6 +16,12 @@ def run_time(stamp: Column) -> Column:
     return F.when(stamp.rlike(STAMP_PATTERN), F.timestamp_seconds(since_epoch.cast("long")))
 
 
+def utc_text(moment: Column) -> Column:
+    """A timestamp written as yyyy-MM-dd HH:mm:ss, with a fraction only if it has one."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(moment), epoch).cast("string")
+
+
 def day_of(moment: Column) -> Column:
     """The date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))

@@ -4,7 +4,7 @@ import logging
 from datetime import date
 
 import numpy as np
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +18,9 @@ from shelfledger.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# The commonest words get a coefficient. So few are solved for exactly, in one pass over the examples.
-VOCABULARY_SIZE = 1_000
+# Every term is hashed to a coefficient. With this many for each term few share one, up to a model of 32 MB.
+COEFFICIENTS_PER_TERM = 64
+MAX_COEFFICIENTS = 1 << 22
 # The ridge penalty weighs as much as this many examples, so it fades as the history grows.
 PRIOR_EXAMPLES = 20.0
 # Errors beyond this, in log price, mark a misread price or a markdown and count less in the second fit.
@@ -29,7 +30,7 @@ HUBER_THRESHOLD = 0.1
 def suggest_launch_prices(history: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the articles launched before ``cutoff`` and predict the first price of the others.
 
-    The model is a ridge regression on the words of name and colour, the fit and the materials. Its
+    The model is a ridge regression on all words of name and colour, the fit and the materials. Its
     error on the later launches is logged beside that of always naming the median price.
     """
     first_priced = best_per_key(_priced(history), ["product_id"], -F.unix_micros(RUN))
@@ -54,10 +55,12 @@ def suggest_launch_prices(history: DataFrame, cutoff: date) -> DataFrame:
         log.warning("No launch before %s to learn prices from", cutoff)
         return _price_predictions(known, F.col("label"))
 
-    vocabulary = CountVectorizer(inputCol="terms", outputCol="words", vocabSize=VOCABULARY_SIZE).fit(known)
+    (n_terms,) = known.select(F.explode("terms").alias("term")).agg(F.approx_count_distinct("term")).first()
+    n_coefficients = min(COEFFICIENTS_PER_TERM * n_terms, MAX_COEFFICIENTS)
+    hashing = HashingTF(inputCol="terms", outputCol="words", numFeatures=n_coefficients)
     assembler = VectorAssembler(inputCols=["words", *MATERIALS], outputCol="features")
-    examples = assembler.transform(vocabulary.transform(launches))
-    regression = LinearRegression(solver="normal", regParam=PRIOR_EXAMPLES / n_known)
+    examples = assembler.transform(hashing.transform(launches))
+    regression = LinearRegression(solver="l-bfgs", regParam=PRIOR_EXAMPLES / n_known, tol=1e-4)
     first_fit = regression.fit(examples.where("is_known"))
     error = F.abs(F.col("label") - F.col("prediction"))
     weight = HUBER_THRESHOLD / F.greatest(error, F.lit(HUBER_THRESHOLD))

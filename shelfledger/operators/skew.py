@@ -8,11 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfledger.workspace import materialize
+
 SALT = "_salt"
 ROWS_PER_TASK = 500_000
 MAX_BROADCAST_ROWS = 100_000
 MAX_FILTER_VALUES = 1_000
-MAX_HOT_KEYS = 10_000
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -32,6 +33,12 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def lookup_side(stored: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """A narrow stored table marked for broadcast if it has few rows, and otherwise for a join that Spark can split."""
+    n_rows = stored.count() if n_rows is None else n_rows
+    return F.broadcast(stored) if n_rows <= MAX_BROADCAST_ROWS else never_broadcast(stored)
+
+
 def restrict_to(rows: DataFrame, wanted: DataFrame, max_values: int = MAX_FILTER_VALUES) -> DataFrame:
     """The rows that have one of the values in the single column of ``wanted``.
 
@@ -39,10 +46,12 @@ def restrict_to(rows: DataFrame, wanted: DataFrame, max_values: int = MAX_FILTER
     """
     (column,) = wanted.columns
     wanted = wanted.dropna().distinct()
-    values = wanted.limit(max_values + 1).toArrow()[column].to_pylist()
+    # Times travel as numbers, since Spark knows years that Python does not.
+    is_time = wanted.dtypes == [(column, "timestamp")]
+    values = wanted.select(F.unix_micros(column) if is_time else column).limit(max_values + 1).toArrow()[0].to_pylist()
     if len(values) > max_values:
         return rows.join(broadcast_if_small(wanted), column, "left_semi").select(*rows.columns)
-    return rows.where(F.col(column).isin(values))
+    return rows.where(F.col(column).isin([F.timestamp_micros(F.lit(value)) for value in values] if is_time else values))
 
 
 def fill_cores(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
@@ -54,13 +63,14 @@ def fill_cores(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
 def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame | None:
     """The keys with too many rows for one task, with the ``_splits`` they need; None if there are none.
 
-    The result is marked for broadcast and holds at most the ``MAX_HOT_KEYS`` largest. Any further
-    key is too small a share of the table to hold up a stage, and takes the ordinary path.
+    They are marked for broadcast if they are few, and are otherwise a stored table.
     """
     groups = rows.dropna(subset=list(keys)).groupBy(*keys)
     hot = groups.agg(F.ceil(F.count("*") / rows_per_task).alias("_splits")).where(F.col("_splits") > 1)
-    hottest = hot.orderBy(F.desc("_splits")).limit(MAX_HOT_KEYS).toArrow()
-    return F.broadcast(rows.sparkSession.createDataFrame(hottest, hot.schema)) if hottest.num_rows else None
+    head = hot.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > MAX_BROADCAST_ROWS:
+        return never_broadcast(materialize(hot, "hot-keys"))
+    return F.broadcast(rows.sparkSession.createDataFrame(head, hot.schema)) if head.num_rows else None
 
 
 def add_salt(

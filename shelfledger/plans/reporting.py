@@ -5,13 +5,16 @@ from logging import Logger
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_LOG_LINES = 1_000
+from shelfledger.functions.times import utc_text
 
 
 def log_rows(log: Logger, title: str, figures: DataFrame) -> None:
-    """Log a small table whose first column is the run, newest first, one line per row."""
-    rows = figures.orderBy(*map(F.desc, figures.columns)).limit(MAX_LOG_LINES + 1).toArrow().to_pylist()
-    for row in rows[:MAX_LOG_LINES]:
-        log.info("%s: %s", title, ", ".join(f"{name}={value}" for name, value in row.items()))
-    if len(rows) > MAX_LOG_LINES:
-        log.info("%s: older runs are not shown", title)
+    """Log every row of a table whose first column is the run, newest first.
+
+    Such a table grows with the crawl schedule and not with the shop, so one task can order it. Spark
+    writes out the times, since it knows years that Python does not.
+    """
+    times = {name: utc_text(F.col(name)) for name, kind in figures.dtypes if kind == "timestamp"}
+    ordered = figures.repartition(1).sortWithinPartitions(*map(F.desc, figures.columns))
+    for row in ordered.withColumns(times).toLocalIterator():
+        log.info("%s: %s", title, ", ".join(f"{name}={value}" for name, value in row.asDict().items()))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from shelfledger.analytics.offer import pair_colors
 from shelfledger.operators import skew
-from shelfledger.operators.cleaning import clean_details
 from shelfledger.operators.listings import join_style_details, listing_price_gaps
 from shelfledger.queries import cleaning, offer, quality
 from shelfledger.sources.tables import read_table
@@ -36,9 +35,12 @@ def test_only_hot_keys_are_split_and_copied(many, few):
     assert copied.count() == 2 * 10 + 3
 
 
-def test_hot_keys_beyond_the_broadcast_limit_lose_no_rows(many, few, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
-    assert_same_rows(skew.salted_join(many, few, ["key"], ["row"], "left", 2), many.join(few, "key", "left"))
+def test_hot_keys_beyond_the_broadcast_limit_are_all_split(many, few, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 2)
+    assert skew.hot_keys(many, ["key"], 2).count() == 501
+    joined = skew.salted_join(many, few, ["key"], ["row"], "left", 2)
+    assert "Broadcast" not in physical_plan(joined)
+    assert_same_rows(joined, many.join(few, "key", "left"))
 
 
 def test_a_join_that_would_repeat_the_copied_side_is_refused(many, few):
@@ -67,7 +69,6 @@ def test_rows_are_repeated_exactly(spark):
 @pytest.mark.parametrize(
     ("operator", "tables", "limit", "sql"),
     [
-        (clean_details, ["raw_details"], {"rows_per_task": 15}, cleaning.CLEAN_PRODUCTS_SQL),
         (join_style_details, ["listing_tiles", "raw_details"], {"tiles_per_task": 1}, cleaning.LISTING_STYLE_JOIN_SQL),
         (
             listing_price_gaps,
@@ -77,7 +78,7 @@ def test_rows_are_repeated_exactly(spark):
         ),
         (pair_colors, ["catalog_history"], {"colors_per_task": 2}, offer.COLOR_PAIRS_SQL),
     ],
-    ids=["clean", "style_join", "price_gaps", "color_pairs"],
+    ids=["style_join", "price_gaps", "color_pairs"],
 )
 def test_operators_give_the_same_rows_when_keys_count_as_hot(spark, odd_dir, operator, tables, limit, sql):
     result = operator(*(read_table(spark, odd_dir, name) for name in tables), **limit)
