@@ -3,31 +3,32 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.operators.graph import LINKS_PER_TASK, connected_components, shortest_paths
+from shelfledger.operators.components import connected_components
+from shelfledger.operators.graph import shortest_paths
 from shelfledger.operators.listings import listed_articles
-from shelfledger.operators.skew import salted_join
+from shelfledger.operators.skew import ROWS_PER_TASK, salted_join
 from shelfledger.sources.schemas import RUN
 from shelfledger.workspace import materialize
 
 
-def find_families(swatches: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def find_families(swatches: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Each article of a run with the least id and the size of the family that swatches connect it to."""
-    members = materialize(connected_components(_links(swatches), links_per_task), "members")
+    members = connected_components(_links(swatches), scope=[RUN])
     families = members.groupBy("component", RUN).agg(
         F.min("node").alias("family_id"), F.count("*").alias("family_size")
     )
-    named = salted_join(members, families, ["component", RUN], ["node"], rows_per_task=links_per_task)
+    named = salted_join(members, families, ["component", RUN], ["node"], rows_per_task=rows_per_task)
     return named.select(RUN, F.col("node").alias("product_id"), "family_id", "family_size")
 
 
-def measure_reach(tiles: DataFrame, swatches: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def measure_reach(tiles: DataFrame, swatches: DataFrame) -> DataFrame:
     """Each article's fewest swatch clicks from a listed one; null if no path leads to it.
 
     The crawl takes one click, so it misses everything further away.
     """
     links = materialize(_links(swatches).distinct(), "links")
     listed = materialize(listed_articles(tiles, swatches).withColumnRenamed("product_id", "node"), "listed")
-    reached = shortest_paths(links.where(F.col("src") != F.col("dst")), listed, links_per_task)
+    reached = shortest_paths(links.where(F.col("src") != F.col("dst")), listed)
     linked = links.select(F.explode(F.array("src", "dst")).alias("node"), RUN).distinct()
     return linked.join(reached, ["node", RUN], "full").select(
         RUN, F.col("node").alias("product_id"), "hops", F.col("origin").alias("nearest_listed_id")

@@ -6,7 +6,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.operators.skew import never_broadcast
+from shelfledger.operators.skew import lookup_side
 from shelfledger.workspace import WorkTable, materialize, materialized
 
 
@@ -14,33 +14,37 @@ def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFra
     """Each ``node`` of the ``src``-``dst`` links with its ``component``, which one of its members names.
 
     Direction is ignored, and each value of the ``scope`` columns is a graph of its own. In each step every
-    node merges into the member of its neighbourhood with the least hash, until no edge is left. That
-    collapses cliques at once and halves chains, so the number of steps grows with the logarithm of the
-    graph (randomised contraction; Bögeholz, Brand and Todor, 2020).
+    node merges into the first member of its neighbourhood in a changing order, until no edge is left. That
+    collapses cliques at once and shrinks chains by a constant factor, so the number of steps grows with the
+    logarithm of the graph (randomised contraction; Bögeholz, Brand and Todor, 2020).
     """
     with ExitStack() as scratch:
         edges = scratch.enter_context(WorkTable(_undirected(links, scope, "src", "dst"), "edges"))
         merges = []
         while not merges or not edges.rows.isEmpty():
-            leaders = _choose_leaders(edges.rows, scope, seed=len(merges))
-            merges.append(scratch.enter_context(materialized(leaders, "leaders")))
-            edges.replace(_contract(edges.rows, merges[-1], scope))
+            leaders = scratch.enter_context(materialized(_choose_leaders(edges.rows, scope, len(merges)), "leaders"))
+            merges.append((leaders, n_nodes := leaders.count()))
+            edges.replace(_contract(edges.rows, lookup_side(leaders, n_nodes), scope))
 
-        labels = merges.pop().withColumnRenamed("leader", "component")
-        for leaders in reversed(merges):
-            later = never_broadcast(labels.withColumnRenamed("node", "leader"))
-            labels = leaders.join(later, ["leader", *scope], "left").select(
-                "node", *scope, F.coalesce("component", "leader").alias("component")
-            )
-        return materialize(labels, "components")
+        labels, n_labels = merges.pop()
+        for leaders, n_nodes in reversed(merges):
+            later = lookup_side(labels.toDF("leader", *scope, "later_leader"), n_labels)
+            followed = leaders.join(later, ["leader", *scope], "left")
+            labels = followed.select("node", *scope, F.coalesce("later_leader", "leader").alias("leader"))
+            n_labels = n_nodes
+        return materialize(labels.withColumnRenamed("leader", "component"), "components")
 
 
 def _undirected(links: DataFrame, scope: Sequence[str], one: str, other: str) -> DataFrame:
     return links.select(*scope, F.least(one, other).alias("src"), F.greatest(one, other).alias("dst")).distinct()
 
 
-def _choose_leaders(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
-    ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in ("src", "dst"))
+def _choose_leaders(edges: DataFrame, scope: Sequence[str], step: int) -> DataFrame:
+    """Two steps in a row share an order, which collapses any star. The first order is that of the names."""
+    ends = (
+        F.struct((F.xxhash64(F.lit(step // 2), end) if step >= 2 else F.lit(0)).alias("rank"), F.col(end).alias("id"))
+        for end in ("src", "dst")
+    )
     offers = edges.select(*scope, F.least(*ends).alias("offer"), F.explode(F.array("src", "dst")).alias("node"))
     return offers.groupBy("node", *scope).agg(F.min("offer")["id"].alias("leader"))
 
@@ -49,5 +53,5 @@ def _contract(edges: DataFrame, leaders: DataFrame, scope: Sequence[str]) -> Dat
     """The edges between different leaders. Both inputs are tables, so Spark splits a hub's join."""
     for end in ("src", "dst"):
         of_end = leaders.withColumnsRenamed({"node": end, "leader": f"{end}_leader"})
-        edges = edges.join(never_broadcast(of_end), [end, *scope])
+        edges = edges.join(of_end, [end, *scope])
     return _undirected(edges.where(F.col("src_leader") != F.col("dst_leader")), scope, "src_leader", "dst_leader")

@@ -1,168 +1,67 @@
-"""Connectivity and shortest paths in the link graph of each run.
+"""Shortest paths in the link graph of each run, by joins alone and without a limit on their length.
 
-Links are rows of (run, ``src``, ``dst``). Both searches first shrink the graph with joins, and write
-each step to shared storage. Following a long chain that way would take a Spark job per link, so what
-remains is walked inside tasks, in lots of about ``links_per_task`` links at most.
+All that is known is one table of *ways* into nodes. A way without ``src`` is the best route found so far
+from any source. Any other way leads from ``src`` to ``dst`` in ``hops`` links. Each step extends the routes
+by one way. It also bypasses nodes that few ways lead into, by joining the ways in to the ways out. Ways
+thereby keep getting longer, so a chain takes a number of steps that grows with its logarithm.
 """
 
-import heapq
-import math
-from collections import defaultdict
-from functools import reduce
 from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.operators.skew import never_broadcast, restrict_to
+from shelfledger.operators.skew import never_broadcast
 from shelfledger.sources.schemas import RUN
-from shelfledger.workspace import materialize
+from shelfledger.workspace import WorkTable, materialize, materialized
 
-LINKS_PER_TASK = 250_000
+# Bypassing copies a node's ways out once for each way in. Routes pass through a busier node step by step.
+MAX_BYPASSED_WAYS = 16
+WAY = [RUN, "src", "dst", "hops", "origin", "is_new"]
 
 
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """Each ``node`` with its ``component``, named by one of its members. Direction is ignored.
-
-    In each step every node merges into the member of its neighbourhood with the least hash. That
-    collapses cliques at once and shrinks chains by a constant factor, so the number of steps grows
-    with the logarithm of the graph (randomised contraction; Bögeholz, Brand and Todor, 2020).
-    ``place`` orders a component's nodes so that neighbours tend to lie together.
-    """
-    merges = []
-    edges = materialize(_undirected(links, "src", "dst"), "edges")
-    for step in count():
-        merges.append(materialize(_choose_leaders(edges, step), "leaders"))
-        edges = materialize(_contract(edges, merges[-1]), "edges")
-        if _fits_one_task_per_run(edges, links_per_task):
-            break
-
-    labels = _walk_components(edges)
-    for leaders in reversed(merges):
-        labels = leaders.join(labels.withColumnRenamed("node", "leader"), ["leader", RUN], "left").select(
-            RUN, "node", F.coalesce("component", "leader").alias("component"), "place"
-        )
-    return labels
-
-
-def shortest_paths(links: DataFrame, sources: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def shortest_paths(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Each reachable ``node`` with its fewest ``hops`` from any source and the least such ``origin``.
 
-    ``sources`` holds distinct rows of (run, ``node``). The first hop is a join, and settles most of
-    a shop. The links into nodes that are still unreached are then searched lot by lot.
+    ``links`` holds rows of (run, ``src``, ``dst``) and ``sources`` distinct rows of (run, ``node``).
     """
-    start = sources.select(RUN, "node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
-    links = _links_avoiding(links, start)
-    arrivals = _leaving(links, start, "inner").groupBy(F.col("dst").alias("node"), RUN)
-    first_hop = materialize(arrivals.agg(F.lit(1).alias("hops"), F.min("origin").alias("origin")), "hop")
-
-    links = materialize(_links_avoiding(links, first_hop), "links")
-    if _fits_one_task_per_run(links, links_per_task):
-        further = _walk_routes(_leaving(links, first_hop, "left").withColumn("lot", F.lit(0)))
-    else:
-        further = _search_across_lots(_divide_into_lots(links, links_per_task), first_hop)
-    return start.unionByName(first_hop).unionByName(further.drop("found_in"))
-
-
-def _undirected(links: DataFrame, one: str, other: str) -> DataFrame:
-    return links.select(RUN, F.least(one, other).alias("src"), F.greatest(one, other).alias("dst")).distinct()
-
-
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in ("src", "dst"))
-    offers = edges.select(RUN, F.least(*ends).alias("offer"), F.explode(F.array("src", "dst")).alias("node"))
-    return offers.groupBy("node", RUN).agg(F.min("offer")["id"].alias("leader"))
-
-
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The edges between different leaders. Both inputs are tables, so Spark splits a hub's join."""
-    for end in ("src", "dst"):
-        of_end = leaders.withColumnsRenamed({"node": end, "leader": f"{end}_leader"})
-        edges = edges.join(never_broadcast(of_end), [end, RUN])
-    return _undirected(edges.where(F.col("src_leader") != F.col("dst_leader")), "src_leader", "dst_leader")
-
-
-def _fits_one_task_per_run(links: DataFrame, links_per_task: int) -> bool:
-    return links.groupBy(RUN).count().where(F.col("count") > links_per_task).isEmpty()
-
-
-def _walk_components(edges: DataFrame) -> DataFrame:
-    """Label each run's few remaining edges depth first."""
-
-    def walk(rest: pd.DataFrame) -> pd.DataFrame:
-        run, neighbours, labels = rest[RUN][0], defaultdict(list), {}
-        for src, dst in zip(rest["src"], rest["dst"]):
-            neighbours[src].append(dst)
-            neighbours[dst].append(src)
-        for root in sorted(neighbours):
-            stack = [root]
-            while stack:
-                node = stack.pop()
-                if node not in labels:
-                    labels[node] = (run, node, root, len(labels))
-                    stack += sorted(neighbours[node])
-        return pd.DataFrame(labels.values())
-
-    return edges.groupBy(RUN).applyInPandas(walk, f"{RUN} STRING, node STRING, component STRING, place INT")
-
-
-def _links_avoiding(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    return links.join(never_broadcast(nodes.select(F.col("node").alias("dst"), RUN)), ["dst", RUN], "left_anti")
-
-
-def _leaving(links: DataFrame, routes: DataFrame, how: str) -> DataFrame:
-    """Links with the ``hops`` and ``origin`` of the route that ends at their ``src``."""
-    return links.join(never_broadcast(routes.withColumnRenamed("node", "src")), ["src", RUN], how)
-
-
-def _divide_into_lots(links: DataFrame, links_per_task: int) -> DataFrame:
-    """Cut the links into equal lots in the order of their components, so that paths seldom change lots."""
-    places = connected_components(links, links_per_task).withColumnRenamed("node", "src")
-    n_lots = math.ceil(links.count() / links_per_task)
-    ordered = links.join(places, ["src", RUN]).repartitionByRange(n_lots, RUN, "component", "place", "src", "dst")
-    return materialize(ordered.select(RUN, "src", "dst", F.spark_partition_id().alias("lot")), "lots")
-
-
-def _search_across_lots(lots: DataFrame, known: DataFrame) -> DataFrame:
-    """Extend the known routes. A lot is searched again whenever another finds a better way into it."""
-    news = known.withColumn("found_in", F.lit(-1))
-    found = [news.limit(0)]
-    while True:
-        entered = _leaving(lots, news, "inner").where(F.col("lot") != F.col("found_in"))
-        active = materialize(entered.select("lot").distinct(), "active")
-        earlier = reduce(DataFrame.unionByName, found)
-        if active.isEmpty():
-            return _best_routes(earlier)
-        routes = _best_routes(_walk_routes(_leaving(restrict_to(lots, active), news, "left")))
-        is_no_better = F.expr(
-            f"new.node = old.node AND new.{RUN} = old.{RUN} AND (new.hops, new.origin) >= (old.hops, old.origin)"
-        )
-        news = materialize(routes.alias("new").join(earlier.alias("old"), is_no_better, "left_anti"), "routes")
-        found.append(news)
-
-
-def _best_routes(routes: DataFrame) -> DataFrame:
-    best = routes.groupBy("node", RUN).agg(F.min(F.struct("hops", "origin", "found_in")).alias("best"))
-    return best.select(RUN, "node", "best.*")
-
-
-def _walk_routes(links: DataFrame) -> DataFrame:
-    """The best routes within each lot, starting from the links that carry an ``origin``."""
-
-    def walk(key: tuple, lot: pd.DataFrame) -> pd.DataFrame:
-        targets, routes = defaultdict(list), {}
-        for src, dst in zip(lot["src"], lot["dst"]):
-            targets[src].append(dst)
-        entries = lot.dropna(subset="origin")
-        queue = sorted(zip(entries["hops"].astype(int) + 1, entries["origin"], entries["dst"]))
-        while queue:
-            hops, origin, node = heapq.heappop(queue)
-            if node not in routes:
-                routes[node] = (*key, node, hops, origin)
-                for target in targets[node]:
-                    heapq.heappush(queue, (hops + 1, origin, target))
-        return pd.DataFrame(routes.values())
-
-    schema = f"{RUN} STRING, found_in INT, node STRING, hops INT, origin STRING"
-    return links.groupBy(RUN, "lot").applyInPandas(walk, schema)
+    nobody = F.lit(None).cast("string")
+    starts = sources.select(RUN, nobody, "node", F.lit(0), "node", F.lit(True))
+    first_ways = starts.union(links.select(RUN, "src", "dst", F.lit(1), nobody, F.lit(False))).toDF(*WAY)
+    with WorkTable(first_ways, "ways") as ways:
+        for step in count():
+            # Only a new route can lead to another, so no route up to the shortest new one will ever change.
+            (horizon,) = ways.rows.where("is_new").agg(F.min("hops")).first()
+            if horizon is None:
+                routes = ways.rows.where(F.isnull("src")).select(RUN, F.col("dst").alias("node"), "hops", "origin")
+                return materialize(routes, "routes")
+            with materialized(_judge_nodes(ways.rows, horizon, step), "nodes") as nodes:
+                ways.replace(_extend(ways.rows, nodes))
+
+
+def _judge_nodes(ways: DataFrame, horizon: int, seed: int) -> DataFrame:
+    """Whether each node that a way leads to has its final route, and whether it is bypassed in this step.
+
+    Of nodes that lead into each other only the one with the least hash is bypassed, which takes it out for good.
+    """
+    is_settled = F.bool_or(F.isnull("src") & (F.col("hops") <= horizon))
+    n_ways = F.count("src")
+    is_least = F.bool_and(F.isnull("src") | (F.xxhash64(F.lit(seed), "dst") < F.xxhash64(F.lit(seed), "src")))
+    is_bypassed = is_settled | (n_ways <= 1) | (is_least & (n_ways <= MAX_BYPASSED_WAYS))
+    return ways.groupBy("dst", RUN).agg(is_settled.alias("is_settled"), is_bypassed.alias("is_bypassed"))
+
+
+def _extend(ways: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The best ways after one step. Both inputs are tables, so Spark splits a hub's joins between tasks."""
+    is_route = F.isnull("src")
+    useful = ways.join(never_broadcast(nodes), ["dst", RUN]).where(is_route | ~F.col("is_settled"))
+    arriving = useful.where(is_route | F.col("is_bypassed")).select(RUN, "src", "dst", "hops", "origin")
+    staying = nodes.where(~F.col("is_bypassed")).select(RUN, "dst", "dst", F.lit(0), F.lit(None))
+    leaving = useful.where(~is_route).select(RUN, "src", "dst", "hops").toDF(RUN, "via", "dst", "more")
+    joined = leaving.join(never_broadcast(arriving.union(staying).withColumnRenamed("dst", "via")), ["via", RUN])
+    longer = joined.select(RUN, "src", "dst", F.col("hops") + F.col("more"), "origin", is_route)
+
+    # Among equal routes the old one wins, so only a better one counts as new.
+    offers = ways.where(is_route).withColumn("is_new", F.lit(False)).union(longer)
+    groups = offers.where(~F.col("src").eqNullSafe(F.col("dst"))).groupBy("dst", "src", RUN)
+    return groups.agg(F.min(F.struct("hops", "origin", "is_new")).alias("best")).select(RUN, "src", "dst", "best.*")

@@ -1,14 +1,19 @@
 """Families and click distances against a plain search from every article."""
 
+import math
 import random
 from collections import defaultdict
 
 import pytest
 
 from shelfledger.analytics.crawl import find_families, measure_reach
-from shelfledger.operators.graph import LINKS_PER_TASK
+from shelfledger.operators import graph
+from shelfledger.operators.components import connected_components
+from shelfledger.operators.skew import ROWS_PER_TASK
 from shelfledger.queries.crawl import crawl_reach
+from shelfledger.sources.folders import Folder
 from shelfledger.sources.schemas import SWATCHES, TILES
+from shelfledger.workspace import WorkTable, shared_root
 from tests.helpers import assert_same_rows, frame, stored_rows
 
 
@@ -61,22 +66,56 @@ def tangled_shop() -> tuple[list[dict], list[dict]]:
     return tiles, swatches
 
 
-@pytest.mark.parametrize("links_per_task", [LINKS_PER_TASK, 20])
-def test_families_span_chains_rings_and_hubs(spark, links_per_task):
+@pytest.mark.parametrize("rows_per_task", [ROWS_PER_TASK, 20])
+def test_families_span_chains_rings_and_hubs(spark, rows_per_task):
     _, swatches = tangled_shop()
     targets = link_targets(swatches, both_ways=True)
     families = {node: distances_from(node, targets) for node in targets}
     expected = [(*node, min(family)[1], len(family)) for node, family in families.items()]
-    assert_same_rows(find_families(frame(spark, swatches, SWATCHES), links_per_task), expected)
+    assert_same_rows(find_families(frame(spark, swatches, SWATCHES), rows_per_task), expected)
 
 
-@pytest.mark.parametrize("links_per_task", [LINKS_PER_TASK, 40, 20])
-def test_reach_follows_links_one_way_without_limit(spark, links_per_task):
+@pytest.mark.parametrize("max_bypassed_ways", [graph.MAX_BYPASSED_WAYS, 1])
+def test_reach_follows_links_one_way_without_limit(spark, monkeypatch, max_bypassed_ways):
+    monkeypatch.setattr(graph, "MAX_BYPASSED_WAYS", max_bypassed_ways)
     tiles, swatches = tangled_shop()
-    reach = measure_reach(frame(spark, tiles, TILES), frame(spark, swatches, SWATCHES), links_per_task)
+    reach = measure_reach(frame(spark, tiles, TILES), frame(spark, swatches, SWATCHES))
     assert_same_rows(reach, expected_reach(tiles, swatches))
 
 
 def test_reach_of_the_stored_links(spark, data_dir):
     expected = expected_reach(stored_rows(data_dir, "listing_tiles"), stored_rows(data_dir, "swatch_links"))
     assert_same_rows(crawl_reach(spark, data_dir), expected)
+
+
+@pytest.fixture
+def steps(spark, monkeypatch):
+    """Counts the steps of a search, and checks that it leaves only its result in scratch space."""
+    scratch, taken, replace = Folder(spark, shared_root(spark)), [], WorkTable.replace
+    earlier_tables = set(scratch.names())
+    monkeypatch.setattr(WorkTable, "replace", lambda table, rows: (taken.append(1), replace(table, rows)))
+    yield taken
+    assert len(set(scratch.names()) - earlier_tables) == 1
+
+
+def chain_of_styles(spark, n_styles: int, n_colors: int):
+    """The colours of each style link to each other, and its last one links to the next style."""
+    ids = range(n_styles * n_colors)
+    links = [(one, one - one % n_colors + color) for one in ids for color in range(n_colors)] + list(zip(ids, ids[1:]))
+    rows = [("run", str(one), str(other)) for one, other in set(links) if one != other]
+    return frame(spark, rows, "scrapy_time STRING, src STRING, dst STRING")
+
+
+def test_a_long_chain_is_one_component_after_few_steps(spark, steps):
+    components = connected_components(chain_of_styles(spark, 5_000, 1), ["scrapy_time"])
+    assert_same_rows(components.groupBy("component").count().select("count"), [(5_000,)])
+    assert len(steps) <= 2 * math.log2(5_000)
+
+
+@pytest.mark.parametrize(("n_styles", "n_colors", "most_steps"), [(5_000, 1, 16), (200, 3, 30)])
+def test_the_end_of_a_long_chain_is_reached_in_few_steps(spark, steps, n_styles, n_colors, most_steps):
+    source = frame(spark, [("run", "0")], "scrapy_time STRING, node STRING")
+    routes = graph.shortest_paths(chain_of_styles(spark, n_styles, n_colors), source)
+    hops = [node // n_colors * min(n_colors, 2) + (node % n_colors > 0) for node in range(n_styles * n_colors)]
+    assert_same_rows(routes, [("run", str(node), n_hops, "0") for node, n_hops in enumerate(hops)])
+    assert len(steps) <= most_steps
