@@ -20,9 +20,9 @@ VOTE_SCALE = 10**12
 def predict_fits(history: DataFrame) -> DataFrame:
     """Each article's last ``known_fit`` and the ``predicted_fit`` that other styles suggest for it.
 
-    An article's clues are the words of its name and its percentage of each material. A clue votes for
-    a fit with the cube of that fit's share among the styles that have the clue, so one telling word
-    outvotes many vague ones. The article's own style is subtracted from these counts. That makes every
+    An article's clues are the words of its name and its percentage of each material. A clue votes for the
+    fit that is commonest among the styles that have it, with the cube of that fit's share, so one telling
+    word outvotes many vague ones. The article's own style is subtracted from these counts. That makes every
     prediction a held-out one, and their accuracy is logged beside that of the commonest fit.
     """
     observed = observations(history).select("product_id", RUN, "style_id", "fit", "product_name", *MATERIALS)
@@ -37,24 +37,10 @@ def predict_fits(history: DataFrame) -> DataFrame:
     ).transform(materialize, "examples")
 
     clues = examples.select("product_id", "style_id", "known_fit", F.explode("clues").alias("clue"))
-    lessons = clues.select("style_id", "clue", F.col("known_fit").alias("fit")).dropna().distinct()
-    # Each list holds a fit at most once, and the window below has one row per fit.
-    own = lessons.groupBy("style_id", "clue").agg(F.collect_list("fit").alias("own_fits"))
-    counts = (
-        lessons.groupBy("clue", "fit")
-        .agg(F.count("*").alias("n_with_fit"))
-        .withColumn("n_with_clue", F.sum("n_with_fit").over(Window.partitionBy("clue")))
-    )
-
-    own_fits = F.coalesce("own_fits", F.array())
-    for_fit = F.col("n_with_fit") - F.array_contains(own_fits, F.col("fit")).cast("int")
-    share = for_fit / (F.col("n_with_clue") - F.size(own_fits) + 1)
-    with_own = salted_join(clues, own, ["style_id", "clue"], ["product_id"], "left")
     winners = (
-        salted_join(with_own, counts, ["clue"], ["product_id"])
-        .where(for_fit > 0)
+        salted_join(clues, _votes(clues), ["style_id", "clue"], ["product_id"])
         .groupBy("product_id", "fit")
-        .agg(F.sum(F.floor(VOTE_SCALE * share * share * share)).alias("votes"))
+        .agg(F.sum("votes").alias("votes"))
         .groupBy("product_id")
         .agg(F.min(F.struct(-F.col("votes"), "fit"))["fit"].alias("predicted_fit"))
     )
@@ -63,6 +49,35 @@ def predict_fits(history: DataFrame) -> DataFrame:
     return predictions
 
 
+def leading_fits(clues: DataFrame) -> DataFrame:
+    """For each style and clue, the fits that can be the commonest without that style, with their ``share`` then.
+
+    Taking a style away lowers only its own fits, so these are at most one more than it has, however many exist.
+    """
+    lessons = clues.select("style_id", "clue", F.col("known_fit").alias("fit")).distinct()
+    # Each list holds a fit at most once, and the windows have one row per fit.
+    own = lessons.groupBy("style_id", "clue").agg(F.collect_list("fit").alias("own_fits"))
+    clue = Window.partitionBy("clue")
+    counts = (
+        lessons.dropna()
+        .groupBy("clue", "fit")
+        .agg(F.count("*").alias("n_with_fit"))
+        .withColumn("n_with_clue", F.sum("n_with_fit").over(clue))
+        .withColumn("rank", F.row_number().over(clue.orderBy(F.desc("n_with_fit"), "fit")))
+    )
+    asked = own.withColumn("rank", F.explode(F.sequence(F.lit(1), F.size("own_fits") + 1)))
+    for_fit = F.col("n_with_fit") - F.array_contains("own_fits", F.col("fit")).cast("int")
+    share = for_fit / (F.col("n_with_clue") - F.size("own_fits") + 1)
+    leading = salted_join(materialize(asked, "clues"), counts, ["clue", "rank"], ["style_id"])
+    return leading.where(for_fit > 0).select("style_id", "clue", "fit", share.alias("share"))
+
+
+def _votes(clues: DataFrame) -> DataFrame:
+    best = F.min(F.struct((-F.col("share")).alias("lack"), "fit"))
+    votes = F.floor(VOTE_SCALE * F.pow(-best["lack"], 3))
+    return leading_fits(clues).groupBy("style_id", "clue").agg(best["fit"].alias("fit"), votes.alias("votes"))
+
+
 def _log_accuracy(predictions: DataFrame) -> None:
     by_fit = predictions.dropna(subset=["known_fit"]).groupBy("known_fit")
     fits = by_fit.agg(F.count("*").alias("n"), F.count_if(F.equal_null("known_fit", "predicted_fit")).alias("right"))

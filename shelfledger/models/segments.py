@@ -1,5 +1,7 @@
 """Segments of the current offer with similar price and cloth."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,10 +12,12 @@ from shelfledger.operators.runs import latest_run
 from shelfledger.sources.schemas import MATERIALS
 from shelfledger.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 FEATURES = ("log_price", *MATERIALS)
 
 
-def segment_offer(history: DataFrame, n_segments: int = 8, seed: int = 0) -> DataFrame:
+def segment_offer(history: DataFrame, n_segments: int = 8, seed: int = 0, max_steps: int = 100) -> DataFrame:
     """Each priced article of the latest run with its k-means ``segment`` and ``distance`` from its mean.
 
     The features are standardised. K-means runs on their distinct combinations, weighted by articles.
@@ -29,8 +33,11 @@ def segment_offer(history: DataFrame, n_segments: int = 8, seed: int = 0) -> Dat
     points = articles.groupBy(*FEATURES).count().withColumn("features", vector)
     # K-means fails with fewer than k starting centres, and outliers can hold a seeding step to one.
     k = min(n_segments, n_points)
-    k_means = KMeans(k=k, initSteps=k, seed=seed, maxIter=100, weightCol="count", predictionCol="segment")
-    assigned = k_means.fit(points).transform(articles.withColumn("features", vector))
+    k_means = KMeans(k=k, initSteps=k, seed=seed, maxIter=max_steps, weightCol="count", predictionCol="segment")
+    model = k_means.fit(points)
+    if model.summary.numIter >= max_steps:
+        log.warning("The segments may not have settled within %d steps", max_steps)
+    assigned = model.transform(articles.withColumn("features", vector))
 
     means = assigned.groupBy("segment").agg(*(F.avg(name).alias(f"mean_{name}") for name in FEATURES))
     distance = F.sqrt(sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in FEATURES))

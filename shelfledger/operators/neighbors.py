@@ -4,7 +4,9 @@
    neighbour. A cloth shared by a third of the shop is searched once.
 2. The points are laid on grids of growing cell size. A cell that holds enough items bounds how far
    the neighbours of its points can be.
-3. Each point meets only the points of the cells within that bound, on the grid that matches it.
+3. Each point probes the cells within that bound, on the grid that matches it. The box around a cell's
+   points rules the cell out or tightens the bound, and a crowded cell gives way to those of the next finer
+   grid. So of a dense cluster, however far off, a point meets only the near edge.
 """
 
 import math
@@ -16,20 +18,21 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfledger.operators.skew import salted_join
+from shelfledger.operators.skew import never_broadcast, salted_join
 from shelfledger.workspace import materialize
 
 # Cell sizes suited to percentages. The last grid is one cell, so any other values are found too.
-CELL_SIDES = [*(2.0**power for power in range(8)), math.inf]
+CELL_SIDES = [*(2.0**power for power in range(-2, 8)), math.inf]
 # The bound is loose. Where points are many, most find their neighbours within these parts of it.
 FIRST_TRIES = (0.25, 0.5)
+POINTS_PER_CELL = 16
 
 
 @dataclass(frozen=True)
 class NeighborSearch:
     """For each item, the ``k`` nearest items that equal it in ``within`` and differ from it in ``kind``.
 
-    Ties go to the smallest ``key``, which is unique. None of the named columns may be null.
+    Ties go to the smallest ``key``, which is unique among those. None of the named columns may be null.
     """
 
     key: str
@@ -38,6 +41,7 @@ class NeighborSearch:
     coordinates: Sequence[str]
     k: int
     points_per_task: int = 5_000
+    max_distance: float = math.inf
 
     def find(self, items: DataFrame) -> DataFrame:
         """One row per item and neighbour, with ``neighbor_rank``, ``distance`` and ``neighbor``.
@@ -45,18 +49,18 @@ class NeighborSearch:
         ``neighbor`` is a struct of its columns other than ``within`` and the coordinates. ``items`` is
         read several times, so pass it materialized.
         """
-        described = F.struct(*items.drop(*self._point).columns).alias("neighbor")
-        points = materialize(self._shortlists(items.select("*", F.lit(0.0).alias("distance"), described)), "points")
-        grids = points.withColumn("side", F.explode(F.lit(CELL_SIDES))).withColumns(self._cell_numbers())
+        points = self._points(items)
+        grids = self._on_grids(points)
+        cells = self._cells(grids)
 
-        pending, settled = self._radii(grids), []
+        pending, settled = self._radii(grids, cells), []
         if points.count() > self.points_per_task:
             for fraction in FIRST_TRIES:
                 pending = materialize(pending, "pending")
-                near = self._search(pending.withColumn("radius", F.col("radius") * fraction), grids)
+                near = self._search(pending.withColumn("radius", F.col("radius") * fraction), grids, cells)
                 settled.append(materialize(near.where(self._suffices_for_anyone()), "settled"))
                 pending = pending.join(settled[-1], self._point, "left_anti")
-        shortlists = reduce(DataFrame.unionByName, settled, self._search(pending, grids))
+        shortlists = reduce(DataFrame.unionByName, settled, self._search(pending, grids, cells))
 
         eligible = F.filter("shortlist", lambda entry: entry["kind"] != F.col(self.kind))
         return (
@@ -65,6 +69,12 @@ class NeighborSearch:
             .select(*items.columns, (F.col("place") + 1).alias("neighbor_rank"), "entry.distance", "entry.neighbor")
         )
 
+    def count_comparisons(self, items: DataFrame) -> int:
+        """How many pairs of points a search of ``items`` measures, as a gauge of its cost."""
+        grids = self._on_grids(self._points(items))
+        cells = self._cells(grids)
+        return self._pairs(self._radii(grids, cells), grids, cells).count()
+
     @property
     def _point(self) -> list[str]:
         return [*self.coordinates, *self.within]
@@ -101,42 +111,105 @@ class NeighborSearch:
         kinds = F.col("shortlist.kind")
         return F.forall(kinds, lambda excluded: F.size(F.array_remove(kinds, excluded)) >= self.k)
 
-    def _radii(self, grids: DataFrame) -> DataFrame:
-        """Each point with a ``radius`` that holds its neighbours, and its ``only_kind`` if it has just one."""
+    def _points(self, items: DataFrame) -> DataFrame:
+        described = F.struct(*items.drop(*self._point).columns).alias("neighbor")
+        return materialize(self._shortlists(items.select("*", F.lit(0.0).alias("distance"), described)), "points")
+
+    def _on_grids(self, points: DataFrame) -> DataFrame:
+        return points.withColumn("side", F.explode(F.lit(CELL_SIDES))).withColumns(self._cell_numbers())
+
+    def _cells(self, grids: DataFrame) -> DataFrame:
+        """Each cell's points, their box, its commonest kind with ``n_main`` items, and its ``n_other`` items."""
         edges = {f"{end}_{name}": F.col(name) for end in ("min", "max") for name in self.coordinates}
         box = [(F.min(edge) if edge.startswith("min") else F.max(edge)).alias(edge) for edge in edges]
-        full_cells = (
-            grids.withColumns({"kind": F.explode("shortlist.kind"), **edges})
+        return (
+            grids.select("*", F.posexplode("shortlist.kind").alias("place", "kind"))
+            .withColumns(edges)
             .groupBy(*self._cell, "kind")
-            .agg(F.count("*").alias("n"), *box)
+            .agg(F.count("*").alias("n"), F.count_if(F.col("place") == 0).alias("n_points"), *box)
             .groupBy(*self._cell)
-            .agg((F.sum("n") - F.max("n")).alias("n_for_anyone"), *box)
-            .where((F.col("n_for_anyone") >= self.k) | (F.col("side") == math.inf))
+            .agg(
+                F.sum("n_points").alias("n_points"),
+                F.max_by("kind", "n").alias("main_kind"),
+                F.max("n").alias("n_main"),
+                (F.sum("n") - F.max("n")).alias("n_other"),
+                *box,
+            )
+            .transform(materialize, "cells")
         )
+
+    def _bound_from_cell(self) -> Column:
+        """The distance to the far corner of a cell's box, if it has ``k`` neighbours for each of a point's items."""
         far_corner = self._sum_over_coordinates(
             lambda name: F.greatest(F.col(name) - F.col(f"min_{name}"), F.col(f"max_{name}") - F.col(name))
         )
+        main_kind_will_do = (F.col("main_kind") != F.col("only_kind")) & (F.col("n_main") >= self.k)
+        holds_enough = (F.col("n_other") >= self.k) | main_kind_will_do | (F.col("side") == math.inf)
+        return F.when(holds_enough, far_corner)
+
+    def _radii(self, grids: DataFrame, cells: DataFrame) -> DataFrame:
+        """Each point with a ``radius`` that holds its neighbours, and its ``only_kind`` if it has just one."""
         kinds = F.array_distinct("shortlist.kind")
         placed = grids.withColumn("only_kind", F.when(F.size(kinds) == 1, kinds[0])).drop("shortlist")
         return (
-            salted_join(placed, full_cells, self._cell, self.coordinates)
+            placed.join(never_broadcast(cells), self._cell)
             .groupBy(*self._point, "only_kind")
-            .agg(F.min(far_corner).alias("radius"))
+            .agg(F.least(F.min(self._bound_from_cell()), F.lit(self.max_distance)).alias("radius"))
         )
 
-    def _search(self, points: DataFrame, grids: DataFrame) -> DataFrame:
+    def _search(self, points: DataFrame, grids: DataFrame, cells: DataFrame) -> DataFrame:
         """Each point's shortlist among the items within its ``radius``."""
-        targets = grids.select(*self._cell, F.struct(*self.coordinates).alias("target"), "shortlist.neighbor")
-        probes = self._probes(points)
         distance = self._sum_over_coordinates(lambda name: F.abs(F.col(name) - F.col("target")[name]))
         return self._shortlists(
-            salted_join(targets, probes, self._cell, ["target"], rows_per_task=self.points_per_task)
+            self._pairs(points, grids, cells)
             .withColumn("distance", distance)
             .where(F.col("distance") <= F.col("radius"))
             .withColumn("neighbor", F.explode("neighbor"))
             .where(~F.col("neighbor")[self.kind].eqNullSafe(F.col("only_kind")))
         )
 
+    def _pairs(self, points: DataFrame, grids: DataFrame, cells: DataFrame) -> DataFrame:
+        """Each point with every ``target`` point in the uncrowded cells that may hold its neighbours."""
+        asker, is_crowded = [*self._point, "only_kind", "radius"], F.col("is_crowded")
+        probes = [self._worth_probing(self._probes(points).join(never_broadcast(cells), self._cell))]
+        finer = cells.where(F.col("side") < math.inf).withColumn("parent", self._cell_name(coarser=True))
+        while not (crowded := probes[-1].where(is_crowded)).isEmpty():
+            parents = crowded.select(*asker, self._cell_name().alias("parent"))
+            probes.append(self._worth_probing(parents.join(never_broadcast(finer), ["parent", *self.within])))
+
+        final = reduce(DataFrame.unionByName, probes).where(~is_crowded)
+        uncrowded = grids.join(never_broadcast(cells.where(~self._is_crowded())), self._cell, "left_semi")
+        targets = uncrowded.select(*self._cell, F.struct(*self.coordinates).alias("target"), "shortlist.neighbor")
+        return salted_join(final, targets, self._cell, self.coordinates, rows_per_task=self.points_per_task)
+
+    def _worth_probing(self, probes: DataFrame) -> DataFrame:
+        """Tighten each point's radius by the cells that it probes, and keep those that reach within it."""
+        gap = self._sum_over_coordinates(
+            lambda name: F.greatest(F.col(f"min_{name}") - F.col(name), F.col(name) - F.col(f"max_{name}"), F.lit(0.0))
+        )
+        is_all_own_kind = F.col("main_kind").eqNullSafe(F.col("only_kind")) & (F.col("n_other") == 0)
+        near = probes.where((gap <= F.col("radius")) & ~is_all_own_kind).select(
+            *self.coordinates,
+            *self._cell,
+            "only_kind",
+            gap.alias("gap"),
+            F.least("radius", self._bound_from_cell()).alias("radius"),
+            self._is_crowded().alias("is_crowded"),
+        )
+        tightened = near.withColumn("radius", F.min("radius").over(Window.partitionBy(*self._point)))
+        return materialize(tightened.where(F.col("gap") <= F.col("radius")).drop("gap"), "probes")
+
+    def _is_crowded(self) -> Column:
+        return (F.col("n_points") > POINTS_PER_CELL) & (F.col("side") > CELL_SIDES[0])
+
+    def _cell_name(self, coarser: bool = False) -> Column:
+        """A cell as one value, or else the cell of the next coarser grid that holds it."""
+        side, numbers = F.col("side"), [F.col(f"cell_{name}") for name in self.coordinates]
+        if coarser:
+            side = F.when(side < CELL_SIDES[-2], 2 * side).otherwise(math.inf)
+            numbers = [F.floor(F.col(f"min_{name}") / side) for name in self.coordinates]
+        return F.struct(side.alias("side"), F.array(*numbers).alias("numbers"))
+
     def _probes(self, points: DataFrame) -> DataFrame:
         """The cells within each point's ``radius``, on the finest grid where those are all adjacent."""
         side = F.coalesce(*(F.when(F.col("radius") <= side, side) for side in CELL_SIDES))

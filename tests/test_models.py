@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.times import midnight
 from shelfledger.models.delisting import withdrawal_risk
-from shelfledger.models.fit import predict_fits
+from shelfledger.models.fit import leading_fits, predict_fits
 from shelfledger.models.forecast import forecast_fit_prices
 from shelfledger.models.pricing import suggest_launch_prices
 from shelfledger.models.segments import segment_offer
@@ -67,6 +67,18 @@ def test_one_example_is_enough_to_price_unseen_features(spark):
     assert_same_rows(suggest_launch_prices(frame(spark, rows, HISTORY), date(2025, 3, 1)), [("b1", 5.0, 20.0)])
 
 
+def test_thousands_of_telling_names_are_all_learned(spark):
+    prices = np.exp(np.random.default_rng(0).uniform(2, 5, 4_000)).tolist()
+    rows = [
+        sighting(f"{day}-{number}", day, product_name=f"name{number}", product_price=price)
+        for number, price in enumerate(prices)
+        for day in ("2025-01-01", "2025-03-01")
+    ]
+    found = suggest_launch_prices(frame(spark, rows, HISTORY), date(2025, 3, 1)).toPandas()
+    error = np.log(found.predicted_price / found.actual_price).abs().mean()
+    assert len(found) == len(prices) and error < 0.05 * np.log(np.median(prices) / found.actual_price).abs().mean()
+
+
 def test_price_coefficients_solve_the_full_ridge_problem(spark, data_dir):
     examples = priced_observations(data_dir).drop_duplicates("product_id", keep="last")
     terms = {"intercept": np.ones(len(examples)), **{name: examples[name] for name in MATERIALS}}
@@ -105,6 +117,12 @@ def test_a_style_never_learns_from_its_own_fit(spark):
     )
 
 
+def test_a_clue_that_every_fit_has_gives_each_style_two_candidates(spark):
+    rows = [(str(style), f"fit{style % 500}", clue) for style in range(2_000) for clue in ("jeans", f"w{style % 500}")]
+    candidates = leading_fits(frame(spark, rows, "style_id STRING, known_fit STRING, clue STRING"))
+    assert candidates.count() == 3 * 2_000
+
+
 def test_withdrawn_articles_rank_higher_without_a_look_ahead(spark, sample_dir, history, caplog):
     result = models.delisting_risk(spark, sample_dir)
     assert_same_rows(result.drop("risk"), duckdb_result(sample_dir, models.WITHDRAWALS_SQL))
@@ -142,6 +160,11 @@ def test_segments_are_tight_and_settled(spark, data_dir):
     assert (own**2).sum() <= (features.to_numpy() ** 2).sum() / 2
 
 
+def test_segments_that_had_no_time_to_settle_are_warned_of(history, caplog):
+    segment_offer(history, max_steps=1)
+    assert "may not have settled" in caplog.text
+
+
 def test_identical_articles_form_one_segment(spark):
     rows = [sighting(article, "2025-01-01", product_price=19.99) for article in ("a1", "a2", "b1")]
     assert_same_rows(segment_offer(frame(spark, rows, HISTORY)), [(row["product_id"], 0, 0.0) for row in rows])

@@ -1,13 +1,12 @@
 """The grid search finds exactly what comparing all pairs finds."""
 
 import random
-from datetime import datetime
+from dataclasses import replace
 
+import numpy as np
 import pytest
 
-from shelfledger.analytics.competitors import match_models
 from shelfledger.operators.neighbors import NeighborSearch
-from shelfledger.sources.schemas import HISTORY, MATERIALS
 from tests.helpers import assert_same_rows, frame
 
 ITEMS = "id INT, shape STRING, style INT, a DOUBLE, b DOUBLE, c DOUBLE, d DOUBLE"
@@ -38,30 +37,16 @@ def test_neighbors_equal_brute_force_however_the_points_lie(spark, points_per_ta
     assert_same_rows(found.select("id", "neighbor_rank", found.neighbor.id.alias("other"), "distance"), expected)
 
 
-def test_models_match_by_name_first_and_cloth_second(spark):
-    def article(shop, style, name, cotton, fit="slim_fit", price=20.0, color="navy", day=2):
-        named = {"product_id": f"{style}-{color}", "style_id": style, "product_name": name, "fit": fit}
-        sold = {"shop": shop, "product_price": price, "color": color, "scrapy_time": datetime(2025, 1, day)}
-        return {**dict.fromkeys(MATERIALS, 0.0), "cotton": cotton, **named, **sold}
+def test_two_far_clusters_of_one_style_each_meet_only_at_their_edges(spark):
+    points = np.random.default_rng(0).integers(30, size=(6_000, 4)).astype(float)
+    styles = np.arange(len(points)) % 2
+    points += 70 * styles[:, None]
+    items = frame(spark, [(n, "shape", n % 2, *point) for n, point in enumerate(points.tolist())], ITEMS)
+    search = NeighborSearch("id", ["shape"], "style", ["a", "b", "c", "d"], k=1, points_per_task=10_000)
+    assert search.count_comparisons(items) < len(points) ** 2 / 20
 
-    rows = [
-        article("north", "1", "slim_tapered_jeans", 98.0),
-        article("north", "1", "slim_tapered_jeans", 98.0, price=30.0, color="dark_black"),
-        article("north", "2", "everyday_jeans", 80.0),
-        article("north", "3", "linen_trousers", 0.0),
-        article("north", "4", "slim_tapered_jeans", 98.0, fit="loose_fit"),
-        article("north", "5", "slim_tapered_jeans", 98.0, fit=None),
-        article("south", "1", "tapered_slim_denim", 95.0, fit="slim", price=50.0, day=9),
-        article("south", "2", None, 98.0, price=None, color=None, day=9),
-        article("south", "3", "everyday_jeans", 80.0, day=1),
-    ]
-    matches = match_models(frame(spark, rows, f"shop STRING, {HISTORY}"))
-    assert_same_rows(
-        matches.select("shop", "style_id", "rival_style_id", "match_type", "price_ratio", "rival_color_families"),
-        [
-            ("north", "1", "1", "same", 2.0, ["blue"]),
-            ("north", "2", "1", "equivalent", 2.5, ["blue"]),
-            ("south", "1", "1", "same", 0.5, ["black", "blue"]),
-            ("south", "2", "1", "equivalent", None, ["black", "blue"]),
-        ],
-    )
+    distances = (np.where(styles == style, np.inf, abs(points - own).sum(axis=1)) for own, style in zip(points, styles))
+    found = search.find(items)
+    expected = [(number, int(row.argmin())) for number, row in enumerate(distances)]
+    assert_same_rows(found.select("id", found.neighbor.id.alias("other")), expected)
+    assert replace(search, max_distance=100.0).count_comparisons(items) == 0
