@@ -1,12 +1,14 @@
 """Prices within a run: their range, their ladder, and how they differ between like articles."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.operators.neighbors import NeighborSearch
 from shelfledger.operators.observations import article_prices, observations
-from shelfledger.operators.runs import latest_run, with_run_time
-from shelfledger.operators.skew import never_broadcast, restrict_to
+from shelfledger.operators.runs import latest_run, rows_of_runs
+from shelfledger.operators.skew import never_broadcast
 from shelfledger.sources.schemas import MATERIALS, RUN
 from shelfledger.workspace import materialize
 
@@ -15,16 +17,25 @@ QUARTILES = {"p25": 0.25, "median_price": 0.5, "p75": 0.75}
 
 def summarize_prices(history: DataFrame) -> DataFrame:
     """Each run's articles, price points and price range. An article at two prices counts for both."""
-    price, articles = F.col("product_price"), F.count_distinct("product_id")
-    ladder = history.where(price.isNotNull()).groupBy(RUN, price).agg(articles.alias("n_articles"))
-    prices = ladder.groupBy(RUN).agg(
-        F.count("*").alias("n_prices"),
+    return summarize_runs(history, {"n_products": "product_id", "n_prices": "product_price"})
+
+
+def summarize_runs(history: DataFrame, counted: Mapping[str, str]) -> DataFrame:
+    """Each run's numbers of distinct values in the ``counted`` columns and its price range, from one scan.
+
+    Prices are taken over the distinct pairs of article and price.
+    """
+    columns = list(dict.fromkeys(["product_id", "product_price", *counted.values()]))
+    sets = [[RUN, "product_id", "product_price"], *([RUN, column] for column in counted.values())]
+    is_pair = F.grouping("product_id") + F.grouping("product_price") == 0
+    distinct = history.groupingSets(sets, RUN, *columns).agg(is_pair.alias("is_pair"))
+    price = F.when(F.col("is_pair"), F.col("product_price"))
+    return distinct.groupBy(RUN).agg(
+        *(F.count(F.when(~F.col("is_pair"), F.col(column))).alias(name) for name, column in counted.items()),
         F.min(price).alias("min_price"),
-        (F.sum(price * F.col("n_articles")) / F.sum("n_articles")).alias("avg_price"),
+        F.avg(price).alias("avg_price"),
         F.max(price).alias("max_price"),
     )
-    runs = history.groupBy(RUN).agg(articles.alias("n_products"))
-    return runs.join(prices, RUN, "left").fillna({"n_prices": 0})
 
 
 def price_ladder(history: DataFrame) -> DataFrame:
@@ -44,9 +55,9 @@ def category_quartiles(tiles: DataFrame, history: DataFrame) -> DataFrame:
 
     Articles are counted per price first, so a category's quantiles need only its distinct prices.
     """
-    listed = with_run_time(tiles.select(RUN, "product_cat", "product_id").dropna(subset=["product_id"]))
+    listed = tiles.select(RUN, "product_cat", "product_id").dropna(subset=["product_id"])
     ladder = (
-        restrict_to(listed, history.select(RUN))
+        rows_of_runs(listed, history)
         .distinct()
         .join(never_broadcast(article_prices(history)), ["product_id", RUN], "left")
         .groupBy(RUN, "product_cat", "product_price")

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfledger.analytics.offer import count_colors
-from shelfledger.analytics.prices import summarize_prices
+from shelfledger.analytics.prices import summarize_runs
 from shelfledger.functions.times import period_of
-from shelfledger.operators.skew import restrict_to
+from shelfledger.operators.skew import best_per_key, restrict_to
 from shelfledger.sources.schemas import RUN
 
 # 2^14 registers give a standard error of 0.8%.
@@ -20,18 +19,17 @@ PRICE_BANDS = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 def trend_by_period(history: DataFrame, periods: Sequence[str] = ("week", "month")) -> DataFrame:
     """Articles, colours and mean price as they stood in the last run of each period."""
-    starts = (
+    starts = [
         F.struct(F.lit(period).alias("period"), period_of(F.col(RUN), period).alias("period_start"))
         for period in periods
-    )
-    runs = history.select(RUN).distinct().select(RUN, F.inline(F.array(*starts)))
-    last_runs = runs.groupBy("period", "period_start").agg(F.max(RUN).alias(RUN))
-    closing = restrict_to(history, last_runs.select(RUN))
-    return (
-        last_runs.join(summarize_prices(closing), RUN)
-        .join(count_colors(closing), RUN)
-        .select("period", "period_start", RUN, "n_products", "n_colors", "avg_price")
-    )
+    ]
+
+    def last_of_each_period(runs: DataFrame) -> DataFrame:
+        return best_per_key(runs.select(F.inline(F.array(*starts)), "*"), ["period", "period_start"], F.col(RUN))
+
+    closing = restrict_to(history, last_of_each_period(history.select(RUN).distinct()).select(RUN))
+    figures = summarize_runs(closing, {"n_products": "product_id", "n_colors": "color"})
+    return last_of_each_period(figures.drop("min_price", "max_price"))
 
 
 def color_shares_by_month(history: DataFrame) -> DataFrame:

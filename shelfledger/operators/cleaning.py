@@ -4,38 +4,33 @@ A raw table repeats each variant for every listed sibling and every attribute li
 therefore dropped first, and the text rules run only on what is left.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.materials import pick_slot, split_slots, whole_percent
 from shelfledger.functions.prices import parse_price
 from shelfledger.functions.text import normalize_label, normalize_name, size_model, size_number
 from shelfledger.operators.runs import with_run_time
-from shelfledger.operators.skew import ROWS_PER_TASK, broadcast_if_small, hot_keys
+from shelfledger.operators.skew import never_broadcast
 from shelfledger.site import DEFAULT_SITE, SiteProfile
 from shelfledger.sources.schemas import HISTORY_COLUMNS, MATERIALS, RAW_COLUMNS, RUN
 
 ARTICLE_IN_RUN = ["product_id", RUN]
 
 
-def clean_details(
-    raw: DataFrame, site: SiteProfile = DEFAULT_SITE, rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
+def clean_details(raw: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """The distinct clean rows of every run, in the history's columns.
 
     That is normally one row per article, but an article seen with two prices, colours or fits keeps
     a row for each. All its rows carry its highest percentage of each material in the run, shell and
-    lining alike. Rows without an id or a readable stamp are dropped. The ids are counted at once, to
-    choose the plan; the rest is lazy.
+    lining alike. Rows without an id or a readable stamp are dropped.
     """
-    return _settle(raw, lambda rows: typed_lines(rows, site), rows_per_task)
+    return settle_lines(typed_lines(raw, site))
 
 
-def merge_clean(stored: DataFrame, arrived: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def merge_clean(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """What cleaning the raw rows behind two clean tables at once would give. Overlap does no harm."""
-    return _settle(stored.unionByName(arrived), lambda rows: rows, rows_per_task)
+    return settle_lines(stored.unionByName(arrived))
 
 
 def drop_null_keys(raw: DataFrame) -> DataFrame:
@@ -96,18 +91,13 @@ def highest_materials(lines: DataFrame) -> DataFrame:
     return lines.groupBy(RUN, "product_id").agg(*(F.max(name).alias(name) for name in MATERIALS))
 
 
-def _settle(rows: DataFrame, to_lines: Callable[[DataFrame], DataFrame], rows_per_task: int) -> DataFrame:
+def settle_lines(lines: DataFrame) -> DataFrame:
     """Give every line its article's highest percentages and keep the distinct results.
 
-    A window does both with one shuffle, but takes an article to one task. Ids too frequent for
-    that, such as the empty one after a change of markup, are aggregated and joined instead.
+    One id can have most lines, such as the empty one after a change of markup. Its maxima are taken on the
+    map side. Grouping them by a hash as well gives the join a shuffle of its own, which Spark can then split.
     """
-    hot = hot_keys(rows, ["product_id"], rows_per_task)
-    ordinary = to_lines(rows if hot is None else rows.join(hot, "product_id", "left_anti"))
-    article = Window.partitionBy(*ARTICLE_IN_RUN)
-    settled = ordinary.withColumns({name: F.max(name).over(article) for name in MATERIALS}).distinct()
-    if hot is not None:
-        frequent = to_lines(rows.join(hot, "product_id", "left_semi"))
-        highest = broadcast_if_small(highest_materials(frequent))
-        settled = settled.unionByName(frequent.drop(*MATERIALS).distinct().join(highest, ARTICLE_IN_RUN))
-    return settled.select(*HISTORY_COLUMNS)
+    variants = lines.select(*(name for name in HISTORY_COLUMNS if name not in MATERIALS)).distinct()
+    articles = lines.groupBy(F.xxhash64("product_id"), *ARTICLE_IN_RUN)
+    highest = articles.agg(*(F.max(name).alias(name) for name in MATERIALS))
+    return variants.join(never_broadcast(highest), ARTICLE_IN_RUN).select(*HISTORY_COLUMNS)

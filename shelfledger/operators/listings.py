@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfledger.functions.articles import color_id, style_id
 from shelfledger.functions.prices import full_price
 from shelfledger.operators.observations import article_prices
-from shelfledger.operators.runs import with_run_time
+from shelfledger.operators.runs import rows_of_runs, with_run_time
 from shelfledger.operators.skew import (
     ROWS_PER_TASK,
     SALT,
@@ -37,7 +37,7 @@ def join_style_details(tiles: DataFrame, raw: DataFrame, tiles_per_task: int = 5
     details = with_run_time(raw.select(RUN, "style_id", *DETAIL_COLUMNS)).distinct()
     article = F.col("product_id")
     listed = (
-        restrict_to(with_run_time(tiles), with_run_time(raw.select(RUN).distinct()))
+        rows_of_runs(tiles, with_run_time(raw.select(RUN).distinct()))
         .select(*TILE, "product_name", "product_id", "product_cat", "product_price")
         .distinct()
         .withColumns({"style_id": style_id(article), "color_id": color_id(article)})

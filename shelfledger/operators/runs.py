@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfledger.functions.times import run_time
+from shelfledger.functions.times import run_time, utc_text
+from shelfledger.operators.skew import restrict_to
 from shelfledger.sources.schemas import RUN
 
 
@@ -15,6 +16,17 @@ def with_run_time(rows: DataFrame) -> DataFrame:
     return timed.where(F.col(RUN).isNotNull())
 
 
+def stamps_of(runs: DataFrame) -> DataFrame:
+    """Every stamp that spells one of the times in ``runs``: with seconds and, where they are zero, without."""
+    stamp = utc_text(F.col(RUN))
+    return runs.select(RUN).distinct().select(F.explode(F.array(stamp, F.regexp_replace(stamp, ":00$", ""))).alias(RUN))
+
+
+def rows_of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """:func:`with_run_time` for just the times in ``runs``. Picking by the stamps' text lets the scan skip the rest."""
+    return with_run_time(restrict_to(rows, stamps_of(runs)))
+
+
 def finished_runs(notices: DataFrame) -> DataFrame:
     """The stamps of the runs announced as finished, each once."""
     return notices.where(F.col("outcome") == "finished").select(RUN).distinct()

@@ -5,13 +5,14 @@ import re
 import pytest
 
 from shelfledger.cli import named_queries
+from shelfledger.operators import listings
 from shelfledger.operators.cleaning import clean_details
 from shelfledger.operators.details import counted_details, expand_variants
 from shelfledger.operators.extraction import parse_pages
 from shelfledger.operators.runs import finished_runs
 from shelfledger.operators.skew import restrict_to
-from shelfledger.queries import history, lifecycle, offer, prices, trends
-from shelfledger.sources.schemas import FETCHES
+from shelfledger.queries import cleaning, history, lifecycle, offer, prices, trends
+from shelfledger.sources.schemas import FETCHES, RAW
 from shelfledger.sources.tables import read_parquet, read_table
 from shelfledger.workspace import materialize
 from tests import small_shop
@@ -50,10 +51,27 @@ def test_only_finished_runs_are_scanned(spark, odd_dir):
     assert "PushedFilters: [In(scrapy_time" in plan
 
 
-def test_cleaning_takes_two_shuffles_and_skips_unused_columns(spark, odd_dir):
-    plan = physical_plan(clean_details(read_table(spark, odd_dir, "raw_details")))
-    assert len(shuffled_columns(plan)) == 2
-    assert not re.search("product_safety|row_id|Python|Join", plan)
+def executed_scans(result) -> int:
+    result.collect()
+    return physical_plan(result).split("== Initial Plan ==")[0].count("Scan parquet")
+
+
+def test_cleaning_scans_once_and_skips_unused_columns(spark, odd_dir):
+    clean = clean_details(read_table(spark, odd_dir, "raw_details"))
+    assert not re.search("product_safety|row_id|Python|Window", physical_plan(clean))
+    assert executed_scans(clean) == 1
+
+
+@pytest.mark.parametrize("report", [prices.price_summary, trends.catalog_trend])
+def test_run_summaries_scan_once(spark, odd_dir, report):
+    assert executed_scans(report(spark, odd_dir)) == 1
+
+
+def test_tiles_of_other_runs_are_skipped_by_the_scan(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(listings, "materialize", lambda rows, label: rows)
+    for query in (prices.category_prices, cleaning.listing_style_join):
+        plan = physical_plan(query(spark, odd_dir))
+        assert re.search(r"listing_tiles.parquet\]\nPushedFilters: .*In\(scrapy_time", plan)
 
 
 def test_sql_on_one_run_prunes_the_other_partitions(spark, odd_dir):
@@ -87,3 +105,12 @@ def test_a_variant_that_every_page_links_to_is_split_between_tasks(spark, tiny_p
     result = follow_links(materialize(parse_pages(frame(spark, [listing, hub, *seeds], FETCHES)), "test"))
     assert result.collect()
     assert "SortMergeJoin(skew=true)" in physical_plan(result)
+
+
+def test_an_id_that_most_raw_lines_share_is_split_between_tasks(spark, tiny_partitions):
+    line = {"scrapy_time": "2024-01-01 06:00", "product_id": ""}
+    rows = [{**line, "color": str(number), "composition": f"Cotton {number % 90}%"} for number in range(3_000)]
+    rows += [{**line, "product_id": str(number)} for number in range(40)]
+    clean = clean_details(frame(spark, rows, RAW))
+    assert sorted(row.cotton for row in clean.collect()) == [0] * 40 + [89] * 3_000
+    assert "SortMergeJoin(skew=true)" in physical_plan(clean)
