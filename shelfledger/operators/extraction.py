@@ -46,6 +46,11 @@ def parse_pages(
     return pages
 
 
+def parse_product_pages(fetches: DataFrame, parts: Sequence[str], site: SiteProfile = DEFAULT_SITE) -> DataFrame:
+    """:func:`parse_pages` for the articles' pages alone."""
+    return parse_pages(product_pages(fetches, site), parts, site)
+
+
 def listing_rows(pages: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """The articles on listing pages, with ids, names and prices aligned by position.
 

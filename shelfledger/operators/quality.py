@@ -10,12 +10,18 @@ from shelfledger.operators.cleaning import with_material_slots
 from shelfledger.operators.extraction import required_fields
 from shelfledger.operators.fetches import product_pages
 from shelfledger.operators.runs import finished_runs, with_run_time
+from shelfledger.operators.skew import lookup_side
 from shelfledger.site import DEFAULT_SITE, SiteProfile
 from shelfledger.sources.schemas import HISTORY_COLUMNS, MATERIALS, PAGE, RAW_COLUMNS, RUN
+from shelfledger.workspace import materialize
 
 # Fields of which an article should have one value per run, and those that a load should fill.
 SINGLE_VALUED_FIELDS = ("product_name", "color", "fit", "product_price", "size_number", "size_model")
 NULL_COUNTS = {"n_null_price": "product_price", "n_null_color": "color", "n_null_fit": "fit"}
+# The token rule reads ``$ 9.99`` as .99, so an amount below one says nothing about what is usual.
+LEAST_USUAL_PRICE = 1.0
+# A whole style can cost a few times more or less than the shop's other articles, but not this much.
+PLAUSIBLE_RATIOS = (0.1, 10.0)
 
 
 def field_coverage(pages: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
@@ -135,27 +141,35 @@ def audit_loads(history: DataFrame, notices: DataFrame) -> DataFrame:
 
 
 def implausible_prices(history: DataFrame, factor: float = 4.0) -> DataFrame:
-    """An article's lowest or highest price of a run where it is probably misread, with the ``reason``.
+    """Every distinct price of an article in a run that is probably misread, with the ``reason``.
 
-    That is a price of zero or less, or one that is off by more than ``factor`` from ``usual_price``,
-    the median of the article's highest prices over its runs. Real markdowns are far shallower.
+    That is a price of zero or less, or one that is off by more than ``factor`` from ``usual_price``; real
+    markdowns are far shallower. An article may be misread in most of its runs, so the usual price comes from
+    its peers: the median of its run, then that of its fit in the run, then that of its style in all runs. Each
+    leaves out the prices that are implausible beside the one before, which stands in if none is left.
     """
-    runs = history.groupBy("product_id", RUN).agg(
-        F.min("product_price").alias("lowest"), F.max("product_price").alias("highest")
-    )
-    median = F.median(F.when(F.col("highest") > 0, F.col("highest"))).over(Window.partitionBy("product_id"))
     price, usual = F.col("product_price"), F.col("usual_price")
+    distinct = history.where(price.isNotNull()).groupBy("product_id", RUN, price)
+    prices = distinct.agg(
+        F.struct(F.min("fit").alias("fit"), RUN).alias("fit_in_run"),
+        F.min("style_id").alias("style_id"),
+        F.lit(None).cast("double").alias("usual_price"),
+    ).transform(materialize, "prices")
+
+    is_plausible = (price >= LEAST_USUAL_PRICE) & F.coalesce(price / usual, F.lit(1)).between(*PLAUSIBLE_RATIOS)
+    for peers in (RUN, "fit_in_run", "style_id"):
+        # Counting each price first leaves a median only the distinct prices of its group.
+        ladder = prices.where(is_plausible).groupBy(peers, price).count()
+        medians = ladder.groupBy(peers).agg(F.percentile(price, 0.5, F.col("count")).alias("median"))
+        joined = prices.join(lookup_side(materialize(medians, "medians")), peers, "left")
+        prices = joined.withColumn("usual_price", F.coalesce("median", usual)).drop("median")
+
     reason = (
         F.when(price <= 0, "not_positive")
         .when(price * factor < usual, "too_low")
         .when(price > usual * factor, "too_high")
     )
-    return (
-        runs.withColumn("usual_price", median)
-        .withColumn("product_price", F.explode(F.array_distinct(F.array("lowest", "highest"))))
-        .select(RUN, "product_id", price, usual, reason.alias("reason"))
-        .dropna(subset=["reason"])
-    )
+    return prices.select(RUN, "product_id", price, usual, reason.alias("reason")).dropna(subset=["reason"])
 
 
 def _shape(rows: DataFrame, weight: Column) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.operators.cleaning import clean_details
-from shelfledger.operators.extraction import PRODUCT_PARTS, header_rows, parse_pages
-from shelfledger.operators.fetches import product_pages, summarize_fetches
+from shelfledger.operators.extraction import PRODUCT_PARTS, header_rows, parse_product_pages
+from shelfledger.operators.fetches import summarize_fetches
 from shelfledger.operators.listings import listing_price_gaps
 from shelfledger.operators.quality import (
     audit_loads,
@@ -18,6 +18,7 @@ from shelfledger.operators.quality import (
 )
 from shelfledger.plans.raw_files import validate_raw
 from shelfledger.queries.cleaning import CLEAN_PRODUCTS_SQL, DOLLAR_PRICE_SQL, MATERIAL_SLOTS_SQL, RUN_TIME_SQL
+from shelfledger.site import DEFAULT_SITE, SiteProfile
 from shelfledger.sources.tables import read_table
 from shelfledger.workspace import scratch_folder
 
@@ -37,20 +38,20 @@ GROUP BY scrapy_time
 """
 
 
-def selector_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def selector_health(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """On how many product pages each field is still found per run, to notice changed markup."""
-    return field_coverage(parse_pages(product_pages(read_table(spark, data_dir, "crawl_pages")), PRODUCT_PARTS))
+    return field_coverage(parse_product_pages(read_table(spark, data_dir, "crawl_pages"), PRODUCT_PARTS, site), site)
 
 
-def price_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_parse_audit(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """The product pages whose price the token rule misreads or loses, with the full reading."""
-    pages = parse_pages(product_pages(read_table(spark, data_dir, "crawl_pages")), ["header"])
-    return misread_prices(header_rows(pages))
+    pages = parse_product_pages(read_table(spark, data_dir, "crawl_pages"), ["header"], site)
+    return misread_prices(header_rows(pages, site))
 
 
-def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_drift(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Every attribute label of each run, so that new or unknown ones get noticed."""
-    return label_census(read_table(spark, data_dir, "attribute_blocks"))
+    return label_census(read_table(spark, data_dir, "attribute_blocks"), site)
 
 
 SCHEMA_DRIFT_SQL = """
@@ -62,10 +63,10 @@ FROM attribute_blocks GROUP BY scrapy_time, label
 """
 
 
-def raw_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_validation(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Divide the raw rows into sound and quarantined ones, and list each fault of the latter."""
     target = f"{scratch_folder(spark, 'validation')}/raw"
-    quarantined = validate_raw(read_table(spark, data_dir, "raw_details"), target)
+    quarantined = validate_raw(read_table(spark, data_dir, "raw_details"), target, site)
     return quarantined.select("row_id", F.explode("reasons").alias("reason"), "product_id")
 
 
@@ -83,10 +84,10 @@ WHERE reason IS NOT NULL
 """
 
 
-def run_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_profile(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Each run's rows, columns and distinct articles before and after cleaning."""
     raw = read_table(spark, data_dir, "raw_details")
-    return profile_runs(raw, clean_details(raw))
+    return profile_runs(raw, clean_details(raw, site))
 
 
 RUN_PROFILE_SQL = f"""
@@ -100,9 +101,9 @@ GROUP BY scrapy_time
 """
 
 
-def article_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def article_conflicts(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """The articles that keep several clean rows in a run, by the fields that disagree."""
-    return conflicting_fields(clean_details(read_table(spark, data_dir, "raw_details")))
+    return conflicting_fields(clean_details(read_table(spark, data_dir, "raw_details"), site))
 
 
 ARTICLE_CONFLICTS_SQL = f"""
@@ -144,15 +145,23 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PRICE_OUTLIERS_SQL = """
-WITH runs AS (
-    SELECT scrapy_time, product_id, min(product_price) AS lowest, max(product_price) AS highest
-    FROM catalog_history GROUP BY ALL),
-usual AS (SELECT product_id, median(highest) AS usual_price FROM runs WHERE highest > 0 GROUP BY ALL)
-SELECT DISTINCT scrapy_time, product_id, product_price, usual_price,
+WITH prices AS (
+    SELECT scrapy_time, product_id, product_price, min(fit) AS fit, min(style_id) AS style_id,
+           if(product_price >= 1, product_price, NULL) AS sound
+    FROM catalog_history GROUP BY scrapy_time, product_id, product_price),
+runs AS (SELECT *, median(sound) OVER (PARTITION BY scrapy_time) AS of_run FROM prices),
+fits AS (
+    SELECT *, coalesce(median(sound) FILTER (sound / of_run BETWEEN 0.1 AND 10)
+                           OVER (PARTITION BY scrapy_time, fit), of_run) AS of_fit
+    FROM runs),
+styles AS (
+    SELECT *, coalesce(median(sound) FILTER (sound / of_fit BETWEEN 0.1 AND 10)
+                           OVER (PARTITION BY style_id), of_fit) AS usual_price
+    FROM fits)
+SELECT scrapy_time, product_id, product_price, usual_price,
        CASE WHEN product_price <= 0 THEN 'not_positive' WHEN 4 * product_price < usual_price THEN 'too_low'
             WHEN product_price > 4 * usual_price THEN 'too_high' END AS reason
-FROM (SELECT *, unnest([lowest, highest]) AS product_price FROM runs) LEFT JOIN usual USING (product_id)
-WHERE reason IS NOT NULL
+FROM styles WHERE reason IS NOT NULL
 """
 
 
