@@ -1,74 +1,175 @@
-"""Match models across competing shops, which share no ids, to compare prices and colour ranges."""
+"""The shop set against competing shops, which share no ids with it: their models, prices and ranges.
 
-from pyspark.sql import DataFrame
+``rivals`` is always history rows with a ``shop`` column.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.colors import color_family
-from shelfledger.functions.text import words
+from shelfledger.functions.materials import blend_name
+from shelfledger.functions.times import period_of
 from shelfledger.operators.neighbors import NeighborSearch
-from shelfledger.operators.skew import best_per_key, broadcast_if_small
+from shelfledger.operators.skew import broadcast_if_small, never_broadcast, salted_join
 from shelfledger.sources.schemas import MATERIALS, RUN
 from shelfledger.workspace import materialize
 
 # Words that one shop prints and another leaves out.
-FILLER_WORDS = ["jeans", "denim", "fit"]
-MODEL = ["shop", "style_id"]
+FILLER_WORDS = ["", "jeans", "jean", "denim", "fit", "cut"]
+PRICE_BAND = 10
+
+
+def describe_models(histories: DataFrame) -> DataFrame:
+    """One row per ``shop`` and style: its last known name, fit, cloth and lowest price, and all its colour families."""
+    price = F.col("product_price")
+    runs = histories.groupBy("style_id", "shop", RUN).agg(
+        *(F.min(name).alias(name) for name in ("product_name", "fit")),
+        F.min(F.when(price > 0, price)).alias("price"),
+        *(F.max(name).alias(name) for name in MATERIALS),
+    )
+    models = runs.groupBy("style_id", "shop").agg(
+        *(F.max_by(name, F.struct(F.isnotnull(name), RUN)).alias(name) for name in ("product_name", "fit", "price")),
+        F.max_by(F.struct(*MATERIALS), F.struct(F.greatest(*MATERIALS) > 0, RUN)).alias("cloth"),
+    )
+    colors = histories.select("style_id", "shop", "color").distinct()
+    families = F.sort_array(F.collect_set(F.when(F.isnotnull("color"), color_family(F.col("color")))))
+    ranges = colors.groupBy("style_id", "shop").agg(families.alias("color_families"))
+    return models.join(never_broadcast(ranges), ["style_id", "shop"]).select("*", "cloth.*").drop("cloth")
+
+
+def match_models(history: DataFrame, rivals: DataFrame, max_distance: float = 20.0) -> DataFrame:
+    """One row per model and competing shop, with its best counterpart there, both prices and both colour ranges.
+
+    A counterpart's cloth differs by at most ``max_distance`` percentage points in all. It is the ``same`` model if
+    its name has the same words, a ``similar`` one if a word is added, missing or exchanged, and ``equivalent`` if it
+    only has the same fit. The highest ``name_similarity`` wins (shared words over all words), then the nearest
+    cloth, then the least id. A model without a counterpart in a shop keeps its row, with the rival columns null.
+    """
+    own = materialize(describe_models(history.withColumn("shop", F.lit(""))), "models")
+    own = own.withColumn("shop", F.explode(_shops(rivals)))
+    others = describe_models(rivals)
+
+    # No names are compared in pairs: models meet in the groups that their words put them in.
+    entries = _in_groups(own, is_own=True).unionByName(_in_groups(others, is_own=False))
+    search = NeighborSearch("model", ["shop", "group"], "is_own", MATERIALS, k=1, max_distance=max_distance)
+    found = search.find(materialize(entries, "entries")).where("is_own")
+
+    ours, theirs = F.col("name_words"), F.col("neighbor.name_words")
+    similarity = F.try_divide(F.size(F.array_intersect(ours, theirs)), F.size(F.array_union(ours, theirs)))
+    kind = F.when(similarity == 1, "same").when(F.col("group.n_more") >= 0, "similar").otherwise("equivalent")
+    candidates = found.select(
+        "style_id",
+        "shop",
+        F.col("neighbor.style_id").alias("rival_style_id"),
+        kind.alias("match_type"),
+        F.zeroifnull(similarity).alias("name_similarity"),
+        F.col("distance").alias("cloth_distance"),
+        *(F.col("neighbor")[name].alias(f"rival_{name}") for name in ("product_name", "price", "color_families")),
+    )
+    order = [F.desc("name_similarity"), "cloth_distance", "rival_style_id", F.desc("match_type")]
+    place = F.row_number().over(Window.partitionBy("style_id", "shop").orderBy(*order))
+    best = candidates.withColumn("place", place).where(F.col("place") == 1).drop("place")
+    described = own.select("style_id", "shop", "product_name", "price", "color_families")
+    matched = described.join(never_broadcast(best), ["style_id", "shop"], "left")
+    return matched.withColumn("price_ratio", F.col("rival_price") / F.col("price"))
+
+
+def track_price_gaps(history: DataFrame, rivals: DataFrame, min_similarity: float = 0.5) -> DataFrame:
+    """Per run and competing shop: how its latest prices of well-named counterparts compare with the shop's own.
+
+    A model's price in a run is its lowest positive one. A pair counts where both have one in the two runs compared.
+    """
+    matches = match_models(history, rivals).where(F.col("name_similarity") >= min_similarity)
+    pairs = materialize(matches.select("style_id", "shop", "rival_style_id"), "pairs")
+    calendar = materialize(_latest_rival_runs(history, rivals), "calendar")
+
+    ours = _model_prices(history, RUN, "style_id").join(never_broadcast(pairs), "style_id")
+    theirs = _model_prices(rivals, "shop", RUN, "style_id").toDF("shop", "rival_time", "rival_style_id", "rival_price")
+    dated = materialize(ours.join(broadcast_if_small(calendar), [RUN, "shop"]), "own-prices")
+    # One plainly named model can be the counterpart of very many.
+    compared = salted_join(dated, theirs, ["rival_style_id", "shop", "rival_time"], ["style_id"])
 
+    price, rival_price, n_pairs = F.col("price"), F.col("rival_price"), F.col("count")
+    counts = {"n_pairs": F.lit(True), "n_rival_cheaper": rival_price < price, "n_rival_dearer": rival_price > price}
+    gaps = (
+        compared.groupBy(RUN, "shop", price, rival_price)
+        .count()
+        .groupBy(RUN, "shop")
+        .agg(
+            *(F.sum(F.when(test, n_pairs)).alias(name) for name, test in counts.items()),
+            F.percentile(rival_price / price, 0.5, n_pairs).alias("median_ratio"),
+        )
+    )
+    return calendar.join(gaps, [RUN, "shop"], "left").fillna(0, list(counts))
 
-def current_models(histories: DataFrame) -> DataFrame:
-    """One row per style in each shop's latest run. ``histories`` is history rows with a ``shop``."""
-    latest = broadcast_if_small(histories.groupBy("shop").agg(F.max(RUN).alias(RUN)))
+
+def find_assortment_gaps(history: DataFrame, rivals: DataFrame) -> DataFrame:
+    """Per month, the cells of colour family, blend and price band that take a larger share at the rivals."""
+    price, is_rival = F.col("product_price"), F.isnotnull("shop")
     articles = (
-        histories.join(latest, ["shop", RUN], "left_semi")
-        .groupBy("product_id", *MODEL)
+        history.unionByName(rivals, allowMissingColumns=True)
+        .groupBy("product_id", "shop", period_of(F.col(RUN), "month").alias("month_start"))
         .agg(
-            *(F.min(name).alias(name) for name in ("product_name", "fit", "color")),
-            F.min(F.when(F.col("product_price") > 0, F.col("product_price"))).alias("price"),
+            F.min("color").alias("color"),
+            F.min(F.when(price > 0, price)).alias("product_price"),
             *(F.max(name).alias(name) for name in MATERIALS),
         )
+        .dropna(subset=["color", "product_price"])
     )
-    families = F.collect_set(F.when(F.isnotnull("color"), color_family(F.col("color"))))
-    return articles.groupBy("style_id", "shop").agg(
-        *(F.min(name).alias(name) for name in ("product_name", "fit")),
-        F.avg("price").alias("avg_price"),
-        F.sort_array(families).alias("color_families"),
-        *(F.round(F.avg(name)).alias(name) for name in MATERIALS),
+    band = (price - price % PRICE_BAND).alias("price_band")
+    colors = articles.groupBy("month_start", "shop", "color", blend_name().alias("blend"), band).count()
+    family = color_family(F.col("color")).alias("color_family")
+    cells = colors.groupBy("month_start", family, "blend", "price_band").agg(
+        F.sum(F.when(is_rival, 0).otherwise(F.col("count"))).alias("n_products"),
+        F.sum(F.when(is_rival, F.col("count")).otherwise(0)).alias("n_rival_products"),
+        F.count_distinct("shop").alias("n_rival_shops"),
     )
 
+    def month_share(count: str) -> Column:
+        return F.try_divide(F.col(count), F.sum(count).over(Window.partitionBy("month_start")))
+
+    shares = cells.withColumns({"share": month_share("n_products"), "rival_share": month_share("n_rival_products")})
+    return shares.where(F.col("rival_share") > F.col("share"))
+
+
+def _shops(rivals: DataFrame) -> Column:
+    return rivals.select("shop").distinct().select(F.collect_list("shop")).scalar()
+
+
+def _wording(column: str) -> Column:
+    words = F.split(F.lower(F.coalesce(column, F.lit(""))), r"[^\p{L}\p{N}]+")
+    return F.sort_array(F.array_except(words, F.lit(FILLER_WORDS)))
 
-def match_models(histories: DataFrame, max_distance: float = 20.0) -> DataFrame:
-    """Each model's best counterpart in another shop, with both prices and colour ranges.
 
-    A counterpart has the same fit and a cloth that differs by at most ``max_distance`` percentage
-    points in all. It is the ``same`` model if its name has the same words, and otherwise an
-    ``equivalent`` one. The same model is preferred, then the nearest cloth. A model without a
-    counterpart, or without a fit, gives no row.
+def _in_groups(models: DataFrame, is_own: bool) -> DataFrame:
+    """Each model once for its fit, once for its name's words and once for them without each one.
+
+    A group also says how many more words its rivals have, so all of them are equally similar to a model.
     """
 
-    def wording(column: str):
-        return F.array_join(F.sort_array(F.array_except(words(F.col(column)), F.lit(FILLER_WORDS))), " ")
+    def group(words: Column, n_more: int) -> Column:
+        return F.struct(F.array_join(words, " ").alias("words"), F.lit(n_more).alias("n_more"))
 
-    # Each model is searched twice: among its namesakes and, under the empty name, among all.
-    entries = (
-        current_models(histories)
-        .dropna(subset=["fit"])
-        .withColumns({"model": F.struct(*MODEL), "fit_words": wording("fit")})
-        .withColumn("name_words", F.explode(F.array_distinct(F.array(wording("product_name"), F.lit("")))))
-    )
-    search = NeighborSearch(key="model", within=["fit_words", "name_words"], kind="shop", coordinates=MATERIALS, k=1)
-    matches = search.find(materialize(entries, "models"))
-    is_namesake, rival = F.col("name_words") != "", F.col("neighbor")
-    return best_per_key(matches.where(F.col("distance") <= max_distance), MODEL, is_namesake).select(
-        *MODEL,
-        rival["shop"].alias("rival_shop"),
-        rival["style_id"].alias("rival_style_id"),
-        F.when(is_namesake, "same").otherwise("equivalent").alias("match_type"),
-        F.col("distance").alias("cloth_distance"),
-        "product_name",
-        rival["product_name"].alias("rival_product_name"),
-        "avg_price",
-        rival["avg_price"].alias("rival_avg_price"),
-        (rival["avg_price"] / F.col("avg_price")).alias("price_ratio"),
-        "color_families",
-        rival["color_families"].alias("rival_color_families"),
-    )
+    def shortened(n_more: int) -> Column:
+        return F.transform("name_words", lambda word: group(F.array_remove("name_words", word), n_more))
+
+    name = F.col("name_words")
+    groups = [F.array(group(_wording("fit"), -1), group(name, 0)), shortened(1)]
+    if is_own:
+        groups += [F.array(group(name, 1)), shortened(0)]
+    named = models.withColumns({"name_words": _wording("product_name"), "is_own": F.lit(is_own)})
+    grouped = named.withColumn("group", F.explode(F.concat(*groups))).where(F.col("group.words") != "")
+    return grouped.withColumn("model", F.struct("style_id", "is_own"))
+
+
+def _model_prices(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.where(F.col("product_price") > 0).groupBy(*keys).agg(F.min("product_price").alias("price"))
+
+
+def _latest_rival_runs(history: DataFrame, rivals: DataFrame) -> DataFrame:
+    """Each run of the shop with each rival's last run up to then. These are calendars, so a rival's fits a task."""
+    ours = history.select(RUN).distinct().withColumn("shop", F.explode(_shops(rivals)))
+    theirs = rivals.select(RUN, "shop").distinct().withColumn("seen", F.col(RUN))
+    timeline = ours.unionByName(theirs, allowMissingColumns=True)
+    dated = timeline.withColumn("rival_time", F.max("seen").over(Window.partitionBy("shop").orderBy(RUN)))
+    return dated.where(F.isnull("seen") & F.isnotnull("rival_time")).drop("seen")

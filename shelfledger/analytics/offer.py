@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.colors import color_family
+from shelfledger.functions.materials import blend_name
 from shelfledger.functions.times import period_of
 from shelfledger.operators.observations import observations
 from shelfledger.operators.skew import best_per_key, salted_join
@@ -86,12 +87,10 @@ def summarize_materials(history: DataFrame) -> DataFrame:
 
 def summarize_blends(history: DataFrame) -> DataFrame:
     """Per run and combination of materials, such as ``cotton+spandex``: its share and mean price."""
-    present = F.concat_ws("+", *(F.when(F.col(name) > 0, name) for name in MATERIALS))
     blends = (
         observations(history)
-        .groupBy(RUN, present.alias("blend"))
+        .groupBy(RUN, blend_name().alias("blend"))
         .agg(F.count("*").alias("n_products"), F.avg("product_price").alias("avg_price"))
-        .replace("", "none", "blend")
     )
     share = F.col("n_products") / F.sum("n_products").over(Window.partitionBy(RUN))
     return blends.select(RUN, "blend", "n_products", share.alias("share"), "avg_price")

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfledger.site import DEFAULT_SITE, SiteProfile
+from shelfledger.sources.schemas import MATERIALS
 
 NUMBER_PATTERN = r"\d+(?:\.\d+)?"
 
@@ -43,3 +44,9 @@ def material_name(slot: Column) -> Column:
     """What a slot says besides its percentage, in lower case; null if nothing."""
     wording = F.replace(F.regexp_replace(slot, rf"\A(\D*){NUMBER_PATTERN}", "$1"), F.lit("%"))
     return F.nullif(F.lower(F.trim(wording)), F.lit(""))
+
+
+def blend_name() -> Column:
+    """The stored materials that a row has any of, such as ``cotton+spandex``, or ``none``."""
+    present = F.concat_ws("+", *(F.when(F.col(name) > 0, name) for name in MATERIALS))
+    return F.coalesce(F.nullif(present, F.lit("")), F.lit("none"))

@@ -32,6 +32,7 @@ HISTORY = (
     "fit STRING, product_price DOUBLE, size_number STRING, size_model STRING, cotton DOUBLE, "
     "polyester DOUBLE, spandex DOUBLE, elasterell DOUBLE, scrapy_time TIMESTAMP"
 )
+RIVAL_HISTORY = f"shop STRING, {HISTORY}"
 CLEAN = (
     "product_id STRING, style_id STRING, color_id STRING, product_name STRING, color STRING, "
     "fit STRING, product_price DOUBLE, size_number STRING, size_model STRING, cotton INT, "

@@ -14,6 +14,7 @@ TABLE_SCHEMAS = {
     "attribute_blocks": schemas.BLOCKS,
     "raw_details": schemas.NUMBERED_RAW,
     "catalog_history": schemas.HISTORY,
+    "rival_history": schemas.RIVAL_HISTORY,
 }
 
 

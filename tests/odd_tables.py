@@ -161,4 +161,5 @@ def odd_tables(seed: int) -> dict[str, list]:
             (row_id, *row) for row_id, row in enumerate(with_copies([raw_row() for _ in range(200)]))
         ],
         "catalog_history": with_copies([history_row() for _ in range(150)]),
+        "rival_history": with_copies([(pick(["north.example", ""]), *history_row()) for _ in range(150)]),
     }
