@@ -6,23 +6,27 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger import queries
+from shelfledger.analytics.competitors import match_models
 from shelfledger.operators.details import COPIES, counted_details
 from shelfledger.operators.skew import repeat_rows
 from shelfledger.plans import maintenance
 from shelfledger.plans.current_catalog import CurrentCatalog
-from shelfledger.plans.etl import parse_and_quarantine, quarantine_table, run_etl, store_clean
+from shelfledger.plans.etl import parse_and_quarantine, run_etl, store_clean
 from shelfledger.plans.raw_files import clean_from_csv, validate_raw
+from shelfledger.plans.replay import replay_and_compare
 from shelfledger.session import build_session
 from shelfledger.site import DEFAULT_SITE, SiteProfile
 from shelfledger.sources import schemas
 from shelfledger.sources.csv_files import read_history_csv, write_raw_csv
 from shelfledger.sources.folders import Folder
 from shelfledger.sources.history import HistoryTable
+from shelfledger.sources.quarantine import Quarantine
 from shelfledger.sources.tables import read_parquet, stream_parquet
 from shelfledger.streaming import clean_table, fetch_health, fetch_queue, price_watch
 from shelfledger.streaming.ingest import ingest_finished_runs
@@ -47,7 +51,16 @@ OPTION_HELP = {
     "statement": "SQL text, in which the table is called catalog_history",
     "replace_runs": "replace runs that are already stored instead of adding to them",
     "site": "JSON file with the site profile's fields to change",
+    "rivals": "Parquet table of competing shops' history rows, with a shop column",
+    "kind": "which kind of table it is",
+    "table": "folder of the table",
+    "as_of": "time in UTC at which history_sql looks",
+    "cutoff": "first day that price_model and delisting_risk don't learn from",
+    "gone_by": "day by which delisting_risk counts an article as withdrawn",
+    "first_monday": "first week of price_forecast",
 }
+# The tables whose folders hold more than their current rows.
+MERGED_TABLES = {"catalog": CurrentCatalog, "clean": clean_table.CleanTable, "prices": price_watch.PriceTable}
 
 
 def command(function: Callable) -> Callable:
@@ -67,12 +80,24 @@ def ingest(spark: SparkSession, pages, runs, history, quarantine, state, site) -
     ingest_finished_runs(stream_parquet(spark, runs, schemas.NOTICES), pages, history, quarantine, state, site)
 
 
+@command
+def replay(spark: SparkSession, pages, runs, history, quarantine, state, site) -> DataFrame:
+    """Mend the runs that got further fetches, and list how the quarantine changed."""
+    sources = read_parquet(spark, pages, schemas.FETCHES), read_parquet(spark, runs, schemas.NOTICES)
+    targets = HistoryTable(spark, history).create(), Quarantine(spark, quarantine)
+    return replay_and_compare(*sources, *targets, state, site)
+
+
+@command
+def rejects(spark: SparkSession, quarantine) -> DataFrame:
+    """List the pages that are due to be fetched again."""
+    return Quarantine(spark, _existing(spark, quarantine, "quarantine")).read()
+
+
 @command
 def extract(spark: SparkSession, pages, csv, quarantine, site) -> None:
     """Extract the raw rows of fetched pages and save them as CSV."""
-    parsed = parse_and_quarantine(
-        read_parquet(spark, pages, schemas.FETCHES), quarantine_table(spark, quarantine), site
-    )
+    parsed = parse_and_quarantine(read_parquet(spark, pages, schemas.FETCHES), Quarantine(spark, quarantine), site)
     write_raw_csv(repeat_rows(counted_details(parsed, site), COPIES), csv)
 
 
@@ -120,6 +145,25 @@ def upsert(spark: SparkSession, rows, catalog) -> None:
     CurrentCatalog(spark, catalog).merge(read_parquet(spark, rows, schemas.CLEAN))
 
 
+@command
+def read(spark: SparkSession, kind, table) -> DataFrame:
+    """Give the current rows of a table that upsert, watch-raw or watch-prices keeps."""
+    return MERGED_TABLES[kind](spark, _existing(spark, table, "table")).read()
+
+
+@command
+def settle(spark: SparkSession, kind, table) -> None:
+    """Fold all merged changes into such a table's files, for readers of plain Parquet."""
+    MERGED_TABLES[kind](spark, _existing(spark, table, "table")).compact()
+
+
+@command
+def match(spark: SparkSession, history, rivals) -> DataFrame:
+    """Find each model's counterpart in each competing shop."""
+    own, others = read_parquet(spark, history, schemas.HISTORY), read_parquet(spark, rivals, schemas.RIVAL_HISTORY)
+    return match_models(own, others)
+
+
 @command
 def sql(spark: SparkSession, history, statement) -> DataFrame:
     """Answer SQL over the history."""
@@ -154,9 +198,15 @@ def watch_fetches(spark: SparkSession, pages, target, state) -> None:
 
 
 @command
-def query(spark: SparkSession, name, data) -> DataFrame:
+def query(spark: SparkSession, name, data, site, as_of, cutoff, gone_by, first_monday) -> DataFrame:
     """Run a named query on a data folder."""
-    return named_queries()[name](spark, data)
+    function = named_queries()[name]
+    accepted = inspect.signature(function).parameters
+    dates = {"as_of": as_of, "cutoff": cutoff, "gone_by": gone_by, "first_monday": first_monday}
+    options = {option: value for option, value in dates.items() if value}
+    if unknown := options.keys() - accepted.keys():
+        raise SystemExit(f"{name} has no use for {', '.join(sorted(unknown))}.")
+    return function(spark, data, **options, **({"site": site} if "site" in accepted else {}))
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -187,9 +237,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _existing_history(spark: SparkSession, path: str) -> HistoryTable:
+    return HistoryTable(spark, _existing(spark, path, "history")).create()
+
+
+def _existing(spark: SparkSession, path: str, what: str) -> str:
     if not Folder(spark, path).exists():
-        raise SystemExit(f"There is no history at {path}.")
-    return HistoryTable(spark, path).create()
+        raise SystemExit(f"There is no {what} at {path}.")
+    return path
+
+
+def _read_time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
 def _read_site(path: str) -> SiteProfile:
@@ -204,6 +263,9 @@ def _parser() -> argparse.ArgumentParser:
         "replace_runs": {"action": "store_true"},
         "site": {"type": _read_site, "default": DEFAULT_SITE},
         "name": {"required": True, "choices": named_queries(), "metavar": "NAME"},
+        "kind": {"required": True, "choices": MERGED_TABLES},
+        "as_of": {"type": _read_time},
+        **dict.fromkeys(["cutoff", "gone_by", "first_monday"], {"type": date.fromisoformat}),
     }
     for name, function in COMMANDS.items():
         options = commands.add_parser(name, help=function.__doc__, description=function.__doc__)

@@ -47,20 +47,23 @@ def page_lines(pages: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
 
 
 def colored_lines(pages: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
-    """Per seed and swatch, the variant's lines; ``copies`` is the number of tiles that list the seed.
+    """Per seed, variant and colour, the variant's lines, with how often following every link repeats them.
 
-    The colour is that of the seed's swatch for the article number *printed* on the variant's page,
-    and null if the seed has no such swatch. Tiles are counted before the joins, so an article that
-    is listed a million times weighs no more than any other.
+    The colour is that of the seed's swatch for the article number *printed* on the variant's page, and null
+    if the seed has no such swatch. ``n_tiles`` list the seed, and its swatches give each of them the line
+    ``n_repeats`` times. Both are counted before the joins, so a million equal ones weigh no more than one.
     """
     swatches = _swatches(pages, site)
-    seeds = _seeds(pages, site).groupBy(RUN, "seed_id").agg(F.count("*").alias(COPIES))
-    colors = swatches.select(RUN, "seed_id", F.col("variant_id").alias("product_id"), "color")
+    seeds = _seeds(pages, site).groupBy("seed_id", RUN).agg(F.count("*").alias("n_tiles"))
+    colors = swatches.groupBy("seed_id", RUN, F.col("variant_id").alias("product_id"), "color")
     return (
-        swatches.select(RUN, "seed_id", "variant_id")
-        .join(never_broadcast(seeds), ["seed_id", RUN])
+        swatches.join(never_broadcast(seeds), ["seed_id", RUN])
+        .groupBy("seed_id", RUN, "variant_id", "n_tiles")
+        .agg(F.count("*").alias("n_links"))
         .join(never_broadcast(page_lines(pages, site)), ["variant_id", RUN])
-        .join(never_broadcast(colors), ["seed_id", "product_id", RUN], "left")
+        .join(never_broadcast(colors.agg(F.count("*").alias("n_colored"))), ["seed_id", RUN, "product_id"], "left")
+        .withColumn("n_repeats", F.col("n_links") * F.coalesce("n_colored", F.lit(1)))
+        .drop("n_links", "n_colored")
     )
 
 
@@ -68,7 +71,8 @@ def counted_details(pages: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataF
     """The distinct raw rows, each with the number of ``copies`` that following every link yields."""
     ids = {"style_id": style_id(F.col("product_id")), "color_id": color_id(F.col("product_id"))}
     read_columns = [name for name in RAW_COLUMNS if name not in ids]
-    counted = colored_lines(pages, site).groupBy(*read_columns).agg(F.sum(COPIES).alias(COPIES))
+    copies = F.sum(F.col("n_tiles") * F.col("n_repeats"))
+    counted = colored_lines(pages, site).groupBy(*read_columns).agg(copies.alias(COPIES))
     return counted.withColumns(ids).select(*RAW_COLUMNS, COPIES)
 
 

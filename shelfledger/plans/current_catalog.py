@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.articles import article_bucket
 from shelfledger.operators.observations import observations
-from shelfledger.sources.partitioned import PartitionedTable
+from shelfledger.sources.merged import VERSION, MergedTable
 from shelfledger.sources.schemas import MATERIALS, RUN
 
 SCHEMA = (
@@ -16,14 +16,14 @@ SCHEMA = (
 STATE = ("style_id", "product_name", "color", "fit", "product_price", *MATERIALS)
 
 
-class CurrentCatalog:
+class CurrentCatalog(MergedTable):
     """A stored table into which runs can be merged in any order and any number of times."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = PartitionedTable(spark, path, SCHEMA, "bucket").create()
+        super().__init__(spark, path, SCHEMA, "bucket", lambda rows: _latest_states(rows, "last_seen", VERSION))
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("bucket")
+        return super().read().drop("bucket")
 
     def merge(self, rows: DataFrame) -> None:
         """Insert and update articles from clean or history rows.
@@ -32,12 +32,7 @@ class CurrentCatalog:
         rows merged last win, so a corrected load takes effect.
         """
         seen = observations(rows).withColumns({"first_seen": F.col(RUN), "last_seen": F.col(RUN)})
-        self._table.merge(_latest_states(seen, "last_seen"), _combine)
-
-
-def _combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    both = stored.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
-    return _latest_states(both, "last_seen", "is_new")
+        super().merge(_latest_states(seen, "last_seen"))
 
 
 def _latest_states(rows: DataFrame, *order: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """The main job: from fetched pages through details and cleaning to the stored history."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,10 +16,10 @@ from shelfledger.operators.skew import restrict_to
 from shelfledger.plans.reporting import log_rows
 from shelfledger.site import DEFAULT_SITE, SiteProfile
 from shelfledger.sources.history import HistoryTable
-from shelfledger.sources.partitioned import PartitionedTable
-from shelfledger.sources.schemas import FETCHES, NOTICES, REJECTS, RUN
+from shelfledger.sources.quarantine import Quarantine
+from shelfledger.sources.schemas import FETCHES, NOTICES
 from shelfledger.sources.tables import read_parquet
-from shelfledger.workspace import materialize, materialized
+from shelfledger.workspace import WorkTable, materialize, materialized
 
 log = logging.getLogger(__name__)
 
@@ -38,8 +40,8 @@ def run_etl(
     """
     notices = read_parquet(spark, runs_path, NOTICES)
     fetches = restrict_to(read_parquet(spark, pages_path, FETCHES), finished_runs(notices))
-    clean = extract_and_clean(fetches, quarantine_table(spark, quarantine_path), site)
-    return store_clean(clean, history_path, replace_runs)
+    with extracted_and_cleaned(fetches, Quarantine(spark, quarantine_path), site) as clean:
+        return store_clean(clean, history_path, replace_runs)
 
 
 def store_clean(clean: DataFrame, history_path: str, replace_runs: bool = False) -> DataFrame:
@@ -53,38 +55,47 @@ def store_clean(clean: DataFrame, history_path: str, replace_runs: bool = False)
     return history.read()
 
 
-def quarantine_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The table of rejected pages, by run."""
-    return PartitionedTable(spark, path, REJECTS, RUN).create()
+@contextmanager
+def extracted_and_cleaned(
+    fetches: DataFrame, quarantine: Quarantine, site: SiteProfile = DEFAULT_SITE
+) -> Iterator[DataFrame]:
+    """The clean rows of all runs in ``fetches``, for the length of a ``with`` block.
 
-
-def extract_and_clean(
-    fetches: DataFrame, quarantine: PartitionedTable, site: SiteProfile = DEFAULT_SITE
-) -> DataFrame:
-    """The clean rows of all runs in ``fetches``. Repeated raw rows are counted, never spelled out."""
+    Repeated raw rows are counted, never spelled out. No scratch table outlasts the block.
+    """
     log_listing_statuses(fetches, site)
-    pages = parse_and_quarantine(fetches, quarantine, site)
-    with materialized(counted_details(pages, site), "raw") as raw:
+    with WorkTable(parse_pages(fetches, site=site), "extract") as extract:
+        set_aside_rejects(extract.rows, quarantine, site)
+        extract.replace(counted_details(extract.rows, site))
         log.info("Detail collection done")
-        return clean_and_report(raw, site, COPIES)
+        with materialized(clean_details(extract.rows, site), "clean") as clean:
+            log_cleaning(extract.rows, clean, COPIES)
+            yield clean
 
 
-def parse_and_quarantine(
-    fetches: DataFrame, quarantine: PartitionedTable, site: SiteProfile = DEFAULT_SITE
-) -> DataFrame:
+def parse_and_quarantine(fetches: DataFrame, quarantine: Quarantine, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Read every page once, set aside those that are needed but unusable, and return them all."""
     pages = materialize(parse_pages(fetches, site=site), "pages")
-    quarantine.replace(rejected_pages(pages, site))
-    log.info("Page extraction done; rejected pages are in %s", quarantine.folder.path)
+    set_aside_rejects(pages, quarantine, site)
     return pages
 
 
-def clean_and_report(raw: DataFrame, site: SiteProfile = DEFAULT_SITE, copies: str | None = None) -> DataFrame:
+def set_aside_rejects(pages: DataFrame, quarantine: Quarantine, site: SiteProfile = DEFAULT_SITE) -> None:
+    """Make the quarantine list just what the runs of these parsed pages now lack."""
+    quarantine.record(rejected_pages(pages, site), runs=pages)
+    log.info("Page extraction done; rejected pages are in %s", quarantine.path)
+
+
+def clean_and_report(raw: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Clean raw rows, and log each run's rows and articles before and after."""
     clean = materialize(clean_details(raw, site), "clean")
+    log_cleaning(raw, clean)
+    return clean
+
+
+def log_cleaning(raw: DataFrame, clean: DataFrame, copies: str | None = None) -> None:
     log_rows(log, "Run profile", profile_runs(raw, clean, copies))
     log.info("Cleaning done")
-    return clean
 
 
 def log_listing_statuses(fetches: DataFrame, site: SiteProfile = DEFAULT_SITE) -> None:

@@ -8,6 +8,7 @@ from shelfledger.operators.listings import join_style_details
 from shelfledger.operators.reshape import keep_last, stack_batches
 from shelfledger.plans.etl import clean_and_report
 from shelfledger.plans.raw_files import clean_from_csv
+from shelfledger.site import DEFAULT_SITE, SiteProfile
 from shelfledger.sources.csv_files import read_raw_csv, write_raw_csv
 from shelfledger.sources.schemas import RUN
 from shelfledger.sources.tables import read_table
@@ -41,9 +42,9 @@ FROM ({MATERIAL_SLOTS_SQL})
 """
 
 
-def material_max(spark: SparkSession, data_dir: str) -> DataFrame:
+def material_max(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Each article's highest cotton, polyester, spandex and elasterell percentage in each run."""
-    return highest_materials(with_materials(compositions(read_table(spark, data_dir, "raw_details"))))
+    return highest_materials(with_materials(compositions(read_table(spark, data_dir, "raw_details")), site))
 
 
 MATERIAL_MAX_SQL = f"""
@@ -55,9 +56,9 @@ GROUP BY ALL
 """
 
 
-def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_products(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Raw rows as typed, distinct articles. Each run's counts before and after are logged."""
-    return clean_and_report(read_table(spark, data_dir, "raw_details"))
+    return clean_and_report(read_table(spark, data_dir, "raw_details"), site)
 
 
 CLEAN_PRODUCTS_SQL = rf"""
@@ -74,11 +75,11 @@ JOIN ({MATERIAL_MAX_SQL}) USING (scrapy_time, product_id)
 """
 
 
-def raw_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_csv_roundtrip(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Save the raw rows as CSV, run the cleaning from those files alone, and return what they hold."""
     folder = scratch_folder(spark, "raw-csv")
     write_raw_csv(read_table(spark, data_dir, "raw_details"), f"{folder}/raw")
-    clean_from_csv(spark, f"{folder}/raw", f"{folder}/clean")
+    clean_from_csv(spark, f"{folder}/raw", f"{folder}/clean", site)
     return read_raw_csv(spark, f"{folder}/raw")
 
 
@@ -100,9 +101,9 @@ SELECT scrapy_time, product_id, composition, slot, {PIECE_SQL} FROM pieces
 """
 
 
-def section_materials(spark: SparkSession, data_dir: str) -> DataFrame:
+def section_materials(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Materials of shell, lining and other sections apart, which the stored maximum mixes up."""
-    return materials_by_section(read_table(spark, data_dir, "attribute_blocks"))
+    return materials_by_section(read_table(spark, data_dir, "attribute_blocks"), site)
 
 
 SECTION_MATERIALS_SQL = f"""

@@ -12,13 +12,15 @@ from shelfledger.operators.extraction import (
     header_rows,
     listing_rows,
     parse_pages,
+    parse_product_pages,
     swatch_rows,
     tile_rows,
 )
-from shelfledger.operators.fetches import is_usable, listing_pages, product_pages, resolve_pages
+from shelfledger.operators.fetches import is_usable, listing_pages, resolve_pages
 from shelfledger.operators.skew import repeat_rows
-from shelfledger.plans.etl import log_listing_statuses, parse_and_quarantine, quarantine_table
-from shelfledger.site import DEFAULT_SITE
+from shelfledger.plans.etl import log_listing_statuses, parse_and_quarantine
+from shelfledger.site import DEFAULT_SITE, SiteProfile
+from shelfledger.sources.quarantine import Quarantine
 from shelfledger.sources.schemas import PAGE
 from shelfledger.sources.tables import read_table
 from shelfledger.workspace import materialize, scratch_folder
@@ -38,10 +40,10 @@ SELECT scrapy_time, url, fetch_id, html, n_fetches FROM urls LEFT JOIN latest US
 """
 
 
-def html_select(spark: SparkSession, data_dir: str) -> DataFrame:
+def html_select(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """The crawl's pages as a table of their price and swatch elements, with text and article code."""
-    code = {"articlecode": DEFAULT_SITE.article_attribute}
-    selectors = (DEFAULT_SITE.price, DEFAULT_SITE.swatch)
+    code = {"articlecode": site.article_attribute}
+    selectors = (site.price, site.swatch)
     selections = {selector.tag: Selection(selector, text=True, attributes=code) for selector in selectors}
     pages = select_from_fetches(read_table(spark, data_dir, "crawl_pages").where(is_usable()), selections)
     return element_rows(pages, PAGE, {tag: F.col(tag) for tag in selections}).withColumnRenamed("selector", "tag")
@@ -63,36 +65,37 @@ def html_select_within(spark: SparkSession, data_dir: str) -> DataFrame:
     return element_rows(pages, ["page_id"], matches)
 
 
-def listing_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_extract(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """The articles on every listing page, with fields aligned by position. Responses are logged."""
     fetches = read_table(spark, data_dir, "crawl_pages")
-    log_listing_statuses(fetches)
-    return listing_rows(parse_pages(listing_pages(fetches), ["listing"]))
+    log_listing_statuses(fetches, site)
+    return listing_rows(parse_pages(listing_pages(fetches, site), ["listing"], site), site)
 
 
-def listing_extract_by_tile(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_extract_by_tile(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """The articles on every listing page, each with its own tile's name, regular and sale price."""
-    return tile_rows(parse_pages(listing_pages(read_table(spark, data_dir, "crawl_pages")), ["tiles"]))
+    fetches = listing_pages(read_table(spark, data_dir, "crawl_pages"), site)
+    return tile_rows(parse_pages(fetches, ["tiles"], site), site)
 
 
-def variant_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def variant_extract(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """The colour swatches of every product page, as links from article to article."""
-    return swatch_rows(parse_pages(product_pages(read_table(spark, data_dir, "crawl_pages")), ["swatches"]))
+    return swatch_rows(parse_product_pages(read_table(spark, data_dir, "crawl_pages"), ["swatches"], site), site)
 
 
-def header_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def header_extract(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Every product page's headline and price, with the name and price tokens that the job keeps."""
-    return header_rows(parse_pages(product_pages(read_table(spark, data_dir, "crawl_pages")), ["header"]))
+    return header_rows(parse_product_pages(read_table(spark, data_dir, "crawl_pages"), ["header"], site), site)
 
 
-def attribute_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribute_extract(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """The labelled description blocks of every product page, each with its list of values."""
-    return block_rows(parse_pages(product_pages(read_table(spark, data_dir, "crawl_pages")), ["blocks"]))
+    return block_rows(parse_product_pages(read_table(spark, data_dir, "crawl_pages"), ["blocks"], site), site)
 
 
-def attribute_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribute_pivot(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Description blocks as fixed columns, one row per value line, filled downwards."""
-    return pivot_blocks(read_table(spark, data_dir, "attribute_blocks"))
+    return pivot_blocks(read_table(spark, data_dir, "attribute_blocks"), site)
 
 
 VALUE_LISTS_SQL = """
@@ -116,21 +119,21 @@ FROM (SELECT *, unnest(range(n_lines))::INT AS line FROM ({VALUE_LISTS_SQL})
 """
 
 
-def variant_expand(spark: SparkSession, data_dir: str) -> DataFrame:
+def variant_expand(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Each listed article followed to its page, and each swatch there to the variant's page."""
-    pages = parse_pages(read_table(spark, data_dir, "crawl_pages"), ["listing", "swatches"])
-    return expand_variants(materialize(pages, "pages"))
+    pages = parse_pages(read_table(spark, data_dir, "crawl_pages"), ["listing", "swatches"], site)
+    return expand_variants(materialize(pages, "pages"), site)
 
 
-def page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_rejects(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """The pages that a run needs but can't use, with a reason, as written to the quarantine."""
-    quarantine = quarantine_table(spark, scratch_folder(spark, "quarantine"))
-    parse_and_quarantine(read_table(spark, data_dir, "crawl_pages"), quarantine)
+    quarantine = Quarantine(spark, scratch_folder(spark, "quarantine"))
+    parse_and_quarantine(read_table(spark, data_dir, "crawl_pages"), quarantine, site)
     return quarantine.read()
 
 
-def collect_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def collect_details(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """The raw table: a row per listed article, variant and attribute line. Bad pages are set aside."""
-    quarantine = quarantine_table(spark, scratch_folder(spark, "quarantine"))
-    pages = parse_and_quarantine(read_table(spark, data_dir, "crawl_pages"), quarantine)
+    quarantine = Quarantine(spark, scratch_folder(spark, "quarantine"))
+    pages = parse_and_quarantine(read_table(spark, data_dir, "crawl_pages"), quarantine, site)
     return repeat_rows(counted_details(pages), COPIES)

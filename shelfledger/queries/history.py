@@ -11,6 +11,7 @@ from shelfledger.plans.etl import run_etl, store_clean
 from shelfledger.plans.maintenance import backfill, compact
 from shelfledger.queries.cleaning import CLEAN_PRODUCTS_SQL
 from shelfledger.queries.quality import FINISHED_RUNS_SQL
+from shelfledger.site import DEFAULT_SITE, SiteProfile
 from shelfledger.sources.history import HistoryTable
 from shelfledger.sources.tables import read_table, table_path
 from shelfledger.workspace import materialized, scratch_folder
@@ -22,11 +23,11 @@ WHERE scrapy_time = (SELECT max(scrapy_time) FROM IDENTIFIER(:history) WHERE scr
 """
 
 
-def etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def etl_end_to_end(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """The whole job: the finished runs' pages extracted, cleaned and stored in a new history."""
     folder = scratch_folder(spark, "etl")
     pages, runs = table_path(data_dir, "crawl_pages"), table_path(data_dir, "crawl_runs")
-    return run_etl(spark, pages, runs, f"{folder}/history", f"{folder}/quarantine")
+    return run_etl(spark, pages, runs, f"{folder}/history", f"{folder}/quarantine", site)
 
 
 def history_create(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,19 +38,19 @@ def history_create(spark: SparkSession, data_dir: str) -> DataFrame:
 HISTORY_CREATE_SQL = "SELECT * FROM catalog_history"
 
 
-def history_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_append(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """The history with newly cleaned runs appended. Nothing checks whether they were stored before."""
     history = _stored_history(spark, data_dir)
-    return store_clean(clean_details(read_table(spark, data_dir, "raw_details")), history.folder.path)
+    return store_clean(clean_details(read_table(spark, data_dir, "raw_details"), site), history.folder.path)
 
 
 HISTORY_APPEND_SQL = f"SELECT * FROM catalog_history UNION ALL {CLEAN_PRODUCTS_SQL}"
 
 
-def history_replace_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_replace_run(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """The history after newly cleaned runs replaced their stored rows, twice over as after a stop."""
     history = _stored_history(spark, data_dir)
-    with materialized(clean_details(read_table(spark, data_dir, "raw_details")), "clean") as clean:
+    with materialized(clean_details(read_table(spark, data_dir, "raw_details"), site), "clean") as clean:
         history.replace(clean)
         history.replace(clean)
     return history.read()
@@ -72,10 +73,10 @@ QUALIFY scrapy_time = max(scrapy_time) OVER ()
 """
 
 
-def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_backfill(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """The history's runs after loading just the finished ones that it lacked."""
     raw, notices = read_table(spark, data_dir, "raw_details"), read_table(spark, data_dir, "crawl_runs")
-    return backfill(_stored_history(spark, data_dir), raw, notices)
+    return backfill(_stored_history(spark, data_dir), raw, notices, site)
 
 
 HISTORY_BACKFILL_SQL = f"""
@@ -112,11 +113,11 @@ OBSERVATION_COLUMNS_SQL = """
 ARTICLE_OBSERVATIONS_SQL = f"SELECT {OBSERVATION_COLUMNS_SQL} FROM catalog_history GROUP BY ALL"
 
 
-def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_upsert(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Each article's latest state, built from the history and merged with new runs, twice as after a stop."""
     catalog = CurrentCatalog(spark, scratch_folder(spark, "catalog"))
     catalog.merge(read_table(spark, data_dir, "catalog_history"))
-    with materialized(clean_details(read_table(spark, data_dir, "raw_details")), "clean") as clean:
+    with materialized(clean_details(read_table(spark, data_dir, "raw_details"), site), "clean") as clean:
         catalog.merge(clean)
         catalog.merge(clean)
     return catalog.read()

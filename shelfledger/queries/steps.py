@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from shelfledger.functions import articles, materials, prices, text, times
 from shelfledger.operators import cleaning, details, reshape
 from shelfledger.operators.attributes import align_blocks
-from shelfledger.operators.extraction import parse_pages
-from shelfledger.operators.fetches import product_pages
-from shelfledger.operators.skew import salted_join
+from shelfledger.operators.extraction import parse_pages, parse_product_pages
+from shelfledger.operators.skew import repeat_rows, salted_join
 from shelfledger.queries.cleaning import (
     CLEAN_PRODUCTS_SQL,
     DOLLAR_PRICE_SQL,
@@ -21,16 +20,16 @@ from shelfledger.queries.cleaning import (
     RUN_TIME_SQL,
 )
 from shelfledger.queries.extraction import VALUE_LISTS_SQL
-from shelfledger.site import DEFAULT_SITE
+from shelfledger.site import DEFAULT_SITE, SiteProfile
 from shelfledger.sources.schemas import HISTORY, MATERIALS, PAGE, RAW_COLUMNS, RUN, conform
 from shelfledger.sources.tables import read_table
 from shelfledger.workspace import materialize
 
 
-def product_url(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_url(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """The URL that each swatch leads to."""
     swatches = read_table(spark, data_dir, "swatch_links").select(RUN, "from_id", "pos", "product_id")
-    return swatches.withColumn("url", articles.product_url(F.col("product_id")))
+    return swatches.withColumn("url", articles.product_url(F.col("product_id"), site))
 
 
 PRODUCT_URL_SQL = """
@@ -65,15 +64,15 @@ FROM listing_tiles
 """
 
 
-def schema_align(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_align(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Each page's blocks under the five raw column names: absent labels are null, others dropped."""
-    return align_blocks(read_table(spark, data_dir, "attribute_blocks"))
+    return align_blocks(read_table(spark, data_dir, "attribute_blocks"), site)
 
 
-def zip_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def zip_columns(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Each page's five value lists side by side by position, the shorter ones padded with null."""
-    lists = {column: F.coalesce(column, F.array()) for column in DEFAULT_SITE.labels}
-    return reshape.zip_columns(schema_align(spark, data_dir), PAGE, lists)
+    lists = {column: F.coalesce(column, F.array()) for column in site.labels}
+    return reshape.zip_columns(schema_align(spark, data_dir, site), PAGE, lists)
 
 
 ZIP_COLUMNS_SQL = f"""
@@ -85,9 +84,9 @@ FROM ({VALUE_LISTS_SQL})
 """
 
 
-def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def forward_fill(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """The side-by-side values with each gap filled from above, never across pages."""
-    return reshape.forward_fill(zip_columns(spark, data_dir), PAGE, "pos", list(DEFAULT_SITE.labels))
+    return reshape.forward_fill(zip_columns(spark, data_dir, site), PAGE, "pos", list(site.labels))
 
 
 FORWARD_FILL_SQL = f"""
@@ -98,13 +97,13 @@ FROM ({ZIP_COLUMNS_SQL})
 """
 
 
-def strip_part_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def strip_part_labels(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Each composition line as printed and without its garment section label."""
     blocks = read_table(spark, data_dir, "attribute_blocks")
-    lines = blocks.where(F.col("label") == DEFAULT_SITE.labels["composition"]).select(
+    lines = blocks.where(F.col("label") == site.labels["composition"]).select(
         *PAGE, "pos", F.posexplode("label_values").alias("line", "printed")
     )
-    return lines.withColumn("composition", materials.strip_section_labels(F.col("printed")))
+    return lines.withColumn("composition", materials.strip_section_labels(F.col("printed"), site))
 
 
 STRIP_PART_LABELS_SQL = """
@@ -116,16 +115,17 @@ FROM (SELECT scrapy_time, url, pos, generate_subscripts(label_values, 1)::INT -
 """
 
 
-def stamp_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def stamp_run(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """The attribute lines of every complete product page, stamped with its name, price and run."""
-    fetches = product_pages(read_table(spark, data_dir, "crawl_pages"))
-    return details.page_lines(parse_pages(fetches, ["header", "blocks"]))
+    pages = parse_product_pages(read_table(spark, data_dir, "crawl_pages"), ["header", "blocks"], site)
+    return details.page_lines(pages, site)
 
 
-def color_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def color_join(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """The colour that each listed article's swatches give to each line of its variants' pages."""
-    pages = materialize(parse_pages(read_table(spark, data_dir, "crawl_pages")), "pages")
-    return details.colored_lines(pages).select(RUN, "seed_id", "variant_id", "line", "product_id", "color")
+    pages = materialize(parse_pages(read_table(spark, data_dir, "crawl_pages"), site=site), "pages")
+    columns = [RUN, "seed_id", "variant_id", "line", "product_id", "color", "n_repeats"]
+    return repeat_rows(details.colored_lines(pages, site).select(*columns), "n_repeats")
 
 
 def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,10 +199,10 @@ FROM raw_details
 """
 
 
-def material_pick(spark: SparkSession, data_dir: str) -> DataFrame:
+def material_pick(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Each raw row's composition and the piece of it picked for each stored material."""
     raw = read_table(spark, data_dir, "raw_details")
-    return cleaning.with_material_slots(raw.select("row_id", "composition"))
+    return cleaning.with_material_slots(raw.select("row_id", "composition"), site)
 
 
 MATERIAL_PICK_SQL = f"""
@@ -210,9 +210,9 @@ SELECT row_id, composition, cotton, polyester, spandex, elasterell FROM ({MATERI
 """
 
 
-def material_percent(spark: SparkSession, data_dir: str) -> DataFrame:
+def material_percent(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Each raw row's composition and the percentage read for each stored material."""
-    return cleaning.with_materials(read_table(spark, data_dir, "raw_details").select("row_id", "composition"))
+    return cleaning.with_materials(read_table(spark, data_dir, "raw_details").select("row_id", "composition"), site)
 
 
 MATERIAL_PERCENT_SQL = f"""
@@ -220,10 +220,10 @@ SELECT row_id, composition, cotton, polyester, spandex, elasterell FROM ({LINE_P
 """
 
 
-def material_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def material_join(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Each raw row's composition beside its article's highest percentages in the run."""
     raw = read_table(spark, data_dir, "raw_details")
-    highest = cleaning.highest_materials(cleaning.with_materials(cleaning.compositions(raw)))
+    highest = cleaning.highest_materials(cleaning.with_materials(cleaning.compositions(raw), site))
     lines = raw.select("row_id", times.run_time(F.col(RUN)).alias(RUN), "product_id", "composition")
     joined = salted_join(lines, highest, cleaning.ARTICLE_IN_RUN, ["row_id"], "left")
     return joined.select(*lines.columns, *MATERIALS)
@@ -235,9 +235,9 @@ LEFT JOIN ({MATERIAL_MAX_SQL}) USING (scrapy_time, product_id)
 """
 
 
-def history_project(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_project(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """The clean rows exactly as a load would store them, without storing anything."""
-    return conform(cleaning.clean_details(read_table(spark, data_dir, "raw_details")), HISTORY)
+    return conform(cleaning.clean_details(read_table(spark, data_dir, "raw_details"), site), HISTORY)
 
 
 HISTORY_PROJECT_SQL = f"""

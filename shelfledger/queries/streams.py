@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.queries.crawl import FOLLOWED_SWATCHES_SQL
 from shelfledger.queries.prices import ARTICLE_PRICES_SQL
+from shelfledger.site import DEFAULT_SITE, SiteProfile
 from shelfledger.sources.tables import stream_table, table_path
 from shelfledger.streaming.clean_table import maintain_clean_table
 from shelfledger.streaming.fetch_health import watch_fetches
@@ -13,17 +14,18 @@ from shelfledger.streaming.price_watch import watch_prices
 from shelfledger.workspace import scratch_folder
 
 
-def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_ingest(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """The history after each finished crawl was added exactly once, as its notice arrived."""
     folder = scratch_folder(spark, "ingest")
     notices, pages = stream_table(spark, data_dir, "crawl_runs"), table_path(data_dir, "crawl_pages")
-    return ingest_finished_runs(notices, pages, f"{folder}/history", f"{folder}/quarantine", f"{folder}/state")
+    return ingest_finished_runs(notices, pages, f"{folder}/history", f"{folder}/quarantine", f"{folder}/state", site)
 
 
-def stream_clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_products(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """The clean table, kept current while raw rows land. It ends equal to the batch cleaning's."""
     folder = scratch_folder(spark, "clean")
-    return maintain_clean_table(stream_table(spark, data_dir, "raw_details"), f"{folder}/clean", f"{folder}/state")
+    raw = stream_table(spark, data_dir, "raw_details")
+    return maintain_clean_table(raw, f"{folder}/clean", f"{folder}/state", site)
 
 
 def stream_price_watch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,11 +42,11 @@ FROM ({ARTICLE_PRICES_SQL}) GROUP BY product_id
 """
 
 
-def stream_fetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fetch_queue(spark: SparkSession, data_dir: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """The queue of variant pages to fetch, from arriving tiles and swatches, each URL once per run."""
     folder = scratch_folder(spark, "fetch-queue")
     tiles, swatches = stream_table(spark, data_dir, "listing_tiles"), stream_table(spark, data_dir, "swatch_links")
-    return queue_variant_pages(tiles, swatches, f"{folder}/queue", f"{folder}/state")
+    return queue_variant_pages(tiles, swatches, f"{folder}/queue", f"{folder}/state", site)
 
 
 FETCH_QUEUE_SQL = f"""

@@ -24,13 +24,14 @@ class Folder:
     def child(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def children(self) -> list["Folder"]:
-        entries = self._files.listStatus(self._location) if self.exists() else []
-        return [self.child(entry.getPath().getName()) for entry in entries if entry.isDirectory()]
+    def names(self) -> list[str]:
+        """The names of all that lies directly inside; none if the folder is absent."""
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._location)] if self.exists() else []
 
     def holds(self, prefix: str) -> bool:
-        """Whether the name of anything directly inside starts with ``prefix``."""
-        return any(entry.getPath().getName().startswith(prefix) for entry in self._files.listStatus(self._location))
+        """Whether the name of anything directly inside starts with ``prefix``, which holds no wildcards."""
+        named = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{prefix}*")
+        return len(self._files.listStatus(self._location, named)) > 0
 
     def exists(self) -> bool:
         return self._files.exists(self._location)

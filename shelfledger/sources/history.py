@@ -2,12 +2,15 @@
 
 import hashlib
 import json
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfledger.functions.times import utc_text
 from shelfledger.sources.folders import Folder
 from shelfledger.sources.partitioned import PartitionedTable
-from shelfledger.sources.schemas import HISTORY, RUN
+from shelfledger.sources.schemas import HISTORY, HISTORY_COLUMNS, RUN
 
 
 class HistoryTable(PartitionedTable):
@@ -20,14 +23,12 @@ class HistoryTable(PartitionedTable):
     def __init__(self, spark: SparkSession, path: str, name: str | None = None):
         super().__init__(spark, path, HISTORY, RUN)
         self.name = name or f"history_{hashlib.sha256(self.folder.uri.encode()).hexdigest()[:16]}"
+        self._registered = set()
 
     def drop(self) -> None:
         """Take the table out of the catalog. Its files stay, and :meth:`create` finds them again."""
         self.sql("DROP TABLE IF EXISTS IDENTIFIER(:history)")
 
-    def read(self) -> DataFrame:
-        return self.sql("SELECT * FROM IDENTIFIER(:history)")
-
     def sql(self, statement: str, **parameters) -> DataFrame:
         """Run SQL with named parameters. It finds the table by name or as ``IDENTIFIER(:history)``."""
         return self.spark.sql(statement, args={"history": self.name, **parameters})
@@ -40,6 +41,17 @@ class HistoryTable(PartitionedTable):
         super().replace(rows)
         self._register_runs()
 
+    def clear(self, runs: DataFrame) -> None:
+        """Leave the given runs without rows, which :meth:`replace` can't express."""
+        stored = self.read_partitions(runs)
+        nothing = f"SELECT {', '.join(f'NULL AS {name}' for name in HISTORY_COLUMNS if name != RUN)} WHERE false"
+        if stored is not None:
+            for (stamp,) in stored.select(utc_text(F.col(RUN))).distinct().collect():
+                self._sql_in_utc(f"INSERT OVERWRITE IDENTIFIER(:history) PARTITION ({RUN} = '{stamp}') {nothing}")
+
+    def _scan(self) -> DataFrame:
+        return self.sql("SELECT * FROM IDENTIFIER(:history)")
+
     def _register(self) -> None:
         location = self.folder.uri.replace("\\", "\\\\").replace("'", "\\'")
         self.sql(
@@ -49,8 +61,23 @@ class HistoryTable(PartitionedTable):
         description = json.loads(self.sql("DESCRIBE EXTENDED IDENTIFIER(:history) AS JSON").first()[0])
         if Folder(self.spark, description["location"]).uri != self.folder.uri:
             raise ValueError(f"The table {self.name} already exists, at {description['location']}.")
-        if not self._is_empty():
-            self._register_runs()
+        self._registered = {name for (name,) in self.sql("SHOW PARTITIONS IDENTIFIER(:history)").collect()}
+        self._register_runs()
 
     def _register_runs(self) -> None:
-        self.spark.catalog.recoverPartitions(self.name)
+        """Enter in the catalog just the runs that it lacks. The folders of the others are not opened."""
+        new = {name for name in self.folder.names() if name.startswith(f"{RUN}=")} - self._registered
+        if new:
+            runs = " ".join(f"PARTITION ({RUN} = '{unquote(name.partition('=')[2])}')" for name in sorted(new))
+            self._sql_in_utc(f"ALTER TABLE IDENTIFIER(:history) ADD IF NOT EXISTS {runs}")
+            self._registered |= new
+        else:
+            self.spark.catalog.refreshTable(self.name)
+
+    def _sql_in_utc(self, statement: str) -> None:
+        """Change the table from a session of its own, since Spark reads a partition's time in the session's zone."""
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.session.timeZone", "UTC")
+        session.catalog.setCurrentDatabase(self.spark.catalog.currentDatabase())
+        session.sql(statement, args={"history": self.name})
+        self.spark.catalog.refreshTable(self.name)

@@ -6,18 +6,19 @@ from collections.abc import Callable, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
-from shelfledger.operators.skew import never_broadcast, restrict_to
+from shelfledger.operators.skew import broadcast_if_small, never_broadcast, restrict_to
 from shelfledger.sources.folders import Folder
 from shelfledger.sources.schemas import column_types, conform
 from shelfledger.sources.tables import read_parquet
-from shelfledger.workspace import materialized
 
 
 class PartitionedTable:
     """A folder with one subfolder per value of the never-null column ``partition``.
 
-    Every write costs only as much as the partitions it touches. One job writes at a time.
+    Every write costs only as much as the partitions it touches. One job writes at a time. Text may be too long
+    or too odd for a folder name, so a text column stays in the files and its hash names the subfolder.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: str):
@@ -25,24 +26,25 @@ class PartitionedTable:
         self.folder = Folder(spark, path)
         self.schema = schema
         self.partition = partition
+        self._is_hashed = column_types(schema)[partition] == "STRING"
+        self._subfolder = f"{partition}_hash" if self._is_hashed else partition
         self._staging = self.folder.child("_staging")
 
     def create(self) -> Self:
         """Create the table unless it exists, and complete any rewrite that a stop interrupted."""
         self.folder.create()
-        if self.folder.is_file() or self.folder.holds("part-"):
-            raise ValueError(f"{self.folder.path} holds rows that are not partitioned by {self.partition}.")
+        foreign = ["part-", f"{self.partition}="] if self._is_hashed else ["part-"]
+        if self.folder.is_file() or any(map(self.folder.holds, foreign)):
+            raise ValueError(f"{self.folder.path} holds rows that are not partitioned by {self._subfolder}.")
         self._register()
-        for staged in self._staging.children():
+        for staged in map(self._staging.child, self._staging.names()):
             if staged.child("ready").exists() and not staged.child("published").exists():
                 self._publish(staged)
         return self
 
     def read(self) -> DataFrame:
         """The rows stored at this moment."""
-        rows = read_parquet(self.spark, self.folder.path, self.schema)
-        # Spark reads the folder name of an empty text back as null.
-        return rows.select(*column_types(self.schema)).fillna("", [self.partition])
+        return self._scan().select(*column_types(self.schema))
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows, whatever is stored."""
@@ -51,11 +53,15 @@ class PartitionedTable:
         writer = self._writer(rows).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.mode("append").parquet(self.folder.path)
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str], partitions: DataFrame) -> None:
-        """Add the rows whose keys their partition lacks. ``partitions`` covers all that they fall into."""
-        stored = self.read_partitions(partitions)
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add those of the materialized ``rows`` whose keys their partition lacks.
+
+        For a few rows, the stored ones are only scanned and not shuffled.
+        """
+        stored, keys = self.read_partitions(rows), [*keys, self.partition]
         if stored is not None:
-            rows = rows.join(never_broadcast(stored), [*keys, self.partition], "left_anti")
+            known = stored.join(broadcast_if_small(rows.select(*keys)), keys, "left_semi")
+            rows = rows.join(never_broadcast(known), keys, "left_anti")
         self.append(rows)
 
     def replace(self, rows: DataFrame) -> None:
@@ -77,32 +83,35 @@ class PartitionedTable:
         staged.remove()
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Store ``combine(stored, changes)`` in the partitions that ``changes`` touches.
+        """Store ``combine(stored, changes)`` in the partitions that the materialized ``changes`` touch.
 
         If none of them is stored yet, ``changes`` is stored as it is.
         """
-        if self._is_empty():
+        stored = self.read_partitions(changes)
+        if stored is None:
             self.replace(changes)
-            return
-        with materialized(changes, "changes") as arrived:
-            stored = self.read_partitions(arrived)
-            if stored is None:
-                self.replace(arrived)
-            else:
-                self.rewrite(combine(stored, arrived))
+        else:
+            self.rewrite(combine(stored, changes))
 
     def read_partitions(self, wanted: DataFrame) -> DataFrame | None:
         """The stored rows of the partitions that occur in ``wanted``; None if there are none."""
         if self._is_empty():
             return None
-        stored = restrict_to(self.read(), wanted.select(self.partition))
-        return None if stored.isEmpty() else stored
+        stored = restrict_to(self._scan(), self._with_subfolder(wanted).select(self._subfolder))
+        return None if stored.isEmpty() else stored.select(*column_types(self.schema))
+
+    def _scan(self) -> DataFrame:
+        schema = f"{self.schema}, {self._subfolder} STRING" if self._is_hashed else self.schema
+        return read_parquet(self.spark, self.folder.path, schema)
+
+    def _with_subfolder(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self._subfolder, F.md5(self.partition)) if self._is_hashed else rows
 
     def _register(self) -> None:
         """Enter the table in the catalog, if it is one that has a name."""
 
     def _is_empty(self) -> bool:
-        return not self.folder.holds(f"{self.partition}=")
+        return not self.folder.holds(f"{self._subfolder}=")
 
     def _publish(self, staged: Folder) -> None:
         self.replace(read_parquet(self.spark, staged.child("rows").path, self.schema))
@@ -110,5 +119,5 @@ class PartitionedTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        balanced = conform(rows, self.schema).hint("rebalance", self.partition)
-        return balanced.write.partitionBy(self.partition).option("timeZone", "UTC")
+        balanced = self._with_subfolder(conform(rows, self.schema)).hint("rebalance", self._subfolder)
+        return balanced.write.partitionBy(self._subfolder).option("timeZone", "UTC")

@@ -1,7 +1,7 @@
 """Incremental jobs. A scheduled call handles what has landed since the last one, and ends.
 
 Crawls land days or months late and no row may be dropped for that, so no watermark could ever empty
-a state store. These jobs keep their state in partitioned tables instead. A batch reads and writes
-only the partitions it touches, hot keys are aggregated before any shuffle, and every write gives
+a state store. These jobs keep their state in partitioned tables instead. A batch writes only its own
+rows or the partitions it touches, hot keys are aggregated before any shuffle, and every write gives
 the same table if a stop makes Spark replay its batch.
 """

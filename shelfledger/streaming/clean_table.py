@@ -1,24 +1,27 @@
 """Keep a table of clean rows current while raw rows land."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from shelfledger.operators.cleaning import clean_details, merge_clean
+from shelfledger.operators.cleaning import clean_details, settle_lines
 from shelfledger.site import DEFAULT_SITE, SiteProfile
-from shelfledger.sources.partitioned import PartitionedTable
+from shelfledger.sources.merged import MergedTable
 from shelfledger.sources.schemas import CLEAN, RUN
 from shelfledger.streaming.batches import drain
 
 
-def maintain_clean_table(raw: DataFrame, target: str, state_path: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
-    """Merge a stream of raw rows into the clean table at ``target``, and return that table.
+class CleanTable(MergedTable):
+    """Clean rows by run. A later line of an article can raise a percentage in the rows merged before it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, CLEAN, RUN, settle_lines)
 
-    An article's lines may arrive apart, and a later one can raise a percentage in rows that are
-    already stored. Each batch is therefore merged with the stored rows of the runs it touches.
-    """
-    table = PartitionedTable(raw.sparkSession, target, CLEAN, RUN).create()
+
+def maintain_clean_table(raw: DataFrame, target: str, state_path: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
+    """Merge a stream of raw rows into the clean table at ``target``, and return that table."""
+    table = CleanTable(raw.sparkSession, target)
 
     def merge(batch: DataFrame) -> None:
-        table.merge(clean_details(batch, site), merge_clean)
+        table.merge(clean_details(batch, site))
 
     drain(raw.drop("row_id", "product_safety"), merge, f"{state_path}/checkpoint")
     return table.read()

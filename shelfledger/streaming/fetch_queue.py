@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.articles import product_url
-from shelfledger.operators.skew import never_broadcast
+from shelfledger.operators.skew import broadcast_if_small, never_broadcast
 from shelfledger.site import DEFAULT_SITE, SiteProfile
 from shelfledger.sources.partitioned import PartitionedTable
 from shelfledger.sources.schemas import RUN
@@ -29,11 +29,12 @@ def queue_variant_pages(
     seen = PartitionedTable(spark, f"{state_path}/links", LINKS, RUN).create()
 
     def enqueue(batch: DataFrame) -> None:
-        with materialized(batch.select(RUN).distinct(), "runs") as runs:
-            seen.append_new(batch.distinct(), ["from_id", "product_id", "is_tile"], runs)
-            links = seen.read_partitions(runs)
+        with materialized(batch.distinct(), "links") as arrived:
+            seen.append_new(arrived, ["from_id", "product_id", "is_tile"])
+            links = seen.read_partitions(arrived)
             if links is not None:
-                queue.append_new(_variant_pages(links, site), ["product_id"], runs)
+                with materialized(_newly_reached_pages(arrived, links, site), "due") as due:
+                    queue.append_new(due, ["product_id"])
 
     listed = tiles.select(RUN, F.lit(True).alias("is_tile"), F.col("product_id").alias("from_id"), "product_id")
     linked = swatches.select(RUN, F.lit(False).alias("is_tile"), "from_id", "product_id")
@@ -41,7 +42,9 @@ def queue_variant_pages(
     return queue.read()
 
 
-def _variant_pages(links: DataFrame, site: SiteProfile) -> DataFrame:
-    listed = never_broadcast(links.where("is_tile"))
-    followed = links.where(~F.col("is_tile")).join(listed, ["from_id", RUN], "left_semi")
+def _newly_reached_pages(arrived: DataFrame, links: DataFrame, site: SiteProfile) -> DataFrame:
+    """Where the swatches of the listed articles lead, for just the articles that a tile or swatch arrived for."""
+    article = ["from_id", RUN]
+    touched = links.join(broadcast_if_small(arrived.select(*article).distinct()), article, "left_semi")
+    followed = touched.where(~F.col("is_tile")).join(never_broadcast(touched.where("is_tile")), article, "left_semi")
     return followed.select(RUN, "product_id").distinct().withColumn("url", product_url(F.col("product_id"), site))

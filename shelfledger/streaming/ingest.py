@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from shelfledger.operators.cleaning import merge_clean
 from shelfledger.operators.runs import finished_runs
 from shelfledger.operators.skew import restrict_to
-from shelfledger.plans.etl import extract_and_clean, quarantine_table
+from shelfledger.plans.etl import extracted_and_cleaned
 from shelfledger.site import DEFAULT_SITE, SiteProfile
 from shelfledger.sources.folders import Folder
 from shelfledger.sources.history import HistoryTable
+from shelfledger.sources.quarantine import Quarantine
 from shelfledger.sources.schemas import FETCHES, RUN
 from shelfledger.sources.tables import read_parquet
 from shelfledger.streaming.batches import drain
@@ -35,7 +36,7 @@ def ingest_finished_runs(
     """
     spark = notices.sparkSession
     history = HistoryTable(spark, history_path).create()
-    quarantine = quarantine_table(spark, quarantine_path)
+    quarantine = Quarantine(spark, quarantine_path)
     ledger = Folder(spark, f"{state_path}/ingested")
     ledger.create()
 
@@ -45,7 +46,8 @@ def ingest_finished_runs(
             if due.isEmpty():
                 return
             fetches = restrict_to(read_parquet(spark, pages_path, FETCHES), due)
-            history.merge(extract_and_clean(fetches, quarantine, site), merge_clean)
+            with extracted_and_cleaned(fetches, quarantine, site) as clean:
+                history.merge(clean, merge_clean)
             # A run without pages stays out of the ledger, so that a later notice can still bring it in.
             fetches.select(RUN).distinct().write.mode("append").parquet(ledger.path)
             log.info("Load done")

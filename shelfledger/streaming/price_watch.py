@@ -1,10 +1,10 @@
 """Keep each article's current, previous and lowest price up to date while loads arrive."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.articles import article_bucket
-from shelfledger.sources.partitioned import PartitionedTable
+from shelfledger.sources.merged import MergedTable
 from shelfledger.sources.schemas import RUN
 from shelfledger.streaming.batches import drain
 
@@ -14,25 +14,35 @@ SCHEMA = (
 )
 
 
-def watch_prices(history: DataFrame, target: str, state_path: str) -> DataFrame:
-    """Merge a stream of history rows into the price table at ``target``, and return that table.
+class PriceTable(MergedTable):
+    """An article's two latest priced runs and its lowest price.
 
-    An article's two latest priced runs and its lowest price are all that later rows can't make
-    obsolete, so the state has a fixed size per article and rows may arrive in any order.
+    That is all that later rows can't make obsolete, so the state has a fixed size per article and rows may
+    arrive in any order.
     """
-    table = PartitionedTable(history.sparkSession, target, SCHEMA, "bucket").create()
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, SCHEMA, "bucket", _combine)
+
+    def read(self) -> DataFrame:
+        return super().read().drop("previous_time", "bucket")
+
+
+def watch_prices(history: DataFrame, target: str, state_path: str) -> DataFrame:
+    """Merge a stream of history rows into the price table at ``target``, and return that table."""
+    table = PriceTable(history.sparkSession, target)
 
     def merge(batch: DataFrame) -> None:
-        table.merge(_summarize(batch.withColumn("lowest_price", F.col("price"))), _combine)
+        table.merge(_summarize(batch.withColumn("lowest_price", F.col("price"))))
 
     prices = history.select("product_id", RUN, F.col("product_price").alias("price")).dropna(subset=["price"])
     drain(prices, merge, f"{state_path}/checkpoint")
-    return table.read().drop("previous_time", "bucket")
+    return table.read()
 
 
-def _combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def _combine(states: DataFrame) -> DataFrame:
     remembered = F.stack(F.lit(2), "last_time", "current_price", "previous_time", "previous_price")
-    prices = stored.unionByName(arrived).select("product_id", "lowest_price", remembered.alias(RUN, "price"))
+    prices = states.select("product_id", "lowest_price", remembered.alias(RUN, "price"))
     return _summarize(prices.dropna(subset=["price"]))
 
 

@@ -2,16 +2,22 @@
 
 import json
 import logging
+from datetime import date, timedelta
 
 import pytest
 
 from shelfledger.cli import main, named_queries
-from shelfledger.plans.etl import quarantine_table, run_etl
+from shelfledger.operators.details import colored_lines, counted_details
+from shelfledger.operators.extraction import parse_pages
+from shelfledger.plans.etl import clean_and_report, run_etl
 from shelfledger.sources.csv_files import read_raw_csv
+from shelfledger.sources.folders import Folder
 from shelfledger.sources.history import HistoryTable
-from shelfledger.sources.schemas import FETCHES, NOTICES, NUMBERED_RAW, SWATCHES, TILES
+from shelfledger.sources.quarantine import Quarantine
+from shelfledger.sources.schemas import FETCHES, HISTORY, NOTICES, NUMBERED_RAW, RAW, RIVAL_HISTORY, SWATCHES, TILES
+from shelfledger.workspace import materialize, shared_root
 from tests import small_shop
-from tests.helpers import assert_same_rows, land, records
+from tests.helpers import assert_same_rows, frame, land, records
 from tests.odd_tables import product_url
 
 RUN, ABORTED_RUN, LATER_RUN = "2024-01-01 06:00", "2024-01-08 06:00", "2024-01-15 06:00"
@@ -34,7 +40,7 @@ def test_finished_runs_are_stored_and_counted(spark, tmp_path, paths, caplog):
     assert "http_status=200, n_fetches=1" in caplog.text
     assert "stage=raw, n_rows=10, n_cols=11, n_products=3" in caplog.text
     assert "stage=clean, n_rows=3, n_cols=14, n_products=3" in caplog.text
-    assert quarantine_table(spark, paths["quarantine"]).read().isEmpty()
+    assert Quarantine(spark, paths["quarantine"]).read().isEmpty()
 
 
 def test_bad_pages_are_quarantined_and_the_rest_is_stored(spark, tmp_path, paths):
@@ -43,11 +49,100 @@ def test_bad_pages_are_quarantined_and_the_rest_is_stored(spark, tmp_path, paths
     land(tmp_path / "pages", [listing, first, second], FETCHES)
     assert_same_rows(run_etl(spark, *paths.values()), small_shop.history_rows(RUN)[:1])
     assert_same_rows(
-        quarantine_table(spark, paths["quarantine"]).read(),
+        Quarantine(spark, paths["quarantine"]).read(),
         [(RUN, product_url("0100001002"), "no_price"), (RUN, product_url("0100001003"), "missing_page")],
     )
 
 
+def test_a_mended_run_leaves_the_quarantine_and_no_scratch_table_stays(spark, tmp_path, paths):
+    *fetched, late = small_shop.fetches(RUN)
+    scratch = Folder(spark, shared_root(spark))
+    earlier_tables = set(scratch.names())
+    for delivery, n_rejects in ((fetched, 1), ([late], 0)):
+        land(tmp_path / "pages", delivery, FETCHES)
+        history = run_etl(spark, *paths.values(), replace_runs=True)
+        assert Quarantine(spark, paths["quarantine"]).read().count() == n_rejects
+    assert_same_rows(history, small_shop.history_rows(RUN))
+    assert set(scratch.names()) <= earlier_tables
+
+
+def test_a_replay_redoes_only_runs_with_further_fetches(spark, tmp_path, paths):
+    *fetched, late = small_shop.fetches(RUN)
+    land(tmp_path / "runs", [small_shop.notice(LATER_RUN)], NOTICES)
+
+    def replay(delivery: list, out: str):
+        land(tmp_path / "pages", delivery, FETCHES)
+        shell("replay", **paths, state=tmp_path / "state", out=tmp_path / out)
+        return spark.read.parquet(str(tmp_path / out))
+
+    replay(fetched + small_shop.fetches(LATER_RUN), "first")
+    untouched = set(tmp_path.glob("history/*01-15*/*.parquet"))
+    assert_same_rows(replay([late], "mended"), [(RUN, late["url"], "missing_page", None, 0, 1)])
+    files = set(tmp_path.glob("history/*/*.parquet"))
+    assert replay([late], "repeated").isEmpty()
+    assert untouched and untouched < files == set(tmp_path.glob("history/*/*.parquet"))
+
+    blocked = {**fetched[0], "fetch_id": 2**40, "html": "<p>Come back later</p>"}
+    assert_same_rows(replay([blocked], "emptied"), [(RUN, blocked["url"], None, "no_container", 0, 0)])
+    assert_same_rows(HistoryTable(spark, paths["history"]).create().read(), small_shop.history_rows(LATER_RUN))
+
+
+def test_no_stamp_stops_the_job(spark, tmp_path):
+    endless, ancient = "9" * 300, "0000-01-01 06:00"
+    *fetched, _ = small_shop.fetches(RUN)
+    for number, stamp in enumerate((endless, ancient, RUN)):
+        copies = [{**fetch, "fetch_id": fetch["fetch_id"] * 3 + number, "scrapy_time": stamp} for fetch in fetched]
+        land(tmp_path / "pages", copies, FETCHES)
+        land(tmp_path / "runs", [(stamp, *small_shop.notice(RUN)[1:])], NOTICES)
+    folders = {name: tmp_path / name for name in ("pages", "runs", "history", "quarantine")}
+    shell("etl", **folders)
+    shell("ingest", **folders, state=tmp_path / "state")
+    assert HistoryTable(spark, folders["history"]).read().count() == 4
+    rejects = Quarantine(spark, folders["quarantine"]).read()
+    assert_same_rows(rejects.select("scrapy_time"), [(endless,), (ancient,), (RUN,)])
+
+
+def test_every_run_is_reported(spark, caplog):
+    days = [date(2020, 1, 1) + timedelta(number) for number in range(600)]
+    with caplog.at_level(logging.INFO, "shelfledger"):
+        clean_and_report(frame(spark, [{"product_id": "1", "scrapy_time": f"{day} 06:00"} for day in days], RAW))
+    assert caplog.text.count("Run profile") == 2 * len(days)
+    assert f"scrapy_time={days[0]} 06:00:00, stage=clean, n_rows=1" in caplog.text
+
+
+def test_equal_swatches_are_counted_and_not_multiplied_out(spark):
+    listing, page, *_ = small_shop.fetches(RUN)
+    page["html"] += '<a class="filter-option miniature" data-articlecode="0100001001" data-color="Red"></a>' * 4_000
+    pages = materialize(parse_pages(frame(spark, [listing, page], FETCHES)), "test")
+    assert colored_lines(pages).count() == 4
+    # Each of 4,001 swatches leads to two lines, and each line meets the colour of all of them.
+    expected = [("Red", 4_001 * 4_000), ("Black/washed out", 4_001)] * 2
+    assert_same_rows(counted_details(pages).select("color", "copies"), expected)
+
+
+def test_named_queries_take_another_shop_and_other_dates(spark, tmp_path):
+    elsewhere = [{**fetch, "url": fetch["url"].replace("shop.", "other.")} for fetch in small_shop.fetches(RUN)]
+    land(tmp_path / "crawl_pages.parquet", elsewhere, FETCHES)
+    (tmp_path / "site.json").write_text(json.dumps({"url_prefix": "https://other.example/productpage."}))
+    shell("query", name="selector_health", data=tmp_path, site=tmp_path / "site.json", out=tmp_path / "health")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "health")).select("n_pages", "n_found"), [(3, 3)] * 5)
+
+    for run in (RUN, LATER_RUN):
+        land(tmp_path / "catalog_history.parquet", small_shop.history_rows(run), HISTORY)
+    shell("query", "--as-of=2024-01-10", name="history_sql", data=tmp_path, out=tmp_path / "then")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "then")), small_shop.history_rows(RUN))
+    with pytest.raises(SystemExit, match="no use for cutoff"):
+        shell("query", name="model_count", data=tmp_path, cutoff="2024-01-10")
+
+
+def test_shops_are_matched_from_the_command_line(spark, tmp_path):
+    land(tmp_path / "own", small_shop.history_rows(RUN), HISTORY)
+    land(tmp_path / "rivals", [("twin.example", *row) for row in small_shop.history_rows(RUN)], RIVAL_HISTORY)
+    shell("match", history=tmp_path / "own", rivals=tmp_path / "rivals", out=tmp_path / "matches")
+    matches = spark.read.parquet(str(tmp_path / "matches"))
+    assert_same_rows(matches.select("shop", "match_type", "price_ratio"), [("twin.example", "same", 1.0)])
+
+
 def test_a_site_profile_adapts_the_job_to_new_markup(spark, tmp_path, paths):
     fetches = small_shop.fetches(RUN)
     for fetch in fetches:
@@ -103,6 +198,13 @@ def test_the_upkeep_commands_work_on_each_others_tables(spark, tmp_path, paths):
     sizes = {"history": 4, "validated": 1, "prices-out": 3, "fetches-out": 1, "links-out": 1, "catalog": 1}
     assert {name: spark.read.parquet(str(tmp_path / name)).count() for name in sizes} == sizes
 
+    shell("upsert", rows=tmp_path / "raw-out", catalog=tmp_path / "catalog")
+    shell("read", kind="catalog", table=tmp_path / "catalog", out=tmp_path / "current")
+    shell("settle", kind="catalog", table=tmp_path / "catalog")
+    shell("rejects", quarantine=paths["quarantine"], out=tmp_path / "due")
+    sizes = {"current": 1, "catalog": 1, "due": 0}
+    assert {name: spark.read.parquet(str(tmp_path / name)).count() for name in sizes} == sizes
+
 
 def test_asking_a_history_that_does_not_exist_creates_none(spark, tmp_path):
     with pytest.raises(SystemExit, match="no history"):

@@ -14,6 +14,7 @@ from shelfledger.plans.current_catalog import CurrentCatalog
 from shelfledger.plans.maintenance import backfill, compact
 from shelfledger.plans.raw_files import clean_from_csv, validate_raw
 from shelfledger.queries.cleaning import CLEAN_PRODUCTS_SQL
+from shelfledger.sources import merged
 from shelfledger.sources.csv_files import read_raw_csv, write_raw_csv
 from shelfledger.sources.folders import Folder
 from shelfledger.sources.history import HistoryTable
@@ -134,6 +135,39 @@ def test_a_late_run_moves_first_seen_but_overwrites_nothing(spark, tmp_path):
     )
 
 
+def test_small_merges_leave_the_stored_files_alone_until_compaction_pays(spark, tmp_path, monkeypatch):
+    def load(n_articles: int, price: float) -> set[Path]:
+        sighting = {"product_price": price, "scrapy_time": datetime(2024, 1, 1)}
+        rows = [{"product_id": str(number), **sighting} for number in range(n_articles)]
+        CurrentCatalog(spark, tmp_path).merge(frame(spark, rows, HISTORY))
+        return set(tmp_path.glob("bucket=*/*.parquet"))
+
+    def n_by_price():
+        return CurrentCatalog(spark, tmp_path).read().groupBy("product_price").count()
+
+    monkeypatch.setattr(merged, "MERGES_PER_COMPACTION", 2)
+    first_files = load(5_000, 10.0)
+    added = load(40, 20.0) - first_files
+    assert all(map(Path.exists, first_files)) and spark.read.parquet(*map(str, added)).count() == 40
+    assert_same_rows(n_by_price(), [(10.0, 4_960), (20.0, 40)])
+
+    load(3_000, 30.0)
+    assert not load(10, 5.0) & first_files and spark.read.parquet(str(tmp_path)).count() == 5_000
+    load(1, 1.0)
+    assert_same_rows(n_by_price(), [(1.0, 1), (5.0, 9), (10.0, 2_000), (30.0, 2_990)])
+
+
+def test_a_load_registers_only_its_new_runs(spark, history, monkeypatch):
+    statements, run_statement = [], history._sql_in_utc
+    monkeypatch.setattr(history, "_sql_in_utc", lambda text: (statements.append(text), run_statement(text)))
+    # This time does not exist in the session's zone.
+    skipped_hour = history_rows("2024-03-10 02:30")
+    history.append(frame(spark, JANUARY + skipped_hour, HISTORY))
+    assert [statement.count("PARTITION") for statement in statements] == [1]
+    assert_same_rows(history.create().read(), (JANUARY + FEBRUARY) * 2 + skipped_hour)
+    assert len(statements) == 1
+
+
 def test_csv_gives_back_every_value_exactly(spark, tmp_path):
     # Made-up values: every short mix of the characters that CSV readers treat specially.
     specials = ['"', ",", "\\", "\n", "\r", " ", "#", "\0", "\ufeff", "é"]
