@@ -1,5 +1,6 @@
 """Running numpy code on the Arrow batches of a Spark task, in bounded memory."""
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
@@ -7,10 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def text_bytes(column: str = "text") -> Column:
@@ -18,16 +22,27 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
-def for_each_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """The column that ``compute`` gives for ``text``, which it is handed a few megabytes at a time."""
+def for_each_text(rows: DataFrame, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    """The column that ``compute`` gives for the ``text`` of ``rows``, handed to it a few megabytes at a time."""
 
     @F.arrow_udf(result_type)
     def read_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts)])
+        return pa.concat_arrays([compute(texts[some]) for some in text_slices(texts)])
 
+    _keep_batches_small(rows.sparkSession)
     return read_texts(text_bytes())
 
 
+def map_texts(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` over rows with a binary ``text``, in batches of a few megabytes."""
+
+    def read_texts(batches: Batches) -> Batches:
+        yield from compute(batch[some] for batch in batches for some in text_slices(batch["text"]))
+
+    _keep_batches_small(rows.sparkSession)
+    return rows.mapInArrow(read_texts, schema)
+
+
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of whole texts. Only its last text takes a run past ``slice_bytes``."""
     starts = byte_view(texts)[1][:-1]
@@ -45,6 +60,9 @@ def per_worker(spark: SparkSession, build: Callable[[], object]) -> Callable[[],
     def built() -> object:
         state = shared.value
         if "built" not in state:
+            # A reused worker first gives back what it kept for an earlier job.
+            gc.collect()
+            pa.default_memory_pool().release_unused()
             state["built"] = cloudpickle.loads(state["recipe"])()
         return state["built"]
 
@@ -91,7 +109,7 @@ def group_bounds(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def whole_groups(batches: Batches, keys: Sequence[str]) -> Batches:
     """Batches sorted by ``keys``, cut anew so that no group spans two. The caller keeps groups small."""
     rest = []
     for batch in filter(len, batches):
@@ -101,3 +119,9 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iter
             yield rows[:last_start]
         rest = [rows[last_start:]]
     yield from rest
+
+
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Spark holds several copies of a batch outside its heap, so its default is lowered unless the user chose one."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)

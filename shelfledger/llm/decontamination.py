@@ -54,17 +54,17 @@ def find_benchmark_items(
     without words occurs nowhere. Null and empty documents contain nothing. Documents with a null or repeated
     id are searched like any other; repeated items count once. Documents are read once and never shuffled.
     """
-    return documents.select("doc_id", _matches(benchmark, rule, index_bytes).alias("matches"))
+    return documents.select("doc_id", _matches(documents, benchmark, rule, index_bytes).alias("matches"))
 
 
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rule: Containment = Containment(), index_bytes: int = INDEX_BYTES
 ) -> DataFrame:
     """The rows in which :func:`find_benchmark_items` finds nothing."""
-    return documents.where(F.size(_matches(benchmark, rule, index_bytes)) == 0)
+    return documents.where(F.size(_matches(documents, benchmark, rule, index_bytes)) == 0)
 
 
-def _matches(benchmark: DataFrame, rule: Containment, index_bytes: int) -> Column:
+def _matches(documents: DataFrame, benchmark: DataFrame, rule: Containment, index_bytes: int) -> Column:
     """Items are broadcast in lots of about ``index_bytes`` of text. A larger benchmark makes more lots."""
     items = benchmark.select(F.col("item_id").cast("long"), text_bytes().alias("text"))
     n_lots = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / index_bytes)
@@ -72,7 +72,7 @@ def _matches(benchmark: DataFrame, rule: Containment, index_bytes: int) -> Colum
     def search_lot(lot: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_lots)) == lot).distinct().toArrow()
         index = per_worker(benchmark.sparkSession, lambda: BenchmarkIndex(own, rule))
-        return for_each_text(lambda texts: index().search(texts), MATCHES)
+        return for_each_text(documents, lambda texts: index().search(texts), MATCHES)
 
     return F.sort_array(F.concat(*map(search_lot, range(n_lots))))
 

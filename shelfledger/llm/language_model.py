@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.llm.batches import byte_view, for_each_text, per_worker, struct_array, text_bytes, text_slices
+from shelfledger.llm.batches import byte_view, for_each_text, map_texts, per_worker, struct_array, text_bytes
 from shelfledger.llm.log_bilinear import LogBilinearModel
 from shelfledger.llm.words import Words, blank_separated, positions_in
 from shelfledger.operators.skew import never_broadcast
@@ -100,7 +100,7 @@ def train_language_model(documents: DataFrame, settings: ModelSettings = ModelSe
     a little on how the table is partitioned, since each partition trains a copy.
     """
     texts = documents.select(text_bytes().alias("text"))
-    partial_counts = texts.mapInArrow(_count_words, "word BINARY, ending INT, count BIGINT")
+    partial_counts = map_texts(texts, _count_words, "word BINARY, ending INT, count BIGINT")
     counts = materialize(partial_counts.groupBy("word", "ending").agg(F.sum("count").alias("count")), "word-counts")
     vocabulary, n_tokens, n_distinct = _summarize(counts, settings)
     network = LogBilinearModel(
@@ -122,7 +122,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     vocabulary, network = model.vocabulary, model.network
     parts = per_worker(documents.sparkSession, lambda: (vocabulary, network))
-    sums = for_each_text(lambda texts: _score_texts(texts, *parts()), PARTIAL_SCORES).alias("sums")
+    sums = for_each_text(documents, lambda texts: _score_texts(texts, *parts()), PARTIAL_SCORES).alias("sums")
     # The row numbers are stored before anything relies on them, so retried tasks can't confuse them.
     numbered = documents.select("doc_id", sums).select(F.monotonically_increasing_id().alias("row"), "doc_id", "sums.*")
     partial = materialize(numbered, "partial-scores")
@@ -152,7 +152,7 @@ def _endings(words: pa.Array) -> np.ndarray:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts within each slice of a task's texts. The end token is the empty word, with an ending of its own."""
-    for texts in (batch["text"][rows] for batch in batches for rows in text_slices(batch["text"])):
+    for texts in (batch["text"] for batch in batches):
         words = blank_separated(texts)
         yield pa.record_batch(
             {
@@ -203,7 +203,7 @@ def _train_copies(
         known, start = parts()
         own, n_tokens = copy.deepcopy(start), 0
         dice = np.random.default_rng([settings.seed, shift, TaskContext.get().partitionId()])
-        for some in (batch["text"][rows] for batch in batches for rows in text_slices(batch["text"])):
+        for some in (batch["text"] for batch in batches):
             _, contexts, targets = known.read(blank_separated(some), settings.context_size)
             for rows in np.array_split(dice.permutation(len(targets)), math.ceil(len(targets) / batch_size)):
                 own.learn(contexts.take(rows, axis=0), targets[rows], settings.n_noise, settings.learning_rate, dice)
@@ -220,7 +220,7 @@ def _train_copies(
             total_weight += row["weight"]
         yield pa.record_batch({"section": [row["section"]], "values": [(total / total_weight).astype("f4").tobytes()]})
 
-    copies = texts.mapInArrow(train_copy, "section BIGINT, weight BIGINT, values BINARY")
+    copies = map_texts(texts, train_copy, "section BIGINT, weight BIGINT, values BINARY")
     means = sorted(copies.groupBy("section").applyInArrow(average, "section BIGINT, values BINARY").collect())
     if not means:
         return network.state

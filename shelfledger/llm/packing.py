@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from shelfledger.llm.batches import bounds_of, group_bounds, spell_ranges, text_bytes, text_slices, whole_groups
+from shelfledger.llm.batches import bounds_of, group_bounds, map_texts, spell_ranges, text_bytes, whole_groups
 from shelfledger.llm.bin_completion import pack_lengths
 from shelfledger.llm.token_ids import checksums, shared_encoder
 from shelfledger.operators.skew import never_broadcast, spread
@@ -40,7 +40,7 @@ def cut_pieces(
     encoder = shared_encoder(documents.sparkSession, tokenizer_path, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+        for texts in batches:
             ids, bounds = encoder()(texts["text"])
             n_pieces = -(-np.diff(bounds) // capacity)
             owners, numbers = np.repeat(np.arange(len(texts)), n_pieces), spell_ranges(0, n_pieces)
@@ -55,7 +55,7 @@ def cut_pieces(
             yield pa.record_batch(columns | ({"ids": pa.ListArray.from_arrays(cuts, ids)} if with_ids else {}))
 
     texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    return texts.mapInArrow(cut, f"{PIECES}, ids ARRAY<INT>" if with_ids else PIECES)
+    return map_texts(texts, cut, f"{PIECES}, ids ARRAY<INT>" if with_ids else PIECES)
 
 
 def place_pieces(

@@ -140,7 +140,7 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
 
-    node = for_each_text(fingerprints, "BIGINT").alias("node")
+    node = for_each_text(documents, fingerprints, "BIGINT").alias("node")
     members = materialize(documents.select(_rank().alias("rank"), node), "fingerprints")
     distinct = materialize(members.select("node").distinct(), "distinct-fingerprints")
     return first_of_group(members, link_fingerprints(distinct, Ring.sized_for(distinct.count(), max_distance)))

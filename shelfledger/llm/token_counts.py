@@ -31,7 +31,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
         running = bounds_of(word_counts()(words.distinct).to_numpy()[words.index])
         return struct_array(n_bytes=np.diff(byte_view(texts)[1]), n_tokens=np.diff(running[words.bounds]))
 
-    counts = for_each_text(count, "n_bytes BIGINT, n_tokens BIGINT")
+    counts = for_each_text(documents, count, "n_bytes BIGINT, n_tokens BIGINT")
     return documents.select("doc_id", counts.alias("counts")).select("doc_id", "counts.*")
 
 

@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfledger.llm.batches import bounds_of, text_bytes, text_slices
+from shelfledger.llm.batches import bounds_of, map_texts, text_bytes
 from shelfledger.llm.range_coder import CorruptBlockError, decode_block, encode_block
 from shelfledger.llm.token_ids import DocumentEncoder, checksums, shared_encoder
 from shelfledger.operators.skew import broadcast_if_small
@@ -65,7 +65,7 @@ def write_token_files(
     texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     shards = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    shards.mapInArrow(write_shard, BLOCKS).write.options(**WRITER_OPTIONS).parquet(path)
+    map_texts(shards, write_shard, BLOCKS).write.options(**WRITER_OPTIONS).parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
@@ -106,7 +106,7 @@ def _gather_blocks(
     batches: Iterator[pa.RecordBatch], encode: DocumentEncoder, ids_per_block: int
 ) -> Iterator[list[tuple[int | None, np.ndarray]]]:
     block, n_ids = [], 0
-    for documents in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+    for documents in batches:
         ids, bounds = encode(documents["text"])
         for doc_id, own_ids in zip(documents["doc_id"].to_pylist(), np.split(ids, bounds[1:-1])):
             block.append((doc_id, own_ids))

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfledger.llm.batches import for_each_text, per_worker, text_bytes, text_slices
+from shelfledger.llm.batches import for_each_text, map_texts, per_worker, text_bytes
 from shelfledger.llm.fuzzy_lexicon import FuzzyLexicon, allowed_edits
 from shelfledger.llm.words import WordMemo, Words, as_strings, plain_words
 from shelfledger.operators.skew import broadcast_if_small
@@ -78,7 +78,7 @@ def train_toxicity_model(
     chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
     labelled = documents.select("doc_id", text_bytes().alias("text")).join(broadcast_if_small(chosen), "doc_id")
     with materialized(labelled.select("text", "toxic").distinct(), "examples") as examples:
-        partial = examples.mapInArrow(_count_documents, "word STRING, n_toxic BIGINT, n_clean BIGINT")
+        partial = map_texts(examples, _count_documents, "word STRING, n_toxic BIGINT, n_clean BIGINT")
         counts = partial.groupBy("word").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
         with materialized(counts, "example-words") as words:
             learned = [term for term in _learn_terms(examples, words) if term.text not in seed_terms]
@@ -170,7 +170,7 @@ def _is_quoted(words: Words, hits: np.ndarray, owners: np.ndarray) -> np.ndarray
 
 def _with_reader(rows: DataFrame, model: ToxicityModel, finish: Callable, result_type: str) -> Column:
     reader = per_worker(rows.sparkSession, lambda: Reader(model))
-    return for_each_text(lambda texts: pa.array(finish(reader().measure(texts))), result_type)
+    return for_each_text(rows, lambda texts: pa.array(finish(reader().measure(texts))), result_type)
 
 
 def _score(documents: DataFrame, model: ToxicityModel) -> Column:
@@ -184,7 +184,7 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray]]:
     """For each slice of examples: its rows, its distinct words, and the ``row << 32 | word`` of every occurrence."""
-    for rows in (batch[some] for batch in batches for some in text_slices(batch["text"])):
+    for rows in batches:
         words = plain_words(rows["text"], DISGUISES)
         yield rows, words.distinct.cast(pa.string()), words.owners << 32 | words.index
 
@@ -214,7 +214,7 @@ def _learn_terms(examples: DataFrame, words: DataFrame) -> list[Term]:
     n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
     suspects = words.where((n_toxic >= 2) & (n_toxic >= 4 * n_clean) & (F.length("word") <= 40))
     toxic = examples.where(F.col("toxic") > 0).select(F.xxhash64("text").alias("example"), "text")
-    uses = toxic.mapInArrow(_list_words, "example BIGINT, word STRING, times BIGINT")
+    uses = map_texts(toxic, _list_words, "example BIGINT, word STRING, times BIGINT")
     with materialized(uses.join(broadcast_if_small(suspects.select("word")), "word"), "suspects") as uses:
         blame = F.lit(1.0)
         for _ in range(3):

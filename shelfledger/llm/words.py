@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 
 from shelfledger.llm.batches import binary_array, bounds_of, byte_view
 
-MEMO_BYTES = 64 << 20
+MEMO_BYTES = 48 << 20
 
 
 @dataclass(frozen=True)
@@ -108,6 +108,8 @@ class WordMemo:
         new_words = distinct.take(new)
         self._values = pa.concat_arrays([self._values, self._compute(new_words)])
         self._words = pa.concat_arrays([self._words, new_words])
+        # Each longer list needs new memory, so the allocator would never reuse that of the old ones.
+        pa.default_memory_pool().release_unused()
         values = self._values.take(positions)
         if self._words.nbytes + self._values.nbytes > self._max_bytes:
             self._words, self._values = distinct, values
