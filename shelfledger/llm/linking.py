@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.llm.batches import group_bounds, whole_groups
 from shelfledger.operators.components import connected_components
-from shelfledger.operators.skew import broadcast_if_small, never_broadcast, spread
+from shelfledger.operators.skew import lookup_side, spread
 from shelfledger.workspace import materialize
 
 TileSearch = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Iterator[pa.RecordBatch]]
@@ -25,7 +25,7 @@ def search_tiles(
     tiles, their bounds, and where each tile's last part starts, which for a single part is the tile's start.
     """
     sizes = members.groupBy(*bucket).agg(F.ceil(F.count("*") / part_rows).cast("int").alias("n_parts"))
-    large = broadcast_if_small(materialize(sizes.where(F.col("n_parts") > 1), "large-buckets"))
+    large = lookup_side(materialize(sizes.where(F.col("n_parts") > 1), "large-buckets"))
     n_parts = F.coalesce("n_parts", F.lit(1))
     paired = members.join(large, list(bucket), "left").select(
         *members.columns,
@@ -71,11 +71,12 @@ class Forest:
 def first_of_group(members: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``first``, the least ``rank`` among the members whose ``node`` is the same or is connected by links.
 
-    Every join here is between stored tables, which lets Spark split a node or a group with very many members.
+    Only the nodes that have company are looked up, in a stored table, which lets Spark split a very large group.
     """
-    nodes = members.where(F.col("node").isNotNull()).groupBy("node").agg(F.min("rank").alias("rank"))
-    placed = nodes.join(never_broadcast(connected_components(links)), "node", "left")
-    placed = materialize(placed.withColumn("component", F.coalesce("component", "node")), "nodes")
-    firsts = materialize(placed.groupBy("component").agg(F.min("rank").alias("first")), "groups")
-    named = placed.join(never_broadcast(firsts), "component").select("node", "first")
-    return members.join(never_broadcast(named), "node", "left")
+    nodes = members.dropna(subset=["node"]).groupBy("node").agg(F.min("rank").alias("rank"), F.count("*").alias("n"))
+    placed = nodes.join(lookup_side(connected_components(links)), "node", "left")
+    accompanied = placed.where(F.isnotnull("component") | (F.col("n") > 1))
+    grouped = materialize(accompanied.withColumn("component", F.coalesce("component", "node")), "nodes")
+    firsts = materialize(grouped.groupBy("component").agg(F.min("rank").alias("first")), "groups")
+    named = lookup_side(grouped.join(lookup_side(firsts), "component").select("node", "first"), grouped.count())
+    return members.join(named, "node", "left").withColumn("first", F.coalesce("first", "rank"))

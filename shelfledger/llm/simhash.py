@@ -14,12 +14,12 @@ from itertools import combinations, islice, pairwise, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.llm.batches import bounds_of, for_each_text, spell_ranges, text_bytes
 from shelfledger.llm.linking import Forest, first_of_group, search_tiles
-from shelfledger.operators.skew import never_broadcast
+from shelfledger.operators.skew import lookup_side
 from shelfledger.workspace import materialize
 
 SHINGLE_WORDS = 4
@@ -48,12 +48,19 @@ def group_near_duplicates(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each component: that with the least id, the text's hash deciding between equal ids."""
-    grouped = _grouped(documents, shingle_words, max_distance)
-    keepers = grouped.where(F.col("rank") == F.col("first")).select("rank")
+    """Exactly one row of each component: that with the least id, the text's hash deciding between equal ids.
+
+    Texts are shuffled once if the rows to drop are too many to broadcast, and otherwise not at all.
+    """
+    grouped, is_first = _grouped(documents, shingle_words, max_distance), F.col("rank") == F.col("first")
+    counted = grouped.groupBy("rank", is_first.alias("is_first")).count()
+    surplus = materialize(counted.where(~F.col("is_first") | (F.col("count") > 1)), "surplus")
     rows = documents.select(_rank().alias("rank"), F.struct("*").alias("row"))
-    once = rows.withColumn("copy", F.row_number().over(Window.partitionBy("rank").orderBy("rank"))).where("copy = 1")
-    return once.join(never_broadcast(keepers), "rank", "left_semi").select("row.*")
+    kept = rows.join(lookup_side(surplus), "rank", "left_anti")
+    # A row that is to stay may itself be there several times, and then one of them comes back.
+    if not (repeated := surplus.where("is_first")).isEmpty():
+        kept = kept.union(rows.join(lookup_side(repeated), "rank", "left_semi").dropDuplicates(["rank"]))
+    return kept.select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
