@@ -14,6 +14,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -24,10 +25,12 @@ from pyspark.sql import functions as F
 
 from shelfledger.llm.batches import for_each_text, per_worker, spell_ranges, text_bytes
 from shelfledger.llm.words import Words, plain_words
+from shelfledger.operators.skew import never_broadcast
+from shelfledger.workspace import materialize
 
 MATCHES = "ARRAY<STRUCT<item_id BIGINT, containment DOUBLE>>"
 MATCH_LISTS = pa.list_(pa.struct({"item_id": pa.int64(), "containment": pa.float64()}))
-INDEX_BYTES = 8 << 20
+INDEX_BYTES = 16 << 20
 SHINGLES_PER_STEP = 1 << 16
 SIEVE_SIZE = 1 << 20
 
@@ -52,20 +55,23 @@ def find_benchmark_items(
 
     Case and punctuation are ignored. An item with fewer words than a shingle must occur as a whole, and one
     without words occurs nowhere. Null and empty documents contain nothing. Documents with a null or repeated
-    id are searched like any other; repeated items count once. Documents are read once and never shuffled.
+    id are searched like any other; repeated items count once.
+
+    Items are broadcast in lots of about ``index_bytes`` of text. With one lot, documents are read once and never
+    shuffled. A larger benchmark takes a pass for each lot, so that no task holds more than one.
     """
-    return documents.select("doc_id", _matches(documents, benchmark, rule, index_bytes).alias("matches"))
+    return _search(documents.select("doc_id", "text"), benchmark, rule, index_bytes).select("row.doc_id", "matches")
 
 
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rule: Containment = Containment(), index_bytes: int = INDEX_BYTES
 ) -> DataFrame:
     """The rows in which :func:`find_benchmark_items` finds nothing."""
-    return documents.where(F.size(_matches(documents, benchmark, rule, index_bytes)) == 0)
+    return _search(documents, benchmark, rule, index_bytes).where(F.size("matches") == 0).select("row.*")
 
 
-def _matches(documents: DataFrame, benchmark: DataFrame, rule: Containment, index_bytes: int) -> Column:
-    """Items are broadcast in lots of about ``index_bytes`` of text. A larger benchmark makes more lots."""
+def _search(documents: DataFrame, benchmark: DataFrame, rule: Containment, index_bytes: int) -> DataFrame:
+    """Each document as one ``row``, with its ``matches``."""
     items = benchmark.select(F.col("item_id").cast("long"), text_bytes().alias("text"))
     n_lots = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / index_bytes)
 
@@ -74,7 +80,15 @@ def _matches(documents: DataFrame, benchmark: DataFrame, rule: Containment, inde
         index = per_worker(benchmark.sparkSession, lambda: BenchmarkIndex(own, rule))
         return for_each_text(documents, lambda texts: index().search(texts), MATCHES)
 
-    return F.sort_array(F.concat(*map(search_lot, range(n_lots))))
+    key = F.struct("doc_id", F.xxhash64(text_bytes())).alias("key")
+    searched = documents.select(key, F.struct("*").alias("row"), search_lot(0).alias("matches"))
+    if n_lots > 1:
+        passes = (documents.select(key, F.explode(search_lot(lot)).alias("match")) for lot in range(1, n_lots))
+        found = reduce(DataFrame.union, (materialize(matches, "matches") for matches in passes))
+        further = never_broadcast(found.distinct().groupBy("key").agg(F.collect_list("match").alias("further")))
+        all_matches = F.concat("matches", F.coalesce("further", F.array()))
+        searched = searched.join(further, "key", "left").withColumn("matches", all_matches)
+    return searched.select("row", F.sort_array("matches").alias("matches"))
 
 
 class BenchmarkIndex:

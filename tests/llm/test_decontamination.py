@@ -45,17 +45,18 @@ def test_whole_cut_and_scattered_items_of_all_sizes_are_found(spark, index_bytes
     found = find_benchmark_items(documents(spark, rows), frame(spark, items, ITEMS), index_bytes=index_bytes)
     expected = expected_matches(rows, items)
     assert len(rows) / 2 < len(expected) < len(rows) and any(share == 0.8 for *_, share in expected)
-    assert_same_rows(found.select("doc_id", F.inline("matches")), expected)
+    assert_same_rows([(row.doc_id, *match) for row in found.collect() for match in row.matches], expected)
 
 
 def test_odd_items_and_odd_documents(spark):
-    items = [(1, None), (2, "?!"), (3, "Two words"), (3, "Two words"), (None, "no id at all"), (4, ODD_TEXTS[-1][-200:])]
+    items = [(1, None), (2, "?!"), *[(3, "Two words")] * 2, (None, "no id at all"), (4, ODD_TEXTS[-1][-200:])]
     table, benchmark = documents(spark, ODD_ROWS), frame(spark, items, ITEMS).withColumn("doc_id", F.lit(0))
     found = find_benchmark_items(table, benchmark)
     assert found.count() == len(ODD_ROWS)
     assert_same_rows(found.select("doc_id", F.inline("matches")), expected_matches(ODD_ROWS, items))
     kept = drop_contaminated(table, benchmark)
     assert kept.dtypes == table.dtypes and kept.count() == len(ODD_ROWS) - 3
+    assert len(re.findall(r"\(\d+\) ArrowEvalPython", physical_plan(kept))) == 1
 
 
 def test_empty_tables(spark):
