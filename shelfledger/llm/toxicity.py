@@ -37,8 +37,8 @@ PASSAGE_WORDS = 200
 AIMED_FACTOR = 2.5
 MISSPELLED_WEIGHT = 0.7
 MAX_EXAMPLES = 50_000
-MAX_LEARNED_TERMS = 2_000
-MAX_HARMLESS_WORDS = 200_000
+LEAST_BLAME = 0.1
+LEAST_BLAME_PER_EXAMPLE = 0.02
 # For a constant, and for the four measures of `Reader.measure`. Labels move the coefficients away from these.
 PRIOR_COEFFICIENTS = (-4.0, 0.0, 3.0, 2.5, 0.3)
 
@@ -75,7 +75,8 @@ def train_toxicity_model(
     toxic. Equal texts are one example. Without examples the result is the seed lexicon with default coefficients.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
-    chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = verdicts.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     labelled = documents.select("doc_id", text_bytes().alias("text")).join(broadcast_if_small(chosen), "doc_id")
     with materialized(labelled.select("text", "toxic").distinct(), "examples") as examples:
         partial = map_texts(examples, _count_documents, "word STRING, n_toxic BIGINT, n_clean BIGINT")
@@ -159,7 +160,7 @@ def _is_quoted(words: Words, hits: np.ndarray, owners: np.ndarray) -> np.ndarray
     is_mark[1:] |= (data[:-1] == 0xC2) & ((data[1:] == 0xAB) | (data[1:] == 0xBB))
     is_mark[2:] |= (data[:-2] == 0xE2) & (data[1:-1] == 0x80) & (data[2:] >= 0x9C) & (data[2:] <= 0x9E)
     marks = np.flatnonzero(is_mark)
-    first, end = np.searchsorted(marks, words.text_bounds[owners]), np.searchsorted(marks, words.text_bounds[owners + 1])
+    first, end = (np.searchsorted(marks, words.text_bounds[owners + side]) for side in (0, 1))
     following = np.searchsorted(marks, words.starts[hits])
     inside = np.flatnonzero(((following - first) % 2 == 1) & (following < end))
     opening, closing = (np.searchsorted(words.starts, marks[following[inside] + side]) for side in (-1, 0))
@@ -209,7 +210,7 @@ def _learn_terms(examples: DataFrame, words: DataFrame) -> list[Term]:
 
     Each toxic example divides one unit of blame among its suspect words, in proportion to the blame that they had
     before. A true term gathers much from many examples. A word that only happens to stand in a few, or in the near
-    copies of one, gathers next to nothing.
+    copies of one, gathers next to nothing. A term needs a tenth of a unit, so there are at most ten for each example.
     """
     n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
     suspects = words.where((n_toxic >= 2) & (n_toxic >= 4 * n_clean) & (F.length("word") <= 40))
@@ -222,8 +223,8 @@ def _learn_terms(examples: DataFrame, words: DataFrame) -> list[Term]:
             uses = uses.withColumn("share", claim / F.sum(claim).over(Window.partitionBy("example")))
             uses, blame = uses.withColumn("blame", F.sum("share").over(Window.partitionBy("word"))), F.col("blame")
         blamed = uses.groupBy("word").agg(F.sum("share").alias("blame")).join(suspects, "word")
-        guilty = blamed.where((blame >= 0.1) & (blame >= 0.02 * n_toxic))
-        rows = guilty.orderBy(F.desc("n_toxic"), "word").limit(MAX_LEARNED_TERMS).collect()
+        guilty = blamed.where((blame >= LEAST_BLAME) & (blame >= LEAST_BLAME_PER_EXAMPLE * n_toxic))
+        rows = sorted(guilty.collect(), key=lambda row: (-row.n_toxic, row.word))
     return [
         Term(row.word, row.n_toxic / (row.n_toxic + row.n_clean + 2), 0.0, min(allowed_edits(row.word), 1))
         for row in rows
@@ -242,8 +243,7 @@ def _judge_lookalikes(words: DataFrame, terms: tuple[Term, ...]) -> ToxicityMode
         numbers, edits = lexicon().match(strings)
         return pa.array(numbers, mask=edits == 0)
 
-    lookalikes = words.withColumn("term", resembled_term("word")).where(F.col("term").isNotNull())
-    rows = lookalikes.orderBy(F.desc("n_clean"), "word").limit(MAX_HARMLESS_WORDS).toArrow()
+    rows = words.withColumn("term", resembled_term("word")).where(F.col("term").isNotNull()).toArrow()
     numbers, is_harmless = rows["term"].to_numpy(), rows["n_clean"].to_numpy() >= rows["n_toxic"].to_numpy()
     n_seen, n_harmful = (np.bincount(some, minlength=len(terms)) for some in (numbers, numbers[~is_harmless]))
     judged = [
@@ -255,7 +255,8 @@ def _judge_lookalikes(words: DataFrame, terms: tuple[Term, ...]) -> ToxicityMode
 
 def _fit_coefficients(examples: DataFrame, model: ToxicityModel) -> tuple[float, ...]:
     """Logistic regression with a unit Gaussian prior around the default coefficients, by damped Newton steps."""
-    measured = examples.select(_with_reader(examples, model, list, "ARRAY<DOUBLE>").alias("measures"), "toxic").toArrow()
+    as_lists = _with_reader(examples, model, list, "ARRAY<DOUBLE>")
+    measured = examples.select(as_lists.alias("measures"), "toxic").toArrow()
     prior = np.array(PRIOR_COEFFICIENTS)
     measures = measured["measures"].combine_chunks().flatten().to_numpy().reshape(-1, len(prior))
     is_toxic, coefficients = measured["toxic"].to_numpy() > 0, prior
