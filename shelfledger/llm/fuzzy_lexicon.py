@@ -51,7 +51,7 @@ class FuzzyLexicon:
             self._longest = max(self._longest, len(term) + edits)
 
     def match(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For each string: the number of its nearest term or -1, and the edits. Of equally near terms the first wins."""
+        """For each string: the number of its nearest term or -1, and the edits. Ties go to the first term."""
         nearest = np.full(len(words), np.iinfo(np.int64).max)
         lengths = pc.utf8_length(words).to_numpy()
         short = np.flatnonzero(lengths <= self._longest)

@@ -65,7 +65,11 @@ NOTICES = (
             f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU "
             f"{kind}General Public License as published by the Free Software Foundation",
         )
-        for label, work, kind in (("gpl", "program", ""), ("lgpl", "library", "Lesser "), ("agpl", "program", "Affero "))
+        for label, work, kind in (
+            ("gpl", "program", ""),
+            ("lgpl", "library", "Lesser "),
+            ("agpl", "program", "Affero "),
+        )
     ),
     Template(
         "bsd",

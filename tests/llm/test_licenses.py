@@ -20,8 +20,8 @@ def expected_base(rows: list) -> list[tuple]:
     expected = []
     for doc_id, text in set(rows):
         words = re.findall(WORD, re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-        names = ((start, words[start : start + n], n) for start in range(len(words)) for n in (2, 3))
-        found = [(start, FAMILIES[" ".join(name)]) for start, name, n in names if " ".join(name) in FAMILIES and n == len(name)]
+        names = ((start, " ".join(words[start : start + n])) for n in (2, 3) for start in range(len(words) - n + 1))
+        found = [(start, FAMILIES[name]) for start, name in names if name in FAMILIES]
         starts, labels = [start for start, _ in found], ",".join(sorted({label for _, label in found}))
         expected.append((doc_id, len(words), len(found), min(starts, default=None), max(starts, default=None), labels))
     return expected

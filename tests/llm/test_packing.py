@@ -4,7 +4,7 @@ import math
 import random
 import zlib
 from collections import defaultdict
-from itertools import accumulate, chain
+from itertools import accumulate, batched, chain
 
 import numpy as np
 import pytest
@@ -28,9 +28,9 @@ def fewest_by_trying_all(lengths: list[int], capacity: int) -> int:
 
 def expected_pieces(rows: list, ids_of, capacity: int) -> list[tuple]:
     return [
-        (doc_id, start // capacity, start, len(part := ids[start : start + capacity]), zlib.crc32(np.array(part, "<u4")))
+        (doc_id, piece, piece * capacity, len(part), zlib.crc32(np.array(part, "<u4")))
         for doc_id, ids in ((doc_id, ids_of(text)) for doc_id, text in rows)
-        for start in range(0, len(ids), capacity)
+        for piece, part in enumerate(batched(ids, capacity))
     ]
 
 

@@ -11,9 +11,10 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from shelfledger.llm import queries
+from shelfledger.llm.__main__ import main
 from shelfledger.llm.token_counts import WordCounter, count_merges, count_tokens
 from shelfledger.llm.token_ids import DocumentEncoder, independent_words, tokenizer_file
-from tests.helpers import assert_same_rows, frame, physical_plan
+from tests.helpers import assert_same_rows, frame, land, physical_plan
 from tests.llm.odd_texts import DOCUMENTS, ODD_ROWS, documents
 
 FRAGMENTS = [
@@ -35,7 +36,8 @@ def loaded(kind: type, name: str, *arguments):
 
 def expected_counts(rows: list) -> list[tuple]:
     encode = library(queries.COUNTING_TOKENIZER).encode
-    return [(doc_id, len((text or "").encode()), len(encode(text or "", add_special_tokens=False))) for doc_id, text in rows]
+    texts = ((doc_id, text or "") for doc_id, text in rows)
+    return [(doc_id, len(text.encode()), len(encode(text, add_special_tokens=False))) for doc_id, text in texts]
 
 
 def test_the_lowest_rank_merges_first_and_equal_ranks_from_the_left():
@@ -74,6 +76,12 @@ def test_the_sample_is_counted_without_a_shuffle(spark, sample_dir, sample_rows)
     assert_same_rows(result, [(*row, row[-1] > 1024) for row in expected_counts(sample_rows)])
 
 
+def test_a_query_runs_from_the_command_line(spark, tmp_path):
+    land(tmp_path / "documents.parquet", [(1, "Hello world")], DOCUMENTS)
+    main(["token_counts", str(tmp_path), str(tmp_path / "counts")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "counts")), [(1, 11, 2, False)])
+
+
 def test_a_tokenizer_of_another_kind_is_refused(spark, tokenizer_path):
     with pytest.raises(ValueError, match="byte-level"):
         count_tokens(frame(spark, [], DOCUMENTS), tokenizer_path)
