@@ -12,6 +12,8 @@ from shelfledger.sources.folders import Folder
 from shelfledger.sources.partitioned import PartitionedTable
 from shelfledger.sources.schemas import HISTORY, HISTORY_COLUMNS, RUN
 
+NULL_FOLDER = "'__HIVE_DEFAULT_PARTITION__'"
+
 
 class HistoryTable(PartitionedTable):
     """The 14 stored columns, partitioned by run, so a filter on ``scrapy_time`` skips other runs.
@@ -68,16 +70,19 @@ class HistoryTable(PartitionedTable):
         """Enter in the catalog just the runs that it lacks. The folders of the others are not opened."""
         new = {name for name in self.folder.names() if name.startswith(f"{RUN}=")} - self._registered
         if new:
-            runs = " ".join(f"PARTITION ({RUN} = '{unquote(name.partition('=')[2])}')" for name in sorted(new))
+            stamps = (repr(unquote(name.partition("=")[2])).replace(NULL_FOLDER, "NULL") for name in sorted(new))
+            runs = " ".join(f"PARTITION ({RUN} = {stamp})" for stamp in stamps)
             self._sql_in_utc(f"ALTER TABLE IDENTIFIER(:history) ADD IF NOT EXISTS {runs}")
             self._registered |= new
         else:
             self.spark.catalog.refreshTable(self.name)
 
     def _sql_in_utc(self, statement: str) -> None:
-        """Change the table from a session of its own, since Spark reads a partition's time in the session's zone."""
-        session = self.spark.newSession()
-        session.conf.set("spark.sql.session.timeZone", "UTC")
-        session.catalog.setCurrentDatabase(self.spark.catalog.currentDatabase())
+        """Change the table from a session in UTC, since Spark reads a partition's time in the session's zone."""
+        session = self.spark
+        if session.conf.get("spark.sql.session.timeZone") != "UTC":
+            session = self.spark.newSession()
+            session.conf.set("spark.sql.session.timeZone", "UTC")
+            session.catalog.setCurrentDatabase(self.spark.catalog.currentDatabase())
         session.sql(statement, args={"history": self.name})
         self.spark.catalog.refreshTable(self.name)
