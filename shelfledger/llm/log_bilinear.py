@@ -115,4 +115,6 @@ def _log_sum_exp(scores: np.ndarray) -> np.ndarray:
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     width = table.shape[1]
-    np.add.at(table.reshape(-1), (rows.astype(np.intp)[:, None] * width + np.arange(width)).ravel(), values.ravel())
+    cells = (rows.astype(np.intp)[:, None] * width + np.arange(width)).ravel()
+    # An unpickled array has its own copy of the dtype, with which numpy takes a path that is far slower.
+    np.add.at(table.reshape(-1).view(np.float32), cells, values.ravel().view(np.float32))
