@@ -20,8 +20,8 @@ SINGLE_VALUED_FIELDS = ("product_name", "color", "fit", "product_price", "size_n
 NULL_COUNTS = {"n_null_price": "product_price", "n_null_color": "color", "n_null_fit": "fit"}
 # The token rule reads ``$ 9.99`` as .99, so an amount below one says nothing about what is usual.
 LEAST_USUAL_PRICE = 1.0
-# A whole style can cost a few times more or less than the shop's other articles, but not this much.
-PLAUSIBLE_RATIOS = (0.1, 10.0)
+# Misreading loses digits and never adds any. So a whole style may be very dear, but not this cheap beside its peers.
+LEAST_PLAUSIBLE_RATIO = 0.1
 
 
 def field_coverage(pages: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
@@ -156,7 +156,7 @@ def implausible_prices(history: DataFrame, factor: float = 4.0) -> DataFrame:
         F.lit(None).cast("double").alias("usual_price"),
     ).transform(materialize, "prices")
 
-    is_plausible = (price >= LEAST_USUAL_PRICE) & F.coalesce(price / usual, F.lit(1)).between(*PLAUSIBLE_RATIOS)
+    is_plausible = (price >= LEAST_USUAL_PRICE) & (F.coalesce(price / usual, F.lit(1)) >= LEAST_PLAUSIBLE_RATIO)
     for peers in (RUN, "fit_in_run", "style_id"):
         # Counting each price first leaves a median only the distinct prices of its group.
         ladder = prices.where(is_plausible).groupBy(peers, price).count()

@@ -151,11 +151,11 @@ WITH prices AS (
     FROM catalog_history GROUP BY scrapy_time, product_id, product_price),
 runs AS (SELECT *, median(sound) OVER (PARTITION BY scrapy_time) AS of_run FROM prices),
 fits AS (
-    SELECT *, coalesce(median(sound) FILTER (sound / of_run BETWEEN 0.1 AND 10)
+    SELECT *, coalesce(median(sound) FILTER (sound / of_run >= 0.1)
                            OVER (PARTITION BY scrapy_time, fit), of_run) AS of_fit
     FROM runs),
 styles AS (
-    SELECT *, coalesce(median(sound) FILTER (sound / of_fit BETWEEN 0.1 AND 10)
+    SELECT *, coalesce(median(sound) FILTER (sound / of_fit >= 0.1)
                            OVER (PARTITION BY style_id), of_fit) AS usual_price
     FROM fits)
 SELECT scrapy_time, product_id, product_price, usual_price,

@@ -40,7 +40,7 @@ def test_the_misread_price_is_flagged_even_if_it_is_the_commonest(run):
     rows = [priced(time, article, 30.0, fit="slim") for time in TIMES for article in ("p1", "q1", "r1")]
     rows += [priced(time, "a1", 24.99 if time == T5 else 0.99, fit="slim") for time in TIMES]
     rows += [priced(T1, "b1", price) for price in (-20.0, 0.0, 24.99, 24.99, None)]
-    rows += [priced(T2, "c1", 0.99, fit="wide"), priced(T2, "d1", 200.0), priced(T3, "p2", 1249.99, fit="slim")]
+    rows += [priced(T2, "c1", 0.99, fit="wide"), priced(T2, "d1", 979.99), priced(T3, "p2", 1249.99, fit="slim")]
     assert_same_rows(
         run(quality.price_outliers, catalog_history=rows),
         [
