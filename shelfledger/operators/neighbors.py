@@ -23,7 +23,7 @@ from shelfledger.workspace import materialize
 
 # Cell sizes suited to percentages. The last grid is one cell, so any other values are found too.
 CELL_SIDES = [*(2.0**power for power in range(-2, 8)), math.inf]
-# The bound is loose. Where points are many, most find their neighbours within these parts of it.
+# The bound is loose. Where one group has many points, most find their neighbours within these parts of it.
 FIRST_TRIES = (0.25, 0.5)
 POINTS_PER_CELL = 16
 
@@ -40,7 +40,7 @@ class NeighborSearch:
     kind: str
     coordinates: Sequence[str]
     k: int
-    points_per_task: int = 5_000
+    points_per_task: int = 2_000
     max_distance: float = math.inf
 
     def find(self, items: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ class NeighborSearch:
         cells = self._cells(grids)
 
         pending, settled = self._radii(grids, cells), []
-        if points.count() > self.points_per_task:
+        if not cells.where(F.col("n_points") > self.points_per_task).isEmpty():
             for fraction in FIRST_TRIES:
                 pending = materialize(pending, "pending")
                 near = self._search(pending.withColumn("radius", F.col("radius") * fraction), grids, cells)
