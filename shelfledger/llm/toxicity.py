@@ -217,12 +217,10 @@ def _learn_terms(examples: DataFrame, words: DataFrame) -> list[Term]:
     toxic = examples.where(F.col("toxic") > 0).select(F.xxhash64("text").alias("example"), "text")
     uses = map_texts(toxic, _list_words, "example BIGINT, word STRING, times BIGINT")
     with materialized(uses.join(broadcast_if_small(suspects.select("word")), "word"), "suspects") as uses:
-        blame = F.lit(1.0)
-        for _ in range(3):
-            claim = F.col("times") * blame
-            uses = uses.withColumn("share", claim / F.sum(claim).over(Window.partitionBy("example")))
-            uses, blame = uses.withColumn("blame", F.sum("share").over(Window.partitionBy("word"))), F.col("blame")
-        blamed = uses.groupBy("word").agg(F.sum("share").alias("blame")).join(suspects, "word")
+        blame, blamed = F.col("blame"), _divide_blame(uses.withColumn("blame", F.lit(1.0)))
+        for _ in range(2):
+            blamed = _divide_blame(uses.join(broadcast_if_small(blamed), "word"))
+        blamed = suspects.join(broadcast_if_small(blamed), "word")
         guilty = blamed.where((blame >= LEAST_BLAME) & (blame >= LEAST_BLAME_PER_EXAMPLE * n_toxic))
         rows = sorted(guilty.collect(), key=lambda row: (-row.n_toxic, row.word))
     return [
@@ -231,6 +229,12 @@ def _learn_terms(examples: DataFrame, words: DataFrame) -> list[Term]:
     ]
 
 
+def _divide_blame(uses: DataFrame) -> DataFrame:
+    claim = F.col("times") * F.col("blame")
+    shares = uses.withColumn("share", claim / F.sum(claim).over(Window.partitionBy("example")))
+    return shares.groupBy("word").agg(F.sum("share").alias("blame"))
+
+
 def _judge_lookalikes(words: DataFrame, terms: tuple[Term, ...]) -> ToxicityModel:
     """Learn from the examples' words that are a few edits from a term.
 
