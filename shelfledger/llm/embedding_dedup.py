@@ -21,13 +21,11 @@ from pyspark.sql import functions as F
 
 from shelfledger.llm.batches import binary_array, byte_view, group_bounds, per_worker
 from shelfledger.llm.linking import Forest, first_of_group, search_tiles
-from shelfledger.operators.skew import broadcast_if_small, never_broadcast
+from shelfledger.operators.skew import broadcast_if_small, lookup_side
 from shelfledger.workspace import materialize
 
 PART_ROWS = 1024
-CODED = (
-    "node STRING, space STRING, copies BIGINT, vector ARRAY<DOUBLE>, code BINARY, factor DOUBLE, cells ARRAY<BIGINT>"
-)
+CODED = "node STRING, space STRING, copies BIGINT, vector {}, code BINARY, factor DOUBLE, cells ARRAY<BIGINT>"
 # Embeddings of one label lean the same way, so a random hyperplane parts fewer than half of their pairs.
 PAIRS_LEFT_BY_PLANE = 0.6
 
@@ -69,15 +67,13 @@ def group_similar_vectors(
     schema = "node STRING, root STRING, n_links BIGINT"
     found = materialize(search_tiles(members, ["space", "cut", "cell"], part_rows, compare_tiles, schema), "links")
 
-    own_copies = coded.select("node", (F.col("copies") - 1).alias("n_links"))
+    own_copies = coded.where(F.col("copies") > 1).select("node", (F.col("copies") - 1).alias("n_links"))
     counts = found.drop("root").unionByName(own_copies).groupBy("node").agg(F.sum("n_links").alias("n_links"))
     links = found.where(F.col("node") != F.col("root")).select(F.col("node").alias("src"), F.col("root").alias("dst"))
-    ranked = rows.select(F.col("vec_id").alias("rank"), "node")
-    counted = ranked.where(F.col("node").isNotNull()).join(never_broadcast(materialize(counts, "counts")), "node")
-    linked = first_of_group(materialize(counted, "counted"), links)
-    alone = ranked.where(F.col("node").isNull()).withColumns({"n_links": F.lit(0), "first": F.col("rank")})
-    return linked.unionByName(alone).select(
-        F.col("rank").alias("vec_id"), "n_links", F.col("first").alias("component_id")
+    grouped = first_of_group(rows.select(F.col("vec_id").alias("rank"), "node"), links)
+    counted = materialize(grouped, "members").join(lookup_side(materialize(counts, "counts")), "node", "left")
+    return counted.select(
+        F.col("rank").alias("vec_id"), F.zeroifnull("n_links").alias("n_links"), F.col("first").alias("component_id")
     )
 
 
@@ -128,7 +124,7 @@ class Quantizer:
 
 def _identified(embeddings: DataFrame) -> DataFrame:
     """A ``space`` holds the vectors that are compared. A ``node`` is a 128-bit name for copies, null if unusable."""
-    vector = F.col("embedding").cast("array<double>")
+    vector = F.col("embedding")
     space = F.concat(F.size(vector).cast("string"), F.lit(":"), F.col("label").cast("string"))
     rows = embeddings.select("vec_id", space.alias("space"), vector.alias("vector"))
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
@@ -167,7 +163,8 @@ def _encode(rows: DataFrame, quantizer, similarity: Similarity, part_rows: int)
                     }
                 )
 
-    return distinct.join(broadcast_if_small(layouts), "space").mapInArrow(encode, CODED)
+    schema = CODED.format(dict(rows.dtypes)["vector"])
+    return distinct.join(broadcast_if_small(layouts), "space").mapInArrow(encode, schema)
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:
@@ -175,7 +172,7 @@ def _matrix(lists: pa.Array) -> np.ndarray:
 
 
 def _unit_vectors(rows: pa.RecordBatch) -> np.ndarray:
-    vectors = _matrix(rows["vector"])
+    vectors = _matrix(rows["vector"]).astype(np.float64)
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
