@@ -10,7 +10,7 @@ so many that it is cheaper is first cut into cells by random hyperplanes, severa
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shelfledger.llm.batches import binary_array, byte_view, group_bounds, per_worker
 from shelfledger.llm.linking import Forest, first_of_group, search_tiles
 from shelfledger.operators.skew import broadcast_if_small, lookup_side
-from shelfledger.workspace import materialize
+from shelfledger.workspace import materialize, materialized
 
 PART_ROWS = 1024
 CODED = "node STRING, space STRING, copies BIGINT, vector {}, code BINARY, factor DOUBLE, cells ARRAY<BIGINT>"
@@ -54,25 +54,18 @@ def group_similar_vectors(
     component links with nothing. Repeated rows are copies like any other. A row without an id links too, but never
     names a component. Other columns are ignored.
     """
-    rows = materialize(_identified(embeddings), "vectors")
     quantizer = per_worker(embeddings.sparkSession, lambda: Quantizer(similarity))
-    coded = materialize(_encode(rows, quantizer, similarity, part_rows), "codes")
-
-    def compare_tiles(tiles: pa.RecordBatch, bounds: np.ndarray, last_parts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for (first, end), last_part in zip(pairwise(bounds), last_parts):
-            yield _compare_tile(tiles[first:end], last_part - first, quantizer(), similarity.min_cosine)
-
-    in_cells = coded.select("*", F.posexplode("cells").alias("cut", "cell"))
-    members = in_cells.withColumn("cells", F.slice("cells", 1, F.col("cut")))
-    schema = "node STRING, root STRING, n_links BIGINT"
-    found = materialize(search_tiles(members, ["space", "cut", "cell"], part_rows, compare_tiles, schema), "links")
-
-    own_copies = coded.where(F.col("copies") > 1).select("node", (F.col("copies") - 1).alias("n_links"))
-    counts = found.drop("root").unionByName(own_copies).groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    links = found.where(F.col("node") != F.col("root")).select(F.col("node").alias("src"), F.col("root").alias("dst"))
-    grouped = first_of_group(rows.select(F.col("vec_id").alias("rank"), "node"), links)
-    counted = materialize(grouped, "members").join(lookup_side(materialize(counts, "counts")), "node", "left")
-    return counted.select(
+    with (
+        materialized(_identified(embeddings), "vectors") as rows,
+        materialized(_encode(rows, quantizer, similarity, part_rows), "codes") as coded,
+        materialized(_compare(coded, quantizer, similarity, part_rows), "links") as found,
+    ):
+        own_copies = coded.where(F.col("copies") > 1).select("node", (F.col("copies") - 1).alias("n_links"))
+        by_node = found.drop("root").unionByName(own_copies).groupBy("node")
+        counts = materialize(by_node.agg(F.sum("n_links").alias("n_links")), "counts")
+        links = found.where(F.col("node") != F.col("root")).select("node", "root").toDF("src", "dst")
+        members = materialize(first_of_group(rows.select(F.col("vec_id").alias("rank"), "node"), links), "members")
+    return members.join(lookup_side(counts), "node", "left").select(
         F.col("rank").alias("vec_id"), F.zeroifnull("n_links").alias("n_links"), F.col("first").alias("component_id")
     )
 
@@ -133,7 +126,7 @@ def _identified(embeddings: DataFrame) -> DataFrame:
     return rows.withColumn("node", F.when(is_usable, digest))
 
 
-def _encode(rows: DataFrame, quantizer, similarity: Similarity, part_rows: int) -> DataFrame:
+def _encode(rows: DataFrame, quantizer: Callable[[], Quantizer], similarity: Similarity, part_rows: int) -> DataFrame:
     """Each distinct vector once, with its ``copies``, its ``code`` and ``factor``, and its cell in each cut."""
     usable = rows.where(F.col("node").isNotNull())
     distinct = usable.groupBy("node", "space", "vector").agg(F.count("*").alias("copies"))
@@ -167,6 +160,19 @@ def _encode(rows: DataFrame, quantizer, similarity: Similarity, part_rows: int)
     return distinct.join(broadcast_if_small(layouts), "space").mapInArrow(encode, schema)
 
 
+def _compare(coded: DataFrame, quantizer: Callable[[], Quantizer], similarity: Similarity, part_rows: int) -> DataFrame:
+    """What :func:`_compare_tile` finds in every cell of every cut."""
+
+    def compare_tiles(tiles: pa.RecordBatch, bounds: np.ndarray, last_parts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for (first, end), last_part in zip(pairwise(bounds), last_parts):
+            yield _compare_tile(tiles[first:end], last_part - first, quantizer(), similarity.min_cosine)
+
+    in_cells = coded.select("*", F.posexplode("cells").alias("cut", "cell"))
+    members = in_cells.withColumn("cells", F.slice("cells", 1, F.col("cut")))
+    schema = "node STRING, root STRING, n_links BIGINT"
+    return search_tiles(members, ["space", "cut", "cell"], part_rows, compare_tiles, schema)
+
+
 def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 

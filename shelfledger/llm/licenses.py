@@ -41,8 +41,8 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
 
 
 def _words(text: str) -> Column:
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    lowered = F.translate(F.col(text).cast("string"), string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(WORD), 0)
 
 
 def _gram(words: str, place: Column, width: int) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shelfledger.llm.batches import bounds_of, for_each_text, spell_ranges, text_bytes
 from shelfledger.llm.linking import Forest, first_of_group, search_tiles
 from shelfledger.operators.skew import lookup_side
-from shelfledger.workspace import materialize
+from shelfledger.workspace import materialize, materialized
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -149,8 +149,8 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
 
     node = for_each_text(documents, fingerprints, "BIGINT").alias("node")
     members = materialize(documents.select(_rank().alias("rank"), node), "fingerprints")
-    distinct = materialize(members.select("node").distinct(), "distinct-fingerprints")
-    return first_of_group(members, link_fingerprints(distinct, Ring.sized_for(distinct.count(), max_distance)))
+    with materialized(members.select("node").distinct(), "distinct-fingerprints") as distinct:
+        return first_of_group(members, link_fingerprints(distinct, Ring.sized_for(distinct.count(), max_distance)))
 
 
 def _rank() -> Column:
