@@ -2,21 +2,21 @@
 
 import os
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from shelfledger.llm.batches import bounds_of, byte_view, per_worker
 from shelfledger.llm.words import WordMemo, Words, as_strings, cut_before, is_blank, is_letter
 
-ID_LISTS = pa.large_list(pa.int32())
+ID_LISTS = pa.list_(pa.int32())
 WORDS_PER_CALL = 64
-WORD_SEPARATOR = " \x00 "
 PROBE = "It's 12 o'clock,  they said.\n\nÉtÉ\t ́a  b... 日本語, x.y \r\n"
 
 
@@ -60,7 +60,9 @@ class DocumentEncoder:
     def __init__(self, definition: str, end_id: int):
         self._tokenizer = load_tokenizer(definition)
         self._end = pa.array([[end_id]], ID_LISTS)
-        (self._separator,) = self._encode([WORD_SEPARATOR])
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._memo = WordMemo(self._encode_words) if self._reads_word_by_word() else None
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -72,7 +74,7 @@ class DocumentEncoder:
             parts = pa.array((self._encode([text.as_py()])[0] for text in as_strings(texts)), ID_LISTS)
             index, bounds = np.arange(len(texts)), np.arange(len(texts) + 1)
         spelled = pa.concat_arrays([parts, self._end]).take(np.insert(index, bounds[1:], len(parts)))
-        return spelled.values.to_numpy(), spelled.offsets.to_numpy()[bounds + np.arange(len(bounds))]
+        return spelled.values.to_numpy(), spelled.offsets.to_numpy()[bounds + np.arange(len(bounds))].astype(np.int64)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -80,25 +82,26 @@ class DocumentEncoder:
     def _reads_word_by_word(self) -> bool:
         probe = PROBE + " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         words = independent_words(pa.array([probe.encode()]))
-        apart = self._encode(as_strings(words.distinct.take(words.index)).to_pylist())
         whole, blanks = self._encode([probe, " \t\r\n"])
-        return not blanks and len(self._separator) == 1 and whole == list(chain.from_iterable(apart))
+        return not blanks and whole == self._encode_words(words.distinct).take(words.index).flatten().to_pylist()
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Many words share a call, with a separator token between them, unless one holds that token itself."""
-        ids, lengths = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
-        for group in batched(as_strings(words).to_pylist(), WORDS_PER_CALL):
-            joined = np.array(self._encode([WORD_SEPARATOR.join(("", *group, ""))])[0], np.int32)
-            is_separator = joined == self._separator[0]
-            separators = is_separator.nonzero()[0]
-            if len(separators) == len(group) + 1:
-                ids.append(joined[~is_separator])
-                lengths.append(separators[1:] - separators[:-1] - 1)
-            else:
-                apart = self._encode(list(group))
-                ids.append(np.fromiter(chain.from_iterable(apart), np.int32))
-                lengths.append(np.fromiter(map(len, apart), np.int64))
-        return pa.LargeListArray.from_arrays(bounds_of(np.concatenate(lengths)), np.concatenate(ids))
+        """Words of letters alone share calls, and are told apart again by the tokens that end a word."""
+        strings = pc.ascii_ltrim_whitespace(as_strings(words))
+        is_plain = pc.utf8_is_alpha(strings).to_numpy(zero_copy_only=False)
+        groups = map(self._encode_together, batched(strings.filter(is_plain).to_numpy(False), WORDS_PER_CALL))
+        ids, lengths = map(np.concatenate, zip(*groups, self._encode_apart(strings.filter(~is_plain).to_numpy(False))))
+        plain_first = np.argsort(~is_plain, kind="stable")
+        return pa.ListArray.from_arrays(bounds_of(lengths), ids).take(np.argsort(plain_first, kind="stable"))
+
+    def _encode_together(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.array(self._encode([" ".join(words)])[0], np.int32)
+        lasts = self._ends_word[ids].nonzero()[0]
+        return (ids, np.diff(lasts, prepend=-1)) if len(lasts) == len(words) else self._encode_apart(words)
+
+    def _encode_apart(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        each = [ids for group in batched(words, WORDS_PER_CALL) for ids in self._encode(list(group))]
+        return np.fromiter(chain.from_iterable(each), np.int32), np.fromiter(map(len, each), np.int64)
 
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Callable[[], DocumentEncoder]:
