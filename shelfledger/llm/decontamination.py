@@ -8,14 +8,18 @@ Let an item have n shingles and containment t, and let segments have w shingles.
 the item and some segment the same minimum with probability at least t * n / (n + w), however the shingles
 are scattered. Each partition takes as many functions as bring the chance of a miss below a stated bound.
 Every candidate is then verified on the shingles themselves.
+
+Wording that many items share, such as the opening of a question, would make them all candidates wherever it
+stands. Signatures leave it out, and t becomes the share of the other shingles that a containing text must have.
 """
 
+import heapq
 import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +37,7 @@ MATCH_LISTS = pa.list_(pa.struct({"item_id": pa.int64(), "containment": pa.float
 INDEX_BYTES = 16 << 20
 SHINGLES_PER_STEP = 1 << 16
 SIEVE_SIZE = 1 << 20
+BOILERPLATE_ITEMS = 16
 
 
 @dataclass(frozen=True)
@@ -99,20 +104,25 @@ class BenchmarkIndex:
         self._item_ids = items["item_id"].to_pylist()
         self._words = plain_words(items["text"].combine_chunks())
         self._widths = np.minimum(self._words.counts, rule.shingle_words).tolist()
-        by_size = defaultdict(dict)
-        for item, word_hashes in enumerate(np.split(_word_hashes(self._words), self._words.bounds[1:-1])):
-            if len(word_hashes):
-                shingles = np.unique(_shingle_hashes(word_hashes, self._widths[item]))
-                by_size[self._widths[item], 1 << len(shingles).bit_length() - 1][item] = shingles
+        shingles = {
+            item: np.unique(_shingle_hashes(word_hashes, self._widths[item]))
+            for item, word_hashes in enumerate(np.split(_word_hashes(self._words), self._words.bounds[1:-1]))
+            if len(word_hashes)
+        }
+        by_size, shares = defaultdict(dict), {}
+        for item, telling, share in _without_boilerplate(shingles, rule.min_share):
+            by_size[self._widths[item], 1 << len(telling).bit_length() - 1][item] = telling
+            shares[item] = share
         self._partitions = defaultdict(list)
         for (width, least_size), members in by_size.items():
-            self._partitions[width].append(SizePartition(members, least_size, rule))
+            least_share = min(map(shares.get, members))
+            self._partitions[width].append(SizePartition(members, least_size, least_share, rule.miss_probability))
 
     def search(self, texts: pa.Array) -> pa.Array:
         """The verified matches of each text."""
         words = plain_words(texts)
         matches = [[] for _ in range(len(texts))]
-        for (text, width), candidates in groupby(sorted(self._candidates(words)), key=lambda found: found[:2]):
+        for (text, width), candidates in groupby(self.candidates(words), key=lambda found: found[:2]):
             present = _shingles(words, text, width)
             for *_, item in candidates:
                 wanted = _shingles(self._words, item, width)
@@ -120,22 +130,22 @@ class BenchmarkIndex:
                     matches[text].append((self._item_ids[item], share))
         return pa.array(matches, MATCH_LISTS)
 
-    def _candidates(self, words: Words) -> set[tuple[int, int, int]]:
-        word_hashes, found = _word_hashes(words), set()
+    def candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
+        """Each text, shingle width and item to verify. Only one text's candidates are held at a time."""
+        word_hashes = _word_hashes(words)
         for width, partitions in self._partitions.items():
             shingles, counts = _shingle_hashes(word_hashes, width), np.maximum(words.counts - width + 1, 0)
-            for partition in partitions:
-                found.update((text, width, item) for text, item in partition.probe(shingles, words.bounds, counts))
-        return found
+            pairs = heapq.merge(*(partition.probe(shingles, words.bounds, counts) for partition in partitions))
+            yield from ((text, width, item) for text, item in pairs)
 
 
 class SizePartition:
-    """The items that have from ``least_size`` shingles up to twice as many."""
+    """The items with from ``least_size`` shingles up to twice as many, of which a match has ``least_share``."""
 
-    def __init__(self, members: dict[int, np.ndarray], least_size: int, rule: Containment):
+    def __init__(self, members: dict[int, np.ndarray], least_size: int, least_share: float, miss_probability: float):
         self._segment_size = 2 * least_size
-        collision = rule.min_share * least_size / (least_size + self._segment_size)
-        n_hashes = math.ceil(math.log(rule.miss_probability) / math.log1p(-collision))
+        collision = least_share * least_size / (least_size + self._segment_size)
+        n_hashes = math.ceil(math.log(miss_probability) / math.log1p(-collision))
         self._multipliers = np.random.default_rng(least_size).integers(1 << 32, size=n_hashes, dtype=np.uint32) | 1
         minima = np.stack([np.outer(self._multipliers, shingles).min(axis=1) for shingles in members.values()])
         keys = (np.arange(n_hashes) << 32 | minima).ravel()
@@ -145,7 +155,16 @@ class SizePartition:
         self._sieve[minima % SIEVE_SIZE] = True
 
     def probe(self, shingles: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The texts and items that share a minimum. Text ``i`` has ``counts[i]`` shingles from ``firsts[i]``."""
+        """The texts and items that share a minimum, in order. Text i has ``counts[i]`` shingles from ``firsts[i]``."""
+        hits = np.unique(np.concatenate([np.empty(0, np.int64), *self._hits(shingles, firsts, counts)]))
+        texts, places = np.divmod(hits, 1 << 32)
+        n_items = np.searchsorted(self._keys, self._keys[places], "right") - places
+        for first, end in pairwise([*np.unique(texts, return_index=True)[1], len(texts)]):
+            items = np.unique(self._items[spell_ranges(places[first:end], n_items[first:end])])
+            yield from ((int(texts[first]), item) for item in items.tolist())
+
+    def _hits(self, shingles: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
+        """Each ``text << 32 | place`` at which a minimum of the text first stands among the items' keys."""
         n_segments = -(-counts // self._segment_size)
         owners = np.repeat(np.arange(len(counts)), n_segments)
         starts = firsts[owners] + spell_ranges(0, n_segments) * self._segment_size
@@ -156,9 +175,21 @@ class SizePartition:
             minima = np.stack([(segments * multiplier).min(axis=0) for multiplier in self._multipliers])
             function, segment = self._sieve.take(minima & (SIEVE_SIZE - 1)).nonzero()
             keys = function << 32 | minima[function, segment]
-            first, end = (np.searchsorted(self._keys, keys, side) for side in ("left", "right"))
-            texts, items = np.repeat(owners[some][segment], end - first), self._items[spell_ranges(first, end - first)]
-            yield from (divmod(pair, 1 << 32) for pair in np.unique(texts << 32 | items).tolist())
+            places = np.searchsorted(self._keys, keys)
+            yield np.unique((owners[some][segment] << 32 | places)[self._keys.take(places, mode="clip") == keys])
+
+
+def _without_boilerplate(shingles: dict[int, np.ndarray], min_share: float) -> Iterator[tuple[int, np.ndarray, float]]:
+    """Each item, its shingles without those that many items have, and the share of them that any match has.
+
+    The commonest go first, and only so many that this share stays at half of ``min_share`` or more.
+    """
+    known, n_items = np.unique(np.concatenate([np.empty(0, np.uint32), *shingles.values()]), return_counts=True)
+    for item, own in shingles.items():
+        sharers = n_items[np.searchsorted(known, own)]
+        n_left_out = min(int((sharers >= BOILERPLATE_ITEMS).sum()), int(len(own) * min_share / (2 - min_share) - 1e-9))
+        telling = own[np.argsort(-sharers, kind="stable")[n_left_out:]]
+        yield item, telling, (min_share * len(own) - n_left_out) / len(telling)
 
 
 def _word_hashes(words: Words) -> np.ndarray:

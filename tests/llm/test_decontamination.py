@@ -3,11 +3,13 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shelfledger.llm import queries
-from shelfledger.llm.decontamination import Containment, drop_contaminated, find_benchmark_items
+from shelfledger.llm.decontamination import BenchmarkIndex, Containment, drop_contaminated, find_benchmark_items
+from shelfledger.llm.words import plain_words
 from tests.helpers import assert_same_rows, frame, physical_plan, stored_rows
 from tests.llm.odd_texts import ODD_ROWS, ODD_TEXTS, documents, prose
 
@@ -48,6 +50,22 @@ def test_whole_cut_and_scattered_items_of_all_sizes_are_found(spark, index_bytes
     assert_same_rows([(row.doc_id, *match) for row in found.collect() for match in row.matches], expected)
 
 
+def test_an_opening_that_all_items_share_makes_no_candidates_and_hides_no_item():
+    dice = random.Random(2)
+    opening = prose(dice, 20)
+    items = [(number, f"{opening} case{number} {prose(dice, 13)}") for number in range(500)]
+    items += [(number, "one text that many items have word for word") for number in range(500, 520)]
+    index = BenchmarkIndex(pa.table(dict(zip(["item_id", "text"], zip(*items)))), Containment())
+    clean = [f"{prose(dice, 30)} {opening} {prose(dice, 30)}" for _ in range(100)]
+    assert len(list(index.candidates(plain_words(pa.array(clean))))) < len(clean)
+
+    cut = [f"{prose(dice, 50)} {' '.join(text.split()[:n])}" for _, text in items[::10] for n in (27, 28, 34)]
+    found = index.search(pa.array(clean + cut)).to_pylist()
+    expected = expected_matches(list(enumerate(clean + cut)), items)
+    assert any(share == 0.8 for *_, share in expected)
+    assert_same_rows([(number, *match.values()) for number, own in enumerate(found) for match in own], expected)
+
+
 def test_odd_items_and_odd_documents(spark):
     items = [(1, None), (2, "?!"), *[(3, "Two words")] * 2, (None, "no id at all"), (4, ODD_TEXTS[-1][-200:])]
     table, benchmark = documents(spark, ODD_ROWS), frame(spark, items, ITEMS).withColumn("doc_id", F.lit(0))
