@@ -5,7 +5,7 @@ what was read so far is that many edits from the word's first i characters (Wu a
 automata walk down the lexicon's trie together, and each drops out of a branch as soon as it has no state left.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -25,20 +25,23 @@ def allowed_edits(term: str) -> int:
 
 @dataclass
 class _Node:
-    """``max_edits`` is the most that any term from here on allows. ``term`` ends here, unless it is -1."""
+    """``max_edits`` is the most that any term from here on allows. ``terms`` end here, each with its own edits."""
 
     children: dict[str, "_Node"] = field(default_factory=dict)
     max_edits: int = 0
-    term: int = -1
-    term_edits: int = 0
+    terms: list[tuple[int, int]] = field(default_factory=list)
 
 
 class FuzzyLexicon:
-    """A trie of terms, each with the most edits by which a word may differ from it."""
+    """A trie of terms, each with the most edits by which a word may differ from it.
 
-    def __init__(self, terms: Sequence[str], max_edits: Sequence[int]):
+    ``stems`` are the numbers of those terms that need only match the beginning of a word.
+    """
+
+    def __init__(self, terms: Sequence[str], max_edits: Sequence[int], stems: Collection[int] = ()):
         self._root = _Node()
-        self._longest = 0
+        self._stems = frozenset(stems)
+        self._longest = MAX_TERM_LENGTH if stems else 0
         for number, (term, edits) in enumerate(zip(terms, max_edits, strict=True)):
             if not 0 < len(term) <= MAX_TERM_LENGTH - edits:
                 raise ValueError(f"With its edits a term has 1 to {MAX_TERM_LENGTH} characters, unlike {term!r}.")
@@ -47,7 +50,7 @@ class FuzzyLexicon:
                 path.append(path[-1].children.setdefault(letter, _Node()))
             for node in path:
                 node.max_edits = max(node.max_edits, edits)
-            path[-1].term, path[-1].term_edits = number, edits
+            path[-1].terms.append((number, edits))
             self._longest = max(self._longest, len(term) + edits)
 
     def match(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -81,10 +84,11 @@ class FuzzyLexicon:
         branches = [(self._root, np.arange(len(words)), start)]
         while branches:
             node, alive, states = branches.pop()
-            if node.term >= 0:
-                for edits, state in enumerate(states[: node.term_edits + 1]):
-                    accepted = alive[state & final_bits[alive] != 0]
-                    nearest[accepted] = np.minimum(nearest[accepted], edits << 32 | node.term)
+            for term, most in node.terms:
+                accepting = (valid_bits if term in self._stems else final_bits)[alive]
+                for edits, state in enumerate(states[: most + 1]):
+                    accepted = alive[state & accepting != 0]
+                    nearest[accepted] = np.minimum(nearest[accepted], edits << 32 | term)
             valid = valid_bits[alive]
             for letter, child in node.children.items():
                 following = _read_letter(states[: child.max_edits + 1], places_of(letter)[alive], valid)

@@ -1,12 +1,14 @@
 """Scoring documents for toxicity by a lexicon that tolerates misspellings, and by the context of each hit.
 
-The lexicon is a seed list plus the terms that labelled documents point to, in any language. Each hit is
+The lexicon is a seed list plus the terms and stems that labelled documents point to, in any language. Each hit is
 weighed by the words around it: in quotation marks or beside a reporting word it is a mention, and beside a
 second-person word it is aimed at someone. A logistic regression turns the weighed hits into a score.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import pairwise
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -39,18 +41,20 @@ MISSPELLED_WEIGHT = 0.7
 MAX_EXAMPLES = 50_000
 LEAST_BLAME = 0.1
 LEAST_BLAME_PER_EXAMPLE = 0.02
+LEAST_STEM_LENGTH = 4
 # For a constant, and for the four measures of `Reader.measure`. Labels move the coefficients away from these.
 PRIOR_COEFFICIENTS = (-4.0, 0.0, 3.0, 2.5, 0.3)
 
 
 @dataclass(frozen=True)
 class Term:
-    """What a hit counts for when it is spelled right, and when it is within ``max_edits``."""
+    """What a hit counts for when it is spelled right, and when it is within ``max_edits``. A stem takes any ending."""
 
     text: str
     weight: float
     misspelled_weight: float
     max_edits: int
+    is_stem: bool = False
 
 
 def seed_lexicon(words: Sequence[str] = SEED_TERMS) -> tuple[Term, ...]:
@@ -80,9 +84,10 @@ def train_toxicity_model(
     labelled = documents.select("doc_id", text_bytes().alias("text")).join(broadcast_if_small(chosen), "doc_id")
     with materialized(labelled.select("text", "toxic").distinct(), "examples") as examples:
         partial = map_texts(examples, _count_documents, "word STRING, n_toxic BIGINT, n_clean BIGINT")
-        counts = partial.groupBy("word").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
-        with materialized(counts, "example-words") as words:
+        with materialized(_summed(partial), "example-words") as words:
             learned = [term for term in _learn_terms(examples, words) if term.text not in seed_terms]
+            # A word that is both a term and a form of a stem counts as the first of them.
+            learned = sorted(learned + _learn_stems(words, learned), key=lambda term: (-term.weight, term.text))
             model = _judge_lookalikes(words, (*seed_lexicon(seed_terms), *learned))
         return replace(model, coefficients=_fit_coefficients(examples, model))
 
@@ -141,7 +146,8 @@ class Reader:
 
 
 def _lexicon_of(terms: Sequence[Term]) -> FuzzyLexicon:
-    return FuzzyLexicon([term.text for term in terms], [term.max_edits for term in terms])
+    stems = [number for number, term in enumerate(terms) if term.is_stem]
+    return FuzzyLexicon([term.text for term in terms], [term.max_edits for term in terms], stems)
 
 
 def _has_cue(words: Words, hits: np.ndarray, owners: np.ndarray, cues: Sequence[str]) -> np.ndarray:
@@ -212,8 +218,7 @@ def _learn_terms(examples: DataFrame, words: DataFrame) -> list[Term]:
     before. A true term gathers much from many examples. A word that only happens to stand in a few, or in the near
     copies of one, gathers next to nothing. A term needs a tenth of a unit, so there are at most ten for each example.
     """
-    n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
-    suspects = words.where((n_toxic >= 2) & (n_toxic >= 4 * n_clean) & (F.length("word") <= 40))
+    suspects = _nearly_only_toxic(words).where(F.length("word") <= 40)
     toxic = examples.where(F.col("toxic") > 0).select(F.xxhash64("text").alias("example"), "text")
     uses = map_texts(toxic, _list_words, "example BIGINT, word STRING, times BIGINT")
     with materialized(uses.join(broadcast_if_small(suspects.select("word")), "word"), "suspects") as uses:
@@ -221,12 +226,36 @@ def _learn_terms(examples: DataFrame, words: DataFrame) -> list[Term]:
         for _ in range(2):
             blamed = _divide_blame(uses.join(broadcast_if_small(blamed), "word"))
         blamed = suspects.join(broadcast_if_small(blamed), "word")
-        guilty = blamed.where((blame >= LEAST_BLAME) & (blame >= LEAST_BLAME_PER_EXAMPLE * n_toxic))
-        rows = sorted(guilty.collect(), key=lambda row: (-row.n_toxic, row.word))
-    return [
-        Term(row.word, row.n_toxic / (row.n_toxic + row.n_clean + 2), 0.0, min(allowed_edits(row.word), 1))
-        for row in rows
-    ]
+        guilty = blamed.where((blame >= LEAST_BLAME) & (blame >= LEAST_BLAME_PER_EXAMPLE * F.col("n_toxic")))
+        return [Term(row.word, row.weight, 0.0, min(allowed_edits(row.word), 1)) for row in guilty.collect()]
+
+
+def _learn_stems(words: DataFrame, learned: Sequence[Term]) -> list[Term]:
+    """The beginnings that learned terms share, so that an inflected insult is known in forms that no example has.
+
+    A beginning is judged only by its other forms, since the terms were chosen for looking toxic. There are fewer
+    stems than terms.
+    """
+    texts = sorted(term.text for term in learned)
+    shared = sorted({stem for pair in pairwise(texts) if len(stem := commonprefix(pair)) >= LEAST_STEM_LENGTH})
+    if not shared:
+        return []
+    terms, stems = (F.broadcast(words.sparkSession.createDataFrame(pa.table({"word": own}))) for own in (texts, shared))
+    beginnings = F.array_distinct(F.array(*(F.substring("word", 1, length) for length in set(map(len, shared)))))
+    others = words.join(terms, "word", "left_anti").select(F.explode(beginnings).alias("word"), "n_toxic", "n_clean")
+    telling = _nearly_only_toxic(_summed(others.join(stems, "word")))
+    return [Term(row.word, row.weight, 0.0, 0, is_stem=True) for row in telling.collect()]
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("word").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
+
+
+def _nearly_only_toxic(words: DataFrame) -> DataFrame:
+    """The words that point to toxic examples, with a ``weight`` that nears 1 as the evidence grows."""
+    n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
+    telling = words.where((n_toxic >= 2) & (n_toxic >= 4 * n_clean))
+    return telling.withColumn("weight", n_toxic / (n_toxic + n_clean + 2))
 
 
 def _divide_blame(uses: DataFrame) -> DataFrame:

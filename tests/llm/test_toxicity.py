@@ -41,6 +41,24 @@ def test_the_automata_find_the_nearest_term(lexicon, words):
         assert found == min(((edits, number) for edits, number, most in distances if edits <= most), default=(0, -1))
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(
+    st.lists(st.tuples(st.text("abé", min_size=1, max_size=4), st.integers(0, 1), st.booleans()), min_size=1),
+    st.lists(st.text("abé", max_size=9), max_size=8),
+)
+def test_a_stem_matches_the_nearest_beginning_of_a_word(entries, words):
+    texts, limits, is_stem = zip(*entries)
+    stems = [number for number, flag in enumerate(is_stem) if flag]
+    terms, edits = FuzzyLexicon(texts, limits, stems).match(pa.array(words, pa.string()))
+    for word, found in zip(words, zip(edits, terms)):
+        distances = (
+            (edit_distance(word[:end], text), number)
+            for number, text in enumerate(texts)
+            for end in range(0 if is_stem[number] else len(word), len(word) + 1)
+        )
+        assert found == min((pair for pair in distances if pair[0] <= limits[pair[1]]), default=(0, -1))
+
+
 def test_abuse_is_told_from_quotation_without_any_labels(spark):
     long = prose(random.Random(0), 30_000)
     abuse = [
@@ -73,6 +91,18 @@ def test_labels_teach_new_terms_but_not_the_words_of_copied_documents(spark):
     assert [score >= 0.5 for score in scores(spark, unseen, model)] == [True, True, False, False]
 
 
+def test_a_stem_is_learned_unless_ordinary_words_begin_with_it(spark):
+    dice = random.Random(5)
+    insults = ["grobnitza", "grobnitzo", "walkrot", "walkzug"] * 8 + [f"grobnitz{ending}" for ending in "bcdefghiklmn"]
+    toxic = [f"{prose(dice, 40)} {insult} {insult}" for insult in insults]
+    clean = [f"{prose(dice, 40)} walk{dice.choice(['ing', 'ed', 's'])}" for _ in range(300)]
+    labels = [(number, int(number < len(toxic))) for number in range(len(toxic + clean))]
+    model = train_toxicity_model(documents(spark, list(enumerate(toxic + clean))), frame(spark, labels, LABELS))
+    assert [term.text for term in model.terms if term.is_stem] == ["grobnitz"]
+    unseen = ["grobnitzungen, grobnitzischer", "walkways, walkabouts"]
+    assert [score >= 0.5 for score in scores(spark, unseen, model)] == [True, False]
+
+
 @pytest.mark.parametrize("labels", [[], [(50, 0), (50, 0), (60, 0), (-2, 1), (-2, 0), (None, 1), (1, None)]])
 def test_odd_rows_are_clean_under_odd_labels(spark, labels):
     table = documents(spark, ODD_ROWS)
