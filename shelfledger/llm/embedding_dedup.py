@@ -7,10 +7,14 @@ estimate plus that bound reaches the threshold, so no pair below the threshold i
 
 Exact copies are merged first. The vectors of a label are then compared in tiles of bounded size. A label with
 so many that it is cheaper is first cut into cells by random hyperplanes, several times over.
+
+Vectors within half the linking angle of one centre all link, by the triangle inequality. Large groups of near
+copies form such cliques, whose inner links are counted instead of compared.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -20,14 +24,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.llm.batches import binary_array, byte_view, group_bounds, per_worker
-from shelfledger.llm.linking import Forest, first_of_group, search_tiles
+from shelfledger.llm.linking import Forest, deal_into_tiles, first_of_group, search_tiles
 from shelfledger.operators.skew import broadcast_if_small, lookup_side
-from shelfledger.workspace import materialize, materialized
+from shelfledger.workspace import WorkTable, materialize, materialized
 
 PART_ROWS = 1024
 CODED = "node STRING, space STRING, copies BIGINT, vector {}, code BINARY, factor DOUBLE, cells ARRAY<BIGINT>"
 # Embeddings of one label lean the same way, so a random hyperplane parts fewer than half of their pairs.
 PAIRS_LEFT_BY_PLANE = 0.6
+# Cliques are sought where most codes begin alike. Any further group of near copies is compared in tiles.
+SPOT_BYTES = 4
+MAX_CLIQUES = 512
 
 
 @dataclass(frozen=True)
@@ -57,8 +64,8 @@ def group_similar_vectors(
     quantizer = per_worker(embeddings.sparkSession, lambda: Quantizer(similarity))
     with (
         materialized(_identified(embeddings), "vectors") as rows,
-        materialized(_encode(rows, quantizer, similarity, part_rows), "codes") as coded,
-        materialized(_compare(coded, quantizer, similarity, part_rows), "links") as found,
+        _with_cliques(_encode(rows, quantizer, similarity, part_rows), similarity, part_rows) as coded,
+        materialized(_compare(coded, quantizer, similarity, part_rows).union(_clique_links(coded)), "links") as found,
     ):
         own_copies = coded.where(F.col("copies") > 1).select("node", (F.col("copies") - 1).alias("n_links"))
         by_node = found.drop("root").unionByName(own_copies).groupBy("node")
@@ -141,25 +148,70 @@ def _encode(rows: DataFrame, quantizer: Callable[[], Quantizer], similarity: Sim
     )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (batch.sort_by("space") for batch in batches):
-            for own in (batch[first:end] for first, end in pairwise(group_bounds(batch, ["space"]))):
-                units = _unit_vectors(own)
-                codes, factors = quantizer().encode(units)
-                cells = quantizer().cells(units, own["n_cuts"][0].as_py(), own["n_planes"][0].as_py())
-                steps = np.arange(len(own) + 1)
-                yield pa.record_batch(
-                    {name: own[name] for name in ("node", "space", "copies", "vector")}
-                    | {
-                        "code": binary_array(codes.ravel(), steps * codes.shape[1]).cast(pa.binary()),
-                        "factor": factors,
-                        "cells": pa.ListArray.from_arrays(steps * cells.shape[1], cells.ravel()),
-                    }
-                )
+        for own in _by_space(batches):
+            units = _unit_vectors(own)
+            codes, factors = quantizer().encode(units)
+            cells = quantizer().cells(units, own["n_cuts"][0].as_py(), own["n_planes"][0].as_py())
+            steps = np.arange(len(own) + 1)
+            yield pa.record_batch(
+                {name: own[name] for name in ("node", "space", "copies", "vector")}
+                | {
+                    "code": binary_array(codes.ravel(), steps * codes.shape[1]).cast(pa.binary()),
+                    "factor": factors,
+                    "cells": pa.ListArray.from_arrays(steps * cells.shape[1], cells.ravel()),
+                }
+            )
 
     schema = CODED.format(dict(rows.dtypes)["vector"])
     return distinct.join(broadcast_if_small(layouts), "space").mapInArrow(encode, schema)
 
 
+@contextmanager
+def _with_cliques(coded: DataFrame, similarity: Similarity, part_rows: int) -> Iterator[DataFrame]:
+    """The rows with their ``clique`` or null. They are stored, so that no retried task can round differently."""
+    with WorkTable(coded.withColumn("clique", F.lit(None).cast("long")), "codes") as stored:
+        if len(centres := _crowded_centres(stored.rows, part_rows // 4)):
+            stored.replace(_join_cliques(stored.rows, centres.combine_chunks().to_batches()[0], similarity))
+        yield stored.rows
+
+
+def _crowded_centres(coded: DataFrame, spot_rows: int) -> pa.Table:
+    """The ``space`` and mean ``vector`` of the spots with over ``spot_rows`` distinct vectors, the fullest first."""
+    spotted = coded.select("space", F.substring("code", 1, SPOT_BYTES).alias("spot"), "vector")
+    sizes = spotted.groupBy("space", "spot").count().where(F.col("count") > spot_rows)
+    crowded = F.broadcast(sizes.orderBy(F.desc("count"), "space", "spot").limit(MAX_CLIQUES))
+    values = spotted.join(crowded, ["space", "spot"]).select(*sizes.columns, F.posexplode("vector"))
+    means = values.groupBy(*sizes.columns, "pos").agg(F.avg("col").alias("mean"))
+    vector = F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"]
+    return means.groupBy(*sizes.columns).agg(vector.alias("vector")).toArrow().sort_by([("count", "descending")])
+
+
+def _join_cliques(coded: DataFrame, centres: pa.RecordBatch, similarity: Similarity) -> DataFrame:
+    """Set ``clique`` to the number of the first centre that lies within half the linking angle."""
+    shared, rounding = per_worker(coded.sparkSession, lambda: centres), 1e-9
+    least_cosine = math.cos(math.acos(similarity.min_cosine) / 2) + rounding
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spaces = shared()["space"].to_numpy(zero_copy_only=False)
+        for own in _by_space(batches):
+            cliques = own["clique"]
+            if len(numbers := np.flatnonzero(spaces == own["space"][0].as_py())):
+                is_near = _unit_vectors(own) @ _unit_vectors(shared().take(numbers)).T >= least_cosine
+                cliques = pa.array(numbers[is_near.argmax(axis=1)], mask=~is_near.any(axis=1))
+            yield own.drop_columns("clique").append_column("clique", cliques)
+
+    return coded.mapInArrow(join, coded.schema)
+
+
+def _clique_links(coded: DataFrame) -> DataFrame:
+    """For each ``node`` of a clique: a ``root`` that all its members share, and the rows of the other members."""
+    members = coded.where(F.isnotnull("clique"))
+    totals = members.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("n_rows"))
+    n_links = (F.col("n_rows") - F.col("copies")).alias("n_links")
+    # There are at most MAX_CLIQUES totals.
+    return members.join(F.broadcast(totals), "clique").select("node", "root", n_links)
+
+
 def _compare(coded: DataFrame, quantizer: Callable[[], Quantizer], similarity: Similarity, part_rows: int) -> DataFrame:
     """What :func:`_compare_tile` finds in every cell of every cut."""
 
@@ -169,8 +221,13 @@ def _compare(coded: DataFrame, quantizer: Callable[[], Quantizer], similarity: S
 
     in_cells = coded.select("*", F.posexplode("cells").alias("cut", "cell"))
     members = in_cells.withColumn("cells", F.slice("cells", 1, F.col("cut")))
-    schema = "node STRING, root STRING, n_links BIGINT"
-    return search_tiles(members, ["space", "cut", "cell"], part_rows, compare_tiles, schema)
+    bucket, schema = ["space", "cut", "cell"], "node STRING, root STRING, n_links BIGINT"
+    return search_tiles(deal_into_tiles(members, bucket, part_rows, F.col("clique")), bucket, compare_tiles, schema)
+
+
+def _by_space(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in (batch.sort_by("space") for batch in batches):
+        yield from (batch[first:end] for first, end in pairwise(group_bounds(batch, ["space"])))
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:
@@ -192,6 +249,9 @@ def _compare_tile(tile: pa.RecordBatch, last_part: int, quantizer: Quantizer, mi
     is_open = quantizer.estimate(codes, factors, units[right]) >= least_estimates[:, None]
     if not last_part:
         is_open = np.triu(is_open, 1)
+    if tile["clique"].null_count < len(tile):
+        cliques = tile["clique"].fill_null(-1).to_numpy()
+        is_open &= (cliques[left, None] != cliques[right]) | (cliques[right] < 0)
 
     some_left, some_right = np.flatnonzero(is_open.any(axis=1)), np.flatnonzero(is_open.any(axis=0))
     cosines = units[left][some_left] @ units[right][some_right].T

@@ -4,40 +4,53 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.llm.batches import group_bounds, whole_groups
 from shelfledger.operators.components import connected_components
-from shelfledger.operators.skew import lookup_side, spread
+from shelfledger.operators.skew import lookup_side, never_broadcast, spread
 from shelfledger.workspace import materialize
 
 TileSearch = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Iterator[pa.RecordBatch]]
 
 
-def search_tiles(
-    members: DataFrame, bucket: Sequence[str], part_rows: int, search: TileSearch, schema: str
+def deal_into_tiles(
+    members: DataFrame, bucket: Sequence[str], part_rows: int, crowd: Column | None = None
 ) -> DataFrame:
-    """Let ``search`` see every two members of a ``bucket`` together exactly once, in tasks of bounded size.
+    """Copies of the ``members`` in tiles of bounded size, where every two of a ``bucket`` meet exactly once.
 
     A bucket is split by the hash of the distinct ``node`` column into parts of about ``part_rows``. A tile is
-    one part, or two parts that are to be compared with each other. ``search`` is given the rows of many whole
-    tiles, their bounds, and where each tile's last part starts, which for a single part is the tile's start.
+    one part, or two parts that are to be compared with each other.
+
+    Members with the same non-null ``crowd`` need not meet. In a large bucket the largest crowd gets parts of its
+    own, which are paired only with the other parts, so the tiles grow with the crowd and not with its square.
     """
-    sizes = members.groupBy(*bucket).agg(F.ceil(F.count("*") / part_rows).cast("int").alias("n_parts"))
-    large = lookup_side(materialize(sizes.where(F.col("n_parts") > 1), "large-buckets"))
-    n_parts = F.coalesce("n_parts", F.lit(1))
-    paired = members.join(large, list(bucket), "left").select(
+    crowd = F.lit(None).cast("long") if crowd is None else crowd
+    large = lookup_side(materialize(_divide_large_buckets(members, bucket, part_rows, crowd), "large-buckets"))
+    n_parts, n_mixed = (F.coalesce(name, F.lit(1)) for name in ("n_parts", "n_mixed_parts"))
+    is_apart, lot = crowd == F.col("largest_crowd"), F.xxhash64("node")
+    parted = members.join(large, list(bucket), "left").select(
         *members.columns,
-        F.pmod(F.xxhash64("node"), n_parts).cast("int").alias("part"),
-        F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("partner"),
+        F.when(is_apart, n_mixed + F.pmod(lot, n_parts - n_mixed)).otherwise(F.pmod(lot, n_mixed)).alias("part"),
+        F.when(is_apart, n_mixed).otherwise(n_parts).alias("n_partners"),
     )
-    tiles = paired.select(
+    partners = F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1))
+    paired = parted.where(F.col("n_partners") > 0).withColumn("partner", partners)
+    return paired.select(
         *members.columns,
-        F.least("part", "partner").alias("first_part"),
-        F.greatest("part", "partner").alias("last_part"),
+        F.least("part", "partner").cast("int").alias("first_part"),
+        F.greatest("part", "partner").cast("int").alias("last_part"),
         (F.col("part") >= F.col("partner")).alias("in_last_part"),
     )
+
+
+def search_tiles(tiles: DataFrame, bucket: Sequence[str], search: TileSearch, schema: str) -> DataFrame:
+    """What ``search`` finds in the tiles of :func:`deal_into_tiles`.
+
+    It is given the rows of many whole tiles, their bounds, and where each tile's last part starts, which for a
+    single part is the tile's start.
+    """
     tile = [*bucket, "first_part", "last_part"]
 
     def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,3 +93,18 @@ def first_of_group(members: DataFrame, links: DataFrame) -> DataFrame:
     firsts = materialize(grouped.groupBy("component").agg(F.min("rank").alias("first")), "groups")
     named = lookup_side(grouped.join(lookup_side(firsts), "component").select("node", "first"), grouped.count())
     return members.join(named, "node", "left").withColumn("first", F.coalesce("first", "rank"))
+
+
+def _divide_large_buckets(members: DataFrame, bucket: Sequence[str], part_rows: int, crowd: Column) -> DataFrame:
+    """Each bucket of several parts: its ``largest_crowd``, its ``n_parts`` and the ``n_mixed_parts`` of the rest."""
+    sizes = members.groupBy(*bucket).count().where(F.col("count") > part_rows)
+    crowds = members.where(crowd.isNotNull()).groupBy(*bucket, crowd.alias("name")).count()
+    largest = crowds.groupBy(*bucket).agg(F.max(F.struct("count", "name")).alias("largest"))
+    n_apart = F.zeroifnull("largest.count")
+    n_mixed_parts = F.ceil((F.col("count") - n_apart) / part_rows)
+    return sizes.join(never_broadcast(largest), list(bucket), "left").select(
+        *bucket,
+        F.col("largest.name").alias("largest_crowd"),
+        n_mixed_parts.alias("n_mixed_parts"),
+        (n_mixed_parts + F.ceil(n_apart / part_rows)).alias("n_parts"),
+    )

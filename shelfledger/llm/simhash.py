@@ -5,6 +5,9 @@ start from which every chain of l consecutive segments differs in at most l * d
 principle; Qin and Xiao, 2018). The chains' budgets first say which segments must be equal, and those
 are the keys that fingerprints are bucketed by. Within a bucket they then discard pairs link by link,
 before the whole fingerprints are compared. No pair within the distance is lost.
+
+Near copies of one text crowd the same buckets. Such a crowd is first connected by a few links for each member,
+and is then compared only with the bucket's other fingerprints.
 """
 
 from collections.abc import Iterator
@@ -18,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.llm.batches import bounds_of, for_each_text, spell_ranges, text_bytes
-from shelfledger.llm.linking import Forest, first_of_group, search_tiles
-from shelfledger.operators.skew import lookup_side
+from shelfledger.llm.linking import Forest, deal_into_tiles, first_of_group, search_tiles
+from shelfledger.operators.components import connected_components
+from shelfledger.operators.skew import lookup_side, never_broadcast
 from shelfledger.workspace import materialize, materialized
 
 SHINGLE_WORDS = 4
@@ -29,6 +33,10 @@ PART_ROWS = 1024
 PAIRS_PER_STEP = 1 << 18
 SHINGLES_PER_STEP = (1 << 16) - 1
 MEAN_BUCKET_ROWS = 128
+# Up to this many parts, filtering a bucket's pairs costs less than connecting its crowd first.
+CROWDED_PARTS = 16
+TRIES_PER_MEMBER = 3
+BUCKET = ["equal_bits", "key"]
 
 
 def group_near_duplicates(
@@ -118,7 +126,7 @@ class Ring:
 
 def link_fingerprints(fingerprints: DataFrame, ring: Ring, part_rows: int = PART_ROWS) -> DataFrame:
     """Links between the distinct fingerprints in ``node``: not all, but enough to connect whatever is connected."""
-    starts, masks = zip(*ring.keys())
+    starts = [start for start, _ in ring.keys()]
     chains = [
         (np.array([ring.mask(start, range(length)) for start in starts]).view(np.uint64), ring.budget(length))
         for length in range(2, ring.n_segments)
@@ -138,9 +146,54 @@ def link_fingerprints(fingerprints: DataFrame, ring: Ring, part_rows: int = PART
         roots = nodes[forest.roots]
         yield pa.record_batch({"src": nodes[nodes != roots], "dst": roots[nodes != roots]})
 
-    buckets = F.posexplode(F.array(*(F.col("node").bitwiseAND(F.lit(mask).cast("long")) for mask in masks)))
-    members = fingerprints.select("node", buckets.alias("key", "equal_bits"))
-    return search_tiles(members, ["equal_bits", "key"], part_rows, link_tiles, "src BIGINT, dst BIGINT")
+    def links_in(tiles: DataFrame) -> DataFrame:
+        return search_tiles(tiles, BUCKET, link_tiles, "src BIGINT, dst BIGINT")
+
+    crowds = connect_crowds(fingerprints, ring, CROWDED_PARTS * part_rows)
+    if crowds is None:
+        return links_in(deal_into_tiles(_in_buckets(fingerprints, ring), BUCKET, part_rows))
+    members = _in_buckets(fingerprints.join(lookup_side(crowds), "node", "left"), ring)
+    tiles = deal_into_tiles(members, BUCKET, part_rows, F.col("component"))
+    return links_in(tiles.drop("component")).union(crowds.select("node", "component"))
+
+
+def connect_crowds(fingerprints: DataFrame, ring: Ring, bucket_rows: int) -> DataFrame | None:
+    """A ``component`` for most nodes of the buckets with over ``bucket_rows``; None if there are no such buckets.
+
+    Near copies stray at random from their bucket's majority in each bit. Undoing its rarest stray bits turns a
+    member into a much likelier fingerprint, which a large crowd nearly always has too, and which is near by
+    construction. Whatever this leaves unconnected is compared as usual.
+    """
+    members = _in_buckets(fingerprints, ring)
+    with materialized(members.groupBy(*BUCKET).count().where(F.col("count") > bucket_rows), "crowded") as crowded:
+        if crowded.isEmpty():
+            return None
+        centres = materialize(_centres(members.join(lookup_side(crowded), BUCKET)), "centres")
+
+    def flipped(node: Column, place: Column) -> Column:
+        return node.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+
+    strays = F.filter("centre", lambda bit: F.getbit("node", bit["place"]) != bit["majority"])["place"]
+    straying = members.join(lookup_side(centres, 64 * centres.count()), BUCKET).select("node", strays.alias("strays"))
+    tries = (F.slice("strays", skipped + 1, ring.max_distance) for skipped in range(TRIES_PER_MEMBER))
+    likelier = F.explode(F.array(*(F.aggregate(places, "node", flipped) for places in tries)))
+    steps = straying.select(F.col("node").alias("src"), likelier.alias("dst")).where(F.col("src") != F.col("dst"))
+    present = never_broadcast(fingerprints.select(F.col("node").alias("dst")))
+    return connected_components(steps.join(present, "dst", "left_semi"))
+
+
+def _in_buckets(fingerprints: DataFrame, ring: Ring) -> DataFrame:
+    keys = F.array(*(F.col("node").bitwiseAND(F.lit(mask).cast("long")) for _, mask in ring.keys()))
+    return fingerprints.select("*", F.posexplode(keys).alias("key", "equal_bits"))
+
+
+def _centres(members: DataFrame) -> DataFrame:
+    """Each bucket's ``centre``: every bit's ``place`` and ``majority``, those that fewest members stray from first."""
+    votes = members.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63))))
+    shares = votes.groupBy(*BUCKET, "place").agg(F.avg(F.getbit("node", "place")).alias("share"))
+    share = F.col("share")
+    bit = F.struct(F.least(share, 1 - share).alias("dissent"), "place", (share > 0.5).cast("int").alias("majority"))
+    return shares.groupBy(*BUCKET).agg(F.sort_array(F.collect_list(bit)).alias("centre"))
 
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -9,7 +10,14 @@ import pytest
 import xxhash
 
 from shelfledger.llm import queries
-from shelfledger.llm.simhash import Ring, drop_near_duplicates, fingerprint, group_near_duplicates, link_fingerprints
+from shelfledger.llm.simhash import (
+    Ring,
+    connect_crowds,
+    drop_near_duplicates,
+    fingerprint,
+    group_near_duplicates,
+    link_fingerprints,
+)
 from tests.helpers import assert_same_rows, frame, rows_of
 from tests.llm.odd_texts import ODD_ROWS, documents, prose
 
@@ -81,6 +89,19 @@ def test_links_connect_a_dense_cluster_and_a_long_chain(spark, n_segments, part_
     assert groups_of(nodes, links) == groups_of(nodes, near_pairs(nodes))
 
 
+def test_a_crowd_of_near_copies_is_connected_ahead_and_loses_no_link(spark):
+    dice = random.Random(6)
+    original = prose(dice, 200)
+    crowd = {fingerprint(f"{original} {prose(dice, 12)}".encode()) for _ in range(3000)}
+    strays = {signed(bits % 2**64 ^ sum(1 << bit for bit in dice.sample(range(64), 5))) for bits in list(crowd)[:60]}
+    nodes = crowd | strays | {signed(dice.getrandbits(64)) for _ in range(100)}
+    table, expected = frame(spark, [(node,) for node in nodes], "node BIGINT"), groups_of(nodes, near_pairs(nodes))
+
+    known = dict(rows_of(connect_crowds(table, Ring(5, 4), bucket_rows=128)))
+    assert max(Counter(known.values()).values()) > 0.9 * len(crowd)
+    assert groups_of(nodes, rows_of(link_fingerprints(table, Ring(5, 4), part_rows=8))) == expected
+
+
 def test_a_text_longer_than_one_step_is_counted_whole():
     text = "the same words again " * 20_000 + prose(random.Random(0), 70_000)
     assert fingerprint(text.encode()) == signed(plain_fingerprint(text))
