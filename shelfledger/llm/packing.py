@@ -70,8 +70,8 @@ def place_pieces(
     """
     counted = materialize(pieces.groupBy(*PIECE_COLUMNS).agg(F.count("*").alias("copies")), "pieces")
     n_lots = math.ceil((counted.agg(F.sum("copies")).first()[0] or 1) / pieces_per_lot)
-    each = counted.select(*PIECE_COLUMNS, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    dealt = each.select(*PIECE_COLUMNS, F.pmod(F.xxhash64(*PIECE_COLUMNS, "copy"), F.lit(n_lots)).alias("lot"))
+    shares = spread(deal_copies(counted, n_lots), ["lot"]).sortWithinPartitions("lot", *PIECE_COLUMNS)
+    lots = shares.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*PIECE_COLUMNS, "lot")
 
     def pack_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lots in whole_groups(batches, ["lot"]):
@@ -79,8 +79,21 @@ def place_pieces(
                 yield _pack_lot(lots[first:end], capacity, max_steps)
 
     places = [StructField("sequence_id", LongType()), StructField("offset", LongType())]
-    lots = spread(dealt, ["lot"]).sortWithinPartitions("lot", *PIECE_COLUMNS)
-    return lots.mapInArrow(pack_lots, StructType([*dealt.drop("lot").schema, *places]))
+    return lots.mapInArrow(pack_lots, StructType([*lots.drop("lot").schema, *places]))
+
+
+def deal_copies(counted: DataFrame, n_lots: int) -> DataFrame:
+    """Each distinct piece with the ``copies`` that each ``lot`` gets, in turn from a lot that its hash names.
+
+    However often a piece repeats, it makes at most one row for each lot, so no task spells out all its copies.
+    """
+    turn, copies, lots = F.col("turn"), F.col("copies"), F.lit(n_lots)
+    turns = counted.withColumn("turn", F.explode(F.sequence(F.lit(0), F.least(copies, lots) - 1)))
+    return turns.select(
+        *PIECE_COLUMNS,
+        ((F.pmod(F.xxhash64(*PIECE_COLUMNS), lots) + turn) % lots).alias("lot"),
+        F.ceil((copies - turn) / lots).alias("copies"),
+    )
 
 
 def assemble_sequences(placed: DataFrame, pieces_with_ids: DataFrame) -> DataFrame:

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from shelfledger.llm import queries
 from shelfledger.llm.bin_completion import best_fit_decreasing, fewest_bins, pack_lengths
-from shelfledger.llm.packing import PIECE_COLUMNS, PIECES, assemble_sequences, cut_pieces, pack_documents, place_pieces
+from shelfledger.llm.packing import (
+    PIECES,
+    PIECE_COLUMNS,
+    assemble_sequences,
+    cut_pieces,
+    deal_copies,
+    pack_documents,
+    place_pieces,
+)
 from tests.helpers import assert_same_rows, frame, records
 from tests.llm.odd_texts import ODD_ROWS, documents
 
@@ -97,3 +105,11 @@ def test_the_sample_needs_no_more_sequences_than_its_tokens_fill(spark, sample_d
     placed = records(queries.packed_sequences(spark, sample_dir))
     assert_same_rows([list(row.values())[:5] for row in placed], expected_pieces(sample_rows, ids_of, 4096))
     assert count_gapless_sequences(placed, 4096) == math.ceil(sum(row["length"] for row in placed) / 4096)
+
+
+@pytest.mark.parametrize("copies", [1, 5, 7, 23, 30_000_000_001])
+def test_copies_are_dealt_evenly_without_being_spelled_out(spark, copies):
+    counted = frame(spark, [(None, 0, 0, 1, 0, copies)], f"{PIECES}, copies BIGINT")
+    lots, shares = zip(*deal_copies(counted, n_lots=7).select("lot", "copies").collect())
+    assert len(lots) == len(set(lots) & set(range(7))) == min(copies, 7)
+    assert sum(shares) == copies and max(shares) - min(shares) <= 1
