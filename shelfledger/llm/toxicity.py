@@ -42,6 +42,8 @@ MAX_EXAMPLES = 50_000
 LEAST_BLAME = 0.1
 LEAST_BLAME_PER_EXAMPLE = 0.02
 LEAST_STEM_LENGTH = 4
+# How many lookalikes must be seen for them to count as much as what was expected of them.
+PRIOR_LOOKALIKES = 4
 # For a constant, and for the four measures of `Reader.measure`. Labels move the coefficients away from these.
 PRIOR_COEFFICIENTS = (-4.0, 0.0, 3.0, 2.5, 0.3)
 
@@ -88,7 +90,7 @@ def train_toxicity_model(
             learned = [term for term in _learn_terms(examples, words) if term.text not in seed_terms]
             # A word that is both a term and a form of a stem counts as the first of them.
             learned = sorted(learned + _learn_stems(words, learned), key=lambda term: (-term.weight, term.text))
-            model = _judge_lookalikes(words, (*seed_lexicon(seed_terms), *learned))
+            model = _judge_lookalikes(words, seed_lexicon(seed_terms), learned)
         return replace(model, coefficients=_fit_coefficients(examples, model))
 
 
@@ -264,11 +266,14 @@ def _divide_blame(uses: DataFrame) -> DataFrame:
     return shares.groupBy("word").agg(F.sum("share").alias("blame"))
 
 
-def _judge_lookalikes(words: DataFrame, terms: tuple[Term, ...]) -> ToxicityModel:
+def _judge_lookalikes(words: DataFrame, seeds: Sequence[Term], learned: Sequence[Term]) -> ToxicityModel:
     """Learn from the examples' words that are a few edits from a term.
 
     One that clean examples use is harmless. A term's unseen lookalikes count the less, the more of its seen ones are.
+    A learned term with few seen ones goes by those of all learned terms, which tell how closely the words of the
+    examples' languages lie together.
     """
+    terms = (*seeds, *learned)
     lexicon = per_worker(words.sparkSession, lambda: _lexicon_of(terms))
 
     @F.arrow_udf("BIGINT")
@@ -279,13 +284,17 @@ def _judge_lookalikes(words: DataFrame, terms: tuple[Term, ...]) -> ToxicityMode
     rows = words.withColumn("term", resembled_term("word")).where(F.col("term").isNotNull()).toArrow()
     numbers, is_harmless = rows["term"].to_numpy(), rows["n_clean"].to_numpy() >= rows["n_toxic"].to_numpy()
     n_seen, n_harmful = (np.bincount(some, minlength=len(terms)) for some in (numbers, numbers[~is_harmless]))
-    judged = [
-        replace(term, misspelled_weight=term.weight * min((harmful + 4 * term.misspelled_weight) / (seen + 4), 1.0))
-        for term, seen, harmful in zip(terms, n_seen.tolist(), n_harmful.tolist())
-    ]
+    is_seed = np.arange(len(terms)) < len(seeds)
+    of_learned = _harmful_share(n_harmful[~is_seed].sum(), n_seen[~is_seed].sum(), MISSPELLED_WEIGHT)
+    shares = _harmful_share(n_harmful, n_seen, np.where(is_seed, MISSPELLED_WEIGHT, of_learned))
+    judged = [replace(term, misspelled_weight=term.weight * share) for term, share in zip(terms, shares.tolist())]
     return ToxicityModel(tuple(judged), tuple(rows["word"].filter(is_harmless).to_pylist()))
 
 
+def _harmful_share(n_harmful: np.ndarray, n_seen: np.ndarray, expected: np.ndarray | float) -> np.ndarray:
+    return (n_harmful + PRIOR_LOOKALIKES * expected) / (n_seen + PRIOR_LOOKALIKES)
+
+
 def _fit_coefficients(examples: DataFrame, model: ToxicityModel) -> tuple[float, ...]:
     """Logistic regression with a unit Gaussian prior around the default coefficients, by damped Newton steps."""
     as_lists = _with_reader(examples, model, list, "ARRAY<DOUBLE>")

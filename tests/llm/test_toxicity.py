@@ -90,6 +90,9 @@ def test_labels_teach_new_terms_but_not_the_words_of_copied_documents(spark):
     unseen = ["plunzig zwackel", "you idiiot, you m0ron", "you crash closer and closer", "rare1 rare2 rare3 rare4"]
     assert [score >= 0.5 for score in scores(spark, unseen, model)] == [True, True, False, False]
 
+    misspelled = ["you gr0bnitz, you zw*ckel", "you plunzzig zwakel", 'The note read "you gr0bnitz, you zw*ckel".']
+    assert [score >= 0.5 for score in scores(spark, misspelled, model)] == [True, True, False]
+
 
 def test_a_stem_is_learned_unless_ordinary_words_begin_with_it(spark):
     dice = random.Random(5)
