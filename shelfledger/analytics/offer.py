@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from shelfledger.functions.colors import color_family
 from shelfledger.functions.materials import blend_name
 from shelfledger.functions.times import period_of
-from shelfledger.operators.observations import observations
-from shelfledger.operators.skew import best_per_key, salted_join
+from shelfledger.operators.observations import last_observations, observations
+from shelfledger.operators.skew import salted_join
 from shelfledger.sources.schemas import MATERIALS, RUN
 from shelfledger.workspace import materialize
 
@@ -121,10 +121,7 @@ def cube_by_fit_and_color(history: DataFrame) -> DataFrame:
 def weekly_market(history: DataFrame, n_main_colors: int = 3) -> DataFrame:
     """Models, colours, materials and prices per week, each article counted by its last observation."""
     week = period_of(F.col(RUN), "week").alias("week_start")
-    observed = observations(history).select(
-        "product_id", week, RUN, "style_id", "color", "product_price", *MATERIALS
-    )
-    articles = best_per_key(observed, ["product_id", "week_start"], F.col(RUN))
+    articles = last_observations(history, week)
 
     # One pass over the articles gives each week's total row and a row for each of its colours.
     totals = {
@@ -138,29 +135,25 @@ def weekly_market(history: DataFrame, n_main_colors: int = 3) -> DataFrame:
     cells = articles.groupingSets([["week_start"], ["week_start", "color"]], "week_start", "color").agg(
         (F.grouping("color") == 1).alias("is_total"), *(total.alias(name) for name, total in totals.items())
     )
-    # From here on a week is only as large as its list of colour names, and at most the main ones are collected.
-    is_color = F.col("color").isNotNull()
-    rank = F.row_number().over(Window.partitionBy("week_start").orderBy(~is_color, F.desc("n_products"), "color"))
-    main_color = F.when(is_color & (F.col("rank") <= n_main_colors), F.struct("rank", "color"))
-    weeks = (
-        cells.withColumn("rank", rank)
-        .groupBy("week_start")
-        .agg(
-            *(F.max(F.when(F.col("is_total"), F.col(name))).alias(name) for name in totals),
-            F.count("color").alias("n_colors"),
-            F.sum(F.when(is_color, F.col("n_styles")).otherwise(0)).alias("n_style_colors"),
-            F.sort_array(F.collect_list(main_color))["color"].alias("main_colors"),
-        )
+    # Stored, the cells can be both summed and cut to the main colours before a week's rows meet in one task.
+    cells, is_color = materialize(cells, "weekly-colors"), F.col("color").isNotNull()
+    weeks = cells.groupBy("week_start").agg(
+        *(F.max(F.when(F.col("is_total"), F.col(name))).alias(name) for name in totals),
+        F.count("color").alias("n_colors"),
+        F.sum(F.when(is_color, F.col("n_styles")).otherwise(0)).alias("n_style_colors"),
     )
+    rank = F.row_number().over(Window.partitionBy("week_start").orderBy(F.desc("n_products"), "color"))
+    leading = cells.where(is_color).withColumn("rank", rank).where(F.col("rank") <= n_main_colors)
+    main = leading.groupBy("week_start").agg(F.sort_array(F.collect_list(F.struct("rank", "color"))).alias("main"))
     runs = history.select(RUN).distinct().groupBy(week).agg(F.count("*").alias("n_runs"))
-    return weeks.join(runs, "week_start").select(
+    return weeks.join(runs, "week_start").join(main, "week_start", "left").select(
         "week_start",
         "n_runs",
         "n_products",
         "n_styles",
         "n_colors",
         (F.col("n_style_colors") / F.col("n_styles")).alias("avg_colors_per_style"),
-        "main_colors",
+        F.coalesce("main.color", F.array()).alias("main_colors"),
         *(f"avg_{name}" for name in MATERIALS),
         "min_price",
         "avg_price",

@@ -4,7 +4,7 @@ Reports start here, so double loads and conflicting rows never inflate them. The
 leaves an article at most one row per run, which bounds every later window over an article.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfledger.sources.schemas import HISTORY_COLUMNS, MATERIALS, RUN
@@ -24,6 +24,18 @@ def observations(history: DataFrame) -> DataFrame:
     return history.groupBy(*keys).agg(*settled).select(*HISTORY_COLUMNS)
 
 
+def last_observations(history: DataFrame, period: Column) -> DataFrame:
+    """Each article's last observation in each ``period``. The run leads every comparison, so one shuffle does."""
+
+    def settled(name: str) -> Column:
+        if name in MATERIALS:
+            return F.max(F.struct(RUN, name))[name]
+        return F.min(F.struct(-F.unix_micros(RUN), F.isnull(name), name))[name]
+
+    values = (settled(name).alias(name) for name in HISTORY_COLUMNS if name not in ("product_id", RUN))
+    return history.groupBy("product_id", period).agg(F.max(RUN).alias(RUN), *values)
+
+
 def article_prices(history: DataFrame, positive_only: bool = False) -> DataFrame:
     """An article's lowest price in each run where it has one."""
     price = F.col("product_price")

@@ -3,20 +3,23 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfledger.cli import named_queries
+from shelfledger.functions.times import period_of
 from shelfledger.operators import listings
 from shelfledger.operators.cleaning import clean_details
 from shelfledger.operators.details import counted_details, expand_variants
 from shelfledger.operators.extraction import parse_pages
+from shelfledger.operators.observations import last_observations, observations
 from shelfledger.operators.runs import finished_runs
-from shelfledger.operators.skew import restrict_to
+from shelfledger.operators.skew import best_per_key, restrict_to
 from shelfledger.queries import cleaning, history, lifecycle, offer, prices, trends
-from shelfledger.sources.schemas import FETCHES, RAW
+from shelfledger.sources.schemas import FETCHES, RAW, RUN
 from shelfledger.sources.tables import read_parquet, read_table
 from shelfledger.workspace import materialize
 from tests import small_shop
-from tests.helpers import frame, land, physical_plan
+from tests.helpers import assert_same_rows, frame, land, physical_plan
 from tests.odd_tables import product_url
 
 pytestmark = pytest.mark.usefixtures("no_auto_broadcast")
@@ -67,6 +70,18 @@ def test_run_summaries_scan_once(spark, odd_dir, report):
     assert executed_scans(report(spark, odd_dir)) == 1
 
 
+def test_the_last_observations_of_a_period_take_one_shuffle(spark, odd_dir):
+    stored, week = read_table(spark, odd_dir, "catalog_history"), period_of(F.col(RUN), "week").alias("week")
+    last = last_observations(stored, week)
+    assert len(shuffled_columns(physical_plan(last))) == 1
+    expected = best_per_key(observations(stored).select("*", week), ["product_id", "week"], F.col(RUN))
+    assert_same_rows(last, expected.select(last.columns))
+
+
+def test_main_colours_are_cut_on_both_sides_of_the_shuffle(spark, odd_dir):
+    assert len(re.findall(r"\(\d+\) WindowGroupLimit", physical_plan(offer.market_report(spark, odd_dir)))) == 2
+
+
 def test_tiles_of_other_runs_are_skipped_by_the_scan(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(listings, "materialize", lambda rows, label: rows)
     for query in (prices.category_prices, cleaning.listing_style_join):
