@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pytest
 
+from shelfledger import workspace
 from shelfledger.session import build_session
+from shelfledger.sources.folders import Folder
 from shelfledger.sources.tables import TABLE_SCHEMAS
 from tests.helpers import land
 from tests.odd_tables import odd_tables
@@ -79,6 +81,14 @@ def no_auto_broadcast(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def scratch(spark, monkeypatch) -> Folder:
+    """A part of the shared folder that takes this test's scratch tables, and those of no other application."""
+    own = workspace.scratch_folder(spark, "test")
+    monkeypatch.setattr(workspace, "shared_root", lambda spark: own)
+    return Folder(spark, own)
+
+
 def _write_tables(folder: Path, tables: dict[str, list]) -> str:
     for name, rows in tables.items():
         for half in (rows[::2], rows[1::2]):

@@ -11,11 +11,10 @@ from shelfledger.operators.details import colored_lines, counted_details
 from shelfledger.operators.extraction import parse_pages
 from shelfledger.plans.etl import clean_and_report, run_etl
 from shelfledger.sources.csv_files import read_raw_csv
-from shelfledger.sources.folders import Folder
 from shelfledger.sources.history import HistoryTable
 from shelfledger.sources.quarantine import Quarantine
 from shelfledger.sources.schemas import FETCHES, HISTORY, NOTICES, NUMBERED_RAW, RAW, RIVAL_HISTORY, SWATCHES, TILES
-from shelfledger.workspace import materialize, shared_root
+from shelfledger.workspace import materialize
 from tests import small_shop
 from tests.helpers import assert_same_rows, frame, land, records
 from tests.odd_tables import product_url
@@ -54,9 +53,8 @@ def test_bad_pages_are_quarantined_and_the_rest_is_stored(spark, tmp_path, paths
     )
 
 
-def test_a_mended_run_leaves_the_quarantine_and_no_scratch_table_stays(spark, tmp_path, paths):
+def test_a_mended_run_leaves_the_quarantine_and_no_scratch_table_stays(spark, tmp_path, paths, scratch):
     *fetched, late = small_shop.fetches(RUN)
-    scratch = Folder(spark, shared_root(spark))
     earlier_tables = set(scratch.names())
     for delivery, n_rejects in ((fetched, 1), ([late], 0)):
         land(tmp_path / "pages", delivery, FETCHES)

@@ -11,9 +11,8 @@ from shelfledger.operators import graph
 from shelfledger.operators.components import connected_components
 from shelfledger.operators.skew import ROWS_PER_TASK
 from shelfledger.queries.crawl import crawl_reach
-from shelfledger.sources.folders import Folder
 from shelfledger.sources.schemas import SWATCHES, TILES
-from shelfledger.workspace import WorkTable, shared_root
+from shelfledger.workspace import WorkTable
 from tests.helpers import assert_same_rows, frame, stored_rows
 
 
@@ -89,9 +88,9 @@ def test_reach_of_the_stored_links(spark, data_dir):
 
 
 @pytest.fixture
-def steps(spark, monkeypatch):
+def steps(scratch, monkeypatch):
     """Counts the steps of a search, and checks that it leaves only its result in scratch space."""
-    scratch, taken, replace = Folder(spark, shared_root(spark)), [], WorkTable.replace
+    taken, replace = [], WorkTable.replace
     earlier_tables = set(scratch.names())
     monkeypatch.setattr(WorkTable, "replace", lambda table, rows: (taken.append(1), replace(table, rows)))
     yield taken
