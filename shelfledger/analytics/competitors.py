@@ -17,6 +17,8 @@ from shelfledger.workspace import materialize
 # Words that one shop prints and another leaves out.
 FILLER_WORDS = ["", "jeans", "jean", "denim", "fit", "cut"]
 PRICE_BAND = 10
+# Each word doubles a name's subsets, so longer names look up the ones that they share. The matches are the same.
+SHORT_NAME_WORDS = 6
 
 
 def describe_models(histories: DataFrame) -> DataFrame:
@@ -41,22 +43,24 @@ def match_models(history: DataFrame, rivals: DataFrame, max_distance: float = 20
     """One row per model and competing shop, with its best counterpart there, both prices and both colour ranges.
 
     A counterpart's cloth differs by at most ``max_distance`` percentage points in all. It is the ``same`` model if
-    its name has the same words, a ``similar`` one if a word is added, missing or exchanged, and ``equivalent`` if it
-    only has the same fit. The highest ``name_similarity`` wins (shared words over all words), then the nearest
-    cloth, then the least id. A model without a counterpart in a shop keeps its row, with the rival columns null.
+    its name has the same words, a ``similar`` one if a word is added, missing or exchanged and another is shared, and
+    otherwise ``equivalent`` if it has the same fit. The highest ``name_similarity`` wins (shared words over all
+    words), then the nearest cloth, then the least id. A model without a counterpart in a shop keeps its row, with the
+    rival columns null.
     """
     own = materialize(describe_models(history.withColumn("shop", F.lit(""))), "models")
     own = own.withColumn("shop", F.explode(_shops(rivals)))
-    others = describe_models(rivals)
+    models = _worded(own, is_own=True).unionByName(_worded(describe_models(rivals), is_own=False))
 
-    # No names are compared in pairs: models meet in the groups that their words put them in.
-    entries = _in_groups(own, is_own=True).unionByName(_in_groups(others, is_own=False))
+    entries = _in_groups(materialize(models, "worded"))
     search = NeighborSearch("model", ["shop", "group"], "is_own", MATERIALS, k=1, max_distance=max_distance)
     found = search.find(materialize(entries, "entries")).where("is_own")
 
     ours, theirs = F.col("name_words"), F.col("neighbor.name_words")
-    similarity = F.try_divide(F.size(F.array_intersect(ours, theirs)), F.size(F.array_union(ours, theirs)))
-    kind = F.when(similarity == 1, "same").when(F.col("group.n_more") >= 0, "similar").otherwise("equivalent")
+    n_shared = F.size(F.array_intersect(ours, theirs))
+    similarity = F.try_divide(n_shared, F.size(F.array_union(ours, theirs)))
+    is_similar = (n_shared > 0) & (F.greatest(F.size(ours), F.size(theirs)) <= n_shared + 1)
+    kind = F.when(similarity == 1, "same").when(is_similar, "similar").otherwise("equivalent")
     candidates = found.select(
         "style_id",
         "shop",
@@ -141,25 +145,60 @@ def _wording(column: str) -> Column:
     return F.sort_array(F.array_except(words, F.lit(FILLER_WORDS)))
 
 
-def _in_groups(models: DataFrame, is_own: bool) -> DataFrame:
-    """Each model once for its fit, once for its name's words and once for them without each one.
+def _worded(models: DataFrame, is_own: bool) -> DataFrame:
+    fit = F.array_join(_wording("fit"), " ")
+    return models.withColumns({"name_words": _wording("product_name"), "fit": fit, "is_own": F.lit(is_own)})
 
-    A group also says how many more words its rivals have, so all of them are equally similar to a model.
+
+def _in_groups(models: DataFrame) -> DataFrame:
+    """Each model once for each ``group`` in which it meets the other side: what they share, and the rival's word count.
+
+    Take the group of all that a model shares with its best counterpart. No rival there has a less similar name, so
+    that counterpart is the one with the nearest cloth.
     """
+    n_words = F.when(F.col("shared.words") != "", F.size("name_words")).otherwise(0)
+    offers = _by_near_name(models).unionByName(_by_fit_and_words(models.where(F.col("fit") != "")))
+    offers = materialize(offers, "offers")
+    sides = offers.groupBy("shop", "shared").agg(
+        F.bool_or("is_own").alias("has_own"), F.collect_set(F.when(~F.col("is_own"), n_words)).alias("rival_sizes")
+    )
+    met = salted_join(offers, sides.where("has_own"), ["shop", "shared"], ["style_id"])
+    sizes = F.when(F.col("is_own"), F.col("rival_sizes")).otherwise(F.array(n_words))
+    sized = met.withColumn("n_words", F.explode(sizes))
+    group = F.struct("shared.fit", "shared.words", "n_words")
+    return sized.select(*models.columns, group.alias("group"), F.struct("style_id", "is_own").alias("model"))
+
+
+def _sharing(models: DataFrame, fit: Column) -> DataFrame:
+    shared = F.struct(fit.alias("fit"), F.array_join("subset", " ").alias("words"))
+    return models.withColumn("shared", shared).drop("subset")
+
+
+def _by_near_name(models: DataFrame) -> DataFrame:
+    """Each model, whatever its fit, once for its name's words and once for them without each one."""
+    shortened = F.transform("name_words", lambda word: F.array_remove("name_words", word))
+    subsets = models.withColumn("subset", F.explode(F.concat(F.array("name_words"), shortened)))
+    return _sharing(subsets.where(F.size("subset") > 0), fit=F.lit(""))
+
+
+def _by_fit_and_words(models: DataFrame) -> DataFrame:
+    """Each model once for its fit alone, and once for its fit with each subset of its words that it may share."""
 
-    def group(words: Column, n_more: int) -> Column:
-        return F.struct(F.array_join(words, " ").alias("words"), F.lit(n_more).alias("n_more"))
+    def with_and_without(subsets: Column, word: Column) -> Column:
+        return F.concat(subsets, F.transform(subsets, lambda subset: F.array_append(subset, word)))
 
-    def shortened(n_more: int) -> Column:
-        return F.transform("name_words", lambda word: group(F.array_remove("name_words", word), n_more))
+    is_short = F.size("name_words") <= SHORT_NAME_WORDS
+    no_words = F.array(F.array()).cast("array<array<string>>")
+    subsets = F.when(is_short, F.aggregate("name_words", no_words, with_and_without)).otherwise(no_words)
+    listed = models.withColumn("subset", F.explode(subsets))
 
-    name = F.col("name_words")
-    groups = [F.array(group(_wording("fit"), -1), group(name, 0)), shortened(1)]
-    if is_own:
-        groups += [F.array(group(name, 1)), shortened(0)]
-    named = models.withColumns({"name_words": _wording("product_name"), "is_own": F.lit(is_own)})
-    grouped = named.withColumn("group", F.explode(F.concat(*groups))).where(F.col("group.words") != "")
-    return grouped.withColumn("model", F.struct("style_id", "is_own"))
+    name = ["shop", "fit", "is_own", "name_words"]
+    words = models.select(*name).distinct().withColumn("word", F.explode("name_words"))
+    opposite = words.withColumn("is_own", ~F.col("is_own")).withColumnRenamed("name_words", "other_words")
+    pairs = salted_join(opposite, words.where(~is_short), ["shop", "fit", "is_own", "word"], ["other_words"])
+    overlaps = pairs.select(*name, F.sort_array(F.array_intersect("name_words", "other_words")).alias("subset"))
+    looked_up = models.where(~is_short).join(never_broadcast(overlaps.distinct()), name)
+    return _sharing(listed.unionByName(looked_up), fit=F.col("fit"))
 
 
 def _model_prices(rows: DataFrame, *keys: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The shop beside its competitors, on rows worked out by hand and against comparing all pairs."""
 
+import random
 import re
 from datetime import date, datetime
 
@@ -17,6 +18,8 @@ from shelfledger.sources.schemas import HISTORY, MATERIALS, RIVAL_HISTORY
 from shelfledger.sources.tables import read_table
 from tests.helpers import assert_same_rows, frame, records
 
+MATCH = ["style_id", "shop", "name_similarity", "cloth_distance", "rival_style_id", "match_type"]
+
 
 def article(shop, style, name=None, cotton=98.0, fit="slim_fit", price=20.0, color="navy", day=2, month=1) -> dict:
     named = {"product_id": f"{style}-{color}", "style_id": style, "product_name": name, "fit": fit}
@@ -30,6 +33,31 @@ def histories(spark, rows: list[dict]):
     return frame(spark, own * 2, HISTORY), frame(spark, rivals * 2, RIVAL_HISTORY)
 
 
+def best_of_all_pairs(history, rivals) -> list[tuple]:
+    """The ``MATCH`` columns for every model and shop."""
+
+    def wording(text: str | None) -> set[str]:
+        return set(re.split(r"[\W_]+", (text or "").lower())) - set(FILLER_WORDS)
+
+    def models(rows) -> list[tuple]:
+        return [(row, wording(row["product_name"]), wording(row["fit"])) for row in records(describe_models(rows))]
+
+    others, expected = models(rivals), []
+    for own, ours, our_fit in models(history.withColumn("shop", F.lit(""))):
+        choices = {rival["shop"]: [] for rival, _, _ in others}
+        for rival, theirs, their_fit in others:
+            distance = sum(abs(own[name] - rival[name]) for name in MATERIALS)
+            is_near = ours & theirs and len(ours - theirs) <= 1 and len(theirs - ours) <= 1
+            if distance <= 20 and (is_near or (our_fit and our_fit == their_fit)):
+                kind = "equivalent" if not is_near else "same" if ours == theirs else "similar"
+                similarity = len(ours & theirs) / max(len(ours | theirs), 1)
+                choices[rival["shop"]].append((similarity, distance, rival["style_id"], kind))
+        for shop, found in choices.items():
+            best = min(found, key=lambda choice: (-choice[0], *choice[1:]), default=(None,) * 4)
+            expected.append((own["style_id"], shop, *best))
+    return expected
+
+
 def test_models_match_by_name_first_and_cloth_second_and_all_keep_a_row(spark):
     rows = [
         article(None, "1", "slim_tapered_jeans", price=25.0),
@@ -75,6 +103,30 @@ def test_well_named_counterparts_equal_those_of_comparing_all_pairs(spark, data_
     assert_same_rows(found.select("style_id", "shop", "rival_style_id"), expected)
 
 
+def test_all_counterparts_equal_those_of_comparing_all_pairs(spark, data_dir):
+    tables = [read_table(spark, data_dir, name) for name in ("catalog_history", "rival_history")]
+    assert_same_rows(cross_shop_matching(spark, data_dir).select(*MATCH), best_of_all_pairs(*tables))
+
+
+def test_a_better_name_beats_a_nearer_cloth_however_many_words_differ(spark):
+    # The names are made up for the test: up to 40 numbered words.
+    dice, rows = random.Random(0), []
+    for number in range(300):
+        n_words = dice.choice([*range(10), 40])
+        name = "_".join(f"w{word}" for word in dice.sample(range(n_words + 10), n_words))
+        fit = dice.choice(["slim_fit", "Slim", "loose_cut", "w1", None])
+        rows.append(article(dice.choice([None, "north", "south"]), str(number), name, 5.0 * dice.randint(10, 20), fit))
+    rows += [
+        article(None, "own", "washed_high_ankle_tapered", fit="wide"),
+        article("south", "better-name", "washed_high_raw_cropped", cotton=80.0, fit="wide"),
+        article("south", "nearer-cloth", "washed_low_raw_cropped", fit="wide"),
+    ]
+    tables = histories(spark, rows)
+    expected = best_of_all_pairs(*tables)
+    assert ("own", "south", 1 / 3, 18.0, "better-name", "equivalent") in expected
+    assert_same_rows(match_models(*tables).select(*MATCH), expected)
+
+
 def test_price_gaps_compare_each_run_with_the_rivals_latest(spark):
     rows = [
         *(article(None, "1", "slim", price=price, day=day) for day, price in ((1, 20.0), (8, 20.0), (15, 20.0))),
