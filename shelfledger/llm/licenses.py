@@ -6,9 +6,10 @@ diagonal, and each inserted or dropped word moves the rest to a neighbouring one
 are merged. A span with enough votes is verified by its edit distance, in words, from the template.
 """
 
+import math
 import re
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,8 +19,6 @@ from shelfledger.llm.license_templates import TEMPLATES, Template
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # A template votes with the widest grams that it is long enough for.
 GRAM_WIDTHS = (2, 3)
-# A hit carries this many words from either side, so spans are verified without going back to the texts.
-MARGIN = 4
 STRETCH_WORDS = 256
 MAX_TEMPLATE_CHARS = 50_000
 MAX_TEMPLATES_CHARS = 2_000_000
@@ -35,7 +34,8 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     for each document are shuffled, once.
     """
     table = _template_table(documents.sparkSession, templates)
-    spans = _verify(_merge_diagonals(_vote(_hits(documents, table))), table)
+    hits = _hits(documents, table, reach=max(_length(each) + _max_edits(each) for each in templates))
+    spans = _verify(_merge_diagonals(_vote(hits), max_drift=max(map(_max_edits, templates))), table)
     found = spans.groupBy("document").agg(F.sort_array(F.collect_list("span")).alias("spans"))
     return found.select("document.doc_id", "document.n_words", _without_weaker_rivals("spans").alias("spans"))
 
@@ -49,78 +49,94 @@ def _gram(words: str, place: Column, width: int) -> Column:
     return F.xxhash64(F.lit(width), *(F.get(words, place + step) for step in range(width)))
 
 
+def _length(template: Template) -> int:
+    return len(re.findall(WORD, template.text.lower()))
+
+
+def _max_edits(template: Template) -> int:
+    return math.floor((1 - template.min_score) * _length(template) + 1e-9)
+
+
 def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     """One row for each template. Their size is checked, because they are broadcast."""
     sizes = [len(template.text) for template in templates]
     if not sizes or max(sizes) > MAX_TEMPLATE_CHARS or sum(sizes) > MAX_TEMPLATES_CHARS:
         raise ValueError(f"Give templates of up to {MAX_TEMPLATE_CHARS} characters, {MAX_TEMPLATES_CHARS} in all.")
-    if any(len(re.findall(WORD, template.text.lower())) < min(GRAM_WIDTHS) for template in templates):
+    if any(_length(template) < min(GRAM_WIDTHS) for template in templates):
         raise ValueError(f"A template needs at least {min(GRAM_WIDTHS)} words.")
     rows = [
-        F.struct(F.lit(each.label).alias("label"), F.lit(each.text).alias("text"), F.lit(each.min_score).alias("least"))
-        for each in templates
+        F.struct(F.lit(each.label).alias("label"), F.lit(each.text).alias("text"), F.lit(edits).alias("max_edits"))
+        for each, edits in zip(templates, map(_max_edits, templates))
     ]
     table = spark.range(1, numPartitions=1).select(F.posexplode(F.array(*rows)).alias("template", "given"))
-    table = table.select("template", "given.label", "given.least", _words("given.text").alias("wording"))
-    length = F.size("wording")
-    return table.withColumns(
-        {
-            "width": F.least(length, F.lit(max(GRAM_WIDTHS))),
-            "max_edits": F.floor((1 - F.col("least")) * length + 1e-9).cast("int"),
-        }
-    )
+    table = table.select("template", "given.label", "given.max_edits", _words("given.text").alias("wording"))
+    return table.withColumn("width", F.least(F.size("wording"), F.lit(max(GRAM_WIDTHS))))
+
 
+def _hits(documents: DataFrame, templates: DataFrame, reach: int) -> DataFrame:
+    """The grams that a template has too. Each document's first gram stays in any case, to keep the document.
 
-def _hits(documents: DataFrame, templates: DataFrame) -> DataFrame:
-    """The grams that a template has too. Each document's first gram stays in any case, to keep the document."""
+    The first hit of each unbroken run carries, as ``nearby``, all the words that a span around its diagonal can
+    cover. So spans are verified without going back to the texts. No span is longer than ``reach`` words.
+    """
     places = F.explode(F.sequence(F.lit(0), F.size("wording") - F.col("width"))).alias("place")
     own_gram = F.coalesce(*(F.when(F.col("width") == k, _gram("wording", F.col("place"), k)) for k in GRAM_WIDTHS))
-    wanted = templates.select("*", places).select(own_gram.alias("gram"), "template", "place", "max_edits")
+    wanted = templates.select("*", places).select(
+        own_gram.alias("gram"),
+        "template",
+        "place",
+        "max_edits",
+        F.size("wording").alias("length"),
+        F.get("wording", F.col("place") - 1).alias("word_before"),
+    )
 
     # Texts are unrolled in stretches, so that no row carries all the words of a long one.
     split = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), _words("text").alias("words"))
-    padded = split.select(
+    counted = split.select(
         F.struct("doc_id", "text_hash", F.size("words").cast("long").alias("n_words")).alias("document"),
         F.greatest(F.size("words") - 1, F.lit(0)).alias("last"),
-        F.concat(F.array_repeat(F.lit(""), MARGIN), "words").alias("words"),
-    )
-    reach = max(GRAM_WIDTHS) + 2 * MARGIN
-    cut = F.transform(
-        F.sequence(F.lit(0), "last", F.lit(STRETCH_WORDS)),
-        lambda first: F.struct(first.alias("first"), F.slice("words", first + 1, STRETCH_WORDS + reach).alias("words")),
+        "words",
     )
-    stretches = padded.select("document", "last", F.inline_outer(cut))
-    steps = F.explode(F.sequence(F.lit(0), F.least(F.col("last") - F.col("first"), F.lit(STRETCH_WORDS - 1))))
-    grams = F.explode(F.array(*(_gram("words", F.col("step") + MARGIN, width) for width in GRAM_WIDTHS)))
-    rolled = stretches.withColumn("step", steps).withColumn("gram", grams)
+    stride = max(STRETCH_WORDS, reach)
+
+    def stretch(first: Column) -> Column:
+        offset = F.greatest(first - reach, F.lit(0))
+        words = F.slice("words", offset + 1, first - offset + stride + reach)
+        return F.struct(first.alias("first"), offset.alias("offset"), words.alias("words"))
+
+    cut = F.transform(F.sequence(F.lit(0), "last", F.lit(stride)), stretch)
+    stretches = counted.select("document", "last", F.inline_outer(cut))
+    positions = F.explode(F.sequence("first", F.least("last", F.col("first") + stride - 1)))
+    position, offset, max_edits = F.col("position"), F.col("offset"), F.col("max_edits")
+    grams = F.explode(F.array(*(_gram("words", position - offset, width) for width in GRAM_WIDTHS)))
+    rolled = stretches.withColumn("position", positions).withColumn("gram", grams)
 
-    position = F.col("first") + F.col("step")
     hits = rolled.join(F.broadcast(wanted), "gram", "left").where(F.col("template").isNotNull() | (position == 0))
-    diagonal, nearby = position - F.col("place"), F.slice("words", F.col("step") + 1, reach)
+    diagonal = position - F.col("place")
+    start, end = F.greatest(diagonal - max_edits, F.lit(0)), diagonal + F.col("length") + max_edits
+    continues_run = F.coalesce(F.get("words", position - offset - 1) == F.col("word_before"), F.lit(False))
+    nearby = F.when(~continues_run, F.slice("words", start - offset + 1, end - start))
     return hits.select("document", "template", "max_edits", "place", diagonal.alias("diagonal"), nearby.alias("nearby"))
 
 
 def _vote(hits: DataFrame) -> DataFrame:
     """Each diagonal's votes and words. It has at most one vote for each place in the template."""
     distinct = hits.repartition("document").distinct()
-    first = F.col("diagonal") + F.col("place") - MARGIN
-    seen = F.transform("nearby", lambda word, step: F.struct((first + step).alias("position"), word.alias("word")))
     return distinct.groupBy("document", "template", "max_edits", "diagonal").agg(
         F.count("*").alias("votes"),
         F.min("place").alias("first_place"),
         F.max("place").alias("last_place"),
-        F.flatten(F.collect_list(seen)).alias("seen"),
+        F.first("nearby", ignorenulls=True).alias("nearby"),
     )
 
 
-def _merge_diagonals(diagonals: DataFrame) -> DataFrame:
+def _merge_diagonals(diagonals: DataFrame, max_drift: int) -> DataFrame:
     """Merge each diagonal that has the most votes among its neighbours with them.
 
-    Neighbours lie no further apart than the edits that the template allows, so merged groups stay small.
+    Neighbours lie no further apart than the edits that the template allows, which is ``max_drift`` at most.
     """
     along = Window.partitionBy("document", "template").orderBy("diagonal")
-    max_drift = 2 * MARGIN
-    own = F.struct("votes", (-F.col("diagonal")).alias("earliness"), "diagonal", "first_place", "last_place", "seen")
+    own = F.struct("votes", (-F.col("diagonal")).alias("earliness"), "diagonal", "first_place", "last_place")
     around = F.collect_list(own).over(along.rangeBetween(-max_drift, max_drift))
     near = F.filter(around, lambda other: F.abs(other["diagonal"] - F.col("diagonal")) <= F.col("max_edits"))
     peaks = diagonals.withColumn("near", near).where(F.array_max("near")["diagonal"].eqNullSafe(F.col("diagonal")))
@@ -130,37 +146,58 @@ def _merge_diagonals(diagonals: DataFrame) -> DataFrame:
         F.aggregate("near.votes", F.lit(0).cast("long"), lambda total, votes: total + votes).alias("votes"),
         F.array_min(F.arrays_zip("near.first_place", "near.diagonal"))["diagonal"].alias("first_diagonal"),
         F.array_max(F.arrays_zip("near.last_place", "near.diagonal"))["diagonal"].alias("last_diagonal"),
-        F.sort_array(F.flatten("near.seen")).alias("seen"),
+        "diagonal",
+        "first_place",
+        "last_place",
+        "nearby",
     )
 
 
 def _verify(candidates: DataFrame, templates: DataFrame) -> DataFrame:
     """A ``span`` for each candidate within the template's edits, and null for any other."""
     joined = candidates.join(F.broadcast(templates), "template", "left")
-    length = F.size("wording")
-    first = F.greatest("first_diagonal", F.lit(0)).cast("long")
-    last = F.least(F.col("last_diagonal") + length, "document.n_words") - 1
-
-    def is_new_in_span(seen: Column, number: Column) -> Column:
-        return seen["position"].between(first, last) & ~seen.eqNullSafe(F.get("seen", number - 1))
+    length, diagonal = F.size("wording"), F.col("diagonal")
+    start = F.greatest(diagonal - F.col("max_edits"), F.lit(0))
 
-    def as_letters(words: Column) -> Column:
+    def as_letters(words: str) -> Column:
         """Each of the template's words as one character, and any other word as one more."""
         codes = F.transform(words, lambda word: F.hex(F.array_position("wording", word) + 0x1000))
         return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
+    def distance(first: Column, last: Column, pattern: Column) -> Column:
+        return F.levenshtein(F.substr("letters", first - start + 1, last - first + 1), pattern)
+
+    def best_edge(edges: Column, edits: Callable[[Column], Column], voted: Column) -> Column:
+        def ranked(edge: Column) -> Column:
+            return F.struct(edits(edge).alias("edits"), F.abs(edge - voted).alias("shift"), edge.alias("edge"))
+
+        return F.when(F.isnotnull("letters"), F.array_min(F.transform(edges, ranked))["edge"])
+
     # An edit spoils no more grams than a gram has words, so fewer votes than this rule a span out.
     has_votes = F.col("votes") >= length + 1 - F.col("width") * (F.col("max_edits") + 1)
-    distance = F.levenshtein(as_letters(F.filter("seen", is_new_in_span)["word"]), as_letters(F.col("wording")))
+    spelled = joined.withColumns(
+        {"letters": F.when(has_votes, as_letters("nearby")), "pattern": F.when(has_votes, as_letters("wording"))}
+    )
+
+    # Edits close to an end leave no vote there, so each end goes where the words outside the peak's hits fit best.
+    head, tail = F.left("pattern", "first_place"), F.substr("pattern", F.col("last_place") + 1)
+    first_hit, last_hit = diagonal + F.col("first_place"), diagonal + F.col("last_place")
+    firsts, lasts = F.sequence(start, first_hit), F.sequence(last_hit, start + F.size("nearby") - 1)
+    bounded = spelled.withColumns(
+        {
+            "first": best_edge(firsts, lambda first: distance(first, first_hit - 1, head), F.col("first_diagonal")),
+            "last": best_edge(lasts, lambda last: distance(last_hit, last, tail), F.col("last_diagonal") + length - 1),
+        }
+    )
     span = F.struct(
-        first.alias("first_word"),
-        last.alias("last_word"),
+        F.col("first").cast("long").alias("first_word"),
+        F.col("last").cast("long").alias("last_word"),
         "template",
         "label",
         (1 - F.col("edits") / length).alias("score"),
         F.when(F.col("max_edits") > 0, length - 2 * F.col("edits")).alias("weight"),
     )
-    measured = joined.withColumn("edits", F.when(has_votes, distance))
+    measured = bounded.withColumn("edits", distance(F.col("first"), F.col("last"), F.col("pattern")))
     return measured.select("document", F.when(F.col("edits") <= F.col("max_edits"), span).alias("span"))
 
 

@@ -32,6 +32,16 @@ def spans(spark, texts: list[str], *templates):
     return scanned.select("doc_id", F.inline("spans")).drop("template")
 
 
+def fewest_edits(words: list[str], wording: list[str]) -> int:
+    """The least edit distance between the wording and any span of the words."""
+    row = [0] * (len(words) + 1)
+    for wanted in wording:
+        above, row = row, [row[0] + 1]
+        for place, word in enumerate(words):
+            row.append(min(above[place] + (word != wanted), above[place + 1] + 1, row[-1] + 1))
+    return min(row)
+
+
 def test_family_names_are_counted_at_every_place(spark, tmp_path):
     dice = random.Random(0)
     words = ["MIT", "mit", "Apache", "General", "public", "License", "license.", "licensed", "é", "-", "lİcense"]
@@ -68,6 +78,34 @@ def test_neighbouring_diagonals_merge_and_spans_are_scored_by_their_edits(spark)
     )
 
 
+def test_notices_are_found_with_all_the_edits_that_they_allow(spark):
+    # The damage to the notices is made up for the test.
+    wordings = {notice.label: re.findall(WORD, notice.text.lower()) for notice in NOTICES}
+    widened = [*wordings["mit"][:24], *["x"] * 9, *wordings["mit"][24:]]
+    replaced = ["x" if place in (5, 8, 11, 14) else word for place, word in enumerate(wordings["bsd"])]
+    assert_same_rows(
+        spans(spark, [" ".join(widened), " ".join(replaced)]),
+        [(0, 0, 57, "mit", 1 - 9 / 49), (1, 0, 20, "bsd", 1 - 4 / 21)],
+    )
+
+
+@pytest.mark.parametrize("label", ["mit", "bsd", "unlicense"])
+def test_scores_equal_those_of_trying_every_span(spark, label):
+    # The damage to the notices is made up for the test.
+    (notice,) = (notice for notice in NOTICES if notice.label == label)
+    dice, wording, texts, expected = random.Random(2), re.findall(WORD, notice.text.lower()), [], []
+    for number in range(200):
+        words = list(wording)
+        for _ in range(dice.randint(1, len(wording) // 5 + 2)):
+            place, (n_out, n_in) = dice.randrange(len(words)), dice.choice([(0, 1), (1, 0), (1, 1)])
+            words[place : place + n_out] = ["x"] * n_in
+        words = ["y"] * dice.choice([0, STRETCH_WORDS - dice.randrange(60)]) + words + ["z"] * dice.randrange(12)
+        texts.append(" ".join(words))
+        if (edits := fewest_edits(words, wording)) <= len(wording) // 5:
+            expected.append((number, 1 - edits / len(wording)))
+    assert_same_rows(spans(spark, texts, [notice]).select("doc_id", "score"), expected)
+
+
 def test_each_notice_is_told_from_its_relatives(spark):
     dice = random.Random(1)
     comments = ("\n * ".join(notice.text.upper().split()) for notice in NOTICES)
