@@ -19,6 +19,10 @@ FILLER_WORDS = ["", "jeans", "jean", "denim", "fit", "cut"]
 PRICE_BAND = 10
 # Each word doubles a name's subsets, so longer names look up the ones that they share. The matches are the same.
 SHORT_NAME_WORDS = 6
+# One task compares a group of this many distinct cloths, and larger ones go on grids. The matches are the same.
+CLOTHS_PER_TASK = 20_000
+# All that decides a match. Of a shop's models that are equal in these, the one with the least id stands for all.
+TRAITS = ["shop", "name_words", "fit", *MATERIALS]
 
 
 def describe_models(histories: DataFrame) -> DataFrame:
@@ -48,13 +52,16 @@ def match_models(history: DataFrame, rivals: DataFrame, max_distance: float = 20
     words), then the nearest cloth, then the least id. A model without a counterpart in a shop keeps its row, with the
     rival columns null.
     """
-    own = materialize(describe_models(history.withColumn("shop", F.lit(""))), "models")
+    own = materialize(_worded(describe_models(history.withColumn("shop", F.lit(""))), is_own=True), "models")
+    others = materialize(_worded(describe_models(rivals), is_own=False), "rival-models")
     own = own.withColumn("shop", F.explode(_shops(rivals)))
-    models = _worded(own, is_own=True).unionByName(_worded(describe_models(rivals), is_own=False))
+    models = own.unionByName(others).groupBy(*TRAITS, "is_own").agg(F.min("style_id").alias("style_id"))
 
     entries = _in_groups(materialize(models, "worded"))
-    search = NeighborSearch("model", ["shop", "group"], "is_own", MATERIALS, k=1, max_distance=max_distance)
-    found = search.find(materialize(entries, "entries")).where("is_own")
+    search = NeighborSearch(
+        "model", ["group", "shop"], "is_own", MATERIALS, k=1, max_distance=max_distance, small_group=CLOTHS_PER_TASK
+    )
+    found = search.find(materialize(entries, "entries"), asking=F.col("is_own"))
 
     ours, theirs = F.col("name_words"), F.col("neighbor.name_words")
     n_shared = F.size(F.array_intersect(ours, theirs))
@@ -62,19 +69,21 @@ def match_models(history: DataFrame, rivals: DataFrame, max_distance: float = 20
     is_similar = (n_shared > 0) & (F.greatest(F.size(ours), F.size(theirs)) <= n_shared + 1)
     kind = F.when(similarity == 1, "same").when(is_similar, "similar").otherwise("equivalent")
     candidates = found.select(
-        "style_id",
-        "shop",
+        *TRAITS,
         F.col("neighbor.style_id").alias("rival_style_id"),
         kind.alias("match_type"),
         F.zeroifnull(similarity).alias("name_similarity"),
         F.col("distance").alias("cloth_distance"),
-        *(F.col("neighbor")[name].alias(f"rival_{name}") for name in ("product_name", "price", "color_families")),
     )
     order = [F.desc("name_similarity"), "cloth_distance", "rival_style_id", F.desc("match_type")]
-    place = F.row_number().over(Window.partitionBy("style_id", "shop").orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(*TRAITS).orderBy(*order))
     best = candidates.withColumn("place", place).where(F.col("place") == 1).drop("place")
-    described = own.select("style_id", "shop", "product_name", "price", "color_families")
-    matched = described.join(never_broadcast(best), ["style_id", "shop"], "left")
+
+    shown = ["product_name", "price", "color_families"]
+    described = others.select("shop", *(F.col(name).alias(f"rival_{name}") for name in ("style_id", *shown)))
+    counterparts = best.join(never_broadcast(described), ["rival_style_id", "shop"])
+    matched = own.join(never_broadcast(counterparts), TRAITS, "left")
+    matched = matched.select("style_id", "shop", *shown, *counterparts.drop(*TRAITS).columns)
     return matched.withColumn("price_ratio", F.col("rival_price") / F.col("price"))
 
 
@@ -165,7 +174,7 @@ def _in_groups(models: DataFrame) -> DataFrame:
     met = salted_join(offers, sides.where("has_own"), ["shop", "shared"], ["style_id"])
     sizes = F.when(F.col("is_own"), F.col("rival_sizes")).otherwise(F.array(n_words))
     sized = met.withColumn("n_words", F.explode(sizes))
-    group = F.struct("shared.fit", "shared.words", "n_words")
+    group = F.concat_ws("|", "shared.words", "n_words", "shared.fit")
     return sized.select(*models.columns, group.alias("group"), F.struct("style_id", "is_own").alias("model"))
 
 

@@ -7,6 +7,9 @@
 3. Each point probes the cells within that bound, on the grid that matches it. The box around a cell's
    points rules the cell out or tightens the bound, and a crowded cell gives way to those of the next finer
    grid. So of a dense cluster, however far off, a point meets only the near edge.
+
+The grids shuffle dozens of rows for each point, which pays only in large groups. A small group can instead be
+compared inside one task, from which only the nearest pairs travel on.
 """
 
 import math
@@ -18,7 +21,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfledger.operators.skew import never_broadcast, salted_join
+from shelfledger.operators.skew import never_broadcast, salted_join, spread
 from shelfledger.workspace import materialize
 
 # Cell sizes suited to percentages. The last grid is one cell, so any other values are found too.
@@ -33,6 +36,7 @@ class NeighborSearch:
     """For each item, the ``k`` nearest items that equal it in ``within`` and differ from it in ``kind``.
 
     Ties go to the smallest ``key``, which is unique among those. None of the named columns may be null.
+    Groups of up to ``small_group`` points do without the grids. The neighbours are the same either way.
     """
 
     key: str
@@ -42,38 +46,34 @@ class NeighborSearch:
     k: int
     points_per_task: int = 2_000
     max_distance: float = math.inf
+    small_group: int = 0
 
-    def find(self, items: DataFrame) -> DataFrame:
+    def find(self, items: DataFrame, asking: Column | None = None) -> DataFrame:
         """One row per item and neighbour, with ``neighbor_rank``, ``distance`` and ``neighbor``.
 
-        ``neighbor`` is a struct of its columns other than ``within`` and the coordinates. ``items`` is
-        read several times, so pass it materialized.
+        ``neighbor`` is a struct of its columns other than ``within`` and the coordinates. With the condition
+        ``asking``, only the items that meet it get rows. ``items`` is read several times, so pass it materialized.
         """
-        points = self._points(items)
-        grids = self._on_grids(points)
-        cells = self._cells(grids)
-
-        pending, settled = self._radii(grids, cells), []
-        if not cells.where(F.col("n_points") > self.points_per_task).isEmpty():
-            for fraction in FIRST_TRIES:
-                pending = materialize(pending, "pending")
-                near = self._search(pending.withColumn("radius", F.col("radius") * fraction), grids, cells)
-                settled.append(materialize(near.where(self._suffices_for_anyone()), "settled"))
-                pending = pending.join(settled[-1], self._point, "left_anti")
-        shortlists = reduce(DataFrame.unionByName, settled, self._search(pending, grids, cells))
+        askers = items if asking is None else items.where(asking)
+        small, large = self._by_group_size(self._points(items))
+        shortlists = self._nearest(self._pairs_in_groups(self._radii_in_groups(askers, small), small))
+        if not large.isEmpty():
+            shortlists = shortlists.unionByName(self._search_on_grids(large))
 
         eligible = F.filter("shortlist", lambda entry: entry["kind"] != F.col(self.kind))
         return (
-            salted_join(items, shortlists, self._point, [self.key])
+            salted_join(askers, shortlists, self._point, [self.key])
             .select(*items.columns, F.posexplode(F.slice(eligible, 1, self.k)).alias("place", "entry"))
             .select(*items.columns, (F.col("place") + 1).alias("neighbor_rank"), "entry.distance", "entry.neighbor")
         )
 
     def count_comparisons(self, items: DataFrame) -> int:
         """How many pairs of points a search of ``items`` measures, as a gauge of its cost."""
-        grids = self._on_grids(self._points(items))
+        small, large = self._by_group_size(self._points(items))
+        grids = self._on_grids(large)
         cells = self._cells(grids)
-        return self._pairs(self._radii(grids, cells), grids, cells).count()
+        on_grids = self._pairs(self._radii(grids, cells), grids, cells)
+        return self._pairs_in_groups(small, small).count() + on_grids.count()
 
     @property
     def _point(self) -> list[str]:
@@ -115,6 +115,51 @@ class NeighborSearch:
         described = F.struct(*items.drop(*self._point).columns).alias("neighbor")
         return materialize(self._shortlists(items.select("*", F.lit(0.0).alias("distance"), described)), "points")
 
+    def _by_group_size(self, points: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The points of small groups and those of all others."""
+        if not self.small_group:
+            return points.limit(0), points
+        sizes = points.groupBy(*self.within).agg(F.count("*").alias("n_points"))
+        large = materialize(sizes.where(F.col("n_points") > self.small_group), "large-groups")
+        if large.isEmpty():
+            return points, points.limit(0)
+        return tuple(points.join(large, list(self.within), how) for how in ("left_anti", "left_semi"))
+
+    def _pairs_in_groups(self, askers: DataFrame, points: DataFrame) -> DataFrame:
+        """Each asker with every ``target`` point of its group. Reduce these before any shuffle."""
+        targets = points.select(*self.within, F.struct(*self.coordinates).alias("target"), "shortlist.neighbor")
+        return spread(askers, self.within).join(never_broadcast(spread(targets, self.within)), list(self.within))
+
+    def _radii_in_groups(self, askers: DataFrame, points: DataFrame) -> DataFrame:
+        """Like :meth:`_radii`, for the points of ``askers``, from the whole group instead of its cells.
+
+        The candidates are dealt into ``k`` lots. A radius that reaches the nearest of each lot holds ``k`` of them.
+        """
+        kinds = spread(askers.select(*self._point, F.col(self.kind).alias("only_kind")), self.within).distinct()
+        candidates = self._in_reach(self._pairs_in_groups(kinds.withColumn("radius", F.lit(self.max_distance)), points))
+        lot = F.pmod(F.xxhash64(F.col("neighbor")[self.key]), F.lit(self.k)) if self.k > 1 else F.lit(0)
+        nearest = (F.min(F.when(lot == n, F.col("distance")).otherwise(F.col("radius"))) for n in range(self.k))
+        return (
+            candidates.groupBy(*self._point, "only_kind")
+            .agg(F.greatest(F.lit(0.0), *nearest).alias("radius"))
+            .groupBy(*self._point)
+            .agg(F.when(F.count("*") == 1, F.first("only_kind")).alias("only_kind"), F.max("radius").alias("radius"))
+        )
+
+    def _search_on_grids(self, points: DataFrame) -> DataFrame:
+        """Each point's shortlist, from the cells around it."""
+        grids = self._on_grids(points)
+        cells = self._cells(grids)
+
+        pending, settled = self._radii(grids, cells), []
+        if not cells.where(F.col("n_points") > self.points_per_task).isEmpty():
+            for fraction in FIRST_TRIES:
+                pending = materialize(pending, "pending")
+                near = self._search(pending.withColumn("radius", F.col("radius") * fraction), grids, cells)
+                settled.append(materialize(near.where(self._suffices_for_anyone()), "settled"))
+                pending = pending.join(settled[-1], self._point, "left_anti")
+        return reduce(DataFrame.unionByName, settled, self._search(pending, grids, cells))
+
     def _on_grids(self, points: DataFrame) -> DataFrame:
         return points.withColumn("side", F.explode(F.lit(CELL_SIDES))).withColumns(self._cell_numbers())
 
@@ -159,10 +204,16 @@ class NeighborSearch:
 
     def _search(self, points: DataFrame, grids: DataFrame, cells: DataFrame) -> DataFrame:
         """Each point's shortlist among the items within its ``radius``."""
+        return self._nearest(self._pairs(points, grids, cells))
+
+    def _nearest(self, pairs: DataFrame) -> DataFrame:
+        return self._shortlists(self._in_reach(pairs))
+
+    def _in_reach(self, pairs: DataFrame) -> DataFrame:
+        """One row per point and ``neighbor`` within its ``radius`` that is not of its ``only_kind``."""
         distance = self._sum_over_coordinates(lambda name: F.abs(F.col(name) - F.col("target")[name]))
-        return self._shortlists(
-            self._pairs(points, grids, cells)
-            .withColumn("distance", distance)
+        return (
+            pairs.withColumn("distance", distance)
             .where(F.col("distance") <= F.col("radius"))
             .withColumn("neighbor", F.explode("neighbor"))
             .where(~F.col("neighbor")[self.kind].eqNullSafe(F.col("only_kind")))

@@ -13,6 +13,7 @@ from shelfledger.analytics.competitors import (
     match_models,
     track_price_gaps,
 )
+from shelfledger.operators.neighbors import NeighborSearch
 from shelfledger.queries.competitors import cross_shop_matching
 from shelfledger.sources.schemas import HISTORY, MATERIALS, RIVAL_HISTORY
 from shelfledger.sources.tables import read_table
@@ -127,6 +128,13 @@ def test_a_better_name_beats_a_nearer_cloth_however_many_words_differ(spark):
     assert_same_rows(match_models(*tables).select(*MATCH), expected)
 
 
+def test_price_gaps_count_every_one_of_equal_models_without_grids(spark, monkeypatch):
+    monkeypatch.delattr(NeighborSearch, "_on_grids")
+    rows = [article(None, style, "slim", price=10.0 * int(style)) for style in "124"] + [article("south", "a", "slim")]
+    run = datetime(2025, 1, 2)
+    assert_same_rows(track_price_gaps(*histories(spark, rows)), [(run, "south", run, 3, 1, 1, 1.0)])
+
+
 def test_price_gaps_compare_each_run_with_the_rivals_latest(spark):
     rows = [
         *(article(None, "1", "slim", price=price, day=day) for day, price in ((1, 20.0), (8, 20.0), (15, 20.0))),

@@ -50,3 +50,24 @@ def test_two_far_clusters_of_one_style_each_meet_only_at_their_edges(spark):
     expected = [(number, int(row.argmin())) for number, row in enumerate(distances)]
     assert_same_rows(found.select("id", found.neighbor.id.alias("other")), expected)
     assert replace(search, max_distance=100.0).count_comparisons(items) == 0
+
+
+def test_small_groups_find_the_same_neighbors_without_grids(spark):
+    dice, sizes = random.Random(7), {"alone": 1, "few": 4, "small": 60, "one point": 30, "large": 120}
+    spans = {shape: 1 if shape == "one point" else 6 for shape in sizes}
+    drawn = [shape for shape, size in sizes.items() for _ in range(size)]
+    items = [
+        (number, shape, dice.randrange(9), *(4.0 * dice.randrange(spans[shape]) for _ in range(3)), 0.0)
+        for number, shape in enumerate(drawn)
+    ]
+
+    expected = []
+    for item in items[::2]:
+        others = [other for other in items if other[1] == item[1] and other[2] != item[2]]
+        ranked = sorted((sum(abs(x - y) for x, y in zip(item[3:], other[3:])), other[0]) for other in others)
+        expected += [(item[0], rank, other) for rank, (distance, other) in enumerate(ranked[:3], 1) if distance <= 8]
+
+    search = NeighborSearch("id", ["shape"], "style", ["a", "b", "c", "d"], k=3, max_distance=8.0, small_group=60)
+    table = frame(spark, items, ITEMS)
+    found = search.find(table, asking=table.id % 2 == 0)
+    assert_same_rows(found.select("id", "neighbor_rank", found.neighbor.id.alias("other")), expected)
