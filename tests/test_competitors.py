@@ -128,6 +128,22 @@ def test_a_better_name_beats_a_nearer_cloth_however_many_words_differ(spark):
     assert_same_rows(match_models(*tables).select(*MATCH), expected)
 
 
+def test_equal_models_are_searched_once_and_small_groups_need_no_grids(spark, monkeypatch):
+    find, searched = NeighborSearch.find, set()
+
+    def note_and_find(search, items, **options):
+        searched.update(row.style_id for row in items.collect())
+        return find(search, items, **options)
+
+    monkeypatch.setattr(NeighborSearch, "find", note_and_find)
+    monkeypatch.delattr(NeighborSearch, "_on_grids")
+    rows = [article(None, style, "slim_tapered", price=10.0 * int(style)) for style in "124"]
+    rows += [article("south", style, "tapered_slim", price=price) for style, price in (("a", 20.0), ("b", 5.0))]
+    matches = match_models(*histories(spark, rows)).select("style_id", "rival_style_id", "price_ratio")
+    assert_same_rows(matches, [("1", "a", 2.0), ("2", "a", 1.0), ("4", "a", 0.5)])
+    assert searched == {"1", "a"}
+
+
 def test_price_gaps_count_every_one_of_equal_models_without_grids(spark, monkeypatch):
     monkeypatch.delattr(NeighborSearch, "_on_grids")
     rows = [article(None, style, "slim", price=10.0 * int(style)) for style in "124"] + [article("south", "a", "slim")]
