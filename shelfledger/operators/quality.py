@@ -10,7 +10,7 @@ from shelfledger.operators.cleaning import with_material_slots
 from shelfledger.operators.extraction import required_fields
 from shelfledger.operators.fetches import product_pages
 from shelfledger.operators.runs import finished_runs, with_run_time
-from shelfledger.operators.skew import lookup_side
+from shelfledger.operators.skew import lookup_side, never_broadcast
 from shelfledger.site import DEFAULT_SITE, SiteProfile
 from shelfledger.sources.schemas import HISTORY_COLUMNS, MATERIALS, PAGE, RAW_COLUMNS, RUN
 from shelfledger.workspace import materialize
@@ -74,13 +74,20 @@ def with_faults(raw: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
 
 
 def conflicting_fields(clean: DataFrame) -> DataFrame:
-    """Per run and article, each field in which its clean rows disagree, null being a value."""
+    """Per run and article, each field in which its clean rows disagree, null being a value.
+
+    Only an article with several rows can disagree, so only those are spelled out field by field.
+    """
+    article = F.xxhash64(RUN, "product_id").alias("article_hash")
+    rows = materialize(clean.select(article, RUN, "product_id", *SINGLE_VALUED_FIELDS), "fields")
+    # An article that merely shares its hash with another passes here, and is then found to have one value.
+    repeated = rows.groupBy("article_hash").count().where(F.col("count") > 1)
     values = (
         F.struct(F.lit(name).alias("field"), F.col(name).cast("string").alias("value")) for name in SINGLE_VALUED_FIELDS
     )
-    # Unlike unpivot, inline keeps the cleaning's partitioning by article, so nothing is shuffled again.
     return (
-        clean.select(RUN, "product_id", F.inline(F.array(*values)))
+        rows.join(never_broadcast(repeated), "article_hash", "left_semi")
+        .select(RUN, "product_id", F.inline(F.array(*values)))
         .groupBy(RUN, "product_id", "field", "value")
         .count()
         .groupBy(RUN, "product_id", "field")
