@@ -1,7 +1,7 @@
 """From tables of page bodies to tables of the elements in them.
 
 Bodies are by far the largest data. They are read where they are scanned, in one pass for all
-selections, and only the small extracted records travel on.
+selections, and only the small extracted records travel on. Python gets them a few megabytes at a time.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -18,6 +18,7 @@ from shelfledger.functions import markup
 from shelfledger.functions.markup import Selection, page_reader
 from shelfledger.operators.fetches import FETCH_ORDER, is_usable
 from shelfledger.operators.skew import best_per_key, fill_cores
+from shelfledger.session import apply_setting
 from shelfledger.sources.schemas import PAGE
 
 # Executors then need no copy of this package.
@@ -79,6 +80,7 @@ def _read_bodies(
             records = pa.array([tuple(read_page(html)) for html in bodies], record_type)
             yield pa.record_batch([*batch.drop_columns("html").columns, *records.flatten()], names=schema.names)
 
+    apply_setting(pages.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch")
     # As bytes, a body that was cut off in the middle of a character can still be read.
     return pages.withColumn("html", F.col("html").cast("binary")).mapInArrow(read_batches, schema)
 

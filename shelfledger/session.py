@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Page bodies reach hundreds of kilobytes, so the default 4096 rows per scan batch is too many.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # A Python worker holds several copies of each batch of page bodies that it is handed.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
     # Crawled text shrinks tenfold and more on disk, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     # A task that writes to a few partitions keeps them all open instead of sorting its rows.
@@ -27,3 +29,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("shelfledger").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def apply_setting(spark: SparkSession, name: str) -> None:
+    """Give any session one of ``SETTINGS`` that a job's memory depends on, unless its user chose a value."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, SETTINGS[name])

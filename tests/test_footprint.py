@@ -1,8 +1,16 @@
 """What jobs shuffle, sort and hand to Python stays small beside their input."""
 
+from contextlib import contextmanager
+
+import pytest
+
+from shelfledger.cli import named_queries
 from shelfledger.operators.quality import conflicting_fields
 from shelfledger.sources import schemas
-from tests.helpers import assert_same_rows, frame, physical_plan
+from tests import small_shop
+from tests.helpers import assert_same_rows, frame, land, physical_plan
+
+RUN = "2024-01-01 06:00"
 
 
 def test_only_articles_with_several_rows_are_spelled_out_by_field(spark):
@@ -12,3 +20,49 @@ def test_only_articles_with_several_rows_are_spelled_out_by_field(spark):
     plan = physical_plan(conflicts)
     assert plan.index("Generate") < plan.index("LeftSemi")
     assert_same_rows(conflicts, [(None, "1", "color", 2, True, 3), (None, None, "color", 2, True, 2)])
+
+
+@contextmanager
+def left_unset(spark, name: str):
+    """Run with a setting as a session has it that this package did not build."""
+    value = spark.conf.get(name)
+    spark.conf.unset(name)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="module")
+def heavy_pages(spark, tmp_path_factory) -> str:
+    """A small shop and 10 MB of unlinked pages for each core. Their padding is made up for the test."""
+    folder, fetches = tmp_path_factory.mktemp("heavy"), small_shop.fetches(RUN)
+    padded = {**fetches[-1], "html": f"<!--{'x' * 400_000}-->"}
+    for number in range(25 * spark.sparkContext.defaultParallelism):
+        fetches.append({**padded, "fetch_id": number, "url": small_shop.product_url(number)})
+    land(folder / "crawl_pages.parquet", fetches, schemas.FETCHES)
+    land(folder / "crawl_runs.parquet", [small_shop.notice(RUN)], schemas.NOTICES)
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "incremental_ingest",
+    ],
+)
+def test_bodies_reach_python_a_few_megabytes_at_a_time(spark, heavy_pages, monkeypatch, name):
+    frame_type, n_oversized = type(spark.range(0)), spark.sparkContext.accumulator(0)
+    map_in_arrow = frame_type.mapInArrow
+
+    def weigh(batch):
+        n_oversized.add(int(batch.nbytes > 5 << 20))
+        return batch
+
+    def map_and_weigh(rows, read, schema):
+        return map_in_arrow(rows, lambda batches: read(map(weigh, batches)), schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", map_and_weigh)
+    with left_unset(spark, "spark.sql.execution.arrow.maxBytesPerBatch"):
+        assert named_queries()[name](spark, heavy_pages).collect()
+    assert n_oversized.value == 0
