@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.operators.cleaning import clean_details
 from shelfledger.operators.quality import with_faults
+from shelfledger.session import apply_setting
 from shelfledger.site import DEFAULT_SITE, SiteProfile
 from shelfledger.sources.csv_files import read_raw_csv
 from shelfledger.sources.schemas import CLEAN
@@ -28,6 +29,8 @@ def validate_raw(raw: DataFrame, target: str, site: SiteProfile = DEFAULT_SITE)
     """
     status = F.when(F.size("reasons") == 0, "sound").otherwise("quarantined")
     judged = with_faults(raw, site).withColumn("status", status)
+    # With both folders open at once, a task streams its rows. Otherwise it would sort them all by status first.
+    apply_setting(raw.sparkSession, "spark.sql.maxConcurrentOutputFileWriters")
     judged.write.partitionBy("status").parquet(target)
 
     written = raw.sparkSession.read.schema(judged.schema).parquet(target)

@@ -3,9 +3,11 @@
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfledger.cli import named_queries
 from shelfledger.operators.quality import conflicting_fields
+from shelfledger.plans.raw_files import validate_raw
 from shelfledger.sources import schemas
 from tests import small_shop
 from tests.helpers import assert_same_rows, frame, land, physical_plan
@@ -66,3 +68,18 @@ def test_bodies_reach_python_a_few_megabytes_at_a_time(spark, heavy_pages, monke
     with left_unset(spark, "spark.sql.execution.arrow.maxBytesPerBatch"):
         assert named_queries()[name](spark, heavy_pages).collect()
     assert n_oversized.value == 0
+
+
+def test_validation_streams_into_both_folders_in_any_session(spark, tmp_path, monkeypatch):
+    setting, write, n_open = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def note_and_write(writer, path):
+        n_open.append(int(spark.conf.get(setting)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    raw = frame(spark, [{"product_id": article, "scrapy_time": RUN} for article in ("1", None)], schemas.RAW)
+    with left_unset(spark, setting):
+        assert_same_rows(validate_raw(raw, str(tmp_path / "raw")).select("reasons"), [(["no_id"],)])
+    # Spark falls back to sorting as soon as it has opened as many files as it may.
+    assert len(n_open) == 1 and n_open[0] > 2
