@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfledger.operators.skew import best_per_key
+from shelfledger.operators.skew import best_per_key, having_id
 
 
 def zip_columns(rows: DataFrame, keys: Sequence[str], lists: Mapping[str, Column]) -> DataFrame:
@@ -22,8 +22,15 @@ def forward_fill(rows: DataFrame, keys: Sequence[str], order: str, columns: Sequ
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Of the rows that are equal in ``keys``, the one with the greatest ``order``."""
-    return best_per_key(rows, keys, F.col(order))
+    """Of the rows that are equal in ``keys``, the one with the greatest ``order``.
+
+    Choosing among whole rows sorts them, so the greatest values are found first, and only their rows compete.
+    """
+    greatest = rows.groupBy(*keys).agg(F.max(order).alias("_greatest"))
+    # A row that merely shares its hash with a last one passes here, and then loses to the last of its own group.
+    last = greatest.select(F.xxhash64(*keys, "_greatest").alias("_id"))
+    finalists = having_id(rows.withColumn("_id", F.xxhash64(*keys, order)), last).drop("_id")
+    return best_per_key(finalists, keys, F.col(order))
 
 
 def stack_batches(batches: Mapping[str, DataFrame]) -> DataFrame:

@@ -54,6 +54,14 @@ def restrict_to(rows: DataFrame, wanted: DataFrame, max_values: int = MAX_FILTER
     return rows.where(F.col(column).isin([F.timestamp_micros(F.lit(value)) for value in values] if is_time else values))
 
 
+def having_id(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows that have one of the many numbers in the single column of ``ids``.
+
+    A task holds its share of the numbers and lets the rows stream past, so wide rows are never sorted.
+    """
+    return rows.join(spread(ids, ids.columns).hint("shuffle_hash"), ids.columns, "left_semi").select(*rows.columns)
+
+
 def fill_cores(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Spread a scan with fewer splits than cores ahead of costly work. A larger one stays in place."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

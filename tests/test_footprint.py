@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from shelfledger.cli import named_queries
+from shelfledger.operators import reshape
 from shelfledger.operators.quality import conflicting_fields
+from shelfledger.operators.skew import best_per_key
 from shelfledger.plans.raw_files import validate_raw
 from shelfledger.sources import schemas
 from tests import small_shop
@@ -83,3 +85,18 @@ def test_validation_streams_into_both_folders_in_any_session(spark, tmp_path, mo
         assert_same_rows(validate_raw(raw, str(tmp_path / "raw")).select("reasons"), [(["no_id"],)])
     # Spark falls back to sorting as soon as it has opened as many files as it may.
     assert len(n_open) == 1 and n_open[0] > 2
+
+
+def test_only_the_last_rows_of_their_groups_are_sorted(spark, monkeypatch):
+    n_sorted = []
+
+    def count_and_choose(rows, keys, rank):
+        n_sorted.append(rows.count())
+        return best_per_key(rows, keys, rank)
+
+    monkeypatch.setattr(reshape, "best_per_key", count_and_choose)
+    rows = [(key, number, f"note {number}") for key, n in (("a", 50), ("b", 20), (None, 20)) for number in range(n)]
+    table = frame(spark, rows * 2 + [("c", None, None)], "key STRING, number INT, note STRING")
+    expected = [("a", 49, "note 49"), ("b", 19, "note 19"), (None, 19, "note 19"), ("c", None, None)]
+    assert_same_rows(reshape.keep_last(table, ["key"], "number"), expected)
+    assert n_sorted == [7]
