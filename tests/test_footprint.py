@@ -53,6 +53,7 @@ def heavy_pages(spark, tmp_path_factory) -> str:
     "name",
     [
         "incremental_ingest",
+        "color_join",
     ],
 )
 def test_bodies_reach_python_a_few_megabytes_at_a_time(spark, heavy_pages, monkeypatch, name):
