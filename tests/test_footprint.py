@@ -54,6 +54,7 @@ def heavy_pages(spark, tmp_path_factory) -> str:
     [
         "incremental_ingest",
         "color_join",
+        "variant_expand",
     ],
 )
 def test_bodies_reach_python_a_few_megabytes_at_a_time(spark, heavy_pages, monkeypatch, name):
