@@ -55,6 +55,7 @@ def heavy_pages(spark, tmp_path_factory) -> str:
         "incremental_ingest",
         "color_join",
         "variant_expand",
+        "variant_extract",
     ],
 )
 def test_bodies_reach_python_a_few_megabytes_at_a_time(spark, heavy_pages, monkeypatch, name):
