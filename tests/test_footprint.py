@@ -56,6 +56,7 @@ def heavy_pages(spark, tmp_path_factory) -> str:
         "color_join",
         "variant_expand",
         "variant_extract",
+        "collect_details",
     ],
 )
 def test_bodies_reach_python_a_few_megabytes_at_a_time(spark, heavy_pages, monkeypatch, name):
