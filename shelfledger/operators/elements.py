@@ -33,11 +33,12 @@ def select_elements(pages: DataFrame, selections: Mapping[str, Selection]) -> Da
     return _read_bodies(fill_cores(pages, pages.drop("html").columns), selections)
 
 
-def select_from_fetches(fetches: DataFrame, selections: Mapping[str, Selection]) -> DataFrame:
+def select_from_fetches(fetches: DataFrame, selections: Mapping[str, Selection], with_fetch: bool = False) -> DataFrame:
     """Per run and URL: ``has_body``, and the selections from its latest usable fetch.
 
     Fetches that lose to another one in their own batch are skipped unread, so a URL fetched over
     and over is read once per batch. The winners of the batches are compared after the shuffle.
+    ``with_fetch`` keeps the time and id of the winner.
     """
     order = ["has_body", *FETCH_ORDER]
     candidates = fetches.select(
@@ -51,7 +52,8 @@ def select_from_fetches(fetches: DataFrame, selections: Mapping[str, Selection])
         return batch.take(pa.array(winners.values(), pa.int64()))
 
     read = _read_bodies(fill_cores(candidates, ["fetch_id"]), selections, skip_superseded)
-    return best_per_key(read, PAGE, F.struct(*order)).drop(*FETCH_ORDER)
+    pages = best_per_key(read, PAGE, F.struct(*order))
+    return pages if with_fetch else pages.drop(*FETCH_ORDER)
 
 
 def element_rows(pages: DataFrame, keys: Sequence[str], matches: Mapping[str, Column]) -> DataFrame:

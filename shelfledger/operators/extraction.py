@@ -24,7 +24,7 @@ CRAWL_PARTS = ("listing", *PRODUCT_PARTS)
 
 
 def parse_pages(
-    fetches: DataFrame, parts: Sequence[str] = CRAWL_PARTS, site: SiteProfile = DEFAULT_SITE
+    fetches: DataFrame, parts: Sequence[str] = CRAWL_PARTS, site: SiteProfile = DEFAULT_SITE, with_fetch: bool = False
 ) -> DataFrame:
     """One row per run and fetched URL, with ``has_body`` and the columns of the chosen parts.
 
@@ -33,10 +33,12 @@ def parse_pages(
     - ``swatches``: the colour links, the page's own (active) colour last.
     - ``header``: ``name_text`` and ``price_text``, each null without its element.
     - ``blocks``: each description block's ``label`` (null if it is blank) and ``label_values``.
+
+    ``with_fetch`` adds the time and id of the fetch that was read.
     """
     available = _selections(site)
     wanted = {name: selection for part in parts for name, selection in available[part].items()}
-    pages = select_from_fetches(fetches, wanted)
+    pages = select_from_fetches(fetches, wanted, with_fetch)
     if "swatches" in parts:
         pages = pages.withColumn("swatches", F.concat("swatches", "active")).drop("active")
     if "header" in parts:

@@ -65,7 +65,9 @@ def having_id(rows: DataFrame, ids: DataFrame) -> DataFrame:
 def fill_cores(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Spread a scan with fewer splits than cores ahead of costly work. A larger one stays in place."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *spread_by) if rows.rdd.getNumPartitions() < cores else rows
+    # Counting partitions runs every shuffle behind the rows one more time, so the files are counted first.
+    has_enough = len(rows.inputFiles()) >= cores or rows.rdd.getNumPartitions() >= cores
+    return rows if has_enough else rows.repartition(cores, *spread_by)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame | None:

@@ -57,14 +57,15 @@ def store_clean(clean: DataFrame, history_path: str, replace_runs: bool = False)
 
 @contextmanager
 def extracted_and_cleaned(
-    fetches: DataFrame, quarantine: Quarantine, site: SiteProfile = DEFAULT_SITE
+    fetches: DataFrame, quarantine: Quarantine, site: SiteProfile = DEFAULT_SITE, pages: DataFrame | None = None
 ) -> Iterator[DataFrame]:
     """The clean rows of all runs in ``fetches``, for the length of a ``with`` block.
 
     Repeated raw rows are counted, never spelled out. No scratch table outlasts the block.
+    ``pages`` are the parsed ``fetches``, if the caller has them.
     """
     log_listing_statuses(fetches, site)
-    with WorkTable(parse_pages(fetches, site=site), "extract") as extract:
+    with WorkTable(parse_pages(fetches, site=site) if pages is None else pages, "extract") as extract:
         set_aside_rejects(extract.rows, quarantine, site)
         extract.replace(counted_details(extract.rows, site))
         log.info("Detail collection done")

@@ -8,6 +8,7 @@ from shelfledger.functions.times import run_time
 from shelfledger.operators.runs import finished_runs, stamps_of, with_run_time
 from shelfledger.operators.skew import never_broadcast, restrict_to
 from shelfledger.plans.etl import extracted_and_cleaned
+from shelfledger.plans.parsed_pages import parsed_once
 from shelfledger.site import DEFAULT_SITE, SiteProfile
 from shelfledger.sources.history import HistoryTable
 from shelfledger.sources.partitioned import PartitionedTable
@@ -28,8 +29,8 @@ def replay_runs(
 ) -> None:
     """Load anew each finished run that has fetches which the last call did not see. Others stay untouched.
 
-    A mended page can lead to further pages and change its siblings' rows, so a run is redone as a whole. It
-    is entered in a ledger last, so a call that was stopped is simply made again.
+    A mended page can lead to further pages and change its siblings' rows, so a run is redone as a whole, though
+    no body is parsed twice. It is entered in a ledger last, so a call that was stopped is simply made again.
     """
     ledger = PartitionedTable(fetches.sparkSession, f"{state_path}/replayed", LEDGER, RUN).create()
     finished = restrict_to(fetches, finished_runs(notices))
@@ -39,8 +40,12 @@ def replay_runs(
             return
         # Stamps that spell the same time share their rows in the history, so they are redone together.
         times = with_run_time(due.select(RUN))
-        redone = restrict_to(finished, due.select(RUN).union(stamps_of(times)))
-        with extracted_and_cleaned(redone, quarantine, site) as clean:
+        runs = due.select(RUN).union(stamps_of(times))
+        redone = restrict_to(finished, runs)
+        with (
+            parsed_once(redone, runs, f"{state_path}/parsed", site) as pages,
+            extracted_and_cleaned(redone, quarantine, site, pages) as clean,
+        ):
             history.replace(clean)
             history.clear(times.subtract(clean.select(RUN).distinct()))
         ledger.replace(due)
