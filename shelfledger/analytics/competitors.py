@@ -19,7 +19,7 @@ FILLER_WORDS = ["", "jeans", "jean", "denim", "fit", "cut"]
 PRICE_BAND = 10
 # Each word doubles a name's subsets, so longer names look up the ones that they share. The matches are the same.
 SHORT_NAME_WORDS = 6
-# One task compares a group of this many distinct cloths, and larger ones go on grids. The matches are the same.
+# One task compares a group of this many distinct rival cloths, and larger ones go on grids. The matches are the same.
 CLOTHS_PER_TASK = 20_000
 # All that decides a match. Of a shop's models that are equal in these, the one with the least id stands for all.
 TRAITS = ["shop", "name_words", "fit", *MATERIALS]
@@ -61,7 +61,7 @@ def match_models(history: DataFrame, rivals: DataFrame, max_distance: float = 20
     search = NeighborSearch(
         "model", ["group", "shop"], "is_own", MATERIALS, k=1, max_distance=max_distance, small_group=CLOTHS_PER_TASK
     )
-    found = search.find(materialize(entries, "entries"), asking=F.col("is_own"))
+    found = search.find(materialize(entries, "entries"), asking=F.col("is_own"), offered=~F.col("is_own"))
 
     ours, theirs = F.col("name_words"), F.col("neighbor.name_words")
     n_shared = F.size(F.array_intersect(ours, theirs))

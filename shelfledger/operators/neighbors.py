@@ -4,24 +4,25 @@
    neighbour. A cloth shared by a third of the shop is searched once.
 2. The points are laid on grids of growing cell size. A cell that holds enough items bounds how far
    the neighbours of its points can be.
-3. Each point probes the cells within that bound, on the grid that matches it. The box around a cell's
+3. Each asking point probes the cells within that bound, on the grid that matches it. The box around a cell's
    points rules the cell out or tightens the bound, and a crowded cell gives way to those of the next finer
    grid. So of a dense cluster, however far off, a point meets only the near edge.
 
 The grids shuffle dozens of rows for each point, which pays only in large groups. A small group can instead be
-compared inside one task, from which only the nearest pairs travel on.
+compared inside one task, or a few if very many ask, from which only the nearest pairs travel on.
 """
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import add
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfledger.operators.skew import never_broadcast, salted_join, spread
+from shelfledger.operators.skew import SALT, add_salt, hot_keys, never_broadcast, salted_join, spread
 from shelfledger.workspace import materialize
 
 # Cell sizes suited to percentages. The last grid is one cell, so any other values are found too.
@@ -31,12 +32,19 @@ FIRST_TRIES = (0.25, 0.5)
 POINTS_PER_CELL = 16
 
 
+class _Sides(NamedTuple):
+    """The ``origins`` of a search, one per asking point and ``only_kind``, and the ``points`` that it can find."""
+
+    origins: DataFrame
+    points: DataFrame
+
+
 @dataclass(frozen=True)
 class NeighborSearch:
     """For each item, the ``k`` nearest items that equal it in ``within`` and differ from it in ``kind``.
 
     Ties go to the smallest ``key``, which is unique among those. None of the named columns may be null.
-    Groups of up to ``small_group`` points do without the grids. The neighbours are the same either way.
+    Groups that offer up to ``small_group`` points do without the grids. The neighbours are the same either way.
     """
 
     key: str
@@ -48,17 +56,17 @@ class NeighborSearch:
     max_distance: float = math.inf
     small_group: int = 0
 
-    def find(self, items: DataFrame, asking: Column | None = None) -> DataFrame:
+    def find(self, items: DataFrame, asking: Column | None = None, offered: Column | None = None) -> DataFrame:
         """One row per item and neighbour, with ``neighbor_rank``, ``distance`` and ``neighbor``.
 
         ``neighbor`` is a struct of its columns other than ``within`` and the coordinates. With the condition
-        ``asking``, only the items that meet it get rows. ``items`` is read several times, so pass it materialized.
+        ``asking``, only the items that meet it get rows, and with ``offered``, only those that meet it are
+        neighbours. ``items`` is read several times, so pass it materialized.
         """
-        askers = items if asking is None else items.where(asking)
-        small, large = self._by_group_size(self._points(items))
-        shortlists = self._nearest(self._pairs_in_groups(self._radii_in_groups(askers, small), small))
-        if not large.isEmpty():
-            shortlists = shortlists.unionByName(self._search_on_grids(large))
+        askers, offers = (items if wanted is None else items.where(wanted) for wanted in (asking, offered))
+        small, large = self._by_group_size(self._sides(askers, offers))
+        searches = ((self._search_in_groups, small), (self._search_on_grids, large))
+        shortlists = reduce(DataFrame.unionByName, (search(*sides) for search, sides in searches if sides))
 
         eligible = F.filter("shortlist", lambda entry: entry["kind"] != F.col(self.kind))
         return (
@@ -69,11 +77,13 @@ class NeighborSearch:
 
     def count_comparisons(self, items: DataFrame) -> int:
         """How many pairs of points a search of ``items`` measures, as a gauge of its cost."""
-        small, large = self._by_group_size(self._points(items))
-        grids = self._on_grids(large)
-        cells = self._cells(grids)
-        on_grids = self._pairs(self._radii(grids, cells), grids, cells)
-        return self._pairs_in_groups(small, small).count() + on_grids.count()
+        small, large = self._by_group_size(self._sides(items, items))
+        n_pairs = self._pairs_in_groups(self._once_per_point(small.origins), small.points).count() if small else 0
+        if large:
+            grids = self._on_grids(large.points)
+            cells = self._cells(grids)
+            n_pairs += self._pairs(self._radii(large.origins, cells), grids, cells).count()
+        return n_pairs
 
     @property
     def _point(self) -> list[str]:
@@ -89,13 +99,14 @@ class NeighborSearch:
     def _sum_over_coordinates(self, term: Callable[[str], Column]) -> Column:
         return reduce(add, map(term, self.coordinates))
 
-    def _shortlists(self, candidates: DataFrame) -> DataFrame:
+    def _shortlists(self, candidates: DataFrame, *kept: str) -> DataFrame:
         """Per point, its best ``2k`` candidates in order, at most ``k`` of them of one kind.
 
-        Whichever kind an item has to exclude, its ``k`` best are among these.
+        Whichever kind an item has to exclude, its ``k`` best are among these. The ``kept`` columns describe the point.
         """
         ranked = candidates.select(
             *self._point,
+            *kept,
             "distance",
             F.col("neighbor")[self.key].alias("tie_break"),
             F.col("neighbor")[self.kind].alias("kind"),
@@ -105,60 +116,80 @@ class NeighborSearch:
             place = F.row_number().over(Window.partitionBy(*group).orderBy("distance", "tie_break"))
             ranked = ranked.withColumn("place", place).where(F.col("place") <= limit)
         entries = F.collect_list(F.struct("distance", "tie_break", "kind", "neighbor"))
-        return ranked.groupBy(*self._point).agg(F.sort_array(entries).alias("shortlist"))
+        return ranked.groupBy(*self._point, *kept).agg(F.sort_array(entries).alias("shortlist"))
 
     def _suffices_for_anyone(self) -> Column:
+        """Whether a shortlist has ``k`` neighbours for each item that asks at its point."""
         kinds = F.col("shortlist.kind")
-        return F.forall(kinds, lambda excluded: F.size(F.array_remove(kinds, excluded)) >= self.k)
+        asking_kinds = F.when(F.isnull("only_kind"), kinds).otherwise(F.array("only_kind"))
+        return F.forall(asking_kinds, lambda excluded: F.size(F.array_remove(kinds, excluded)) >= self.k)
+
+    def _sides(self, askers: DataFrame, offers: DataFrame) -> _Sides:
+        origins = askers.select(*self._point, F.col(self.kind).alias("only_kind")).distinct()
+        return _Sides(materialize(origins, "origins"), self._points(offers))
 
     def _points(self, items: DataFrame) -> DataFrame:
         described = F.struct(*items.drop(*self._point).columns).alias("neighbor")
         return materialize(self._shortlists(items.select("*", F.lit(0.0).alias("distance"), described)), "points")
 
-    def _by_group_size(self, points: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The points of small groups and those of all others."""
+    def _once_per_point(self, origins: DataFrame, *aggregates: Column) -> DataFrame:
+        """Each asking point, with its ``only_kind`` if it has just one."""
+        only_kind = F.when(F.count("*") == 1, F.first("only_kind")).alias("only_kind")
+        return origins.groupBy(*self._point).agg(only_kind, *aggregates)
+
+    def _by_group_size(self, sides: _Sides) -> tuple[_Sides | None, _Sides | None]:
+        """Both sides of the small groups and of all others. A part that needs no search is None."""
         if not self.small_group:
-            return points.limit(0), points
-        sizes = points.groupBy(*self.within).agg(F.count("*").alias("n_points"))
+            return None, sides
+        sizes = sides.points.groupBy(*self.within).agg(F.count("*").alias("n_points"))
         large = materialize(sizes.where(F.col("n_points") > self.small_group), "large-groups")
         if large.isEmpty():
-            return points, points.limit(0)
-        return tuple(points.join(large, list(self.within), how) for how in ("left_anti", "left_semi"))
+            return sides, None
+        return tuple(
+            _Sides(*(side.join(large, list(self.within), how) for side in sides)) for how in ("left_anti", "left_semi")
+        )
+
+    def _search_in_groups(self, origins: DataFrame, points: DataFrame) -> DataFrame:
+        """Each asking point's shortlist, from all of its group. Tasks share a group in which very many ask."""
+        search, hot = self, hot_keys(origins, self.within, self.small_group)
+        if hot is not None:
+            origins, points = add_salt(origins, points, hot, self.coordinates)
+            search = replace(self, within=[*self.within, SALT])
+        return search._nearest(search._pairs_in_groups(search._radii_in_groups(origins, points), points)).drop(SALT)
 
     def _pairs_in_groups(self, askers: DataFrame, points: DataFrame) -> DataFrame:
         """Each asker with every ``target`` point of its group. Reduce these before any shuffle."""
         targets = points.select(*self.within, F.struct(*self.coordinates).alias("target"), "shortlist.neighbor")
         return spread(askers, self.within).join(never_broadcast(spread(targets, self.within)), list(self.within))
 
-    def _radii_in_groups(self, askers: DataFrame, points: DataFrame) -> DataFrame:
-        """Like :meth:`_radii`, for the points of ``askers``, from the whole group instead of its cells.
+    def _radii_in_groups(self, origins: DataFrame, points: DataFrame) -> DataFrame:
+        """Like :meth:`_radii`, from the whole group instead of its cells.
 
         The candidates are dealt into ``k`` lots. A radius that reaches the nearest of each lot holds ``k`` of them.
         """
-        kinds = spread(askers.select(*self._point, F.col(self.kind).alias("only_kind")), self.within).distinct()
-        candidates = self._in_reach(self._pairs_in_groups(kinds.withColumn("radius", F.lit(self.max_distance)), points))
+        pairs = self._pairs_in_groups(origins.withColumn("radius", F.lit(self.max_distance)), points)
         lot = F.pmod(F.xxhash64(F.col("neighbor")[self.key]), F.lit(self.k)) if self.k > 1 else F.lit(0)
         nearest = (F.min(F.when(lot == n, F.col("distance")).otherwise(F.col("radius"))) for n in range(self.k))
         return (
-            candidates.groupBy(*self._point, "only_kind")
+            self._in_reach(pairs)
+            .groupBy(*self._point, "only_kind")
             .agg(F.greatest(F.lit(0.0), *nearest).alias("radius"))
-            .groupBy(*self._point)
-            .agg(F.when(F.count("*") == 1, F.first("only_kind")).alias("only_kind"), F.max("radius").alias("radius"))
+            .transform(self._once_per_point, F.max("radius").alias("radius"))
         )
 
-    def _search_on_grids(self, points: DataFrame) -> DataFrame:
-        """Each point's shortlist, from the cells around it."""
+    def _search_on_grids(self, origins: DataFrame, points: DataFrame) -> DataFrame:
+        """Each asking point's shortlist, from the cells around it."""
         grids = self._on_grids(points)
         cells = self._cells(grids)
 
-        pending, settled = self._radii(grids, cells), []
+        pending, settled = self._radii(origins, cells), []
         if not cells.where(F.col("n_points") > self.points_per_task).isEmpty():
             for fraction in FIRST_TRIES:
                 pending = materialize(pending, "pending")
                 near = self._search(pending.withColumn("radius", F.col("radius") * fraction), grids, cells)
                 settled.append(materialize(near.where(self._suffices_for_anyone()), "settled"))
                 pending = pending.join(settled[-1], self._point, "left_anti")
-        return reduce(DataFrame.unionByName, settled, self._search(pending, grids, cells))
+        return reduce(DataFrame.unionByName, settled, self._search(pending, grids, cells)).drop("only_kind")
 
     def _on_grids(self, points: DataFrame) -> DataFrame:
         return points.withColumn("side", F.explode(F.lit(CELL_SIDES))).withColumns(self._cell_numbers())
@@ -192,10 +223,9 @@ class NeighborSearch:
         holds_enough = (F.col("n_other") >= self.k) | main_kind_will_do | (F.col("side") == math.inf)
         return F.when(holds_enough, far_corner)
 
-    def _radii(self, grids: DataFrame, cells: DataFrame) -> DataFrame:
-        """Each point with a ``radius`` that holds its neighbours, and its ``only_kind`` if it has just one."""
-        kinds = F.array_distinct("shortlist.kind")
-        placed = grids.withColumn("only_kind", F.when(F.size(kinds) == 1, kinds[0])).drop("shortlist")
+    def _radii(self, origins: DataFrame, cells: DataFrame) -> DataFrame:
+        """Each asking point with a ``radius`` that holds its neighbours, and its ``only_kind`` if it has just one."""
+        placed = self._on_grids(self._once_per_point(origins))
         return (
             placed.join(never_broadcast(cells), self._cell)
             .groupBy(*self._point, "only_kind")
@@ -203,11 +233,11 @@ class NeighborSearch:
         )
 
     def _search(self, points: DataFrame, grids: DataFrame, cells: DataFrame) -> DataFrame:
-        """Each point's shortlist among the items within its ``radius``."""
-        return self._nearest(self._pairs(points, grids, cells))
+        """Each point's shortlist among the items within its ``radius``, beside its ``only_kind``."""
+        return self._nearest(self._pairs(points, grids, cells), "only_kind")
 
-    def _nearest(self, pairs: DataFrame) -> DataFrame:
-        return self._shortlists(self._in_reach(pairs))
+    def _nearest(self, pairs: DataFrame, *kept: str) -> DataFrame:
+        return self._shortlists(self._in_reach(pairs), *kept)
 
     def _in_reach(self, pairs: DataFrame) -> DataFrame:
         """One row per point and ``neighbor`` within its ``radius`` that is not of its ``only_kind``."""

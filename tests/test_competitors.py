@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from shelfledger.analytics.competitors import (
+    CLOTHS_PER_TASK,
     FILLER_WORDS,
     describe_models,
     find_assortment_gaps,
@@ -144,6 +145,15 @@ def test_equal_models_are_searched_once_and_small_groups_need_no_grids(spark, mo
     assert searched == {"1", "a"}
 
 
+def test_the_shops_own_cloths_never_send_a_group_to_the_grids(spark, monkeypatch):
+    monkeypatch.delattr(NeighborSearch, "_on_grids")
+    cottons = {str(number): 70 + number / 1024 for number in range(CLOTHS_PER_TASK + 1)}
+    rows = [article(None, style, cotton=cotton) for style, cotton in cottons.items()]
+    rows += [article("south", "a", cotton=70.0), article("south", "b", cotton=90.0)]
+    matches = match_models(*histories(spark, rows)).select("style_id", "rival_style_id")
+    assert_same_rows(matches, [(style, "a" if cotton <= 80 else "b") for style, cotton in cottons.items()])
+
+
 def test_price_gaps_count_every_one_of_equal_models_without_grids(spark, monkeypatch):
     monkeypatch.delattr(NeighborSearch, "_on_grids")
     rows = [article(None, style, "slim", price=10.0 * int(style)) for style in "124"] + [article("south", "a", "slim")]

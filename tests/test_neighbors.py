@@ -71,3 +71,40 @@ def test_small_groups_find_the_same_neighbors_without_grids(spark):
     table = frame(spark, items, ITEMS)
     found = search.find(table, asking=table.id % 2 == 0)
     assert_same_rows(found.select("id", "neighbor_rank", found.neighbor.id.alias("other")), expected)
+
+
+def test_only_offered_items_are_found_in_groups_and_on_grids(spark):
+    dice, sizes = random.Random(9), {"no offers": (5, 0), "no askers": (0, 50), "shared": (150, 20), "large": (60, 150)}
+    drawn = [(shape, side) for shape, counts in sizes.items() for side in (0, 1) for _ in range(counts[side])]
+    items = [
+        (2 * number + side, shape, dice.randrange(5), *(3.0 * dice.randrange(-3, 4) for _ in range(3)), 0.0)
+        for number, (shape, side) in enumerate(drawn)
+    ]
+    items.append((-2, "large", 0, 900.0, -900.0, 0.0, 0.5))
+
+    expected = []
+    for item in (item for item in items if item[0] % 2 == 0):
+        others = [other for other in items if other[0] % 2 and other[1] == item[1] and other[2] != item[2]]
+        ranked = sorted((sum(abs(x - y) for x, y in zip(item[3:], other[3:])), other[0]) for other in others)
+        expected += [(item[0], rank, other) for rank, (_, other) in enumerate(ranked[:2], 1)]
+
+    search = NeighborSearch("id", ["shape"], "style", ["a", "b", "c", "d"], k=2, points_per_task=40, small_group=30)
+    table = frame(spark, items, ITEMS)
+    found = search.find(table, asking=table.id % 2 == 0, offered=table.id % 2 == 1)
+    assert_same_rows(found.select("id", "neighbor_rank", found.neighbor.id.alias("other")), expected)
+
+
+def test_grids_are_searched_only_for_askers_that_still_lack_neighbors(spark, monkeypatch):
+    search_once, n_searched = NeighborSearch._search, []
+
+    def count_and_search(search, points, grids, cells):
+        n_searched.append(points.count())
+        return search_once(search, points, grids, cells)
+
+    monkeypatch.setattr(NeighborSearch, "_search", count_and_search)
+    twins = [(number, "shape", number % 2, float(number // 2), 0.0, 0.0, 0.0) for number in range(24)]
+    table = frame(spark, twins, ITEMS)
+    search = NeighborSearch("id", ["shape"], "style", ["a", "b", "c", "d"], k=1, points_per_task=10)
+    found = search.find(table, asking=table.id.isin(0, 2, 4))
+    assert_same_rows(found.select("id", found.neighbor.id.alias("other")), [(0, 1), (2, 3), (4, 5)])
+    assert n_searched == [3, 0, 0]
