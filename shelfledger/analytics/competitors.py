rival_price_gap: describe models without a shuffle by run

Symptom: rival_price_gap shuffled 233 MB for 35 MB of history.
Evidence: describe_models took 70 MB of that, by grouping per model and run and then per model again.
Fix: The run leads each comparison, so one aggregate per model finds the last known name, fit, price and cloth. cross_shop_matching shares the step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1549 -> 1280 s, shuffle 2.36 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.64 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 343 -> 340 MB; at 6 GB of input CPU 4466 -> 3821 s, shuffle 12.80 -> 6.77 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.50 GB, longest task 27 -> 33 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1453 -> 1316 s, shuffle 2.28 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 343 -> 340 MB.

@@ -26,21 +26,31 @@ TRAITS = ["shop", "name_words", "fit", *MATERIALS]
 
 
 def describe_models(histories: DataFrame) -> DataFrame:
-    """One row per ``shop`` and style: its last known name, fit, cloth and lowest price, and all its colour families."""
-    price = F.col("product_price")
-    runs = histories.groupBy("style_id", "shop", RUN).agg(
-        *(F.min(name).alias(name) for name in ("product_name", "fit")),
-        F.min(F.when(price > 0, price)).alias("price"),
-        *(F.max(name).alias(name) for name in MATERIALS),
-    )
-    models = runs.groupBy("style_id", "shop").agg(
-        *(F.max_by(name, F.struct(F.isnotnull(name), RUN)).alias(name) for name in ("product_name", "fit", "price")),
-        F.max_by(F.struct(*MATERIALS), F.struct(F.greatest(*MATERIALS) > 0, RUN)).alias("cloth"),
+    """One row per ``shop`` and style: its last known name, fit, cloth and lowest price, and all its colour families.
+
+    The run leads every comparison, so a task sends on one row for a model, however many of its runs it reads.
+    """
+    price, has_cloth = F.col("product_price"), F.greatest(*MATERIALS) > 0
+    models = histories.groupBy("style_id", "shop").agg(
+        *(_last_known(F.col(name)).alias(name) for name in ("product_name", "fit")),
+        _last_known(F.when(price > 0, price)).alias("price"),
+        *(F.max(F.struct(has_cloth, RUN, name)).alias(name) for name in MATERIALS),
     )
-    colors = histories.select("style_id", "shop", "color").distinct()
+    blank = F.when(~has_cloth, F.struct(RUN, *MATERIALS)).alias("blank")
+    colors = histories.select("style_id", "shop", "color", blank).distinct()
     families = F.sort_array(F.collect_set(F.when(F.isnotnull("color"), color_family(F.col("color")))))
-    ranges = colors.groupBy("style_id", "shop").agg(families.alias("color_families"))
-    return models.join(never_broadcast(ranges), ["style_id", "shop"]).select("*", "cloth.*").drop("cloth")
+    ranges = colors.groupBy("style_id", "shop").agg(
+        families.alias("color_families"), F.collect_set("blank").alias("blanks")
+    )
+
+    def highest_in_run(name: str) -> Column:
+        """Rows without a cloth never decide the run, but their zeros outrank its missing or negative percentages."""
+        blanks = F.filter("blanks", lambda row: row[RUN].eqNullSafe(F.col(name)[RUN]))
+        return F.greatest(F.col(name)[name], F.array_max(blanks[name])).alias(name)
+
+    return models.join(never_broadcast(ranges), ["style_id", "shop"]).select(
+        "style_id", "shop", "product_name", "fit", "price", "color_families", *map(highest_in_run, MATERIALS)
+    )
 
 
 def match_models(history: DataFrame, rivals: DataFrame, max_distance: float = 20.0) -> DataFrame:
@@ -145,6 +155,12 @@ def find_assortment_gaps(history: DataFrame, rivals: DataFrame) -> DataFrame:
     return shares.where(F.col("rival_share") > F.col("share"))
 
 
+def _last_known(value: Column) -> Column:
+    """The least ``value`` of the latest run that has one. A missing run counts as the oldest."""
+    latest_first = F.struct(F.isnull(RUN), -F.unix_micros(RUN), value.alias("value"))
+    return F.min(F.when(value.isNotNull(), latest_first))["value"]
+
+
 def _shops(rivals: DataFrame) -> Column:
     return rivals.select("shop").distinct().select(F.collect_list("shop")).scalar()
 

@@ -18,7 +18,7 @@ from shelfledger.operators.neighbors import NeighborSearch
 from shelfledger.queries.competitors import cross_shop_matching
 from shelfledger.sources.schemas import HISTORY, MATERIALS, RIVAL_HISTORY
 from shelfledger.sources.tables import read_table
-from tests.helpers import assert_same_rows, frame, records
+from tests.helpers import assert_same_rows, frame, physical_plan, records
 
 MATCH = ["style_id", "shop", "name_similarity", "cloth_distance", "rival_style_id", "match_type"]
 
@@ -60,6 +60,47 @@ def best_of_all_pairs(history, rivals) -> list[tuple]:
     return expected
 
 
+def test_models_are_described_without_a_shuffle_by_run(spark, odd_dir):
+    plan = physical_plan(describe_models(read_table(spark, odd_dir, "rival_history")))
+    keys = re.findall(r"hashpartitioning\((.*), \d+\)", re.sub(r"#\d+", "", plan))
+    assert keys == ["style_id, shop"] * 2
+
+
+def test_each_trait_comes_from_the_last_run_that_has_it_even_on_odd_rows(spark):
+    undated, unknown_cloth = {"scrapy_time": None}, dict.fromkeys(MATERIALS)
+    rows = [
+        article("south", "changed", "a", cotton=99.0, fit="wide", price=5.0, day=1),
+        article("south", "changed", "c", cotton=80.0, fit=None, price=30.0) | {"spandex": 2.0},
+        article("south", "changed", "b", cotton=90.0, fit=None, price=40.0),
+        article("south", "changed", None, cotton=0.0, fit=None, price=0.0, day=3),
+        article("south", "partly undated", "a", cotton=99.0, price=5.0) | undated,
+        article("south", "partly undated", "b", fit=None),
+        article("south", "undated", "") | undated | {"spandex": None},
+        article("south", "undated", "a", cotton=0.0) | undated,
+        article("south", "zeros beside") | {"spandex": -1.0},
+        *(article("south", "zeros beside", cotton=0.0, day=day) for day in (2, 3)),
+        article("south", "zeros later") | {"spandex": None},
+        article("south", "zeros later", cotton=0.0, day=3),
+        article("south", "", cotton=0.0, price=None),
+        article("south", "", price=-1.0, day=3) | unknown_cloth,
+        article("south", None, "no style"),
+        article(None, "no shop"),
+    ]
+    models = describe_models(frame(spark, rows * 2, RIVAL_HISTORY))
+    assert_same_rows(
+        models.select("style_id", "product_name", "fit", "price", "cotton", "spandex"),
+        [
+            ("changed", "b", "wide", 30.0, 90.0, 2.0),
+            ("partly undated", "b", "slim_fit", 20.0, 98.0, 0.0),
+            ("undated", "", "slim_fit", 20.0, 98.0, 0.0),
+            ("zeros beside", None, "slim_fit", 20.0, 98.0, 0.0),
+            ("zeros later", None, "slim_fit", 20.0, 98.0, None),
+            ("", None, "slim_fit", None, 0.0, 0.0),
+        ],
+    )
+    assert describe_models(frame(spark, [], RIVAL_HISTORY)).isEmpty()
+
+
 def test_models_match_by_name_first_and_cloth_second_and_all_keep_a_row(spark):
     rows = [
         article(None, "1", "slim_tapered_jeans", price=25.0),
