rival_price_gap: carry word counts, not names, through the search

Symptom: rival_price_gap still shuffled 185 MB for 35 MB of history.
Evidence: A model joins a group for each subset of its name, and its words, fit and a second copy of its id went along. The two largest of those shuffles took 19 MB each.
Fix: Search rows hold the id, the cloth and two word counts, which give the same similarity. Only the best match is joined back to its model. cross_shop_matching shares the step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1549 -> 1280 s, shuffle 2.36 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.64 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 343 -> 340 MB; at 6 GB of input CPU 4466 -> 3821 s, shuffle 12.80 -> 6.77 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.50 GB, longest task 27 -> 33 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1453 -> 1316 s, shuffle 2.28 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 343 -> 340 MB.

@@ -66,28 +66,31 @@ def match_models(history: DataFrame, rivals: DataFrame, max_distance: float = 20
     others = materialize(_worded(describe_models(rivals), is_own=False), "rival-models")
     own = own.withColumn("shop", F.explode(_shops(rivals)))
     models = own.unionByName(others).groupBy(*TRAITS, "is_own").agg(F.min("style_id").alias("style_id"))
+    models = materialize(models, "worded")
 
-    entries = _in_groups(materialize(models, "worded"))
+    entries = _in_groups(models)
     search = NeighborSearch(
-        "model", ["group", "shop"], "is_own", MATERIALS, k=1, max_distance=max_distance, small_group=CLOTHS_PER_TASK
+        "style_id", ["group", "shop"], "is_own", MATERIALS, k=1, max_distance=max_distance, small_group=CLOTHS_PER_TASK
     )
     found = search.find(materialize(entries, "entries"), asking=F.col("is_own"), offered=~F.col("is_own"))
 
-    ours, theirs = F.col("name_words"), F.col("neighbor.name_words")
-    n_shared = F.size(F.array_intersect(ours, theirs))
-    similarity = F.try_divide(n_shared, F.size(F.array_union(ours, theirs)))
-    is_similar = (n_shared > 0) & (F.greatest(F.size(ours), F.size(theirs)) <= n_shared + 1)
+    # A group underrates a rival that shares further words, but the best one is also found in the group of them all.
+    n_shared, n_ours, n_theirs = F.col("n_shared"), F.col("n_words"), F.col("neighbor.n_words")
+    similarity = F.try_divide(n_shared, n_ours + n_theirs - n_shared)
+    is_similar = (n_shared > 0) & (F.greatest(n_ours, n_theirs) <= n_shared + 1)
     kind = F.when(similarity == 1, "same").when(is_similar, "similar").otherwise("equivalent")
     candidates = found.select(
-        *TRAITS,
+        "style_id",
+        "shop",
         F.col("neighbor.style_id").alias("rival_style_id"),
         kind.alias("match_type"),
         F.zeroifnull(similarity).alias("name_similarity"),
         F.col("distance").alias("cloth_distance"),
     )
     order = [F.desc("name_similarity"), "cloth_distance", "rival_style_id", F.desc("match_type")]
-    place = F.row_number().over(Window.partitionBy(*TRAITS).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy("style_id", "shop").orderBy(*order))
     best = candidates.withColumn("place", place).where(F.col("place") == 1).drop("place")
+    best = best.join(never_broadcast(models.where("is_own")), ["style_id", "shop"]).drop("style_id", "is_own")
 
     shown = ["product_name", "price", "color_families"]
     described = others.select("shop", *(F.col(name).alias(f"rival_{name}") for name in ("style_id", *shown)))
@@ -181,22 +184,29 @@ def _in_groups(models: DataFrame) -> DataFrame:
     Take the group of all that a model shares with its best counterpart. No rival there has a less similar name, so
     that counterpart is the one with the nearest cloth.
     """
-    n_words = F.when(F.col("shared.words") != "", F.size("name_words")).otherwise(0)
+    size = F.when(F.col("n_shared") > 0, F.col("n_words")).otherwise(0)
     offers = _by_near_name(models).unionByName(_by_fit_and_words(models.where(F.col("fit") != "")))
     offers = materialize(offers, "offers")
     sides = offers.groupBy("shop", "shared").agg(
-        F.bool_or("is_own").alias("has_own"), F.collect_set(F.when(~F.col("is_own"), n_words)).alias("rival_sizes")
+        F.bool_or("is_own").alias("has_own"), F.collect_set(F.when(~F.col("is_own"), size)).alias("rival_sizes")
     )
     met = salted_join(offers, sides.where("has_own"), ["shop", "shared"], ["style_id"])
-    sizes = F.when(F.col("is_own"), F.col("rival_sizes")).otherwise(F.array(n_words))
-    sized = met.withColumn("n_words", F.explode(sizes))
-    group = F.concat_ws("|", "shared.words", "n_words", "shared.fit")
-    return sized.select(*models.columns, group.alias("group"), F.struct("style_id", "is_own").alias("model"))
+    sizes = F.when(F.col("is_own"), F.col("rival_sizes")).otherwise(F.array(size))
+    sized = met.select(*offers.columns, F.explode(sizes).alias("size"))
+    return sized.withColumn("group", F.concat_ws("|", "shared", "size")).drop("shared", "size")
 
 
 def _sharing(models: DataFrame, fit: Column) -> DataFrame:
-    shared = F.struct(fit.alias("fit"), F.array_join("subset", " ").alias("words"))
-    return models.withColumn("shared", shared).drop("subset")
+    """Each model with what is ``shared``. It has many such rows, so they count its words instead of carrying them."""
+    return models.select(
+        "style_id",
+        "shop",
+        "is_own",
+        *MATERIALS,
+        F.size("name_words").alias("n_words"),
+        F.size("subset").alias("n_shared"),
+        F.concat_ws("|", F.array_join("subset", " "), fit).alias("shared"),
+    )
 
 
 def _by_near_name(models: DataFrame) -> DataFrame:

@@ -186,6 +186,39 @@ def test_equal_models_are_searched_once_and_small_groups_need_no_grids(spark, mo
     assert searched == {"1", "a"}
 
 
+def test_the_search_carries_no_names_and_still_rates_odd_models(spark, monkeypatch):
+    find, carried = NeighborSearch.find, set()
+
+    def note_and_find(search, items, **options):
+        carried.update(name for name, kind in items.dtypes if "string" in kind)
+        return find(search, items, **options)
+
+    monkeypatch.setattr(NeighborSearch, "find", note_and_find)
+    rows = [
+        *(article(None, style, "slim_slim_tapered") for style in ("", "1", None)),
+        article(None, "2", None),
+        article(None, "3", "slim_tapered", cotton=None),
+        article(None, "4", "washed_high_ankle_tapered"),
+        article("south", "1", "", cotton=97.0),
+        article("south", "2", "tapered_slim", cotton=90.0),
+        article("south", None, "slim_tapered"),
+        article("north", "2", "slim_tapered_ankle"),
+    ]
+    assert_same_rows(
+        match_models(*histories(spark, rows)).select(*MATCH),
+        [
+            *((style, "south", 1.0, 8.0, "2", "same") for style in ("", "1")),
+            *((style, "north", 2 / 3, 0.0, "2", "similar") for style in ("", "1")),
+            ("2", "south", 0.0, 1.0, "1", "equivalent"),
+            ("2", "north", 0.0, 0.0, "2", "equivalent"),
+            *(("3", shop, None, None, None, None) for shop in ("south", "north")),
+            ("4", "south", 0.2, 8.0, "2", "equivalent"),
+            ("4", "north", 0.4, 0.0, "2", "equivalent"),
+        ],
+    )
+    assert carried == {"style_id", "shop", "group"}
+
+
 def test_the_shops_own_cloths_never_send_a_group_to_the_grids(spark, monkeypatch):
     monkeypatch.delattr(NeighborSearch, "_on_grids")
     cottons = {str(number): 70 + number / 1024 for number in range(CLOTHS_PER_TASK + 1)}
