@@ -34,7 +34,13 @@ def backfill(history: HistoryTable, raw: DataFrame, notices: DataFrame, site: Si
 
 
 def compact(history: HistoryTable) -> None:
-    """Rewrite the runs that hold repeated rows with each row once. Other runs' files aren't touched."""
+    """Rewrite the runs that hold repeated rows with each row once. Other runs' files aren't touched.
+
+    The runs are found by their rows' 64-bit hashes, so only those runs are shuffled whole. Rows are dropped by
+    comparing every column: a chance collision costs a needless rewrite, but never a row.
+    """
     stored = history.read()
-    repeats = stored.groupBy(*HISTORY_COLUMNS).count().where(F.col("count") > 1)
+    # The hash skips nulls, so on its own it can't tell which of two columns holds a value.
+    fingerprint = F.xxhash64(*HISTORY_COLUMNS, *map(F.isnull, HISTORY_COLUMNS))
+    repeats = stored.groupBy(RUN, fingerprint).count().where(F.col("count") > 1)
     history.rewrite(restrict_to(stored, repeats.select(RUN)).distinct())

@@ -14,8 +14,10 @@ from shelfledger.operators.extraction import parse_pages
 from shelfledger.operators.observations import last_observations, observations
 from shelfledger.operators.runs import finished_runs
 from shelfledger.operators.skew import best_per_key, restrict_to
+from shelfledger.plans import maintenance
 from shelfledger.queries import cleaning, history, lifecycle, offer, prices, trends
-from shelfledger.sources.schemas import FETCHES, RAW, RUN
+from shelfledger.sources.history import HistoryTable
+from shelfledger.sources.schemas import FETCHES, HISTORY, RAW, RUN
 from shelfledger.sources.tables import read_parquet, read_table
 from shelfledger.workspace import materialize
 from tests import small_shop
@@ -94,6 +96,21 @@ def test_sql_on_one_run_prunes_the_other_partitions(spark, odd_dir):
     assert re.search(r"PartitionFilters: .*scrapy_time#\d+ = Subquery", plan)
 
 
+def test_runs_with_repeats_are_found_without_shuffling_their_rows(spark, tmp_path, monkeypatch):
+    shuffled = []
+
+    def note_and_restrict(rows, runs):
+        shuffled.extend(shuffled_columns(physical_plan(runs)))
+        return restrict_to(rows, runs)
+
+    monkeypatch.setattr(maintenance, "restrict_to", note_and_restrict)
+    table, rows = HistoryTable(spark, tmp_path).create(), small_shop.history_rows("2024-01-01 06:00")
+    table.append(frame(spark, rows * 2, HISTORY))
+    maintenance.compact(table)
+    assert_same_rows(table.read(), rows)
+    assert len(shuffled) == 1 and not re.search("product|color|size|cotton", shuffled[0])
+
+
 @pytest.fixture
 def tiny_partitions(spark):
     """Make a small table span many partitions, as a large one does."""

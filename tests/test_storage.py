@@ -2,6 +2,7 @@
 
 import csv
 import itertools
+import math
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -98,6 +99,25 @@ def test_compaction_rewrites_only_runs_with_repeats(history):
     assert files_of(history) == compacted
 
 
+def test_compaction_tells_repeats_from_rows_that_only_look_alike(spark, history):
+    alike = [{}, {"color": ""}, {"fit": ""}, {"cotton": 0.0}, {"polyester": 0.0}]
+    alike += [{"product_id": "1", "color": color, "fit": fit} for color, fit in (("ab", "c"), ("a", "bc"), ("A", "bc"))]
+    equal = [{"product_price": price} for price in (None, None, 0.0, -0.0, math.nan, -math.nan)]
+    rows = [{**row, "scrapy_time": datetime(2024, 3, 1)} for row in alike]
+    rows += [{**row, "scrapy_time": datetime(2024, 4, 1 + place // 2)} for place, row in enumerate(equal)]
+    history.append(frame(spark, rows, HISTORY))
+    untouched = files_of(history, "2024-03")
+    compact(history)
+    assert history.read().count() == history.read().distinct().count() == len(JANUARY + FEBRUARY + alike) + 3
+    assert untouched and files_of(history, "2024-03") == untouched
+
+
+def test_compacting_an_empty_history_leaves_it_empty(spark, tmp_path):
+    history = HistoryTable(spark, tmp_path / "history").create()
+    compact(history)
+    assert history.read().isEmpty()
+
+
 def test_a_run_lost_in_an_interrupted_rewrite_comes_back(spark, history, tmp_path, monkeypatch):
     def stop_during_the_swap(rows):
         next(iter(files_of(history, "2024-02"))).parent.rename(tmp_path / "lost")
