rival_price_gap: search near names once, not again by fit

Symptom: rival_price_gap still shuffled 148 MB for 35 MB of history.
Evidence: Names within a word of each other met in a name group and again in a fit group, which can hold no better rival. That made 121,552 of the 463,995 search rows.
Fix: Drop those rows before the search. Every model keeps its counterpart, also in cross_shop_matching.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1549 -> 1280 s, shuffle 2.36 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.64 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 343 -> 340 MB; at 6 GB of input CPU 4466 -> 3821 s, shuffle 12.80 -> 6.77 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.50 GB, longest task 27 -> 33 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1453 -> 1316 s, shuffle 2.28 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 343 -> 340 MB.

@@ -77,7 +77,7 @@ def match_models(history: DataFrame, rivals: DataFrame, max_distance: float = 20
     # A group underrates a rival that shares further words, but the best one is also found in the group of them all.
     n_shared, n_ours, n_theirs = F.col("n_shared"), F.col("n_words"), F.col("neighbor.n_words")
     similarity = F.try_divide(n_shared, n_ours + n_theirs - n_shared)
-    is_similar = (n_shared > 0) & (F.greatest(n_ours, n_theirs) <= n_shared + 1)
+    is_similar = _is_near(n_shared, n_ours, n_theirs)
     kind = F.when(similarity == 1, "same").when(is_similar, "similar").otherwise("equivalent")
     candidates = found.select(
         "style_id",
@@ -182,18 +182,28 @@ def _in_groups(models: DataFrame) -> DataFrame:
     """Each model once for each ``group`` in which it meets the other side: what they share, and the rival's word count.
 
     Take the group of all that a model shares with its best counterpart. No rival there has a less similar name, so
-    that counterpart is the one with the nearest cloth.
+    that counterpart is the one with the nearest cloth. Names within a word of each other meet whatever their fits,
+    so they are not searched by fit a second time.
     """
-    size = F.when(F.col("n_shared") > 0, F.col("n_words")).otherwise(0)
+    is_own, n_shared = F.col("is_own"), F.col("n_shared")
+    size = F.when(n_shared > 0, F.col("n_words")).otherwise(0)
     offers = _by_near_name(models).unionByName(_by_fit_and_words(models.where(F.col("fit") != "")))
     offers = materialize(offers, "offers")
     sides = offers.groupBy("shop", "shared").agg(
-        F.bool_or("is_own").alias("has_own"), F.collect_set(F.when(~F.col("is_own"), size)).alias("rival_sizes")
+        F.max(F.when(is_own, size)).alias("longest_own"), F.collect_set(F.when(~is_own, size)).alias("rival_sizes")
     )
-    met = salted_join(offers, sides.where("has_own"), ["shop", "shared"], ["style_id"])
-    sizes = F.when(F.col("is_own"), F.col("rival_sizes")).otherwise(F.array(size))
-    sized = met.select(*offers.columns, F.explode(sizes).alias("size"))
-    return sized.withColumn("group", F.concat_ws("|", "shared", "size")).drop("shared", "size")
+    met = salted_join(offers, sides.where(F.isnotnull("longest_own")), ["shop", "shared"], ["style_id"])
+    sized = met.withColumn("rival_size", F.explode(F.when(is_own, F.col("rival_sizes")).otherwise(F.array(size))))
+
+    own_size = F.when(is_own, size).otherwise(F.col("longest_own"))
+    needed = sized.where(~(F.col("by_fit") & _is_near(n_shared, own_size, F.col("rival_size"))))
+    group = F.concat_ws("|", "shared", "rival_size")
+    return needed.select(*offers.drop("shared", "by_fit").columns, group.alias("group"))
+
+
+def _is_near(n_shared: Column, n_ours: Column, n_theirs: Column) -> Column:
+    """Whether two names share a word, and neither has more than one word that the other lacks."""
+    return (n_shared > 0) & (F.greatest(n_ours, n_theirs) <= n_shared + 1)
 
 
 def _sharing(models: DataFrame, fit: Column) -> DataFrame:
@@ -206,6 +216,7 @@ def _sharing(models: DataFrame, fit: Column) -> DataFrame:
         F.size("name_words").alias("n_words"),
         F.size("subset").alias("n_shared"),
         F.concat_ws("|", F.array_join("subset", " "), fit).alias("shared"),
+        (fit != "").alias("by_fit"),
     )
 
 

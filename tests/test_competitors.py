@@ -219,6 +219,29 @@ def test_the_search_carries_no_names_and_still_rates_odd_models(spark, monkeypat
     assert carried == {"style_id", "shop", "group"}
 
 
+def test_near_names_are_not_searched_again_by_fit(spark, monkeypatch):
+    find, n_groups = NeighborSearch.find, {}
+
+    def note_and_find(search, items, **options):
+        n_groups.update(items.groupBy("style_id").count().collect())
+        return find(search, items, **options)
+
+    monkeypatch.setattr(NeighborSearch, "find", note_and_find)
+    rows = [
+        article(None, "near", "washed_tapered"),
+        article(None, "near, no fit", "washed_tapered", fit=None),
+        article(None, "far", "washed_high_ankle"),
+        article(None, "no name"),
+        article("south", "a", "washed_tapered"),
+    ]
+    assert_same_rows(
+        match_models(*histories(spark, rows)).select("style_id", "name_similarity"),
+        [("near", 1.0), ("near, no fit", 1.0), ("far", 0.25), ("no name", 0.0)],
+    )
+    # Three groups by name, one by fit alone, and one by fit and "washed" that only the far name needs.
+    assert n_groups == {"near": 4, "near, no fit": 3, "far": 2, "no name": 1, "a": 5}
+
+
 def test_the_shops_own_cloths_never_send_a_group_to_the_grids(spark, monkeypatch):
     monkeypatch.delattr(NeighborSearch, "_on_grids")
     cottons = {str(number): 70 + number / 1024 for number in range(CLOTHS_PER_TASK + 1)}
